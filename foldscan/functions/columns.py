@@ -1,6 +1,7 @@
 """Small building blocks for column expressions."""
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,17 +21,19 @@ def choose(selector: Column, cases: Mapping[str, Column]) -> Column:
     return chosen
 
 
-def any_of(conditions: Sequence[Column]) -> Column:
-    """OR of the conditions as a balanced tree, which stays shallow for thousands of them."""
-    if len(conditions) == 1:
-        return conditions[0]
-    middle = len(conditions) // 2
-    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+def sql_text(value: str) -> str:
+    """A SQL string literal that reads as exactly ``value``."""
+    return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", value) + "'"
 
 
 def most_frequent(value: str, count: str, *tie_breakers: str) -> Column:
     """Aggregate: the value with the highest count, then the least tie breakers, then the least value."""
-    return F.min_by(value, F.struct(-F.col(count), *tie_breakers, value))
+    return F.min_by(value, F.struct(F.negate(count), *tie_breakers, value))
+
+
+def sum_if(condition: Column, amount: str) -> Column:
+    """Aggregate: the sum of ``amount`` over the rows that meet the condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
 
 
 def both_ways(one: str, other: str, first: str, second: str) -> Column:
@@ -41,4 +44,5 @@ def both_ways(one: str, other: str, first: str, second: str) -> Column:
 
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division that rounds down and, unlike ``/``, never passes through a double."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    by = F.lit(divisor)
+    return F.call_function("div", number - F.pmod(number, by), by)

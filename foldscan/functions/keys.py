@@ -1,6 +1,6 @@
-"""The hyphen-separated names of the event store.
+"""The hyphen-separated names of the event store, as expressions over the columns of a cell.
 
-A row key is ``salt-pool-source-timestamp-host-id`` and a qualifier is ``p-type-format-version``.
+A ``rowkey`` is ``salt-pool-source-timestamp-host-id`` and a ``qualifier`` is ``p-type-format-version``.
 """
 
 from pyspark.sql import Column
@@ -13,55 +13,60 @@ VERSION_DIGITS = 9
 
 _SEGMENT = "[^-]+"
 _TIME = f"[0-9]{{1,{TIME_DIGITS}}}"
+_VERSION = f"[0-9]{{1,{VERSION_DIGITS}}}"
 
 
-def _consists_of(name: Column, *segments: str) -> Column:
-    return name.rlike(rf"\A{'-'.join(segments)}\z")
+def _consists_of(name: str, *segments: str) -> Column:
+    return F.rlike(name, F.lit(rf"\A{'-'.join(segments)}\z"))
 
 
-def is_rowkey(rowkey: Column) -> Column:
+def is_rowkey() -> Column:
     """Whether the key has exactly six segments, none of them empty."""
-    return _consists_of(rowkey, *[_SEGMENT] * len(ROWKEY_SEGMENTS))
+    return _consists_of("rowkey", *[_SEGMENT] * len(ROWKEY_SEGMENTS))
 
 
-def is_event_key(rowkey: Column) -> Column:
+def is_event_key() -> Column:
     """Whether the key is well formed and its time is a number of epoch milliseconds."""
-    return _consists_of(rowkey, _SEGMENT, _SEGMENT, _SEGMENT, _TIME, _SEGMENT, _SEGMENT)
+    return _consists_of("rowkey", _SEGMENT, _SEGMENT, _SEGMENT, _TIME, _SEGMENT, _SEGMENT)
 
 
-def has_hyphenated_host(rowkey: Column) -> Column:
+def has_hyphenated_host() -> Column:
     """Whether the key would be an event key but for hyphens inside the host name."""
     host = f"{_SEGMENT}-(?s:.+)"
-    return _consists_of(rowkey, _SEGMENT, _SEGMENT, _SEGMENT, _TIME, host, _SEGMENT) & ~rowkey.contains("--")
+    return _consists_of("rowkey", _SEGMENT, _SEGMENT, _SEGMENT, _TIME, host, _SEGMENT) & ~F.col("rowkey").contains("--")
 
 
-def is_qualifier(qualifier: Column) -> Column:
+def is_qualifier() -> Column:
     """Whether the qualifier has exactly four segments, none of them empty."""
-    return _consists_of(qualifier, *[_SEGMENT] * len(QUALIFIER_SEGMENTS))
+    return _consists_of("qualifier", *[_SEGMENT] * len(QUALIFIER_SEGMENTS))
 
 
-def _segment(name: Column, position: int) -> Column:
-    return F.substring_index(F.substring_index(name, "-", position + 1), "-", -1)
+def is_versioned_qualifier() -> Column:
+    """Whether the qualifier is well formed and its version is a number."""
+    return _consists_of("qualifier", _SEGMENT, _SEGMENT, _SEGMENT, _VERSION)
+
 
+def _segment(name: str, position: int) -> Column:
+    return F.substring_index(F.substring_index(name, "-", position + 1), "-", -1)
 
-def rowkey_segment(rowkey: Column, segment: str) -> Column:
-    """One segment of a well-formed key, as text.
 
-    The id is the last segment and the host is all that lies between time and id, so that keys with
-    a hyphenated host decode too.
-    """
+def rowkey_segment(segment: str) -> Column:
+    """One segment of a well-formed key, as text. The id is the last one, however many there are."""
     if segment == "id":
-        return F.substring_index(rowkey, "-", -1)
-    if segment == "host":
-        return F.regexp_extract(rowkey, r"\A(?:[^-]*-){4}((?s:.*))-", 1)
-    return _segment(rowkey, ROWKEY_SEGMENTS.index(segment))
+        return F.substring_index("rowkey", "-", -1)
+    return _segment("rowkey", ROWKEY_SEGMENTS.index(segment))
+
+
+def whole_host() -> Column:
+    """All that lies between a key's time and its id: the host, even if its name has hyphens."""
+    return F.regexp_extract("rowkey", r"\A(?:[^-]*-){4}((?s:.*))-", 1)
 
 
-def qualifier_segment(qualifier: Column, segment: str) -> Column:
+def qualifier_segment(segment: str) -> Column:
     """One segment of a well-formed qualifier, as text."""
-    return _segment(qualifier, QUALIFIER_SEGMENTS.index(segment))
+    return _segment("qualifier", QUALIFIER_SEGMENTS.index(segment))
 
 
-def event_millis(rowkey: Column) -> Column:
+def event_millis() -> Column:
     """The time of an event key in epoch milliseconds."""
-    return rowkey_segment(rowkey, "timestamp").try_cast("bigint")
+    return rowkey_segment("timestamp").try_cast("bigint")

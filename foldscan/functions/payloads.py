@@ -5,19 +5,41 @@ repeated names the last counts. A field reads as text, and is null if it is miss
 below something that is not an object.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from foldscan.functions.columns import bind
+from foldscan.functions.columns import sql_text
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Where the parser flags a text that does not fit the schema. No field path can name a dotted member.
 _MISFIT = ".misfit"
 
+_MEMBERS = "map<string,string>"
+_OPTIONS = ", ".join(f"'{name}', '{value}'" for name, value in STANDARD_JSON.items())
+
+# One pass with a schema of just the wanted paths reads nearly every payload. That pass flags broken
+# JSON and sound JSON of another shape alike, so a flagged object is read again member by member.
+_FIELDS = """
+transform(
+    array(cast(from_json({text}, {schema}, map({options}, 'columnNameOfCorruptRecord', '{misfit}')) AS {by_position})),
+    document -> CASE
+        WHEN document IS NOT NULL AND {flag} IS NULL THEN {leaves}
+        WHEN from_json({text}, '{members}', map({options})) IS NOT NULL THEN zip_with(
+            {paths}, {in_object}, (path, reachable) -> if(reachable, aggregate(
+                split(path, '[.]'), {text},
+                (node, name) -> try_element_at(
+                    filter(map_entries(from_json(node, '{members}', map({options}))), entry -> entry.key = name), -1
+                ).value
+            ), NULL)
+        )
+    END
+)[0]
+"""
+
 _Tree = dict[str, "_Tree"]
 
 
@@ -26,37 +48,31 @@ def payload_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def _members(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>", STANDARD_JSON)
-
-
-def is_json_object(text: Column) -> Column:
-    return _members(text).isNotNull()
-
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is standard JSON with an object at the top."""
+    return F.isnotnull(F.from_json(text, _MEMBERS, STANDARD_JSON))
 
-def json_fields(text: Column, paths: Sequence[str]) -> Column:
-    """An array with the field at each dot-separated path; null if ``text`` is not a JSON object.
 
-    One pass with a schema of just these paths reads nearly every payload. That pass flags broken
-    JSON and sound JSON of another shape alike, so flagged texts are read again member by member.
-    """
+def json_fields(text: str, paths: Sequence[str]) -> Column:
+    """An array with the field at each dot-separated path; null if column ``text`` holds no JSON object."""
+    if not paths:
+        return F.when(is_json_object(text), F.array().cast("array<string>"))
     routes = [path.split(".") for path in paths]
     tree = _tree([*routes, [_MISFIT]])
-    parsed = F.from_json(text, _schema(tree), {**STANDARD_JSON, "columnNameOfCorruptRecord": _MISFIT})
-
-    def fields(document: Column) -> Column:
-        as_parsed = F.array(*[_leaf(document, tree, route) for route in routes])
-        in_object = F.array(*[_descend(document, tree, route[:-1])[0].isNotNull() for route in routes])
-        reread = F.zip_with(
-            F.lit(list(paths)).cast("array<string>"),
-            in_object.cast("array<boolean>"),
-            lambda path, reachable: F.when(reachable, _follow(text, path)),
+    return F.expr(
+        _FIELDS.format(
+            text=f"`{text}`",
+            options=_OPTIONS,
+            members=_MEMBERS,
+            misfit=_MISFIT,
+            schema=sql_text(_schema(tree).json()),
+            by_position=_schema(tree, by_position=True).simpleString(),
+            flag=_leaf(tree, [_MISFIT]),
+            leaves=_array(_leaf(tree, route) for route in routes),
+            paths=_array(map(sql_text, paths)),
+            in_object=_array(f"{_member(tree, route[:-1])[0]} IS NOT NULL" for route in routes),
         )
-        fits = document.isNotNull() & _leaf(document, tree, [_MISFIT]).isNull()
-        return F.when(fits, as_parsed).when(is_json_object(text), reread)
-
-    # Spark resolves struct members regardless of case, so they are addressed by position instead.
-    return bind(parsed.cast(_schema(tree, by_position=True)), fields)
+    )
 
 
 def _tree(routes: Sequence[Sequence[str]]) -> _Tree:
@@ -69,30 +85,25 @@ def _tree(routes: Sequence[Sequence[str]]) -> _Tree:
 
 
 def _schema(tree: _Tree, by_position: bool = False) -> StructType:
-    return StructType(
-        [
-            StructField(f"_{position}" if by_position else name, _schema(below, by_position) if below else StringType())
-            for position, (name, below) in enumerate(tree.items())
-        ]
-    )
+    """Spark resolves struct members regardless of case, so parsed members are renamed by position."""
+    schema = StructType()
+    for position, (name, below) in enumerate(tree.items()):
+        schema.add(f"_{position}" if by_position else name, _schema(below, by_position) if below else StringType())
+    return schema
 
 
-def _descend(document: Column, tree: _Tree, route: Sequence[str]) -> tuple[Column, _Tree]:
+def _member(tree: _Tree, route: Sequence[str]) -> tuple[str, _Tree]:
+    """SQL for the parsed member at the end of ``route``, and the wanted members below it."""
+    member = "document"
     for name in route:
-        document, tree = document[f"_{list(tree).index(name)}"], tree[name]
-    return document, tree
-
-
-def _leaf(document: Column, tree: _Tree, route: Sequence[str]) -> Column:
-    member, below = _descend(document, tree, route)
-    return F.lit(None).cast("string") if below else member
+        member, tree = f"{member}._{list(tree).index(name)}", tree[name]
+    return member, tree
 
 
-def _follow(text: Column, path: Column) -> Column:
-    """Walk down a path, taking at each level the last member of the wanted name."""
+def _leaf(tree: _Tree, route: Sequence[str]) -> str:
+    member, below = _member(tree, route)
+    return "NULL" if below else member
 
-    def last_member(node: Column, name: Column) -> Column:
-        namesakes = F.filter(F.map_entries(_members(node)), lambda member: member["key"] == name)
-        return F.try_element_at(namesakes, F.lit(-1))["value"]
 
-    return F.aggregate(F.split(path, r"\."), text, last_member)
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"

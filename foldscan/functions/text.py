@@ -87,7 +87,10 @@ def tab_separated(values: Column) -> Column:
 
     Nulls become empty fields; tabs and line breaks inside a value become spaces.
     """
-    return F.array_join(F.transform(values, lambda value: F.regexp_replace(value, r"[\t\r\n]", " ")), "\t", "")
+    separators = r"[\t\r\n]"
+    cleaned = F.transform(values, lambda value: F.regexp_replace(value, separators, " "))
+    # Few lines need cleaning, and one search of the whole costs less than a replacement per field.
+    return F.array_join(F.when(F.concat_ws("", values).rlike(separators), cleaned).otherwise(values), "\t", "")
 
 
 def text_function(function: Callable[[str], object], returns: str = "string") -> Normalizer:
@@ -102,6 +105,11 @@ def text_function(function: Callable[[str], object], returns: str = "string") ->
     return lambda text: F.pandas_udf(on_batch, returns)(text)
 
 
+def ascii_key(term: str) -> str:
+    """:func:`fold` for one Python string, such as a query that is about to be looked up in the index."""
+    return unicodedata.normalize("NFD", term).encode("ascii", "ignore").decode().lower().strip(PADDING)
+
+
 def word_set_key(term: str) -> str:
     """A key that keeps all scripts and ignores case, accents, punctuation and word order."""
     unmarked = "".join(c for c in unicodedata.normalize("NFKD", term) if unicodedata.category(c) != "Mn")

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldscan.functions.columns import choose
-from foldscan.functions.keys import has_hyphenated_host, is_event_key, rowkey_segment
+from foldscan.functions.keys import has_hyphenated_host, is_event_key, whole_host
 from foldscan.logs.events import CELL, current, decode, event_line, rejected, with_envelope, with_values
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.quarantine import Quarantine
+from foldscan.sinks.folders import stage
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
 from foldscan.sources.event_store import log_cells
-from foldscan.storage import ProgressMarks, cut_lineage, exists
+from foldscan.storage import ProgressMarks, cut_lineage
 
 HEADER_SCHEMA = (
     "rowkey string, qualifier string, cell_ts bigint, replaced boolean, "
@@ -47,30 +48,33 @@ class EventArchive:
         """Insert, replace or delete by one version per cell, with its ``values`` or null if broken.
 
         A version that is not newer than the archived one changes nothing, not even a folder's files.
+        A date that only gains events is appended to, and only one that loses or changes some is rewritten.
         """
         changes = with_envelope(versions).withColumns(
             {
                 **{name: self._field(name) for name in self._fields},
-                "host": rowkey_segment(F.col("rowkey"), "host"),
+                "host": whole_host(),
                 "replaced": F.lit(False),
                 DELETED: F.col("values").isNull(),
             }
         )
-        if exists(self._table.spark, self._table.path):
-            changes = cut_lineage(changes.drop("values", "payload"))
-            archived = self._table.folders_of(changes).select(
-                *CELL, F.col("cell_ts").alias("archived_ts"), F.col(DELETED).alias("was_deleted")
-            )
-            changes = (
-                changes.join(archived, list(CELL), "left")
-                .where(F.col("archived_ts").isNull() | (F.col("cell_ts") > F.col("archived_ts")))
-                .withColumn("replaced", F.col("was_deleted").eqNullSafe(False))
-            )
-        self._table.merge(changes)
+        if not self._table.exists():
+            self._table.merge(changes)
+            return
+
+        changes, in_their_folders = stage(changes.drop("values", "payload"), self._table.folder_by)
+        archived = self._table.stored().where(in_their_folders).select(*CELL, "cell_ts", DELETED)
+        is_new = F.isnull("archived_ts")
+        newer = (
+            changes.join(archived.toDF(*CELL, "archived_ts", "was_deleted"), list(CELL), "left")
+            .where(is_new | (F.col("cell_ts") > F.col("archived_ts")))
+            .withColumn("replaced", F.col("was_deleted").eqNullSafe(False))
+        )
+        self._table.merge(newer, is_new)
 
     def archivable(self, cells: DataFrame) -> DataFrame:
         """The log cells whose names give them a place in this archive, whatever their payload."""
-        return cells.where(F.col("qualifier").isin(qualifiers_of(self.formats)) & is_event_key(F.col("rowkey")))
+        return cells.where(F.col("qualifier").isin(qualifiers_of(self.formats)) & is_event_key())
 
     def load(self, cells: DataFrame, quarantine: Quarantine) -> None:
         """Migrate a whole store: its events come here, and its rejected cells go to ``quarantine``."""
@@ -101,7 +105,7 @@ class EventArchive:
 
     def _field(self, name: str) -> Column:
         places = {each.qualifier: each.fields.index(name) for each in self.formats if name in each.fields}
-        return choose(F.col("qualifier"), {qualifier: F.col("values")[place] for qualifier, place in places.items()})
+        return choose(F.col("qualifier"), {qualifier: F.get("values", place) for qualifier, place in places.items()})
 
 
 def recover_hyphenated_hosts(archive: EventArchive, quarantine: Quarantine) -> None:
@@ -109,7 +113,7 @@ def recover_hyphenated_hosts(archive: EventArchive, quarantine: Quarantine) -> N
 
     They leave the quarantine last, so an interrupted replay loses nothing and can be repeated.
     """
-    held = quarantine.read().where((F.col("reason") == "bad_rowkey") & has_hyphenated_host(F.col("rowkey")))
+    held = quarantine.read().where((F.col("reason") == "bad_rowkey") & has_hyphenated_host())
     recovered = cut_lineage(with_values(held, archive.formats).where(F.col("values").isNotNull()))
     archive.merge(recovered)
     quarantine.release(recovered)

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from foldscan.functions.columns import choose
 from foldscan.functions.keys import (
     ROWKEY_SEGMENTS,
-    VERSION_DIGITS,
     event_millis,
     is_event_key,
     is_qualifier,
     is_rowkey,
+    is_versioned_qualifier,
     qualifier_segment,
     rowkey_segment,
 )
 from foldscan.functions.payloads import payload_text
-from foldscan.functions.text import is_digits, non_empty, tab_separated
+from foldscan.functions.text import non_empty, tab_separated
 from foldscan.functions.times import calendar_date
 from foldscan.logs.formats import ARCHIVED_FORMATS, HTTP_ACCESS, LogFormat, qualifiers_of
 from foldscan.operators.groups import newest
@@ -52,51 +52,50 @@ def current(versions: DataFrame) -> DataFrame:
 
 def name_attributes(cells: DataFrame) -> DataFrame:
     """The segments of each well-formed row key and of the qualifier, and the payload, all as text."""
-    rowkey, qualifier = F.col("rowkey"), F.col("qualifier")
-    return cells.where(is_rowkey(rowkey)).select(
-        *[rowkey_segment(rowkey, name).alias(name) for name in ROWKEY_SEGMENTS],
-        *[qualifier_segment(qualifier, name).alias(name) for name in ("type", "format", "version")],
+    return cells.where(is_rowkey()).select(
+        *[rowkey_segment(name).alias(name) for name in ROWKEY_SEGMENTS],
+        *[qualifier_segment(name).alias(name) for name in ("type", "format", "version")],
         payload_text(F.col("payload")).alias("payload"),
     )
 
 
 def with_envelope(cells: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add the header that all formats share. Its time is the key's, never one in the payload."""
-    rowkey, qualifier = F.col("rowkey"), F.col("qualifier")
-    date = calendar_date(event_millis(rowkey), zone)
-    return cells.withColumns(
-        {
-            "h_environment": F.lit(ENVIRONMENT),
-            "h_type": qualifier_segment(qualifier, "type"),
-            "h_version": qualifier_segment(qualifier, "version").try_cast("int"),
-            "h_timestamp": event_millis(rowkey),
-            "h_id": rowkey_segment(rowkey, "id"),
-            "h_year": F.year(date),
-            "h_yearmonthday": date.cast("string"),
-        }
-    )
-
-
-def _has_numeric_version(qualifier: Column) -> Column:
-    return is_digits(qualifier_segment(qualifier, "version"), VERSION_DIGITS)
+    names = {
+        "h_environment": F.lit(ENVIRONMENT),
+        "h_type": qualifier_segment("type"),
+        "h_version": qualifier_segment("version").try_cast("int"),
+        "h_timestamp": event_millis(),
+        "h_id": rowkey_segment("id"),
+    }
+    date = calendar_date(F.col("h_timestamp"), zone)
+    return cells.withColumns(names).withColumns({"h_year": F.year(date), "h_yearmonthday": date.cast("string")})
 
 
 def envelopes(cells: DataFrame, zone: str = "UTC") -> DataFrame:
     """The header of every well-named log cell whose current payload is not empty."""
-    qualifier = F.col("qualifier")
     versions = (
         log_cells(cells)
-        .where(is_event_key(F.col("rowkey")) & is_qualifier(qualifier) & _has_numeric_version(qualifier))
+        .where(is_event_key() & is_versioned_qualifier())
         .select(*CELL, "cell_ts", (F.octet_length("payload") > 0).alias("filled"))
     )
     return with_envelope(current(versions).where("filled").select(*CELL), zone)
 
 
+def _with_text(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("text", payload_text(F.col("payload")))
+
+
 def with_values(cells: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
     """Add ``values``, the fields of each cell's own format as text; null if no format can read it."""
-    text = payload_text(F.col("payload"))
-    by_qualifier = {log_format.qualifier: log_format.values(text) for log_format in formats}
-    return with_column_once(cells, "values", choose(F.col("qualifier"), by_qualifier))
+    by_qualifier = {log_format.qualifier: log_format.values("text") for log_format in formats}
+    return with_column_once(_with_text(cells), "values", choose(F.col("qualifier"), by_qualifier)).drop("text")
+
+
+def current_events(cells: DataFrame, formats: Sequence[LogFormat] = ARCHIVED_FORMATS) -> DataFrame:
+    """The events of these formats with their ``values``, for jobs that need not account for the rest."""
+    versions = with_values(log_cells(cells, qualifiers_of(formats)).where(is_event_key()), formats)
+    return current(versions.drop("payload")).where(F.isnotnull("values"))
 
 
 def decode(cells: DataFrame, formats: Sequence[LogFormat] = ARCHIVED_FORMATS) -> DataFrame:
@@ -105,15 +104,14 @@ def decode(cells: DataFrame, formats: Sequence[LogFormat] = ARCHIVED_FORMATS) ->
     An event has its ``values`` and a null ``reason``. Any other cell keeps its payload, and its
     ``reason`` is ``EMPTY`` or the first of ``REJECT_REASONS`` that applies.
     """
-    rowkey, qualifier = F.col("rowkey"), F.col("qualifier")
     passes = {
-        "bad_rowkey": is_rowkey(rowkey),
-        "bad_qualifier": is_qualifier(qualifier),
-        "unregistered_type": qualifier_segment(qualifier, "type").isin([log_format.type for log_format in formats]),
-        "bad_timestamp": is_event_key(rowkey),
-        "bad_version": _has_numeric_version(qualifier),
-        "unscanned_column": qualifier.isin(qualifiers_of(formats)),
-        "bad_json": F.col("values").isNotNull(),
+        "bad_rowkey": is_rowkey(),
+        "bad_qualifier": is_qualifier(),
+        "unregistered_type": qualifier_segment("type").isin([log_format.type for log_format in formats]),
+        "bad_timestamp": is_event_key(),
+        "bad_version": is_versioned_qualifier(),
+        "unscanned_column": F.col("qualifier").isin(qualifiers_of(formats)),
+        "bad_json": F.isnotnull("values"),
     }
     is_event = passes["bad_json"] & passes["bad_timestamp"]
     reason = F.when(is_event, None).when(F.octet_length("payload") == 0, EMPTY)
@@ -122,13 +120,13 @@ def decode(cells: DataFrame, formats: Sequence[LogFormat] = ARCHIVED_FORMATS) ->
     return (
         with_values(cells, formats)
         .withColumn("reason", reason)
-        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
     )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The events among decoded cells."""
-    return decoded.where(F.col("reason").isNull())
+    return decoded.where(F.isnull("reason"))
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -138,40 +136,51 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def find_rejects(cells: DataFrame, formats: Sequence[LogFormat] = ARCHIVED_FORMATS) -> DataFrame:
     """The current log cells that a migration would reject. Of the others, only the names are shuffled."""
-    return rejected(current(decode(cells, formats).drop("values")))
+    return rejected(current(decode(log_cells(cells), formats).drop("values")))
 
 
-def event_line(values: Column) -> Column:
+def event_line(values: Column | str = "values") -> Column:
     """The archived form of an event with an envelope: id, time and its values, separated by tabs."""
     return tab_separated(F.concat(F.array("h_id", F.col("h_timestamp").cast("string")), values)).alias("line")
 
 
-def _records(cells: DataFrame, log_format: LogFormat) -> DataFrame:
-    versions = log_cells(cells, [log_format.qualifier]).where(is_event_key(F.col("rowkey")))
-    parsed = with_column_once(versions, "record", log_format.record(payload_text(F.col("payload"))))
-    return parsed.select("rowkey", "cell_ts", "record")
+def _by_record_column(formats: Sequence[LogFormat]) -> dict[str, LogFormat]:
+    return {f"record_{position}": log_format for position, log_format in enumerate(formats)}
 
 
-def _flat(records: DataFrame, log_format: LogFormat) -> DataFrame:
-    rowkey = F.col("rowkey")
-    origin = F.struct(
-        rowkey_segment(rowkey, "pool").alias("pool"),
-        rowkey_segment(rowkey, "host").alias("host"),
-        rowkey_segment(rowkey, "id").alias("h_id"),
-        event_millis(rowkey).alias("h_timestamp"),
-    )
-    readable = with_column_once(records.where(F.col("record").isNotNull()), "origin", origin)
-    return readable.select("rowkey", "origin.*", *[F.col("record")[name].alias(name) for name in log_format.fields])
+def _records(cells: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
+    """Every version under an event key, with one packed column per format, of which at most one is filled."""
+    versions = _with_text(log_cells(cells, qualifiers_of(formats)).where(is_event_key()))
+    for name, log_format in _by_record_column(formats).items():
+        record = F.when(F.col("qualifier") == log_format.qualifier, log_format.record("text"))
+        versions = with_column_once(versions, name, record)
+    return versions.drop("payload", "text")
 
 
-def log_events(cells: DataFrame, log_format: LogFormat) -> DataFrame:
-    """The events of one format: ``rowkey``, ``pool``, ``host``, ``h_id``, ``h_timestamp`` and its fields."""
-    return _flat(newest(_records(cells, log_format), ["rowkey"], "cell_ts"), log_format)
+def _flat(records: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
+    columns = {
+        "pool": rowkey_segment("pool"),
+        "host": rowkey_segment("host"),
+        "h_id": rowkey_segment("id"),
+        "h_timestamp": event_millis(),
+    }
+    packed = _by_record_column(formats)
+    for name, log_format in packed.items():
+        columns |= log_format.unpack(name)
+    return records.dropna("all", subset=list(packed)).withColumns(columns).select("rowkey", *columns)
+
+
+def log_events(cells: DataFrame, *formats: LogFormat) -> DataFrame:
+    """The events of the formats: ``rowkey``, ``pool``, ``host``, ``h_id``, ``h_timestamp`` and their fields.
+
+    Several formats are read in one scan. Their field names must differ; those of the others are null.
+    """
+    return _flat(current(_records(cells, formats)), formats)
 
 
-def log_versions(cells: DataFrame, log_format: LogFormat) -> DataFrame:
+def log_versions(cells: DataFrame, *formats: LogFormat) -> DataFrame:
     """Like :func:`log_events`, but every readable version. It needs no shuffle and no stream state."""
-    return _flat(_records(cells, log_format), log_format)
+    return _flat(_records(cells, formats), formats)
 
 
 def flatten(cells: DataFrame, log_format: LogFormat) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foldscan.functions.web import first_forwarded_address, ipv4_network, pseudonym
 from foldscan.logs.events import requests
 from foldscan.logs.visitors import session_requests
-from foldscan.sinks.folders import publish
+from foldscan.sinks.folders import gather, publish
 
 _LOTS = 1_000_000
 
@@ -26,7 +26,7 @@ def export_redacted(cells: DataFrame, output: str, secret: str) -> DataFrame:
         ipv4_network(first_forwarded_address(F.col("x_forwarded_for"))).alias("client_net"),
         "event_date",
     )
-    return publish(redacted, output, ["event_date"])
+    return publish(gather(redacted, ["event_date"]), output, ["event_date"])
 
 
 def sample_sessions(cells: DataFrame, share: float, seed: int) -> DataFrame:
@@ -34,4 +34,5 @@ def sample_sessions(cells: DataFrame, share: float, seed: int) -> DataFrame:
     if not 0 <= share <= 1:
         raise ValueError("the share must lie between 0 and 1")
     lot = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "jsessionid"), F.lit(_LOTS))
-    return session_requests(cells, "path").where(lot < share * _LOTS).select("rowkey", "jsessionid", "h_timestamp", "path")
+    chosen = session_requests(cells, "path").where(lot < share * _LOTS)
+    return chosen.select("rowkey", "jsessionid", "h_timestamp", "path")

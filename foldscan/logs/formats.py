@@ -16,7 +16,8 @@ from foldscan.functions.columns import bind
 from foldscan.functions.payloads import STANDARD_JSON, is_json_object, json_fields
 from foldscan.functions.text import whole_number
 
-Handler = Callable[[Column], Column]
+# A handler gets the name of the column with the payload's text, and returns a struct of the fields.
+Handler = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,15 @@ class LogFormat(ABC):
         return int(self.qualifier.split("-")[3])
 
     @abstractmethod
-    def record(self, text: Column) -> Column:
-        """A struct of the fields; null if the payload cannot be read."""
+    def record(self, text: str) -> Column:
+        """The fields of the payload in column ``text``, packed in one value; null if it cannot be read."""
 
     @abstractmethod
-    def values(self, text: Column) -> Column:
+    def unpack(self, record: str) -> dict[str, Column]:
+        """The fields of the packed column ``record``, by name."""
+
+    @abstractmethod
+    def values(self, text: str) -> Column:
         """An array of the fields as text; null if the payload cannot be read."""
 
 
@@ -58,13 +63,13 @@ class PathFormat(LogFormat):
         known = dict(zip(self.fields, self.paths))
         return PathFormat.of(self.qualifier, {name: known[name] for name in fields} | further_paths)
 
-    def record(self, text: Column) -> Column:
-        def named(values: Column) -> Column:
-            return F.when(values.isNotNull(), F.struct(*[values[i].alias(name) for i, name in enumerate(self.fields)]))
+    def record(self, text: str) -> Column:
+        return self.values(text)
 
-        return bind(self.values(text), named)
+    def unpack(self, record: str) -> dict[str, Column]:
+        return {name: F.get(record, position) for position, name in enumerate(self.fields)}
 
-    def values(self, text: Column) -> Column:
+    def values(self, text: str) -> Column:
         return json_fields(text, self.paths)
 
 
@@ -74,10 +79,13 @@ class HandledFormat(LogFormat):
 
     handler: Handler
 
-    def record(self, text: Column) -> Column:
+    def record(self, text: str) -> Column:
         return self.handler(text)
 
-    def values(self, text: Column) -> Column:
+    def unpack(self, record: str) -> dict[str, Column]:
+        return {name: F.col(record)[name] for name in self.fields}
+
+    def values(self, text: str) -> Column:
         def as_text(record: Column) -> Column:
             return F.when(record.isNotNull(), F.array(*[record[name].cast("string") for name in self.fields]))
 
@@ -85,15 +93,23 @@ class HandledFormat(LogFormat):
 
 
 def python_handler(function: Callable[[dict], Sequence], schema: str) -> Handler:
-    """A handler from plain Python: ``function`` gets each JSON object and returns the values of ``schema``."""
+    """A handler from plain Python: ``function`` gets each JSON object and returns the values of ``schema``.
+
+    A payload in which the function meets a missing or mistyped member is rejected, and the job goes on.
+    """
 
     def on_text(text: str | None) -> tuple | None:
-        return None if text is None else tuple(function(json.JSONDecoder().raw_decode(text.lstrip())[0]))
+        if text is None:
+            return None
+        try:
+            return tuple(function(json.JSONDecoder().raw_decode(text.lstrip())[0]))
+        except (LookupError, TypeError, ValueError):
+            return None
 
-    return lambda text: F.udf(on_text, schema, useArrow=True)(F.when(is_json_object(text), text))
+    return lambda text: F.udf(on_text, schema, useArrow=True)(F.when(is_json_object(text), F.col(text)))
 
 
-def _read_api_call(text: Column) -> Column:
+def read_api_call(text: str) -> Column:
     """Typed fields of an API call. A field of an unexpected form is null; the call is kept."""
 
     def if_typed(value: Column, kind: str) -> Column:
@@ -141,7 +157,7 @@ HTTP_ACCESS = PathFormat.of(
 )
 SYSLOG = PathFormat.of("p-syslog-json-1", {"facility": "facility", "severity": "severity", "message": "message"})
 API_ACCESS = HandledFormat(
-    "p-api_access-json-1", ("app", "method", "endpoint", "status", "latency_ms", "cached", "scopes"), _read_api_call
+    "p-api_access-json-1", ("app", "method", "endpoint", "status", "latency_ms", "cached", "scopes"), read_api_call
 )
 
 # What a migration exports unless it is given other formats.

@@ -11,10 +11,10 @@ from foldscan.logs.events import REJECT_REASONS, accepted, current, decode, reje
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.quarantine import Quarantine
 from foldscan.logs.text_archive import TextArchive, archive_lines
-from foldscan.operators.rows import measure_during
-from foldscan.sources.event_store import log_cells, unpivot_rows
+from foldscan.sources.event_store import CELL_COLUMNS, log_cells, unpivot_rows
+from foldscan.sources.files import require_columns
 from foldscan.sources.key_scan import KeyScan
-from foldscan.storage import cut_lineage
+from foldscan.storage import Tally, cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -44,39 +44,38 @@ class Migration:
         """Archive the events of some prefixes from ``start`` up to, excluding, ``end``.
 
         The times are epoch milliseconds and ``prefixes`` are comma-separated ``pool-source`` pairs.
-        Bad arguments raise ``ValueError`` before anything is read.
+        Bad arguments, or a store that lacks a column, raise ``ValueError`` before anything is read.
         """
-        scan = KeyScan.of(start, end, prefixes)
-        return self._archive(self._cells(scan.select(self.store), qualifiers_of(self.formats)), output)
+        return self.run_scan(output, KeyScan.of(start, end, prefixes))
+
+    def run_scan(self, output: str, scan: KeyScan) -> MigrationReport:
+        """Archive the events in the key ranges of ``scan``, which may name other salts than the usual ten."""
+        return self._archive(self._decode(scan.select(self.store), qualifiers_of(self.formats)), output)
 
     def run_all(self, output: str) -> MigrationReport:
         """Archive every event, whatever its salt and prefix. A quarantine also gets the cells of other formats."""
-        return self._archive(self._cells(self.store, None if self.quarantine else qualifiers_of(self.formats)), output)
-
-    @property
-    def _versioned(self) -> bool:
-        return "cell_ts" in self.store.columns
-
-    def _cells(self, store: DataFrame, qualifiers: Sequence[str] | None = None) -> DataFrame:
-        if self._versioned:
-            return log_cells(store, qualifiers)
-        return unpivot_rows(store, qualifiers_of(self.formats)).withColumn("cell_ts", F.lit(None).cast("bigint"))
-
-    def _archive(self, cells: DataFrame, output: str) -> MigrationReport:
-        spark = self.store.sparkSession
-        decoded = decode(cells, self.formats)
-        if self._versioned:
-            decoded = current(decoded)
+        return self._archive(self._decode(self.store, None if self.quarantine else qualifiers_of(self.formats)), output)
+
+    def _decode(self, store: DataFrame, qualifiers: Sequence[str] | None) -> DataFrame:
+        if "qualifier" in store.columns:
+            cells = log_cells(require_columns(store, CELL_COLUMNS, "the cell table"), qualifiers)
+            return current(decode(cells, self.formats))
+        # Wide rows hold current values only, so there are no versions to compare.
+        cells = unpivot_rows(store, qualifiers_of(self.formats)).withColumn("cell_ts", F.lit(None).cast("bigint"))
+        return decode(cells, self.formats)
+
+    def _archive(self, decoded: DataFrame, output: str) -> MigrationReport:
+        spark, reason = self.store.sparkSession, F.col("reason")
+        skipped = {name: F.count_if(reason == name) for name in REJECT_REASONS}
+        tally = Tally(decoded, archived=F.count_if(reason.isNull()), **skipped)
+        decoded = tally.rows
         if self.quarantine:
             decoded = cut_lineage(decoded)
             Quarantine(spark, self.quarantine).hold(rejected(decoded))
+        TextArchive(spark, output).add(archive_lines(accepted(decoded), self.zone))
 
-        counts = [F.count_if(F.col("reason").isNull()).alias("archived")]
-        counts += [F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS]
-        tally = measure_during(
-            decoded, counts, lambda rows: TextArchive(spark, output).add(archive_lines(accepted(rows), self.zone))
-        )
-        report = MigrationReport(tally.pop("archived"), {reason: n for reason, n in tally.items() if n})
+        totals = tally.totals()
+        report = MigrationReport(totals["archived"], {name: totals[name] for name in skipped if totals[name]})
         if report.skipped:
             log.warning("archived %d events in %s and skipped %s", report.archived, output, report.skipped)
         return report

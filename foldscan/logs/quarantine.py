@@ -24,4 +24,4 @@ class Quarantine:
 
     def release(self, cells: DataFrame) -> None:
         """Take out cells that were read from here."""
-        self._table.merge(cells.withColumns({"payload": F.lit(None), DELETED: F.lit(True)}))
+        self._table.merge(cells.withColumns({"payload": F.lit(None).cast("binary"), DELETED: F.lit(True)}))

@@ -6,16 +6,21 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscan.functions.keys import is_event_key
-from foldscan.logs.events import CELL, current, event_line, with_envelope, with_values
+from foldscan.logs.events import CELL, current_events, event_line, with_envelope
 from foldscan.logs.formats import PathFormat, qualifiers_of
-from foldscan.sinks.folders import replace_folders
+from foldscan.sinks.folders import gather, replace_folders
 from foldscan.sources.event_store import LOG_FAMILY, log_cells
 from foldscan.sources.files import read_or_empty, require_columns
+from foldscan.storage import Tally
 
 log = logging.getLogger(__name__)
 
-REGISTRY_COLUMNS = {"qualifier": "string", "field_id": ("bigint", "int"), "field_name": "string", "field_path": "string"}
+REGISTRY_COLUMNS = {
+    "qualifier": "string",
+    "field_id": ("bigint", "int"),
+    "field_name": "string",
+    "field_path": "string",
+}
 LINE_SCHEMA = "rowkey string, qualifier string, h_yearmonthday string, line string"
 COVERAGE_SCHEMA = "family string, qualifier string, registered boolean, n_rows bigint"
 
@@ -41,17 +46,17 @@ def migrate_registered(cells: DataFrame, registry: DataFrame, output: str) -> No
     ``output/coverage`` lists each stored qualifier with its rows and whether it is registered.
     """
     formats = registered_formats(registry)
-    qualifiers = qualifiers_of(formats)
     if formats:
-        versions = with_values(log_cells(cells, qualifiers).where(is_event_key(F.col("rowkey"))), formats)
-        events = current(versions.drop("payload")).where(F.col("values").isNotNull())
-        lines = with_envelope(events).select(*CELL, "h_yearmonthday", event_line(F.col("values")))
-        replace_folders(lines, f"{output}/lines", ["qualifier", "h_yearmonthday"])
-
-    coverage = log_cells(cells).groupBy("qualifier").agg(F.count("*").alias("n_rows"))
-    coverage = coverage.withColumns({"family": F.lit(LOG_FAMILY), "registered": F.col("qualifier").isin(qualifiers)})
-    replace_folders(coverage, f"{output}/coverage", ["family"])
-    if n_unregistered := unregistered_qualifiers(cells.sparkSession, output).count():
+        folders = ["qualifier", "h_yearmonthday"]
+        lines = with_envelope(current_events(cells, formats)).select(*CELL, "h_yearmonthday", event_line())
+        replace_folders(gather(lines, folders), f"{output}/lines", folders)
+
+    registered = F.col("qualifier").isin(qualifiers_of(formats))
+    stored = log_cells(cells).groupBy("qualifier").agg(F.count("*").alias("n_rows"))
+    coverage = stored.withColumns({"family": F.lit(LOG_FAMILY), "registered": registered})
+    tally = Tally(coverage, unregistered=F.count_if(~F.col("registered")))
+    replace_folders(tally.rows, f"{output}/coverage", ["family"])
+    if n_unregistered := tally.totals()["unregistered"]:
         log.warning("%d stored qualifiers are not registered; see %s/coverage", n_unregistered, output)
 
 

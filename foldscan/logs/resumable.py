@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from foldscan.functions.keys import event_millis, is_event_key
 from foldscan.functions.times import calendar_date
-from foldscan.logs.events import accepted, current, decode
+from foldscan.logs.events import current_events
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.text_archive import TextArchive, archive_lines
 from foldscan.sources.event_store import log_cells
@@ -25,17 +24,18 @@ class ResumableMigration:
         self.archive = TextArchive(cells.sparkSession, output)
         self._finished = ProgressMarks(cells.sparkSession, f"{output}/_finished")
         self._formats = formats
-        self._cells = log_cells(cells, qualifiers_of(formats)).where(is_event_key(F.col("rowkey")))
+        self._cells = cells
 
     def pending_dates(self) -> list[str]:
         """The dates of the store that are not finished, earliest first. No payload is read for this."""
-        stored = {date for (date,) in self._cells.select(_event_date()).distinct().collect()}
+        versions = log_cells(self._cells, qualifiers_of(self._formats)).where(is_event_key())
+        stored = {date for (date,) in versions.select(_event_date()).distinct().collect()}
         return sorted(stored - self._finished.names())
 
     def lines_of(self, dates: Sequence[str]) -> DataFrame:
         """What the folders of these dates must hold. Only their cells are parsed and shuffled."""
         cells = self._cells.where(_event_date().isin(list(dates)))
-        return archive_lines(accepted(current(decode(cells, self._formats))))
+        return archive_lines(current_events(cells, self._formats))
 
     def run(self, dates_per_step: int = 16, max_dates: int | None = None) -> list[str]:
         """Finish the pending dates, or only the first ``max_dates`` of them, and return those finished."""
@@ -51,4 +51,4 @@ class ResumableMigration:
 
 
 def _event_date() -> Column:
-    return calendar_date(event_millis(F.col("rowkey"))).cast("string")
+    return calendar_date(event_millis()).cast("string")

@@ -5,23 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.functions.keys import TIME_DIGITS
+from foldscan.functions.keys import TIME_DIGITS, rowkey_segment
 from foldscan.functions.text import is_digits
 from foldscan.operators.groups import lookup, newest
-from foldscan.operators.rows import with_column_once
+from foldscan.sinks.folders import publish
 from foldscan.sources.event_store import SCANNED_QUALIFIERS, log_cells
 from foldscan.sources.key_scan import SALTS, KeyScan
 
 ADDRESS = ("rowkey", "family", "qualifier")
 
+# Times that share this many leading digits lie within some seventeen minutes.
+_PERIOD_DIGITS = 7
+
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """The current version of every cell, with the number of its versions and the time of the first."""
     # A distinct count shuffles twice. Done apart, it spares the payloads the second shuffle.
-    history = cells.groupBy(*ADDRESS).agg(
-        F.count_distinct("cell_ts").alias("n_versions"), F.min("cell_ts").alias("first_cell_ts")
+    rewritten = (
+        cells.groupBy(*ADDRESS)
+        .agg(F.count_distinct("cell_ts").alias("n_versions"), F.min("cell_ts").alias("first_cell_ts"))
+        .where(F.col("n_versions") > 1)
+    )
+    return (
+        newest(cells, ADDRESS, "cell_ts")
+        .join(rewritten.hint("merge"), list(ADDRESS), "left")
+        .fillna({"n_versions": 1})
+        .withColumn("first_cell_ts", F.coalesce("first_cell_ts", "cell_ts"))
     )
-    return newest(cells, ADDRESS, "cell_ts").join(history, list(ADDRESS))
+
+
+def compact_store(cells: DataFrame, output: str) -> DataFrame:
+    """Write a copy of the store that is quick to scan, and return it.
+
+    The copy has the current version of each cell only, in one folder per family and in key order.
+    Every file and row group then covers a narrow key range, and a scan skips all others.
+    """
+    in_key_order = newest(cells, ADDRESS, "cell_ts").orderBy("family", "rowkey", "qualifier")
+    return publish(in_key_order, output, ["family"])
 
 
 def scan_rows(cells: DataFrame, scan: KeyScan, qualifiers: Sequence[str] = SCANNED_QUALIFIERS) -> DataFrame:
@@ -51,39 +71,59 @@ def check_scan_requests(scan_requests: DataFrame) -> DataFrame:
 def size_scan_requests(scan_requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Validate many scans and count the rows each would fetch, in one pass over the store's keys.
 
-    A key in range reads ``salt-prefix-rest`` with ``rest`` starting in a digit. Cutting each key at
-    every such place, usually one or two, turns the range join into an equi-join on the prefix.
+    Keys are counted per prefix and period before they meet the requests, and keep their exact time
+    only in the periods where some request starts or ends. So more requests add almost no work.
     """
     checked = check_scan_requests(scan_requests)
-    wanted = checked.where(F.col("status") == "ok").withColumn("prefix", F.explode("prefixes"))
+    ranges = checked.where(F.col("status") == "ok").withColumn("prefix", F.explode(_disjoint_prefixes()))
 
-    keys = log_cells(cells, SCANNED_QUALIFIERS).select("rowkey").distinct()
-    salted = keys.where(F.substring_index("rowkey", "-", 1).isin(*SALTS)).select(F.split("rowkey", "-").alias("segments"))
-    cuts = with_column_once(salted, "cuts", _cuts(F.col("segments"))).select("cuts", F.explode("cuts.prefix").alias("prefix"))
+    def period(time: str) -> Column:
+        return F.substring(time, 1, _PERIOD_DIGITS)
 
-    def in_scan(cut: Column) -> Column:
-        in_time = (cut["rest"] >= F.col("start_ms")) & (cut["rest"] < F.col("end_ms"))
-        return in_time & F.array_contains("prefixes", cut["prefix"])
-
-    # A key that two prefixes of one request reach is counted under the first of them.
-    counted_under = F.get(F.filter("cuts", in_scan), 0)["prefix"]
-    matches = with_column_once(lookup(cuts, wanted, ["prefix"]), "counted", counted_under == F.col("prefix"))
-    sizes = matches.where("counted").groupBy("request_id").count()
+    bounds = ranges.select(F.explode(F.array(period("start_ms"), period("end_ms"))).alias("period")).distinct()
+    wanted = lookup(_prefixed_keys(cells), ranges.select("prefix").distinct(), ["prefix"], "left_semi")
+    counted = (
+        lookup(wanted.withColumn("period", period("rest")), bounds.withColumn("bound", F.lit(True)), ["period"], "left")
+        .groupBy("prefix", F.nvl2("bound", "rest", "period").alias("time"))
+        .count()
+    )
+    sizes = (
+        lookup(counted, ranges, ["prefix"])
+        .where((F.col("time") >= F.col("start_ms")) & (F.col("time") < F.col("end_ms")))
+        .groupBy("request_id")
+        .agg(F.sum("count").alias("n_rows"))
+    )
     return checked.join(sizes, "request_id", "left").select(
         "request_id",
         "status",
         F.size("prefixes").alias("n_prefixes"),
-        F.when(F.col("status") == "ok", F.coalesce("count", F.lit(0))).alias("n_rows"),
+        F.when(F.col("status") == "ok", F.coalesce("n_rows", F.lit(0))).alias("n_rows"),
     )
 
 
-def _cuts(segments: Column) -> Column:
-    """The ways to read a key's segments as a salt, a ``prefix`` and a ``rest`` that starts in a digit."""
+def _disjoint_prefixes() -> Column:
+    """A request's prefixes, less those whose keys all lie in the range of a shorter one."""
 
-    def cut_before(segment: Column, position: Column) -> Column:
-        prefix = F.array_join(F.slice(segments, 2, position - 1), "-")
-        rest = F.array_join(F.slice(segments, position + 1, F.size(segments)), "-")
-        possible = (position >= 2) & F.substring(segment, 1, 1).between("0", "9")
-        return F.when(possible, F.struct(prefix.alias("prefix"), rest.alias("rest")))
+    def is_covered(prefix: Column) -> Column:
+        head = F.concat(prefix, F.lit("-"))
+        return F.exists(
+            "prefixes",
+            lambda other: (head >= F.concat_ws("-", other, "start_ms")) & (head < F.concat_ws("-", other, "end_ms")),
+        )
 
-    return F.array_compact(F.transform(segments, cut_before))
+    return F.filter("prefixes", lambda prefix: ~is_covered(prefix))
+
+
+def _prefixed_keys(cells: DataFrame) -> DataFrame:
+    """Every way, usually one or two, to read a scannable key as ``salt-prefix-rest`` with a digit opening ``rest``."""
+    keys = log_cells(cells, SCANNED_QUALIFIERS).where(rowkey_segment("salt").isin(*SALTS)).select("rowkey").distinct()
+    position = F.col("position")
+    return (
+        keys.select(F.split("rowkey", "-").alias("segments"))
+        .select("segments", F.posexplode("segments").alias("position", "segment"))
+        .where((position >= 2) & F.substring("segment", 1, 1).between("0", "9"))
+        .select(
+            F.array_join(F.slice("segments", 2, position - 1), "-").alias("prefix"),
+            F.array_join(F.slice("segments", position + 1, F.size("segments")), "-").alias("rest"),
+        )
+    )

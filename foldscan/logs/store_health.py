@@ -14,7 +14,6 @@ from foldscan.operators.percentiles import exact_percentiles
 from foldscan.operators.timelines import pauses
 from foldscan.sources.event_store import LOG_FAMILY, SCANNED_QUALIFIERS, log_cells
 from foldscan.sources.key_scan import SALTS
-from foldscan.storage import cut_lineage
 
 
 def column_inventory(cells: DataFrame) -> DataFrame:
@@ -54,14 +53,13 @@ def salt_spread(cells: DataFrame) -> DataFrame:
 
     ``imbalance`` is 1 for an even spread, and the number of salts if one of them holds all rows.
     """
-    rowkey = F.col("rowkey")
-    salt = rowkey_segment(rowkey, "salt")
-    prefix = F.concat_ws("-", rowkey_segment(rowkey, "pool"), rowkey_segment(rowkey, "source"))
+    salt = rowkey_segment("salt")
+    prefix = F.concat_ws("-", rowkey_segment("pool"), rowkey_segment("source"))
     scanned = F.col("salt").isNotNull()
     reachable = F.when(scanned, F.col("count"))
     return (
         cells.select("rowkey")
-        .where(is_rowkey(rowkey))
+        .where(is_rowkey())
         .distinct()
         .groupBy(prefix.alias("prefix"), F.when(salt.isin(*SALTS), salt.try_cast("int")).alias("salt"))
         .count()
@@ -78,30 +76,27 @@ def salt_spread(cells: DataFrame) -> DataFrame:
 
 def write_delays(cells: DataFrame) -> DataFrame:
     """Per pool, source and date: how long after their own time the events were first written."""
-    rowkey, millis, written = F.col("rowkey"), event_millis(F.col("rowkey")), F.col("written")
-    keys = ["pool", "source", "event_date"]
-    lags = cut_lineage(
+    millis, written = event_millis(), F.col("written")
+    lags = (
         log_cells(cells)
-        .where(is_event_key(rowkey))
+        .where(is_event_key())
         .groupBy(*CELL)
         .agg(F.min("cell_ts").alias("written"))
         .select(
-            rowkey_segment(rowkey, "pool").alias("pool"),
-            rowkey_segment(rowkey, "source").alias("source"),
+            rowkey_segment("pool").alias("pool"),
+            rowkey_segment("source").alias("source"),
             calendar_date(millis).alias("event_date"),
             (written - millis).alias("lag"),
             (floor_div(written, DAY_MS) > floor_div(millis, DAY_MS)).alias("after_midnight"),
         )
     )
-    totals = lags.groupBy(*keys).agg(
-        F.count("*").alias("n_cells"),
-        F.count_if(F.col("lag") < 0).alias("n_early"),
-        F.count_if("after_midnight").alias("n_after_midnight"),
-        F.max("lag").alias("max_ms"),
-    )
-    return totals.join(exact_percentiles(lags, keys, "lag", {"p50_ms": 50, "p99_ms": 99}), keys).select(
-        *keys, "n_cells", "n_early", "n_after_midnight", "p50_ms", "p99_ms", "max_ms"
-    )
+    totals = {
+        "n_cells": F.count("*"),
+        "n_early": F.count_if(F.col("lag") < 0),
+        "n_after_midnight": F.count_if("after_midnight"),
+    }
+    percents = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
+    return exact_percentiles(lags, ["pool", "source", "event_date"], "lag", percents, totals)
 
 
 def clock_offsets(cells: DataFrame) -> DataFrame:
@@ -116,12 +111,12 @@ def clock_offsets(cells: DataFrame) -> DataFrame:
             (floor_div(clock * SECOND_MS, DAY_MS) != floor_div(filed, DAY_MS)).alias("other_date"),
         )
     )
-    totals = offsets.groupBy("host").agg(
-        F.count("*").alias("n_requests"),
-        F.count_if(F.col("skew").isNull()).alias("n_unreadable"),
-        F.count_if("other_date").alias("n_other_date"),
-    )
-    return totals.join(exact_percentiles(offsets, ["host"], "skew", {"median_skew_s": 50}), "host", "left").select(
+    totals = {
+        "n_requests": F.count("*"),
+        "n_unreadable": F.count_if(F.isnull("skew")),
+        "n_other_date": F.count_if("other_date"),
+    }
+    return exact_percentiles(offsets, ["host"], "skew", {"median_skew_s": 50}, totals).select(
         "host", "n_requests", "n_unreadable", "median_skew_s", "n_other_date"
     )
 
@@ -133,7 +128,7 @@ def redelivered_events(cells: DataFrame) -> DataFrame:
     """
     rowkey = F.col("rowkey")
     digest = F.when(F.octet_length("payload") > 0, F.unhex(F.sha2("payload", 256)))
-    versions = log_cells(cells).where(is_rowkey(rowkey)).select(*CELL, "cell_ts", digest.alias("digest"))
+    versions = log_cells(cells).where(is_rowkey()).select(*CELL, "cell_ts", digest.alias("digest"))
     without_salt_and_id = F.substring_index(F.substring_index(rowkey, "-", 5), "-", -4)
     kept = current(versions).where(F.col("digest").isNotNull()).withColumn("origin", without_salt_and_id)
 
@@ -156,7 +151,6 @@ def redelivered_events(cells: DataFrame) -> DataFrame:
 
 def silent_periods(cells: DataFrame, longer_than_ms: int = 2 * HOUR_MS) -> DataFrame:
     """Periods in which a host stored nothing. Keys timed in seconds by mistake are left out."""
-    rowkey = F.col("rowkey")
-    timed = cells.where(is_event_key(rowkey) & (F.length(rowkey_segment(rowkey, "timestamp")) == TIME_DIGITS))
-    times = timed.select(rowkey_segment(rowkey, "host").alias("host"), event_millis(rowkey).alias("time"))
+    timed = cells.where(is_event_key() & (F.length(rowkey_segment("timestamp")) == TIME_DIGITS))
+    times = timed.select(rowkey_segment("host").alias("host"), event_millis().alias("time"))
     return pauses(times, ["host"], "time", longer_than_ms)

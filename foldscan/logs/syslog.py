@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from foldscan.functions.text import mask_numbered_words
 from foldscan.functions.times import MINUTE_MS
 from foldscan.functions.web import has_status_class
-from foldscan.logs.events import log_events, requests
-from foldscan.logs.formats import SYSLOG
+from foldscan.logs.events import log_events
+from foldscan.logs.formats import HTTP_ACCESS, SYSLOG
 from foldscan.operators.rows import with_column_once
 from foldscan.operators.timelines import join_latest, runs
+from foldscan.storage import cut_lineage
 
 # Severities run from 0, emergency, to 7, debug. Level 3, error, and worse are severe.
 SEVERITIES = tuple("01234567")
@@ -66,8 +67,11 @@ def pattern_counts(cells: DataFrame) -> DataFrame:
 
 def failures_with_causes(cells: DataFrame, within_ms: int = MINUTE_MS) -> DataFrame:
     """Every request that failed with a 5xx status, and its host's latest severe entry shortly before."""
-    failures = requests(cells, "status").where(has_status_class(F.col("status"), 5))
-    faults = entries(cells).where(is_severe()).select("host", "h_timestamp", "rowkey", "message")
+    failed = has_status_class(F.col("status"), 5)
+    both_logs = log_events(cells, HTTP_ACCESS.reading("status"), SYSLOG.reading("severity", "message"))
+    troubles = cut_lineage(both_logs.where(failed | is_severe()))
+    failures = troubles.where(failed).select("rowkey", "host", "h_timestamp", "status")
+    faults = troubles.where(is_severe()).select("host", "h_timestamp", "rowkey", "message")
     return join_latest(failures, faults, ["host"], "h_timestamp", within_ms, into="cause").select(
         "rowkey",
         "host",

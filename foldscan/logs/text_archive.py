@@ -10,9 +10,9 @@ from foldscan.functions.text import non_empty, whole_number
 from foldscan.logs.events import event_line, with_envelope
 from foldscan.logs.formats import HTTP_ACCESS, LogFormat
 from foldscan.operators.groups import lookup
-from foldscan.sinks.folders import in_folders_of, publish, replace_folders
+from foldscan.sinks.folders import gather, publish, replace_folders, stage
 from foldscan.sources.files import read_or_empty
-from foldscan.storage import cut_lineage, exists
+from foldscan.storage import exists
 
 FOLDERS = ("h_type", "h_version", "h_year", "h_yearmonthday")
 SCHEMA = "h_type string, h_version int, h_year int, h_yearmonthday string, line string"
@@ -20,7 +20,7 @@ SCHEMA = "h_type string, h_version int, h_year int, h_yearmonthday string, line
 
 def archive_lines(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """The folder and the line of each decoded event."""
-    return with_envelope(events, zone).select(*FOLDERS, event_line(F.col("values")))
+    return with_envelope(events, zone).select(*FOLDERS, event_line())
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class TextArchive:
 
     def replace(self, lines: DataFrame) -> None:
         """Make ``lines`` the whole content of the folders they fall into."""
-        replace_folders(lines, self.path, FOLDERS, "text")
+        replace_folders(gather(lines, FOLDERS), self.path, FOLDERS, "text")
 
     def add(self, lines: DataFrame) -> None:
         """Store ``lines`` in place of earlier lines with the same id and time, and keep all others.
@@ -45,9 +45,10 @@ class TextArchive:
         """
         if exists(self.spark, self.path):
             event = F.substring_index("line", "\t", 2)
-            lines = cut_lineage(lines).withColumn("event", event)
-            earlier = in_folders_of(self.read(), lines, FOLDERS).withColumn("event", event)
-            lines = lines.unionByName(lookup(earlier, lines, [*FOLDERS, "event"], "left_anti")).drop("event")
+            lines, in_their_folders = stage(lines, FOLDERS)
+            earlier = self.read().where(in_their_folders).withColumn("event", event)
+            renewed = lines.select(*FOLDERS, event.alias("event")).distinct()
+            lines = lines.unionByName(lookup(earlier, renewed, [*FOLDERS, "event"], "left_anti").drop("event"))
         self.replace(lines)
 
     def parse(self, log_format: LogFormat, first: datetime.date, last: datetime.date) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +88,7 @@ def load_access_table(
         whole_number(F.col("size")).alias("size"),
         "content_type",
     )
-    return publish(typed, output, ["event_date"])
+    return publish(gather(typed, ["event_date"]), output, ["event_date"])
 
 
 def summarize_folders(archive: TextArchive) -> DataFrame:

@@ -69,13 +69,11 @@ def _timed_requests(cells: DataFrame, *fields: str) -> DataFrame:
 def endpoint_latencies(cells: DataFrame) -> DataFrame:
     """Mean, exact percentiles and maximum of the response time per endpoint and date."""
     keys = ["endpoint", "event_date"]
-    percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
+    percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99, "max_us": 100}
+    totals = {"n_requests": F.count("*"), "total_us": F.sum(F.col("duration").cast("double"))}
     timed = _timed_requests(cells, "path").withColumn("endpoint", endpoint_of(F.col("path")))
-    totals = timed.groupBy(*keys).agg(
-        F.count("*").alias("n_requests"), F.avg("duration").alias("mean_us"), F.max("duration").alias("max_us")
-    )
-    return totals.join(exact_percentiles(timed, keys, "duration", percents), keys).select(
-        *keys, "n_requests", "mean_us", *percents, "max_us"
+    return exact_percentiles(timed, keys, "duration", percents, totals).select(
+        *keys, "n_requests", (F.col("total_us") / F.col("n_requests")).alias("mean_us"), *percents
     )
 
 

@@ -1,6 +1,6 @@
 """Sessions and the people behind them, from the access log."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldscan.functions.times import MINUTE_MS, calendar_date
@@ -45,23 +45,20 @@ def visits(cells: DataFrame, max_pause_ms: int = VISIT_PAUSE_MS) -> DataFrame:
 
 def contact_funnel(cells: DataFrame) -> DataFrame:
     """Per date: the sessions that first searched then, later saw a profile, and later asked for contact."""
-    path, time = F.col("path"), F.col("h_timestamp")
-    hits = session_requests(cells, "path")
+    path, time, step = F.col("path"), F.col("h_timestamp"), F.col("step")
+    step_of_path = F.when(path == "/search", 1).when(path.startswith("/profile/"), 2).when(path == "/contact/request", 3)
+    hits = cut_lineage(session_requests(cells, "path").select("jsessionid", time, step_of_path.alias("step")).dropna())
 
-    def first_after(previous: DataFrame, is_step: Column) -> DataFrame:
-        later = lookup(hits.where(is_step), previous, ["jsessionid"]).where(time > F.col("reached"))
-        return later.groupBy("jsessionid", "searched").agg(F.min(time).alias("reached"))
+    def first_after(previous: DataFrame, number: int) -> DataFrame:
+        later = lookup(hits.where(step == number), previous.drop("step"), ["jsessionid"]).where(time > F.col("reached"))
+        return later.groupBy("jsessionid", "step", "searched").agg(F.min(time).alias("reached"))
 
-    searched = hits.where(path == "/search").groupBy("jsessionid").agg(F.min(time).alias("reached"))
-    searched = searched.select("jsessionid", F.col("reached").alias("searched"), "reached")
-    viewed = first_after(searched, path.startswith("/profile/"))
-    contacted = first_after(viewed, path == "/contact/request")
-
-    step = F.col("step")
+    searches = hits.where(step == 1).groupBy("jsessionid", "step")
+    searched = searches.agg(F.min(time).alias("searched"), F.min(time).alias("reached"))
+    viewed = cut_lineage(first_after(searched, 2))
     return (
-        searched.withColumn("step", F.lit(1))
-        .union(viewed.withColumn("step", F.lit(2)))
-        .union(contacted.withColumn("step", F.lit(3)))
+        searched.union(viewed)
+        .union(first_after(viewed, 3))
         .groupBy(calendar_date(F.col("searched")).alias("search_date"))
         .agg(
             F.count_if(step == 1).alias("n_searched"),

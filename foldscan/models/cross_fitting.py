@@ -3,8 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ def out_of_fold_scores(rows: DataFrame, features: str, label: str, unit: Column,
         training = examples.where(F.col("_fold") != fold).select(
             array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label")
         )
-        model = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4).fit(training)
+        # With few features, Newton steps need a handful of passes where a gradient method needs dozens.
+        model = GeneralizedLinearRegression(family="binomial", regParam=0.002, maxIter=8, tol=0.01).fit(training)
         products = F.zip_with(features, F.lit(model.coefficients.toArray().tolist()), lambda x, weight: x * weight)
         margin = F.aggregate(products, F.lit(model.intercept), lambda total, product: total + product)
         return 1 / (1 + F.exp(-margin))

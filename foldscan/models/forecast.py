@@ -16,10 +16,12 @@ _TRUST_AT = 300
 def hourly_requests(cells: DataFrame) -> DataFrame:
     """``n_requests`` per ``pool`` and ``hour`` since the epoch."""
     hour = floor_div(F.col("h_timestamp"), HOUR_MS).alias("hour")
-    return requests(cells, "id").groupBy("pool", hour).agg(F.count("*").alias("n_requests"))
+    return requests(cells).groupBy("pool", hour).agg(F.count("*").alias("n_requests"))
 
 
-def forecast_hours(hourly: DataFrame, learn_from: datetime.date, forecast_from: datetime.date, hours: int = 168) -> DataFrame:
+def forecast_hours(
+    hourly: DataFrame, learn_from: datetime.date, forecast_from: datetime.date, hours: int = 168
+) -> DataFrame:
     """Forecast ``hours`` from ``forecast_from`` for each pool seen in the dates before, beside the true counts.
 
     The rhythm is the mean of the hour of day, scaled by the weekday's level. The more requests an

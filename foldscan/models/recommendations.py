@@ -7,12 +7,15 @@ from foldscan.functions.columns import both_ways
 from foldscan.operators.cooccurrence import PAIR, shared_holders
 from foldscan.operators.groups import lookup, top_per_group, with_group_totals
 from foldscan.operators.rows import number_rows
-from foldscan.storage import cut_lineage
-from foldscan.terms.clusters import holdings
+from foldscan.storage import as_scratch_table
+from foldscan.terms.clusters import held_items
 
 # Holders added to every skill, so that the few holders of a rare one weigh less.
 _SHRINKAGE = 10
 
+# Votes are whole millionths, so that their sum does not depend on the order in which tasks add them.
+_FULL_VOTE = 1_000_000
+
 
 def recommend(held: DataFrame, members: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
     """``(holder, place, item)``: the best items that each ``holder`` of ``members`` does not hold.
@@ -21,26 +24,29 @@ def recommend(held: DataFrame, members: DataFrame, count: int = 10, neighbours:
     for its nearest ``neighbours`` with the share of its holders who have them. Every item without
     votes follows in order of popularity, so a list is short only if no items are left.
     """
-    popular = number_rows(held.groupBy("item").agg(F.count("*").alias("n_holders")), [F.desc("n_holders"), "item"], "rank")
-    pairs = shared_holders(held, min_shared=2).select(both_ways(*PAIR, "item", "neighbour"), "n_shared")
-    nearest = top_per_group(pairs, ["item"], [F.desc("n_shared"), "neighbour"], neighbours).join(popular, "item")
+    # An item's rank in popularity stands in for its text until the end.
+    items = number_rows(held.groupBy("item").count(), [F.desc("count"), "item"], "rank")
+    ranked = as_scratch_table(lookup(held, items, ["item"]).select("holder", F.col("rank").alias("item"), "count"))
+    pairs = shared_holders(ranked.where(F.col("count") >= 2).drop("count"), min_shared=2)
+    directed = pairs.select(both_ways(*PAIR, "item", "rank"), "n_shared")
+    nearest = top_per_group(directed, ["item"], [F.desc("n_shared"), "rank"], neighbours)
 
-    own = lookup(held, members, ["holder"], "left_semi")
-    vote = (F.col("n_shared") / (F.col("n_holders") + _SHRINKAGE)).cast("decimal(8,7)")
-    votes = lookup(own, nearest, ["item"]).select("holder", F.col("neighbour").alias("item"), vote.alias("vote"))
+    own = lookup(ranked, members, ["holder"], "left_semi")
+    vote = F.ceil(_FULL_VOTE * F.col("n_shared") / (F.col("count") + _SHRINKAGE))
+    votes = lookup(own, nearest, ["item"]).select("holder", "rank", vote.alias("vote"))
     # However many of the most popular items a member holds, this many leave ``count`` others.
-    ranks = own.groupBy("holder").count().select("holder", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank"))
-    fillers = lookup(ranks, popular, ["rank"]).select("holder", "item", "rank")
+    enough = F.sequence(F.lit(1), F.count("*") + count)
+    fillers = own.groupBy("holder").agg(enough.alias("ranks")).select("holder", F.explode("ranks").alias("rank"))
 
     candidates = (
         votes.unionByName(fillers, allowMissingColumns=True)
-        .unionByName(own.withColumn("held", F.lit(True)), allowMissingColumns=True)
-        .groupBy("holder", "item")
-        .agg(F.sum("vote").alias("votes"), F.min("rank").alias("rank"), F.max("held").alias("held"))
-        .where(F.col("held").isNull())
+        .unionByName(own.selectExpr("holder", "item AS rank", "true AS held"), allowMissingColumns=True)
+        .groupBy("holder", "rank")
+        .agg(F.sum("vote").alias("votes"), F.max("held").alias("held"))
+        .where(F.isnull("held"))
     )
-    order = [F.desc_nulls_last("votes"), F.asc_nulls_last("rank"), "item"]
-    return top_per_group(candidates, ["holder"], order, count).select("holder", "place", "item")
+    best = top_per_group(candidates, ["holder"], [F.desc_nulls_last("votes"), "rank"], count)
+    return lookup(best, items, ["rank"]).select("holder", "place", "item")
 
 
 def recommend_with_hidden_skill(skills: DataFrame, min_skills: int = 3, count: int = 10) -> DataFrame:
@@ -48,9 +54,9 @@ def recommend_with_hidden_skill(skills: DataFrame, min_skills: int = 3, count: i
 
     The hidden skill is the one with the least MD5 of member and key, so the trial is repeatable.
     """
-    held = holdings(skills).select(F.col("id").alias("holder"), F.col("normalized").alias("item"))
+    held = held_items(skills)
     hidden = F.when(F.count("*") >= min_skills, F.min_by("item", F.md5(F.concat_ws(":", "holder", "item"))))
-    marked = cut_lineage(with_group_totals(held, ["holder"], hidden.alias("hidden")))
+    marked = as_scratch_table(with_group_totals(held, ["holder"], hidden.alias("hidden")))
     is_hidden = F.col("item").eqNullSafe(F.col("hidden"))
     answers = marked.where(is_hidden).select("holder", "hidden")
 

@@ -29,8 +29,10 @@ def assign_templates(entries: DataFrame, min_variants: int = 4, passes: int = 2)
 
     text = F.array_join("template", " ")
     parameters = F.filter("words", lambda _, position: F.col("template")[position] == VARIABLE)
-    return lookup(messages.withColumn("message_id", F.md5("masked")), templates, ["message_id"]).select(
-        "rowkey", F.xxhash64(text).alias("template_id"), text.alias("template"), parameters.alias("parameters")
+    return (
+        lookup(messages.withColumn("message_id", F.md5("masked")), templates, ["message_id"])
+        .select("rowkey", F.xxhash64(text), text, parameters)
+        .toDF("rowkey", "template_id", "template", "parameters")
     )
 
 

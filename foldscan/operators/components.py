@@ -1,44 +1,72 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import count, islice
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.functions.columns import both_ways
 from foldscan.operators.groups import lookup
-from foldscan.storage import cut_lineage
+from foldscan.storage import as_scratch_table, cut_and_tally, cut_lineage
 
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def connected_components(edges: DataFrame, one_end: str, other_end: str, batches_at_once: int = 100) -> DataFrame:
     """``(node, component)`` for every node with an edge to another; a component is named by one of its nodes.
 
-    In each pass every node moves to the neighbour with the least hash, which shrinks the graph by a
-    constant factor whatever its shape. So even long chains take logarithmically many passes, and the
-    edges never grow in number.
+    In each pass every node moves to the node of least hash that some task can see it connected to.
+    That shrinks the graph by a constant factor whatever its shape, so even long chains take
+    logarithmically many passes, and the edges never grow in number. Edges are spread by both ends,
+    so a hub burdens no task, and a task holds only ``batches_at_once`` Arrow batches of them.
     """
-    links = _proper_links(edges.select(both_ways(one_end, other_end, "node", "neighbour")))
+    links = cut_lineage(_proper_links(edges, one_end, other_end))
     passes = []
-    while not passes or not links.isEmpty():
-        moves = _choose_moves(links, seed=len(passes))
-        passes.append(moves)
-        links = _proper_links(_move_and_turn(_move_and_turn(links, moves), moves))
+    for seed in count():
+        offers = _offer_roots(links, seed, batches_at_once).groupBy("node")
+        disputed = F.min("root") != F.max("root")
+        moves = offers.agg(F.min_by("root", "hash").alias("component"), disputed.alias("disputed"))
+        moves, unfinished = cut_and_tally(moves, F.max("disputed"))
+        passes.append(moves.drop("disputed"))
+        if not unfinished:
+            break
+        for end in ("a", "b"):
+            links = lookup(links, passes[-1].toDF(end, f"moved_{end}"), [end])
+        # A checkpoint would inherit the joins' size estimate, which grows beyond computing within a few passes.
+        links = as_scratch_table(_proper_links(links, "moved_a", "moved_b"))
 
     labels = passes.pop()
     for moves in reversed(passes):
-        onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = lookup(moves, onward, ["component"], "left")
+        labels = lookup(moves, labels.toDF("component", "final"), ["component"], "left")
         labels = labels.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
-def _proper_links(links: DataFrame) -> DataFrame:
-    return cut_lineage(links.where(F.col("node") != F.col("neighbour")).distinct())
+def _proper_links(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    ends = F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b")
+    return edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct()
+
+
+def _offer_roots(links: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    """For each node of each run of links: the ``root`` of least ``hash`` that those links connect it to."""
 
+    def on_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while run := list(islice(batches, batches_at_once)):
+            codes, nodes = pd.factorize(np.concatenate([batch[end].to_numpy() for end in "ab" for batch in run]))
+            hashes = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
+            order = np.argsort(hashes)
+            roots = order[_least_connected(*np.argsort(order)[codes].reshape(2, -1), size=len(nodes))]
+            yield pd.DataFrame({"node": nodes[order], "root": nodes[roots], "hash": hashes[roots]})
 
-def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
-    own, offered = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("node", "neighbour"))
-    return links.groupBy("node").agg(F.min(F.least(own, offered))["node"].alias("component"))
+    kind = dict(links.dtypes)["a"]
+    return links.mapInPandas(on_partition, f"node {kind}, root {kind}, hash bigint")
 
 
-def _move_and_turn(links: DataFrame, moves: DataFrame) -> DataFrame:
-    """Move the ``node`` end of each link and swap the ends, so that doing it twice moves both."""
-    return lookup(links, moves, ["node"]).select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
+def _least_connected(one_end: np.ndarray, other_end: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the least one that the edges connect it to."""
+    roots = np.arange(size)
+    while not np.array_equal(left := roots[one_end], right := roots[other_end]):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+    return roots

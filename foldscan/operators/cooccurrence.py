@@ -1,4 +1,10 @@
-"""Exact counts of the holders that two items share."""
+"""Exact counts of the holders that two items share.
+
+The input is distinct ``(holder, item)`` rows, and the counts are a sparse matrix product that is
+summed before the shuffle. A giant, one holder of very many items, would make the product quadratic.
+Giants are therefore kept out of it wherever that loses no result, and are looked up afterwards for
+just the pairs that can still matter.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,42 +12,49 @@ from pyspark.sql import functions as F
 from foldscan.functions.columns import both_ways
 from foldscan.operators.groups import lookup, top_per_group, with_group_totals
 from foldscan.operators.rows import spread
-from foldscan.storage import cut_lineage
+from foldscan.storage import as_scratch_table, cut_and_tally, cut_lineage
 
 PAIR = ("item_a", "item_b")
 
+# A holder of more items than this is a giant. The value affects the cost only, never the result.
+GIANT_SIZE = 1024
+
 
-def shared_holders(holdings: DataFrame, min_shared: int, block_size: int = 64) -> DataFrame:
+def shared_holders(
+    holdings: DataFrame, min_shared: int, block_size: int = 128, giant_size: int = GIANT_SIZE
+) -> DataFrame:
     """``(item_a, item_b, n_shared)``, smaller item first, for pairs with at least ``min_shared`` holders.
 
-    ``holdings`` are distinct ``(holder, item)`` rows. This is the sparse product of the holder-item
-    matrix with itself, summed tile by tile before the shuffle. A holder of more than ``block_size``
-    items would make that quadratic, so each item sets aside its ``min_shared - 1`` largest such
-    holders. Every wanted pair still meets in its smallest shared holder, and the holders set aside
-    are then looked up for the pairs that met.
+    Each item sets aside its ``min_shared - 1`` largest giants. A wanted pair has more holders than
+    that, so it still meets in the smallest of them.
     """
-    sized = cut_lineage(with_group_totals(holdings, ["holder"], F.count("*").alias("size")))
-    large = sized.where(F.col("size") > block_size)
-    aside = cut_lineage(top_per_group(large, ["item"], [F.desc("size"), "holder"], min_shared - 1))
-    multiplied = sized.where(F.col("size") <= block_size).unionByName(large.join(aside, ["holder", "item"], "left_anti"))
-    met = cut_lineage(_tile_product(multiplied, block_size))
+    sized, largest = cut_and_tally(with_group_totals(holdings, ["holder"], F.count("*").alias("size")), F.max("size"))
+    if (largest or 0) <= giant_size:
+        return _tile_product(sized, block_size).where(F.col("n_shared") >= min_shared)
+
+    is_giant = F.col("size") > giant_size
+    giants = sized.where(is_giant)
+    aside = cut_lineage(top_per_group(giants, ["item"], [F.desc("size"), "holder"], min_shared - 1))
+    multiplied = sized.where(~is_giant).unionByName(giants.join(aside, ["holder", "item"], "left_anti"))
+    met = as_scratch_table(_tile_product(multiplied, block_size))
 
     unseen = lookup(met.select(*PAIR, both_ways(*PAIR, "item", "partner")), aside, ["item"])
-    confirmed = unseen.join(large.withColumnRenamed("item", "partner"), ["holder", "partner"], "left_semi")
+    confirmed = unseen.join(giants.withColumnRenamed("item", "partner"), ["holder", "partner"], "left_semi")
     return (
         met.union(confirmed.select(*PAIR, "holder").distinct().select(*PAIR, F.lit(1)))
         .groupBy(*PAIR)
-        .agg(F.sum("count").alias("n_shared"))
+        .agg(F.sum("n_shared").alias("n_shared"))
         .where(F.col("n_shared") >= min_shared)
     )
 
 
 def _tile_product(holdings: DataFrame, block_size: int) -> DataFrame:
-    """Count the holders of each pair. Items are dealt into blocks, so that every tile is small."""
+    """Count the holders of each pair. A holder's items are dealt into blocks, so that every tile is small."""
     block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
-    blocks = holdings.groupBy("holder", block.alias("block")).agg(F.collect_list("item").alias("items"))
+    blocks = holdings.groupBy("holder", "size", block.alias("block")).agg(F.collect_list("item").alias("items"))
     diagonal = blocks.select("holder", "block", "items", "block", "items")
-    across = blocks.join(blocks.where(F.col("block") > 0).toDF("holder", "other_block", "others"), "holder")
+    split = blocks.where(F.col("size") > block_size).drop("size")
+    across = split.join(split.toDF("holder", "other_block", "others"), "holder")
     tiles = across.where(F.col("block") < F.col("other_block")).union(diagonal)
     return (
         spread(tiles, "holder", "block", "other_block")
@@ -49,5 +62,42 @@ def _tile_product(holdings: DataFrame, block_size: int) -> DataFrame:
         .withColumn("other", F.explode("others"))
         .where((F.col("block") != F.col("other_block")) | (F.col("item") < F.col("other")))
         .groupBy(F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"))
-        .count()
+        .agg(F.count("*").alias("n_shared"))
+    )
+
+
+def top_partners(holdings: DataFrame, others: DataFrame, count: int, giant_size: int = GIANT_SIZE) -> DataFrame:
+    """``(item, partner, n_shared, place)``: per item of ``holdings``, those of ``others`` sharing most holders.
+
+    Ties go to the smaller partner. Each item sets aside its largest giant: partners that it has
+    through that holder alone all tie at 1, so only the giant's first ``count`` can be placed.
+    """
+    partners = others.withColumnRenamed("item", "partner")
+    sizes = partners.groupBy("holder").count()
+    giants, n_giants = cut_and_tally(sizes.where(F.col("count") > giant_size), F.count("*"))
+    if n_giants:
+        counted = _count_around_giants(holdings, partners, giants, count)
+    else:
+        counted = lookup(partners, holdings, ["holder"]).groupBy("item", "partner").agg(F.count("*").alias("n_shared"))
+    return top_per_group(counted, ["item"], [F.desc("n_shared"), "partner"], count)
+
+
+def _count_around_giants(holdings: DataFrame, partners: DataFrame, giants: DataFrame, count: int) -> DataFrame:
+    largest = top_per_group(lookup(holdings, giants, ["holder"]), ["item"], [F.desc("count"), "holder"], 1)
+    aside = cut_lineage(largest.select("holder", "item"))
+    of_giants = cut_lineage(lookup(partners, giants, ["holder"], "left_semi"))
+
+    met = lookup(partners, holdings.join(aside, ["holder", "item"], "left_anti"), ["holder"])
+    placeable = lookup(aside, top_per_group(of_giants, ["holder"], ["partner"], count), ["holder"])
+    candidates = (
+        met.select("item", "partner", F.lit(1).alias("n"))
+        .union(placeable.select("item", "partner", F.lit(0)))
+        .groupBy("item", "partner")
+        .agg(F.sum("n").alias("n"))
+    )
+    confirmed = lookup(lookup(candidates, aside, ["item"]), of_giants, ["holder", "partner"], "left_semi")
+    return (
+        candidates.union(confirmed.select("item", "partner", F.lit(1)))
+        .groupBy("item", "partner")
+        .agg(F.sum("n").alias("n_shared"))
     )

@@ -6,39 +6,37 @@ from pyspark.sql import functions as F
 from foldscan.operators.rows import spread
 
 
-def one_edit_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
+def one_edit_pairs(rows: DataFrame, group: str, text: str, row_id: str) -> DataFrame:
     """Pairs of rows of one ``group`` whose texts differ by one insertion, deletion or replacement.
 
-    The texts must be ASCII and distinct within their group. A pair is two structs ``a`` and ``b``
-    holding the whole rows, the smaller text first.
+    The texts must be ASCII and distinct within their group, and ``row_id`` must be a distinct number.
+    A pair is two structs ``a`` and ``b`` holding the whole rows, the smaller text first.
 
-    Every text is hashed once per character with that character cut out. A cut that equals another
-    text is an insertion; equal cuts at one position are a replacement. Such a bucket holds at most
-    one text per character of the alphabet, so the work is linear in input and output. Only hashes
-    are shuffled, and the texts of each pair found are checked at the end.
+    Every text is hashed whole, and once per character with that character cut out. A cut that equals
+    a whole text is an insertion; equal cuts at one position are a replacement. At most one text per
+    letter of the alphabet shares a cut at one position, so no bucket grows with the input. Only
+    hashes are shuffled, and the texts of each pair found are checked at the end.
     """
     letters, position = F.col(text).cast("binary"), F.col("position")
-    texts = rows.withColumn("text_id", F.xxhash64(group, letters))
-    without = F.overlay(letters, F.lit(b""), position, 1)
+    without = F.when(position == 0, letters).otherwise(F.overlay(letters, F.lit(b""), position, 1))
     cuts = (
-        spread(texts.where(F.col(text) != ""), "text_id")
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(letters))))
-        .select("text_id", "position", F.xxhash64(group, without).alias("cut_id"))
-        .hint("shuffle_hash")
+        spread(rows.select(row_id, group, text), row_id)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(letters))))
+        .select(F.xxhash64(group, without).alias("cut"), F.col(row_id).alias("one_id"), "position")
     )
-    inserted = cuts.join(texts.select(F.col("text_id").alias("cut_id")), "cut_id", "left_semi")
-    replaced = cuts.join(cuts.withColumnRenamed("text_id", "other_id"), ["cut_id", "position"])
+    other_position = F.col("other_position")
     candidates = (
-        replaced.where(F.col("text_id") < F.col("other_id"))
-        .select("text_id", "other_id")
-        .union(inserted.select("text_id", "cut_id"))
+        cuts.join(cuts.toDF("cut", "other_id", "other_position").hint("merge"), "cut")
+        .where(F.col("one_id") < F.col("other_id"))
+        .where((position == other_position) | (F.least(position, other_position) == 0))
+        .select("one_id", "other_id")
         .distinct()
     )
 
-    whole = texts.select("text_id", F.struct(text, *[name for name in rows.columns if name != text]).alias("one"))
+    whole = rows.select(row_id, F.struct(text, *[name for name in rows.columns if name != text]))
     one, other = F.col("one"), F.col("other")
     return (
-        candidates.join(whole, "text_id")
+        candidates.join(whole.toDF("one_id", "one"), "one_id")
         .join(whole.toDF("other_id", "other"), "other_id")
         .where((one[group] == other[group]) & (F.levenshtein(one[text], other[text], 1) == 1))
         .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldscan.operators.groups import lookup
 from foldscan.operators.rows import spread
-from foldscan.storage import cut_lineage
+from foldscan.storage import cut_and_tally, cut_lineage
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, lane_size: int = 100_000) -> DataFrame:
@@ -18,40 +18,50 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, lane_size
     ``lane_size`` edges has them dealt into lanes, each of which gets a copy of its score.
     """
     edges = cut_lineage(edges)
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    n_nodes = max(nodes.count(), 1)
-    links = spread(cut_lineage(_laned(edges, lane_size)), "source", "lane").persist()
+    nodes, n_nodes = cut_and_tally(_nodes(edges, lane_size), F.greatest(F.count("*"), F.lit(1)))
+    links = spread(_laned(edges, nodes), "source", "lane").persist()
 
     common = 1 / n_nodes
-    received = links.select(F.col("target").alias("node"), "target_lanes", F.lit(0.0).alias("inflow")).limit(0)
-    for _ in range(iterations):
-        received = cut_lineage(_pass_scores(links, received, common, damping))
-        common = (1 - (received.agg(F.sum("inflow")).first()[0] or 0)) / n_nodes
-    links.unpersist()
+    received = nodes.select("node", F.col("lanes").alias("target_lanes"), F.lit(0.0).alias("inflow"))
+    try:
+        for _ in range(iterations):
+            received, passed = cut_and_tally(_pass_scores(links, received, common, damping), F.sum("inflow"))
+            common = (1 - (passed or 0)) / n_nodes
+    finally:
+        links.unpersist()
 
     score = F.coalesce("inflow", F.lit(0.0)) + common
-    return nodes.join(received, "node", "left").select("node", score.alias("score"))
+    return nodes.select("node").join(received, "node", "left").select("node", score.alias("score"))
 
 
-def _laned(edges: DataFrame, lane_size: int) -> DataFrame:
+def _nodes(edges: DataFrame, lane_size: int) -> DataFrame:
+    """Every node with the ``total`` weight of its outgoing edges and the number of their ``lanes``."""
+    return (
+        edges.select(F.col("source").alias("node"), "weight")
+        .union(edges.select("target", F.lit(None)))
+        .groupBy("node")
+        .agg(F.sum("weight").alias("total"), F.ceil(F.count("weight") / lane_size).alias("lanes"))
+    )
+
+
+def _laned(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each edge with its lane, its share of the source's weight, and the target's number of lanes."""
-    sources = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / lane_size).alias("lanes"))
-    targets = sources.select(F.col("source").alias("target"), F.col("lanes").alias("target_lanes"))
-    return lookup(lookup(edges, sources, ["source"]), targets, ["target"], "left").select(
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = nodes.select("node", "lanes").toDF("target", "target_lanes")
+    return lookup(lookup(edges, sources, ["source"]), targets, ["target"]).select(
         "source",
-        (F.pmod(F.xxhash64("target"), "lanes") + 1).alias("lane"),
-        (F.col("weight") / F.col("total")).alias("share"),
+        (F.pmod(F.xxhash64("target"), F.greatest("lanes", F.lit(1))) + 1).alias("lane"),
+        F.try_divide("weight", "total").alias("share"),
         "target",
         "target_lanes",
     )
 
 
 def _pass_scores(links: DataFrame, received: DataFrame, common: float, damping: float) -> DataFrame:
-    lanes = F.explode(F.sequence(F.lit(1), "target_lanes"))
-    copies = received.select(F.col("node").alias("source"), lanes.alias("lane"), "inflow")
-    passed = damping * F.col("share") * (F.coalesce("inflow", F.lit(0.0)) + common)
+    senders = received.where("target_lanes > 0")
+    copies = senders.selectExpr("node AS source", "explode(sequence(1, target_lanes)) AS lane", "inflow")
     return (
         links.join(copies.hint("shuffle_hash"), ["source", "lane"], "left")
-        .groupBy(F.col("target").alias("node"), "target_lanes")
-        .agg(F.sum(passed).alias("inflow"))
+        .groupBy(F.expr("target AS node"), "target_lanes")
+        .agg(F.expr(f"sum({damping!r}D * share * (coalesce(inflow, 0) + {common!r}D)) AS inflow"))
     )

@@ -5,41 +5,53 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldscan.functions.columns import floor_div
 from foldscan.operators.groups import lookup
+from foldscan.storage import cut_lineage
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], bucket_bits: int = 16
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    totals: Mapping[str, Column] | None = None,
+    bucket_bits: int = 16,
 ) -> DataFrame:
     """Per group, one column for each named percent ``p``: the value at rank ``ceil(p * n / 100)``.
 
-    The values are whole numbers, of which nulls are skipped; the keys must not be null. A coarse
-    histogram tells which bucket each rank falls into, and only those buckets are counted value by
-    value. A window thus holds a group's buckets, or the ``2 ** bucket_bits`` values of one bucket.
+    The values are whole numbers, of which nulls are skipped; the keys must not be null. ``totals``
+    are further aggregates that add up, such as counts and sums, and come from the same pass.
+
+    A coarse histogram tells which bucket each rank falls into, and only those buckets are gone through
+    value by value. A window thus holds a group's buckets, or the ``2 ** bucket_bits`` values of one.
     """
-    bucketed = rows.where(F.col(value).isNotNull()).select(*keys, value, F.shiftright(value, bucket_bits).alias("_bucket"))
+    totals = totals or {}
     bucket = [*keys, "_bucket"]
-
-    def rank(percent: int) -> Column:
-        return F.greatest(floor_div(F.col("_total") * percent + 99, 100), F.lit(1))
-
-    def holds(wanted: Column) -> Column:
-        return (wanted > F.col("_below")) & (wanted <= F.col("_below") + F.col("count"))
+    counts = cut_lineage(
+        rows.groupBy(*keys, value)
+        .agg(F.count(value).alias("_n"), *[total.alias(name) for name, total in totals.items()])
+        .withColumn("_bucket", F.coalesce(F.shiftright(value, bucket_bits), F.lit(0)))
+    )
 
     group = Window.partitionBy(*keys)
+    below, size = F.col("_below"), F.col("_n")
+    ranks = {name: F.expr(f"greatest((_total * {percent} + 99) div 100, 1)") for name, percent in percents.items()}
+    holds_rank = F.exists(F.array(*ranks.values()), lambda rank: (rank > below) & (rank <= below + size))
     wanted_buckets = (
-        bucketed.groupBy(*bucket)
-        .count()
-        .withColumn("_below", F.sum("count").over(group.orderBy("_bucket")) - F.col("count"))
-        .withColumn("_total", F.sum("count").over(group))
-        .where(F.exists(F.array(*map(rank, percents.values())), holds))
-        .drop("count")
+        counts.groupBy(*bucket)
+        .agg(*[F.sum(name).alias(name) for name in ["_n", *totals]])
+        .withColumns({name: F.sum(name).over(group) for name in totals})
+        .withColumns({"_total": F.sum(size).over(group), "_below": F.sum(size).over(group.orderBy("_bucket")) - size})
+        .where(holds_rank | (F.col("_total") == 0))
+        .drop("_n")
     )
-    reached = F.col("_below") + F.sum("count").over(Window.partitionBy(*bucket).orderBy(value))
+    reached = below + F.sum(size).over(Window.partitionBy(*bucket).orderBy(value))
     return (
-        lookup(bucketed.groupBy(*bucket, value).count(), wanted_buckets, bucket)
+        lookup(counts.drop(*totals), wanted_buckets, bucket)
         .withColumn("_reached", reached)
         .groupBy(*keys)
-        .agg(*[F.min(F.when(F.col("_reached") >= rank(p), F.col(value))).alias(name) for name, p in percents.items()])
+        .agg(
+            *[F.max(name).alias(name) for name in totals],
+            *[F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()],
+        )
     )

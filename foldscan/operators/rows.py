@@ -1,12 +1,12 @@
 """Row-level plumbing that keeps costly work cheap and parallel."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldscan.operators.groups import lookup
-from foldscan.storage import cut_lineage
+from foldscan.storage import as_scratch_table
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -26,21 +26,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a distinct number, which is cheaper to shuffle and compare than its text.
+
+    The rows are stored with their numbers, so a recomputed task cannot number them differently.
+    """
+    return as_scratch_table(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order`` without moving them into one task.
 
     Each sorted partition numbers its own rows, and only the partitions' sizes meet in a window.
     """
-    counters = {"_partition": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
-    ordered = cut_lineage(rows.orderBy(*order).withColumns(counters))
+    ordered = with_row_ids(rows.orderBy(*order).withColumn("_partition", F.spark_partition_id()), "_counter")
     up_to_end = F.sum(F.count("*")).over(Window.orderBy("_partition"))
     offsets = ordered.groupBy("_partition").agg((up_to_end - F.max("_counter")).alias("_offset"))
-    return lookup(ordered, offsets, ["_partition"]).select(*rows.columns, (F.col("_counter") + F.col("_offset")).alias(name))
-
-
-def measure_during(rows: DataFrame, aggregates: Sequence[Column], action: Callable[[DataFrame], None]) -> dict:
-    """Run ``action`` on ``rows`` and return the named aggregates, gathered in the same pass."""
-    observation = Observation()
-    action(rows.observe(observation, *aggregates))
-    # When no row reaches the action, Spark prunes the plan and the observation with it.
-    return observation.get or rows.agg(*aggregates).first().asDict()
+    number = F.col("_counter") + F.col("_offset")
+    return as_scratch_table(lookup(ordered, offsets, ["_partition"]).select(*rows.columns, number.alias(name)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foldscan.functions.columns import floor_div
 from foldscan.operators.groups import with_group_totals
 from foldscan.operators.rows import spread
-from foldscan.storage import cut_lineage
+from foldscan.storage import cut_and_tally, cut_lineage
 
 # Sets that still share a bucket at this depth are largely alike, and splitting would only copy them.
 _MAX_DEPTH = 4
@@ -45,12 +45,13 @@ def similar_sets(sets: DataFrame, threshold: Fraction, crowding: int = 16) -> Da
             settled.append(entries)
             break
         crowded = F.count("*") > crowding * (F.avg(F.size(next_positions(depth + 1))) + 1)
-        sized = cut_lineage(with_group_totals(entries, ["bucket"], crowded.alias("crowded")))
+        sized = with_group_totals(entries, ["bucket"], crowded.alias("crowded"))
+        sized, any_crowded = cut_and_tally(sized, F.max("crowded"))
         # Sets so small that they need no further common token are compared here in any case.
         settled.append(sized.where(~F.col("crowded") | (needed <= depth)).drop("crowded"))
-        entries = sized.where("crowded").drop("crowded")
-        if entries.isEmpty():
+        if not any_crowded:
             break
+        entries = sized.where("crowded").drop("crowded")
     return _compare(reduce(DataFrame.unionByName, settled), threshold)
 
 

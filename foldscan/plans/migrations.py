@@ -13,7 +13,7 @@ from foldscan.logs.migration import Migration
 from foldscan.logs.quarantine import Quarantine
 from foldscan.logs.text_archive import TextArchive, load_access_table
 from foldscan.plans.tables import Tables
-from foldscan.sources.event_store import log_cells, unpivot_rows
+from foldscan.sources.event_store import unpivot_rows
 from foldscan.storage import new_workspace
 
 # The three weeks from 2025-12-22, and New Year 2026, in epoch milliseconds.
@@ -43,7 +43,8 @@ def migration_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     cells, archive = Tables(spark, folder).cells(), EventArchive(spark, new_workspace(spark, "events"))
     archive.catch_up(cells, until=FIRST_LOAD_UNTIL_MS)
     archive.catch_up(cells)
-    outcome = F.when(F.col("cell_ts") < FIRST_LOAD_UNTIL_MS, "kept").when(F.col("replaced"), "replaced").otherwise("inserted")
+    from_first_load = F.col("cell_ts") < FIRST_LOAD_UNTIL_MS
+    outcome = F.when(from_first_load, "kept").when(F.col("replaced"), "replaced").otherwise("inserted")
     detail = F.coalesce("status", "message").alias("detail")
     return archive.read().select("rowkey", "h_type", "h_yearmonthday", "cell_ts", detail, outcome.alias("outcome"))
 
@@ -76,7 +77,7 @@ def archive_read_back(spark: SparkSession, folder: str) -> DataFrame:
 def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every log cell that a full migration cannot export, and list them with their reasons."""
     quarantine = Quarantine(spark, new_workspace(spark, "quarantine"))
-    quarantine.hold(events.find_rejects(log_cells(Tables(spark, folder).cells())))
+    quarantine.hold(events.find_rejects(Tables(spark, folder).cells()))
     return quarantine.read().withColumn("n_bytes", F.octet_length("payload").cast("bigint")).drop("payload")
 
 
@@ -86,7 +87,7 @@ def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
     archive, quarantine = EventArchive(spark, f"{workspace}/events"), Quarantine(spark, f"{workspace}/quarantine")
     archive.load(Tables(spark, folder).cells(), quarantine)
     recover_hyphenated_hosts(archive, quarantine)
-    recovered = archive.read().where(has_hyphenated_host(F.col("rowkey")))
+    recovered = archive.read().where(has_hyphenated_host())
     return recovered.select("rowkey", "h_type", "host", "h_id", "h_timestamp", "h_yearmonthday")
 
 

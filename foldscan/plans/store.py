@@ -1,11 +1,13 @@
 """Plans that read and examine the event store itself."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldscan.logs import field_profile, store, store_health
 from foldscan.plans.migrations import SCAN_END_MS, SCAN_START_MS
 from foldscan.plans.tables import Tables
 from foldscan.sources.key_scan import KeyScan
+from foldscan.storage import new_workspace
 
 
 def cells_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +15,14 @@ def cells_latest(spark: SparkSession, folder: str) -> DataFrame:
     return store.current_cells(Tables(spark, folder).cells())
 
 
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current cells in key order for quick scans, and report what each column holds in the copy."""
+    compacted = store.compact_store(Tables(spark, folder).cells(), new_workspace(spark, "compacted"))
+    return compacted.groupBy("family", "qualifier").agg(
+        F.count("*").alias("n_cells"), F.sum(F.octet_length("payload")).alias("n_bytes")
+    )
+
+
 def scan_events(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log rows of three weeks and three prefixes, one wide row per key."""
     scan = KeyScan.of(SCAN_START_MS, SCAN_END_MS, "front-httpd, back-gateway,,front-unknown,front-httpd")

@@ -10,6 +10,11 @@ SELECT rowkey, family, qualifier, max(cell_ts) AS cell_ts, arg_max(payload, cell
 FROM event_cells GROUP BY rowkey, family, qualifier
 """
 
+COMPACTED_SIZES = f"""
+SELECT family, qualifier, count(*) AS n_cells, sum(octet_length(payload))::BIGINT AS n_bytes
+FROM ({CURRENT_CELLS}) GROUP BY ALL
+"""
+
 SCANNED_ROWS = f"""
 WITH {EVENTS}
 SELECT rowkey, max(payload) FILTER (h_type = 'api_access') AS api_access,

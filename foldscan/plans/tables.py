@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldscan.sources.event_store import read_cells, stream_cells
+from foldscan.sources.event_store import CELL_SCHEMA, stream_cells
 from foldscan.sources.files import read_file
-from foldscan.sources.term_files import TermFiles, read_edits, stream_edits
+from foldscan.sources.term_files import EDIT_SCHEMA, TermFiles, stream_edits
 
 TERM_TYPES = ("skills", "locations", "companies")
 SITE = "https://www.guild.example"
@@ -14,7 +14,10 @@ SITE = "https://www.guild.example"
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one ``<name>.parquet`` file or folder per table."""
+    """A folder with one ``<name>.parquet`` file or folder per table.
+
+    The tables that most plans read have declared schemas, so opening them starts no Spark job.
+    """
 
     spark: SparkSession
     folder: str
@@ -22,27 +25,28 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        return read_file(self.spark, self.path(name))
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        return read_file(self.spark, self.path(name), schema=schema)
 
     def term_paths(self, *types: str) -> list[str]:
         return [self.path(name) for name in types or TERM_TYPES]
 
-    def term_files(self, *types: str) -> TermFiles:
-        return TermFiles(self.spark, self.term_paths(*types))
+    def term_files(self) -> TermFiles:
+        """All term files, each checked for its fields."""
+        return TermFiles(self.spark, self.term_paths())
 
     def terms(self, *types: str) -> DataFrame:
         """The labelled rows of the named term files, by default of all."""
-        return self.term_files(*types).merged()
+        return TermFiles(self.spark, self.term_paths(*types), check_fields=False).merged()
 
     def edits(self) -> DataFrame:
-        return read_edits(self.spark, self.path("term_edits"))
+        return self.read("term_edits", EDIT_SCHEMA)
 
     def edit_stream(self) -> DataFrame:
         return stream_edits(self.spark, self.path("term_edits"))
 
     def cells(self) -> DataFrame:
-        return read_cells(self.spark, self.path("event_cells"))
+        return self.read("event_cells", CELL_SCHEMA)
 
     def cell_stream(self) -> DataFrame:
         return stream_cells(self.spark, self.path("event_cells"))

@@ -1,10 +1,18 @@
-"""The Spark session used by the command line."""
+"""The Spark session of the command line."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark then removes each checkpoint once no DataFrame needs it, which a long-running stream relies on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "foldscan", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one; master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

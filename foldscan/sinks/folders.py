@@ -1,48 +1,54 @@
 """Partitioned output that a rerun replaces folder by folder."""
 
-from collections.abc import Mapping, Sequence
+import secrets
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.sources.files import read_or_empty, spark_format
+from foldscan.sources.files import read_or_empty, schema_of, spark_format
+from foldscan.storage import cut_and_tally
 
 
-def replace_folders(
-    rows: DataFrame,
-    path: str,
-    folder_by: Sequence[str],
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-) -> None:
+def gather(rows: DataFrame, folder_by: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together before a write to many folders, such as one per date.
+
+    Otherwise every task would leave a small file in every folder. Rebalancing gives a small folder
+    one file and spreads a large one over as many tasks as its size calls for.
+    """
+    return rows.hint("rebalance", *folder_by)
+
+
+def replace_folders(rows: DataFrame, path: str, folder_by: Sequence[str], file_format: str = "parquet") -> None:
     """Write one folder per value of ``folder_by``, replacing only the folders that receive rows.
 
-    Whatever else lies under ``path`` stays. Rebalancing gives a small folder one file and spreads
-    a large one over as many tasks as its size calls for.
+    Whatever else lies under ``path`` stays.
     """
     if not folder_by:
         raise ValueError("name at least one column to form folders by")
-    (
-        rows.hint("rebalance", *folder_by)
-        .write.format(spark_format(file_format))
-        .options(**(options or {}), partitionOverwriteMode="dynamic")
-        .mode("overwrite")
-        .partitionBy(*folder_by)
-        .save(path)
-    )
+    writer = rows.write.format(spark_format(file_format)).partitionBy(*folder_by)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
+
+
+def append_to_folders(rows: DataFrame, path: str, folder_by: Sequence[str]) -> None:
+    """Add Parquet files to one folder per value of ``folder_by``, and leave the files that are there alone."""
+    # Hadoop commits all it finds under a job's attempt number, so a shared one would revive a killed job's files.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
+    writer.partitionBy(*folder_by).mode("append").parquet(path)
 
 
 def publish(rows: DataFrame, path: str, folder_by: Sequence[str], file_format: str = "parquet") -> DataFrame:
     """Write ``rows`` with :func:`replace_folders`, and return the table as its readers will see it."""
     replace_folders(rows, path, folder_by, file_format)
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-    return read_or_empty(rows.sparkSession, path, schema, file_format)
+    return read_or_empty(rows.sparkSession, path, schema_of(dict(rows.dtypes)), file_format)
 
 
-def in_folders_of(stored: DataFrame, rows: DataFrame, folder_by: Sequence[str]) -> DataFrame:
-    """The part of a stored table that writing ``rows`` would replace.
+def folder_name(folder_by: Sequence[str]) -> Column:
+    """The folder that a row belongs in. A filter on it lets a scan skip all other folders."""
+    return F.concat_ws("/", *folder_by)
 
-    Only the folders' names are collected, and they let the scan skip every other folder.
-    """
-    folder = F.concat_ws("/", *folder_by)
-    return stored.where(folder.isin([name for (name,) in rows.select(folder).distinct().collect()]))
+
+def stage(rows: DataFrame, folder_by: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Compute ``rows`` once, and return them with the filter for the folders that they fall into."""
+    rows, names = cut_and_tally(rows, F.collect_set(folder_name(folder_by)))
+    return rows, folder_name(folder_by).isin(names)

@@ -2,19 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscan.sinks.folders import in_folders_of, replace_folders
+from foldscan.sinks.folders import append_to_folders, folder_name, gather, replace_folders
 from foldscan.sources.files import read_or_empty
-from foldscan.storage import cut_lineage, exists
+from foldscan.storage import Tally, cut_lineage, exists
 
 DELETED = "deleted"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, of which a merge rewrites only the folders that it changes.
+    """A table with one row per key, of which a merge touches only the folders that it changes.
 
     A key must always fall into the same folder, and one job at a time may write. A deleted row is
     stored as a tombstone, so that a folder which loses its last row is still replaced. Tombstones
@@ -28,29 +28,47 @@ class KeyedTable:
     folder_by: tuple[str, ...]
     keep_tombstones: bool = False
 
+    def exists(self) -> bool:
+        """Whether anything was ever merged."""
+        return exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._stored().where(~F.col(DELETED)).drop(DELETED)
+        return self.stored().where(~F.col(DELETED)).drop(DELETED)
 
-    def folders_of(self, rows: DataFrame) -> DataFrame:
-        """All that is stored, tombstones included, in the folders that ``rows`` fall into."""
-        if not exists(self.spark, self.path):
-            return self._stored()
-        return in_folders_of(self._stored(), rows, self.folder_by)
+    def stored(self) -> DataFrame:
+        """The current rows and the tombstones, told apart by ``deleted``."""
+        return read_or_empty(self.spark, self.path, f"{self.schema}, {DELETED} boolean")
 
-    def merge(self, changes: DataFrame) -> None:
+    def merge(self, changes: DataFrame, is_new: Column | None = None) -> DataFrame:
         """Store ``changes``, at most one per key; those flagged ``deleted`` remove their key.
 
-        Merging the same changes again gives the same table, so an interrupted merge is repeated.
+        A caller who knows which keys are not stored yet says so with ``is_new``. A folder that gets
+        only such keys is appended to instead of being rewritten.
+
+        Changes are often computed from the table itself, so they are returned as they were before
+        the merge. Merging them again gives the same table, so an interrupted merge is repeated.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        rows = changes.select(*[F.col(name).cast(kind) for name, kind in self._stored().dtypes])
-        if exists(self.spark, self.path):
-            rows = cut_lineage(rows)
-            unchanged = self.folders_of(rows).join(rows, list(self.keys), "left_anti")
-            rows = rows.unionByName(unchanged if self.keep_tombstones else unchanged.where(~F.col(DELETED)))
-        replace_folders(rows, self.path, self.folder_by)
-
-    def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, f"{self.schema}, {DELETED} boolean")
+        stored = self.stored()
+        if not self.exists():
+            self._append(changes.to(stored.schema))
+            return changes
+
+        folder = folder_name(self.folder_by)
+        rewritten_folder = folder if is_new is None else F.when(~is_new, folder)
+        tally = Tally(changes, touched=F.collect_set(folder), rewritten=F.collect_set(rewritten_folder))
+        changes, folders = cut_lineage(tally.rows), tally.totals()
+        rows, rewritten = changes.to(stored.schema), folder.isin(folders["rewritten"])
+        if folders["rewritten"]:
+            kept = stored if self.keep_tombstones else stored.where(~F.col(DELETED))
+            unchanged = kept.where(rewritten).join(rows, list(self.keys), "left_anti")
+            merged = rows.where(rewritten).unionByName(unchanged)
+            replace_folders(gather(merged, self.folder_by), self.path, self.folder_by)
+        if len(folders["touched"]) > len(folders["rewritten"]):
+            self._append(rows.where(~rewritten))
+        return changes
+
+    def _append(self, rows: DataFrame) -> None:
+        append_to_folders(gather(rows, self.folder_by), self.path, self.folder_by)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscan.sources.files import read_file, read_stream, require_columns
+from foldscan.sources.files import read_file, read_stream, require_columns, schema_of
 
 CELL_COLUMNS = {
     "rowkey": "string",
@@ -18,7 +18,7 @@ CELL_COLUMNS = {
     "cell_ts": "bigint",
     "payload": "binary",
 }
-CELL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CELL_COLUMNS.items())
+CELL_SCHEMA = schema_of(CELL_COLUMNS)
 
 # The column family that holds the logs, and the columns of it that a scan fetches.
 LOG_FAMILY = "system"

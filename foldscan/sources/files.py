@@ -5,6 +5,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from foldscan.storage import exists, is_folder
 
@@ -19,20 +20,26 @@ def spark_format(name: str) -> str:
     return AVRO if name == "avro" else name
 
 
-def read_file(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def schema_of(type_by_column: Mapping[str, str]) -> str:
+    """The schema with these columns, in the text form that readers accept."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in type_by_column.items())
+
+
+def read_file(spark: SparkSession, path: str, file_format: str | None = None, schema: str | None = None) -> DataFrame:
     """Read a file or a folder of files. The format defaults to the extension's, else to Parquet."""
     if not path or not exists(spark, path):
         raise ValueError(f"no such file: {path!r}")
     extension = posixpath.splitext(path.rstrip("/"))[1].lower()
-    return spark.read.format(spark_format(file_format or FORMAT_BY_EXTENSION.get(extension, "parquet"))).load(path)
+    return spark.read.load(path, spark_format(file_format or FORMAT_BY_EXTENSION.get(extension, "parquet")), schema)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Read a job's output with its declared schema; output that was never written has no rows."""
-    nothing = spark.range(0).selectExpr(f"cast(null as struct<{schema}>) as row").select("row.*")
     if not exists(spark, path):
-        return nothing
-    return spark.read.format(spark_format(file_format)).schema(schema).load(path).select(*nothing.columns)
+        return spark.range(0).selectExpr(f"cast(null as struct<{schema}>) as row").select("row.*").limit(0)
+    # Spark lists the columns that form folders last, wherever the schema has them.
+    in_declared_order = [f"`{name}`" for name in StructType.fromDDL(schema).names]
+    return spark.read.load(path, spark_format(file_format), schema).select(*in_declared_order)
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldscan.functions.columns import any_of
+from foldscan.functions.columns import sql_text
 from foldscan.functions.keys import TIME_DIGITS
+from foldscan.sources.files import require_columns
 
 # Writers spread rows over these first key segments, so every scan has to visit each of them.
 SALTS = tuple("0123456789")
@@ -57,5 +57,6 @@ class KeyScan:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows in range. Plain comparisons let the source skip files and row groups by key."""
-        rowkey = F.col("rowkey")
-        return rows.where(any_of([(rowkey >= low) & (rowkey < high) for low, high in self.ranges()]))
+        require_columns(rows, {"rowkey": ("string", "binary")}, "the event store")
+        conditions = [f"(rowkey >= {sql_text(low)} AND rowkey < {sql_text(high)})" for low, high in self.ranges()]
+        return rows.where(" OR ".join(conditions))

@@ -9,9 +9,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscan.sources.files import read_file, read_stream, require_columns
+from foldscan.sources.files import read_file, read_stream, require_columns, schema_of
 
 TERM_COLUMNS = {"id": "string", "term": "string"}
+TERM_SCHEMA = schema_of(TERM_COLUMNS)
 EDIT_COLUMNS = {
     "edit_id": "bigint",
     "edited_at": "timestamp_ntz",
@@ -20,7 +21,7 @@ EDIT_COLUMNS = {
     "term": "string",
     "op": "string",
 }
-EDIT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in EDIT_COLUMNS.items())
+EDIT_SCHEMA = schema_of(EDIT_COLUMNS)
 
 
 def term_type(path: str) -> str:
@@ -39,18 +40,25 @@ class TermFiles:
 
     Avro, Parquet, ORC and JSON are told apart by extension. All files are checked at once: an empty
     list, a missing file or one without string fields ``id`` and ``term`` raises ``ValueError``.
+    For files that are known to be sound, ``check_fields=False`` saves opening each of them first.
     """
 
-    def __init__(self, spark: SparkSession, paths: Iterable[str] | None, file_format: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Iterable[str] | None,
+        file_format: str | None = None,
+        check_fields: bool = True,
+    ):
         paths = [paths] if isinstance(paths, str) else list(paths or ())
         if not paths or not all(paths):
             raise ValueError("give the path of at least one term file, and no empty paths")
         self.spark = spark
-        self._labelled = [(term_type(path), self._read(path, file_format)) for path in map(os.fspath, paths)]
-
-    def _read(self, path: str, file_format: str | None) -> DataFrame:
-        rows = require_columns(read_file(self.spark, path, file_format), TERM_COLUMNS, path)
-        return rows.withColumn("type", F.lit(term_type(path)))
+        self._labelled = []
+        for path in map(os.fspath, paths):
+            rows = read_file(spark, path, file_format, schema=None if check_fields else TERM_SCHEMA)
+            label = term_type(path)
+            self._labelled.append((label, require_columns(rows, TERM_COLUMNS, path).withColumn("type", F.lit(label))))
 
     @property
     def types(self) -> list[str]:

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,6 +56,34 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, but as Parquet: the planner sees the true size and can prune columns."""
+    path = new_workspace(rows.sparkSession, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Tally:
+    """Named aggregates that are gathered while an action runs on ``self.rows``, at no extra pass."""
+
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        self._source = rows
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *self._aggregates)
+
+    def totals(self) -> dict:
+        """The aggregates, once the action has run."""
+        # When no row reaches the action, Spark prunes the plan and the observation with it.
+        return self._observation.get or self._source.agg(*self._aggregates).first().asDict()
+
+
+def cut_and_tally(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """:func:`cut_lineage`, and the value of one aggregate over the rows from the same pass."""
+    tally = Tally(rows, value=aggregate)
+    return cut_lineage(tally.rows), tally.totals()["value"]
+
+
 @dataclass(frozen=True)
 class ProgressMarks:
     """A durable set of names, kept as empty files so that each is recorded wholly or not at all."""

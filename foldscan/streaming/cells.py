@@ -13,7 +13,7 @@ from foldscan.logs.formats import HTTP_ACCESS, SYSLOG, qualifiers_of
 from foldscan.logs.syslog import is_severe
 from foldscan.logs.visitors import VISIT_PAUSE_MS
 from foldscan.operators.timelines import chain_slots, summarize_slots
-from foldscan.sinks.folders import replace_folders
+from foldscan.sinks.folders import publish, replace_folders
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
 from foldscan.sources.event_store import log_cells
 from foldscan.sources.files import read_or_empty
@@ -45,6 +45,7 @@ class ErrorRates:
         self._window = f"{length_ms} milliseconds", f"{slide_ms} milliseconds"
 
     def read(self) -> DataFrame:
+        """One row per pool and window that has requests."""
         return self._table.read().drop("date")
 
     def maintain(self, cells: DataFrame) -> DataStreamWriter:
@@ -73,17 +74,18 @@ class ErrorRates:
 class LiveVisits:
     """A table of each session's visits, in which a late request can join two visits into one.
 
-    The stream counts hits per session and time slot. The visits of the sessions in a batch are then
-    chained anew from their slots, and only the dates on which a visit differs are rewritten.
+    Each batch logs its new hits, summarized per session and time slot. The visits of its sessions
+    are then chained anew from that log, and only the dates on which a visit differs are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_pause_ms: int = VISIT_PAUSE_MS):
-        span = "jsessionid string, start_ms bigint, end_ms bigint, n bigint, date date"
-        self._slots = KeyedTable(spark, f"{path}/slots", f"{span}, slot bigint", ("jsessionid", "slot"), ("date",))
-        self._visits = KeyedTable(spark, f"{path}/visits", span, ("jsessionid", "start_ms"), ("date",))
+        schema = "jsessionid string, start_ms bigint, end_ms bigint, n bigint, date date"
+        self._visits = KeyedTable(spark, f"{path}/visits", schema, ("jsessionid", "start_ms"), ("date",))
+        self._slot_log = f"{path}/slots"
         self._max_pause_ms = max_pause_ms
 
     def read(self) -> DataFrame:
+        """All visits, open ones included."""
         return self._visits.read().select("jsessionid", "start_ms", "end_ms", F.col("n").alias("n_hits"))
 
     def maintain(self, cells: DataFrame) -> DataStreamWriter:
@@ -91,21 +93,27 @@ class LiveVisits:
         hits = (
             log_versions(cells, HTTP_ACCESS.reading("jsessionid"))
             .where(F.col("jsessionid") != "")
+            .select("rowkey", "jsessionid", "h_timestamp")
             .dropDuplicates(["rowkey", "jsessionid"])
         )
-        slots = summarize_slots(hits, ["jsessionid"], "h_timestamp", self._max_pause_ms)
-        return for_each_batch(slots, lambda batch, _: self._take_in(batch))
-
-    def _take_in(self, slots: DataFrame) -> None:
-        date = calendar_date(F.col("start_ms"))
-        self._slots.merge(slots.withColumn("date", date))
-
-        sessions = slots.select("jsessionid").distinct()
-        after = chain_slots(self._slots.read().join(sessions, "jsessionid", "left_semi"), ["jsessionid"], self._max_pause_ms)
-        before = self.read().join(sessions, "jsessionid", "left_semi").drop("end_ms")
+        return for_each_batch(hits.drop("rowkey"), self._take_in)
+
+    def _take_in(self, hits: DataFrame, number: int) -> None:
+        session = ["jsessionid"]
+        new_slots = summarize_slots(hits, session, "h_timestamp", self._max_pause_ms)
+        logged = publish(new_slots.withColumn("batch", F.lit(number)), self._slot_log, ["batch"])
+
+        touched = logged.where(F.col("batch") == number).select(*session).distinct()
+        slots = (
+            logged.join(touched, session, "left_semi")
+            .groupBy(*session, "slot")
+            .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("n").alias("n"))
+        )
+        after = chain_slots(slots, session, self._max_pause_ms)
+        before = self.read().join(touched, session, "left_semi").drop("end_ms")
         # Hits are only ever added, so a visit with the same start and count is the same visit.
-        differing = after.join(before, ["jsessionid", "start_ms"], "full").where(~F.col("n").eqNullSafe(F.col("n_hits")))
-        self._visits.merge(differing.withColumns({"date": date, DELETED: F.col("n").isNull()}))
+        differing = after.join(before, [*session, "start_ms"], "full").where(~F.equal_null("n", "n_hits"))
+        self._visits.merge(differing.withColumns({"date": calendar_date(F.col("start_ms")), DELETED: F.isnull("n")}))
 
 
 def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS) -> DataStreamWriter:
@@ -115,6 +123,7 @@ def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS)
     an event is compared with its close neighbours only.
     """
     time, width = F.col("h_timestamp"), 2 * within_ms + 1
+    slots_in_reach = F.sequence(floor_div(time - within_ms, width), floor_div(time + within_ms, width))
     failures = (
         log_versions(cells, HTTP_ACCESS.reading("status"))
         .where(has_status_class(F.col("status"), 5))
@@ -127,7 +136,7 @@ def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS)
         .where(is_severe())
         .select(F.col("rowkey").alias("syslog_rowkey"), "host", time)
         .dropDuplicates(["syslog_rowkey"])
-        .withColumn("slot", F.explode(F.sequence(floor_div(time - within_ms, width), floor_div(time + within_ms, width))))
+        .withColumn("slot", F.explode(slots_in_reach))
     )
     pairs = (
         failures.join(faults, ["host", "slot"])

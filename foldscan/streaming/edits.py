@@ -19,7 +19,9 @@ from foldscan.terms.live_index import LiveIndex
 LEDGER_SCHEMA = (
     "type string, id string, term string, edited_at timestamp_ntz, edit_id bigint, holds int, change int, batch bigint"
 )
-TAGGED_SCHEMA = "edit_id bigint, type string, id string, term string, normalized string, canonical string, status string"
+TAGGED_SCHEMA = (
+    "edit_id bigint, type string, id string, term string, normalized string, canonical string, status string"
+)
 
 
 def maintain_index(edits: DataFrame, types: Sequence[str], index: LiveIndex, ledger: str) -> DataStreamWriter:
@@ -48,7 +50,7 @@ def maintain_index(edits: DataFrame, types: Sequence[str], index: LiveIndex, led
         recorded = read_or_empty(spark, ledger, LEDGER_SCHEMA).where(F.col("change") != 0)
         moved = recorded.where(F.col("batch") == number).select(*SPELLING).distinct()
         holders = lookup(recorded, moved, SPELLING, "left_semi").groupBy(*SPELLING).agg(F.sum("change").alias("n"))
-        index.apply(index.changes(cut_lineage(with_key(holders))))
+        index.apply(index.changes(with_key(holders)))
 
     return for_each_batch(edits, update)
 

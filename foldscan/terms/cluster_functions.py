@@ -15,7 +15,9 @@ from foldscan.terms.clusters import CLUSTER, count_spellings
 
 _OUTPUT_BATCH_ROWS = 10_000
 
-COVERAGE_SCHEMA = "type string, normalized string, term string, place int, n bigint, cumulative_n bigint, cluster_rows bigint"
+COVERAGE_SCHEMA = (
+    "type string, normalized string, term string, place int, n bigint, cumulative_n bigint, cluster_rows bigint"
+)
 
 
 class Cluster(NamedTuple):
@@ -67,6 +69,12 @@ def map_clusters(
     )
 
 
+def prefer_first(cluster: Cluster, spellings: Iterator[Spelling]) -> Iterator[tuple]:
+    """The criteria job's own rule as a cluster function: one document per spelling, the first preferred."""
+    for position, spelling in enumerate(spellings):
+        yield position == 0, spelling.term, cluster.type, cluster.normalized
+
+
 def covering_spellings(terms: DataFrame, percent: int = 90) -> DataFrame:
     """For each cluster with several spellings, the fewest that make up ``percent`` of its rows."""
 

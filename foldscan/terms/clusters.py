@@ -49,19 +49,25 @@ def holdings(terms: DataFrame) -> DataFrame:
     return searchable(with_key(terms)).select(*CLUSTER, "id").distinct()
 
 
+def held_items(terms: DataFrame) -> DataFrame:
+    """The holdings of terms of one type as ``(holder, item)``: the member's id and the key."""
+    return holdings(terms).select("id", "normalized").toDF("holder", "item")
+
+
 def count_members(terms: DataFrame) -> DataFrame:
     """One row per cluster with a non-empty key: its distinct members ``n_members``."""
     return holdings(terms).groupBy(*CLUSTER).agg(F.count("*").alias("n_members"))
 
 
 def flag_preferred(spellings: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Turn counted spellings into documents: ``term`` becomes ``origin``, and ``preferred`` is added."""
-    return (
-        with_group_totals(spellings, CLUSTER, preferred_term(*tie_breakers))
-        .withColumn("preferred", F.col("term") == F.col("preferred_term"))
-        .withColumnRenamed("term", "origin")
-        .drop("preferred_term")
-    )
+    """Turn counted spellings into documents: ``term`` becomes ``origin``, and ``preferred`` is added.
+
+    A window per cluster would put all spellings of a huge cluster, such as the empty key's, into one
+    task. The winners are therefore aggregated, and joined back by spelling, which no two rows share.
+    """
+    winners = spellings.groupBy(*CLUSTER).agg(preferred_term(*tie_breakers))
+    flags = winners.select("type", "preferred_term", F.lit(True)).toDF(*SPELLING, "preferred")
+    return spellings.join(flags, list(SPELLING), "left").fillna({"preferred": False}).withColumnRenamed("term", "origin")
 
 
 def search_documents(terms: DataFrame, normalizer: Normalizer = fold, drop_empty: bool = False) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldscan.operators.groups import lookup
+from foldscan.sinks.folders import stage
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
 from foldscan.sources.term_files import TermFiles
-from foldscan.storage import cut_lineage
 from foldscan.terms.clusters import CLUSTER, DOCUMENT_COLUMNS, SPELLING, count_spellings, flag_preferred, with_key
 from foldscan.terms.criteria import DOCUMENT_SCHEMA, document_id
 from foldscan.terms.edits import apply_edits, deciding_edits
 
+CHANGE_COLUMNS = ("type", "origin", "normalized", "action", "was_preferred", "preferred")
+
 
 class LiveIndex:
     """Search documents with stable ids and the count ``n`` that each flag rests on.
@@ -24,7 +26,12 @@ class LiveIndex:
         schema = f"doc_id string, {DOCUMENT_SCHEMA}, n bigint, shard int"
         self._table = KeyedTable(spark, path, schema, keys=("doc_id",), folder_by=("type", "shard"))
 
+    def exists(self) -> bool:
+        """Whether the index was ever written."""
+        return self._table.exists()
+
     def documents(self) -> DataFrame:
+        """The current documents."""
         return self._table.read().select("doc_id", *DOCUMENT_COLUMNS, "n")
 
     def load(self, terms: DataFrame) -> None:
@@ -37,7 +44,13 @@ class LiveIndex:
         Only their clusters are judged again. ``action`` is ``insert``, ``delete`` (the count is 0),
         ``update`` (the flag flips) or ``recount`` (only the count moves, which no search sees).
         """
-        stored = self._table.folders_of(spellings.withColumn("shard", self._shard)).where(~F.col(DELETED))
+        if not self.exists():
+            documents = flag_preferred(spellings.where(F.col("n") > 0))
+            inserts = documents.withColumns({"action": F.lit("insert"), "was_preferred": F.lit(None).cast("boolean")})
+            return inserts.select(*CHANGE_COLUMNS, "n")
+
+        spellings, in_their_shards = stage(spellings.withColumn("shard", self._shard), self._table.folder_by)
+        stored = self._table.read().where(in_their_shards)
         before = lookup(stored, spellings.select(*CLUSTER).distinct(), CLUSTER, "left_semi").select(
             *CLUSTER,
             F.col("origin").alias("term"),
@@ -56,14 +69,16 @@ class LiveIndex:
         return (
             flag_preferred(after)
             .withColumn("preferred", F.when(F.col("n") > 0, now))
-            .select("type", "origin", "normalized", action.alias("action"), "was_preferred", "preferred", "n")
-            .where(F.col("action").isNotNull())
+            .withColumn("action", action)
+            .where(F.isnotnull("action"))
+            .select(*CHANGE_COLUMNS, "n")
         )
 
-    def apply(self, changes: DataFrame) -> None:
-        """Store the result of :meth:`changes`. Applying it twice is harmless."""
+    def apply(self, changes: DataFrame) -> DataFrame:
+        """Store the result of :meth:`changes` and return it as it was. Applying it twice is harmless."""
         deleted = F.col("action") == "delete"
-        self._table.merge(changes.select("*", document_id(), self._shard.alias("shard"), deleted.alias(DELETED)))
+        documents = changes.select("*", document_id(), self._shard.alias("shard"), deleted.alias(DELETED))
+        return self._table.merge(documents).select(*changes.columns)
 
 
 def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame) -> DataFrame:
@@ -76,6 +91,5 @@ def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame) -> DataFr
     remaining = apply_edits(lookup(files.merged(), edited, SPELLING, "left_semi"), decisions)
     counts = edited.join(remaining.groupBy(*SPELLING).agg(F.count("*").alias("n")), list(SPELLING), "left")
 
-    changes = cut_lineage(index.changes(cut_lineage(with_key(counts.fillna({"n": 0})))))
-    index.apply(changes)
+    changes = index.apply(index.changes(with_key(counts.fillna({"n": 0}))))
     return changes.where(F.col("action") != "recount").drop("n")

@@ -6,17 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.functions.columns import most_frequent
+from foldscan.functions.columns import most_frequent, sum_if
 from foldscan.functions.text import is_ascii, lost_letters, text_function, trim_padding
 from foldscan.operators.groups import lookup
 from foldscan.sources.term_files import TermFiles
 from foldscan.terms.clusters import CLUSTER, count_members, count_spellings, searchable, with_key
 
 
-def _sum_if(condition: Column, amount: str) -> Column:
-    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
-
-
 def profile_term_files(files: TermFiles) -> DataFrame:
     """Size and defects of the terms of each type. A type without rows gets zeros."""
     terms = files.merged()
@@ -29,10 +25,10 @@ def profile_term_files(files: TermFiles) -> DataFrame:
             F.sum("n").alias("n_rows"),
             F.sum(F.col("n") - F.col("n_holders")).alias("n_repeated"),
             F.count("*").alias("n_spellings"),
-            _sum_if(trimmed == "", "n").alias("n_blank"),
-            _sum_if((trimmed != "") & (trimmed != term), "n").alias("n_padded"),
-            _sum_if(~is_ascii(term), "n").alias("n_non_ascii"),
-            _sum_if(F.col("normalized") == "", "n").alias("n_empty_key"),
+            sum_if(trimmed == "", "n").alias("n_blank"),
+            sum_if((trimmed != "") & (trimmed != term), "n").alias("n_padded"),
+            sum_if(~is_ascii(term), "n").alias("n_non_ascii"),
+            sum_if(F.col("normalized") == "", "n").alias("n_empty_key"),
             F.max(F.length(term)).alias("max_length"),
         )
     )
@@ -56,7 +52,7 @@ def fold_losses(terms: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_spellings"),
             F.sum("n").alias("n_rows"),
-            _sum_if(F.col("normalized") == "", "n").alias("n_emptied"),
+            sum_if(F.col("normalized") == "", "n").alias("n_emptied"),
         )
     )
 
@@ -67,7 +63,7 @@ def ambiguous_keys(terms: DataFrame, types: Sequence[str]) -> DataFrame:
         count_members(terms)
         .groupBy("normalized")
         .agg(
-            *[_sum_if(F.col("type") == name, "n_members").alias(f"n_{name}") for name in types],
+            *[sum_if(F.col("type") == name, "n_members").alias(f"n_{name}") for name in types],
             most_frequent("type", "n_members").alias("main_type"),
             (F.max("n_members") / F.sum("n_members")).alias("main_share"),
             F.count("*").alias("_types"),
@@ -94,7 +90,7 @@ def reach_gain(terms: DataFrame) -> DataFrame:
         .groupBy("type")
         .agg(
             F.sum(exact).alias("n_entries"),
-            _sum_if(clustered > exact, "exact_reach").alias("n_improved"),
+            sum_if(clustered > exact, "exact_reach").alias("n_improved"),
             F.count_if((clustered > exact) & (exact == 1)).alias("n_rescued"),
             mean_over_entries(exact).alias("mean_exact_reach"),
             mean_over_entries(clustered).alias("mean_cluster_reach"),

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldscan.operators.cooccurrence import top_partners
 from foldscan.operators.groups import lookup, top_per_group
 from foldscan.sinks.folders import publish
+from foldscan.storage import cut_lineage
 from foldscan.terms.clusters import (
     CLUSTER,
     count_members,
     count_spellings,
-    holdings,
+    held_items,
     searchable,
     summarize_clusters,
     with_key,
@@ -96,12 +98,11 @@ def completions(terms: DataFrame, longest_prefix: int = 4, count: int = 5) -> Da
 
 def skill_facets(locations: DataFrame, skills: DataFrame, count: int = 5) -> DataFrame:
     """The most common skills among the members of each location, with their share of those members."""
-    residents = holdings(locations).select("id", F.col("normalized").alias("location_key"))
-    skilled = holdings(skills).select("id", F.col("normalized").alias("skill_key"))
-    both = lookup(skilled, residents, ["id"]).groupBy("location_key", "skill_key").agg(F.count("*").alias("n_members"))
-    population = residents.groupBy("location_key").count()
+    residents, skilled = (cut_lineage(held_items(terms)) for terms in (locations, skills))
+    population = residents.groupBy("item").count()
     return (
-        top_per_group(both, ["location_key"], [F.desc("n_members"), "skill_key"], count)
-        .join(population, "location_key")
-        .select("location_key", "place", "skill_key", "n_members", (F.col("n_members") / F.col("count")).alias("share"))
+        top_partners(residents, skilled, count)
+        .join(population, "item")
+        .select("item", "place", "partner", "n_shared", F.col("n_shared") / F.col("count"))
+        .toDF("location_key", "place", "skill_key", "n_members", "share")
     )

@@ -11,20 +11,21 @@ from foldscan.operators.components import connected_components
 from foldscan.operators.cooccurrence import shared_holders
 from foldscan.operators.edit_distance import one_edit_pairs
 from foldscan.operators.groups import lookup, top_per_group, with_group_totals
+from foldscan.operators.rows import with_row_ids
 from foldscan.operators.set_similarity import similar_sets
 from foldscan.storage import cut_lineage
-from foldscan.terms.clusters import CLUSTER, holdings, summarize_clusters, with_key
+from foldscan.terms.clusters import CLUSTER, held_items, summarize_clusters, with_key
 
 # Among shorter keys, one edit too often leads to another real word.
 MIN_TYPO_LENGTH = 5
 
 
 def _counted_keys(terms: DataFrame) -> DataFrame:
-    return cut_lineage(summarize_clusters(terms).select(*CLUSTER, "n_rows"))
+    return with_row_ids(summarize_clusters(terms).select(*CLUSTER, "n_rows"), "node")
 
 
 def _typo_links(keys: DataFrame, min_length: int) -> DataFrame:
-    return one_edit_pairs(keys.where(F.length("normalized") >= min_length), "type", "normalized")
+    return one_edit_pairs(keys.where(F.length("normalized") >= min_length), "type", "normalized", "node")
 
 
 def typo_pairs(terms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
@@ -41,16 +42,15 @@ def typo_pairs(terms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame
 def typo_groups(terms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Every key with the size and the most used key, ``head``, of its group of chained typos."""
     keys = _counted_keys(terms)
-    links = _typo_links(keys, min_length).select(*[F.struct(f"{end}.type", f"{end}.normalized").alias(end) for end in "ab"])
-    components = connected_components(links, "a", "b").select("node.*", F.col("component.normalized").alias("group"))
+    links = _typo_links(keys, min_length).select("a.node", "b.node").toDF("a", "b")
     linked = with_group_totals(
-        cut_lineage(keys.join(components, list(CLUSTER))),
-        ["type", "group"],
+        cut_lineage(keys.join(connected_components(links, "a", "b"), "node")),
+        ["component"],
         most_frequent("normalized", "n_rows").alias("head"),
         F.count("*").alias("group_keys"),
         F.sum("n_rows").alias("group_rows"),
     )
-    return keys.join(linked.drop("n_rows"), list(CLUSTER), "left").select(
+    return keys.join(linked.select("node", "head", "group_keys", "group_rows"), "node", "left").select(
         *CLUSTER,
         F.coalesce("head", "normalized").alias("head"),
         F.coalesce("group_keys", F.lit(1)).alias("group_keys"),
@@ -67,15 +67,18 @@ def similar_names(terms: DataFrame, threshold: Fraction = Fraction(3, 4)) -> Dat
 
 
 def companion_skills(skills: DataFrame, min_shared: int = 3, count: int = 10) -> DataFrame:
-    """For each skill key, the keys whose members overlap most with its own, by Jaccard similarity."""
-    held = holdings(skills).select(F.col("id").alias("holder"), F.col("normalized").alias("item"))
-    members = cut_lineage(held.groupBy("item").count().where(F.col("count") >= min_shared))
-    pairs = shared_holders(lookup(held, members, ["item"], "left_semi"), min_shared)
+    """For each skill key, the keys whose members overlap most with its own, by Jaccard similarity.
+
+    A key with fewer than ``min_shared`` members can have no companion, and is left out beforehand.
+    """
+    held = held_items(skills)
+    keys = with_row_ids(held.groupBy("item").count().where(F.col("count") >= min_shared), "number")
+    pairs = shared_holders(lookup(held, keys, ["item"]).select("holder", F.col("number").alias("item")), min_shared)
     for end in "ab":
-        pairs = lookup(pairs, members.toDF(f"item_{end}", f"n_{end}"), [f"item_{end}"])
+        pairs = lookup(pairs, keys.toDF(f"key_{end}", f"n_{end}", f"item_{end}"), [f"item_{end}"])
 
-    jaccard = F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))
-    related = pairs.select(both_ways("item_a", "item_b", "skill_key", "related_key"), "n_shared", jaccard.alias("jaccard"))
+    jaccard = (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("jaccard")
+    related = pairs.select(both_ways("key_a", "key_b", "skill_key", "related_key"), "n_shared", jaccard)
     return top_per_group(related, ["skill_key"], [F.desc("jaccard"), "related_key"], count).select(
         "skill_key", "place", "related_key", "n_shared", "jaccard"
     )
