@@ -12,7 +12,7 @@ from foldscan.logs.formats import HTTP_ACCESS, LogFormat
 from foldscan.operators.groups import lookup
 from foldscan.sinks.folders import gather, publish, replace_folders, stage
 from foldscan.sources.files import read_or_empty
-from foldscan.storage import exists
+from foldscan.storage import holds_data
 
 FOLDERS = ("h_type", "h_version", "h_year", "h_yearmonthday")
 SCHEMA = "h_type string, h_version int, h_year int, h_yearmonthday string, line string"
@@ -43,7 +43,7 @@ class TextArchive:
 
         So a scan can be repeated, and scans of other hours or prefixes can share a date's folder.
         """
-        if exists(self.spark, self.path):
+        if holds_data(self.spark, self.path):
             event = F.substring_index("line", "\t", 2)
             lines, in_their_folders = stage(lines, FOLDERS)
             earlier = self.read().where(in_their_folders).withColumn("event", event)

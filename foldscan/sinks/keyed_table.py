@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldscan.sinks.folders import append_to_folders, folder_name, gather, replace_folders
 from foldscan.sources.files import read_or_empty
-from foldscan.storage import Tally, cut_lineage, exists
+from foldscan.storage import Tally, cut_lineage, holds_data
 
 DELETED = "deleted"
 
@@ -30,7 +30,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever merged."""
-        return exists(self.spark, self.path)
+        return holds_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The current rows."""

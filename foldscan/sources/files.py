@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foldscan.storage import exists, is_folder
+from foldscan.storage import exists, holds_data, is_folder
 
 # Spark 4 ships the Avro reader and writer, but registers their short name only with an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -35,7 +35,7 @@ def read_file(spark: SparkSession, path: str, file_format: str | None = None, sc
 
 def read_or_empty(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Read a job's output with its declared schema; output that was never written has no rows."""
-    if not exists(spark, path):
+    if not holds_data(spark, path):
         return spark.range(0).selectExpr(f"cast(null as struct<{schema}>) as row").select("row.*").limit(0)
     # Spark lists the columns that form folders last, wherever the schema has them.
     in_declared_order = [f"`{name}`" for name in StructType.fromDDL(schema).names]

@@ -6,8 +6,10 @@ placed through this module. Nothing here deletes files.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -31,6 +33,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of what lies directly in ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        for status in file_system.listStatus(location):
+            yield status.getPath().getName()
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` has anything that a reader would see, as opposed to marks and staging files."""
+    return any(not name.startswith(("_", ".")) for name in names_in(spark, folder))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -74,8 +89,11 @@ class Tally:
 
     def totals(self) -> dict:
         """The aggregates, once the action has run."""
-        # When no row reaches the action, Spark prunes the plan and the observation with it.
-        return self._observation.get or self._source.agg(*self._aggregates).first().asDict()
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # When no row reaches the action, Spark prunes the plan and the observation with it.
+            return self._source.agg(*self._aggregates).first().asDict()
 
 
 def cut_and_tally(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
@@ -96,7 +114,4 @@ class ProgressMarks:
         file_system.createNewFile(location)
 
     def names(self) -> set[str]:
-        file_system, location = _locate(self.spark, self.folder)
-        if not file_system.exists(location):
-            return set()
-        return {status.getPath().getName() for status in file_system.listStatus(location)}
+        return set(names_in(self.spark, self.folder))
