@@ -103,7 +103,7 @@ def python_handler(function: Callable[[dict], Sequence], schema: str) -> Handler
             return None
         try:
             return tuple(function(json.JSONDecoder().raw_decode(text.lstrip())[0]))
-        except (LookupError, TypeError, ValueError):
+        except (AttributeError, LookupError, TypeError, ValueError):
             return None
 
     return lambda text: F.udf(on_text, schema, useArrow=True)(F.when(is_json_object(text), F.col(text)))

@@ -11,8 +11,7 @@ from foldscan.logs.events import REJECT_REASONS, accepted, current, decode, reje
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.quarantine import Quarantine
 from foldscan.logs.text_archive import TextArchive, archive_lines
-from foldscan.sources.event_store import CELL_COLUMNS, log_cells, unpivot_rows
-from foldscan.sources.files import require_columns
+from foldscan.sources.event_store import as_cells, log_cells, unpivot_rows
 from foldscan.sources.key_scan import KeyScan
 from foldscan.storage import Tally, cut_lineage
 
@@ -58,7 +57,7 @@ class Migration:
 
     def _decode(self, store: DataFrame, qualifiers: Sequence[str] | None) -> DataFrame:
         if "qualifier" in store.columns:
-            cells = log_cells(require_columns(store, CELL_COLUMNS, "the cell table"), qualifiers)
+            cells = log_cells(as_cells(store), qualifiers)
             return current(decode(cells, self.formats))
         # Wide rows hold current values only, so there are no versions to compare.
         cells = unpivot_rows(store, qualifiers_of(self.formats)).withColumn("cell_ts", F.lit(None).cast("bigint"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foldscan.functions.columns import choose
 from foldscan.logs.events import CELL
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
+from foldscan.logs.migration import Migration
 from foldscan.logs.quarantine import Quarantine
 from foldscan.logs.text_archive import TextArchive
 from foldscan.sinks.folders import publish
@@ -64,3 +65,11 @@ def certify(sheet: DataFrame, report: str) -> DataFrame:
     if not written.where(~F.col("balanced")).isEmpty():
         raise UnbalancedMigration(f"some stored rows are not accounted for; see {report}")
     return written
+
+
+def migrate_and_reconcile(cells: DataFrame, output: str) -> DataFrame:
+    """Migrate a whole store to ``output/archive`` and ``output/quarantine``, and certify it in ``output/report``."""
+    spark, archive, quarantine = cells.sparkSession, f"{output}/archive", f"{output}/quarantine"
+    Migration(cells, quarantine=quarantine).run_all(archive)
+    sheet = balance_sheet(cells, TextArchive(spark, archive), Quarantine(spark, quarantine))
+    return certify(sheet, f"{output}/report")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foldscan.functions.columns import floor_div
 from foldscan.functions.times import HOUR_MS
 from foldscan.logs.events import requests
+from foldscan.storage import cut_lineage
 
 # An hour of the week is trusted as much as the smooth rhythm once it has seen this many requests.
 _TRUST_AT = 300
@@ -29,7 +30,7 @@ def forecast_hours(
     without requests count as 0, and every window holds at most one pool's hours.
     """
     first, cut = ((date - datetime.date(1970, 1, 1)).days * 24 for date in (learn_from, forecast_from))
-    hour = F.col("hour")
+    hourly, hour = cut_lineage(hourly), F.col("hour")
     pools = hourly.where(hour.between(first, cut - 1)).groupBy("pool").agg(F.sum("n_requests").alias("total"))
     series = (
         pools.withColumn("hour", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(cut + hours - 1))))

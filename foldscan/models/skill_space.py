@@ -27,7 +27,7 @@ _SKILL_DAMPING = 10
 def embed_skills(skills: DataFrame, dimensions: int = 32, n_landmarks: int = 1000) -> DataFrame:
     """``(skill_key, n_members, embedding)`` for every skill cluster; compare embeddings by dot product.
 
-    An embedding has length 1, or is all zeros if none of the skill's members holds a landmark.
+    An embedding has length 1, or is all zeros if its members' other skills say nothing about the skill.
     """
     held = cut_lineage(holdings(skills).select("id", F.col("normalized").alias("skill_key")))
     landmarks = held.groupBy("skill_key").count().orderBy(F.desc("count"), "skill_key").limit(n_landmarks).toArrow()
@@ -50,7 +50,8 @@ def embed_skills(skills: DataFrame, dimensions: int = 32, n_landmarks: int = 100
         .groupBy("skill_key")
         .agg(F.count("*").alias("n_members"), _vector_sum(F.col("position"), dimensions).alias("sum"))
         .withColumn("length", F.sqrt(F.aggregate("sum", F.lit(1e-24), lambda total, x: total + x * x)))
-        .select("skill_key", "n_members", F.transform("sum", lambda x: (x / F.col("length")).cast("float")).alias("embedding"))
+        .withColumn("embedding", F.transform("sum", lambda x: (x / F.col("length")).cast("float")))
+        .select("skill_key", "n_members", "embedding")
     )
 
 
@@ -107,13 +108,18 @@ def _togetherness(lists: DataFrame, size: int) -> np.ndarray:
 
 
 def _leading_axes(togetherness: np.ndarray, n_members: np.ndarray, dimensions: int) -> np.ndarray:
-    """Each landmark's coordinates. An axis points towards its largest entry, which makes runs repeatable."""
+    """Each landmark's coordinates, with every axis weighted by how much it explains.
+
+    That a skill goes with itself says nothing, so the diagonal is left out. An axis points towards
+    its largest entry, which makes runs repeatable.
+    """
     scale = 1 / np.sqrt(n_members + _SKILL_DAMPING)
+    with_others = (togetherness - np.diag(togetherness.diagonal())) * np.outer(scale, scale)
+    strengths, vectors = np.linalg.eigh(with_others)
     axes = np.zeros((len(scale), dimensions))
-    vectors = np.linalg.eigh(togetherness * np.outer(scale, scale)).eigenvectors.T[::-1]
-    for position, vector in enumerate(vectors[:dimensions]):
-        axes[:, position] = vector * scale * np.sign(vector[np.abs(vector).argmax()])
-    return axes
+    for position, strength, vector in zip(range(dimensions), strengths[::-1], vectors.T[::-1]):
+        axes[:, position] = max(strength, 0) * vector * scale * np.sign(vector[np.abs(vector).argmax()])
+    return axes * with_others.any(axis=1, keepdims=True)
 
 
 def _vector_sum(vector: Column, dimensions: int) -> Column:

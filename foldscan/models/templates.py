@@ -6,36 +6,53 @@ from pyspark.sql import functions as F
 from foldscan.functions.text import mask_numbered_words
 from foldscan.operators.groups import lookup, with_group_totals
 from foldscan.operators.rows import with_column_once
-from foldscan.storage import cut_lineage
+from foldscan.storage import as_scratch_table, cut_lineage
 
 VARIABLE = "<*>"
 
 
 def assign_templates(entries: DataFrame, min_variants: int = 4, passes: int = 2) -> DataFrame:
-    """``(rowkey, template_id, template, parameters)`` for every entry, from all words of its message.
+    """``(rowkey, template_id, template, parameters, detail_templates)`` for every entry.
 
-    Words with digits are variable from the start. Learning runs on the distinct masked messages, of
-    which there are far fewer than entries. Filling ``parameters`` into the template gives back the
-    message's words; an entry without any has the empty template.
+    Every line of a message is matched on its own, so that a stack trace does not make its message
+    unique. ``template`` is the first line's, and filling ``parameters`` into it gives back that line's
+    words. ``detail_templates`` are the distinct templates of all further lines. An entry without any
+    words has the empty template.
     """
-    words = F.regexp_extract_all(F.coalesce("message", F.lit("")), F.lit(r"\S+"), 0)
-    masked = mask_numbered_words(F.col("words"), VARIABLE)
-    messages = with_column_once(entries.select("rowkey", words.alias("words")), "masked", masked)
-
-    templates = messages.select("masked").distinct().withColumn("template", F.split("masked", " "))
-    templates = templates.select(F.md5("masked").alias("message_id"), "template")
-    for _ in range(passes):
-        templates = _generalize(templates, min_variants)
-
+    lines = _masked_lines(entries)
     text = F.array_join("template", " ")
+    matched = lookup(lines, _learn_templates(lines, min_variants, passes), ["line_id"])
+
     parameters = F.filter("words", lambda _, position: F.col("template")[position] == VARIABLE)
+    first_lines = matched.where(F.col("line_no") == 0).select("rowkey", F.xxhash64(text), text, parameters)
+    details = matched.where(F.col("line_no") > 0).groupBy("rowkey").agg(F.collect_set(text).alias("detail_templates"))
     return (
-        lookup(messages.withColumn("message_id", F.md5("masked")), templates, ["message_id"])
-        .select("rowkey", F.xxhash64(text), text, parameters)
-        .toDF("rowkey", "template_id", "template", "parameters")
+        first_lines.toDF("rowkey", "template_id", "template", "parameters")
+        .join(details, "rowkey", "left")
+        .withColumn("detail_templates", F.sort_array(F.coalesce("detail_templates", F.array())))
+    )
+
+
+def _masked_lines(entries: DataFrame) -> DataFrame:
+    """The ``words`` of each line that has any. Words with digits are ``masked`` as variable from the start."""
+    lines = F.regexp_extract_all("message", F.lit(r"\S[^\r\n]*"), 0)
+    words = F.regexp_extract_all(F.coalesce("line", F.lit("")), F.lit(r"\S+"), 0)
+    return as_scratch_table(
+        entries.select("rowkey", F.posexplode_outer(lines).alias("line_no", "line"))
+        .select("rowkey", F.coalesce("line_no", F.lit(0)).alias("line_no"), words.alias("words"))
+        .withColumn("masked", mask_numbered_words(F.col("words"), VARIABLE))
+        .withColumn("line_id", F.md5("masked"))
     )
 
 
+def _learn_templates(lines: DataFrame, min_variants: int, passes: int) -> DataFrame:
+    """The ``template``, as words, of each distinct masked line. There are far fewer of these than entries."""
+    templates = lines.select("line_id", "masked").distinct().select("line_id", F.split("masked", " ").alias("template"))
+    for _ in range(passes):
+        templates = _generalize(templates, min_variants)
+    return as_scratch_table(templates)
+
+
 def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
     """Make variable the places where otherwise equal templates have ``min_variants`` different words.
 
@@ -46,18 +63,19 @@ def _generalize(templates: DataFrame, min_variants: int) -> DataFrame:
         F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, each: so_far.bitwiseXOR(each)).alias("hash"),
         F.size(F.array_remove("template", VARIABLE)).alias("n_fixed"),
     )
-    # XOR takes one word's hash out again, so a context costs the same however long its message is.
+    # XOR takes one word's hash out again, so a context costs the same however long its line is.
     places = (
         with_column_once(templates, "whole", whole)
-        .select("message_id", "whole.*", F.posexplode("template").alias("position", "word"))
+        .select("line_id", "whole.*", F.posexplode("template").alias("position", "word"))
         .withColumn("context", F.xxhash64(F.col("hash").bitwiseXOR(F.xxhash64("position", "word")), "position"))
     )
     counted = with_group_totals(cut_lineage(places), ["context"], F.count_distinct("word").alias("variants"))
     judged = counted.withColumn("varies", (F.col("variants") >= min_variants) & (F.col("n_fixed") > 1))
     mostly = (F.count_if("varies") * 2 >= F.count("*")).alias("mostly_varies")
-    word = F.when(F.col("varies") | (F.col("mostly_varies") & (F.col("n_fixed") > 1)), VARIABLE).otherwise(F.col("word"))
+    is_variable = F.col("varies") | (F.col("mostly_varies") & (F.col("n_fixed") > 1))
+    word = F.when(is_variable, VARIABLE).otherwise(F.col("word"))
     return (
         with_group_totals(judged, ["word"], mostly)
-        .groupBy("message_id")
+        .groupBy("line_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", word.alias("word"))))["word"].alias("template"))
     )

@@ -58,11 +58,7 @@ def migration_by_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def migration_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the whole store, then prove from the written files that no row went missing."""
-    cells, workspace = Tables(spark, folder).cells(), new_workspace(spark, "reconciled")
-    archive, quarantine = f"{workspace}/archive", f"{workspace}/quarantine"
-    Migration(cells, quarantine=quarantine).run_all(archive)
-    sheet = reconciliation.balance_sheet(cells, TextArchive(spark, archive), Quarantine(spark, quarantine))
-    return reconciliation.certify(sheet, f"{workspace}/report")
+    return reconciliation.migrate_and_reconcile(Tables(spark, folder).cells(), new_workspace(spark, "reconciled"))
 
 
 def archive_read_back(spark: SparkSession, folder: str) -> DataFrame:

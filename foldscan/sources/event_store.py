@@ -25,9 +25,14 @@ LOG_FAMILY = "system"
 SCANNED_QUALIFIERS = ("p-api_access-json-1", "p-http_access-json-1", "p-syslog-json-1")
 
 
+def as_cells(store: DataFrame) -> DataFrame:
+    """The cell columns of ``store``; ``ValueError`` if one is missing or of another type."""
+    return require_columns(store, CELL_COLUMNS, "the cell table")
+
+
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """Every stored version of every cell."""
-    return require_columns(read_file(spark, path), CELL_COLUMNS, path)
+    return as_cells(read_file(spark, path))
 
 
 def stream_cells(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from foldscan.operators.groups import lookup, newest, top_per_group
 from foldscan.sinks.folders import replace_folders
 from foldscan.sinks.keyed_table import KeyedTable
+from foldscan.sinks.shards import Shards
 from foldscan.sources.files import read_or_empty
 from foldscan.storage import cut_lineage
 from foldscan.streaming.running import for_each_batch
@@ -83,13 +84,13 @@ class NewTerms:
     in any later batch, so the members of a popular key are never read again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_members: int = 3, shards: int = 4):
+    def __init__(self, spark: SparkSession, path: str, min_members: int = 3, shards: int | None = None):
         schema = (
             "type string, normalized string, n_members bigint, "
             "pioneers array<struct<edited_at:timestamp_ntz,id:string>>, shard int"
         )
         self._table = KeyedTable(spark, path, schema, keys=CLUSTER, folder_by=("shard",))
-        self._shard = F.pmod(F.xxhash64(*CLUSTER), F.lit(shards))
+        self._shards = Shards(spark, path, shards)
         self._min_members = min_members
 
     def read(self) -> DataFrame:
@@ -125,4 +126,5 @@ class NewTerms:
             .agg(F.sort_array(F.collect_list(F.struct("edited_at", "id"))).alias("pioneers"))
         )
         totals = both.groupBy(*CLUSTER).agg(F.max("n_members").alias("n_members"))
-        self._table.merge(totals.join(pioneers, list(CLUSTER)).withColumn("shard", self._shard))
+        self._shards.record()
+        self._table.merge(totals.join(pioneers, list(CLUSTER)).withColumn("shard", self._shards.of(*CLUSTER)))

@@ -64,10 +64,15 @@ def flag_preferred(spellings: DataFrame, *tie_breakers: str) -> DataFrame:
 
     A window per cluster would put all spellings of a huge cluster, such as the empty key's, into one
     task. The winners are therefore aggregated, and joined back by spelling, which no two rows share.
+    Both sides of that join use the counts, so they share one scan and one shuffle of the terms.
     """
-    winners = spellings.groupBy(*CLUSTER).agg(preferred_term(*tie_breakers))
-    flags = winners.select("type", "preferred_term", F.lit(True)).toDF(*SPELLING, "preferred")
-    return spellings.join(flags, list(SPELLING), "left").fillna({"preferred": False}).withColumnRenamed("term", "origin")
+    winners = spellings.groupBy(*CLUSTER).agg(preferred_term(*tie_breakers), F.max("n").alias("winning_n"))
+    return (
+        spellings.join(winners.selectExpr("type", "preferred_term AS term", "winning_n"), list(SPELLING), "left")
+        .withColumn("preferred", F.equal_null("n", "winning_n"))
+        .withColumnRenamed("term", "origin")
+        .drop("winning_n")
+    )
 
 
 def search_documents(terms: DataFrame, normalizer: Normalizer = fold, drop_empty: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foldscan.operators.groups import lookup
 from foldscan.sinks.folders import stage
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
+from foldscan.sinks.shards import Shards
 from foldscan.sources.term_files import TermFiles
 from foldscan.terms.clusters import CLUSTER, DOCUMENT_COLUMNS, SPELLING, count_spellings, flag_preferred, with_key
 from foldscan.terms.criteria import DOCUMENT_SCHEMA, document_id
@@ -18,11 +19,10 @@ class LiveIndex:
     """Search documents with stable ids and the count ``n`` that each flag rests on.
 
     A cluster lies wholly in one of ``shards`` folders of its type, so it is never half updated.
-    Open an index with the number of shards it was made with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = 4):
-        self._shard = F.pmod(F.xxhash64("normalized"), F.lit(shards))
+    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
+        self._shards = Shards(spark, path, shards)
         schema = f"doc_id string, {DOCUMENT_SCHEMA}, n bigint, shard int"
         self._table = KeyedTable(spark, path, schema, keys=("doc_id",), folder_by=("type", "shard"))
 
@@ -49,7 +49,7 @@ class LiveIndex:
             inserts = documents.withColumns({"action": F.lit("insert"), "was_preferred": F.lit(None).cast("boolean")})
             return inserts.select(*CHANGE_COLUMNS, "n")
 
-        spellings, in_their_shards = stage(spellings.withColumn("shard", self._shard), self._table.folder_by)
+        spellings, in_their_shards = stage(self._with_shard(spellings), self._table.folder_by)
         stored = self._table.read().where(in_their_shards)
         before = lookup(stored, spellings.select(*CLUSTER).distinct(), CLUSTER, "left_semi").select(
             *CLUSTER,
@@ -77,9 +77,13 @@ class LiveIndex:
     def apply(self, changes: DataFrame) -> DataFrame:
         """Store the result of :meth:`changes` and return it as it was. Applying it twice is harmless."""
         deleted = F.col("action") == "delete"
-        documents = changes.select("*", document_id(), self._shard.alias("shard"), deleted.alias(DELETED))
+        documents = self._with_shard(changes.select("*", document_id(), deleted.alias(DELETED)))
+        self._shards.record()
         return self._table.merge(documents).select(*changes.columns)
 
+    def _with_shard(self, keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("shard", self._shards.of("normalized"))
+
 
 def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame) -> DataFrame:
     """Bring the index of ``files`` up to date with ``edits``; return what a search engine must be sent.
