@@ -26,9 +26,9 @@ def sql_text(value: str) -> str:
     return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", value) + "'"
 
 
-def most_frequent(value: str, count: str, *tie_breakers: str) -> Column:
-    """Aggregate: the value with the highest count, then the least tie breakers, then the least value."""
-    return F.min_by(value, F.struct(F.negate(count), *tie_breakers, value))
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate: the value with the highest count; ties go to the least value."""
+    return F.min_by(value, F.struct(F.negate(count), value))
 
 
 def sum_if(condition: Column, amount: str) -> Column:

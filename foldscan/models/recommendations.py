@@ -29,7 +29,7 @@ def recommend(held: DataFrame, members: DataFrame, count: int = 10, neighbours:
     ranked = as_scratch_table(lookup(held, items, ["item"]).select("holder", F.col("rank").alias("item"), "count"))
     pairs = shared_holders(ranked.where(F.col("count") >= 2).drop("count"), min_shared=2)
     directed = pairs.select(both_ways(*PAIR, "item", "rank"), "n_shared")
-    nearest = top_per_group(directed, ["item"], [F.desc("n_shared"), "rank"], neighbours)
+    nearest = as_scratch_table(top_per_group(directed, ["item"], [F.desc("n_shared"), "rank"], neighbours))
 
     own = lookup(ranked, members, ["holder"], "left_semi")
     vote = F.ceil(_FULL_VOTE * F.col("n_shared") / (F.col("count") + _SHRINKAGE))

@@ -13,55 +13,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldscan.functions.columns import floor_div
-from foldscan.operators.groups import with_group_totals
-from foldscan.operators.rows import spread
+from foldscan.operators.groups import lookup, with_group_totals
+from foldscan.operators.rows import spread, with_row_ids
 from foldscan.storage import cut_and_tally, cut_lineage
 
 # Sets that still share a bucket at this depth are largely alike, and splitting would only copy them.
 _MAX_DEPTH = 4
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction, crowding: int = 16) -> DataFrame:
+def similar_sets(tokens: DataFrame, threshold: Fraction, crowding: int = 16) -> DataFrame:
     """``(item_a, item_b, similarity)`` for all pairs whose Jaccard similarity reaches ``threshold``.
 
-    ``sets`` has a distinct ``item`` and its array of distinct ``tokens``. A bucket is split if it
-    holds ``crowding`` times more sets than splitting would make copies of each.
+    ``tokens`` are ``(item, token)`` rows, which may repeat; one item's set must fit in a row. A bucket
+    is split if it holds ``crowding`` times more sets than splitting would make copies of each.
     """
-    needed = -floor_div(-F.size("tokens") * threshold.numerator, threshold.denominator)
-
-    def next_positions(depth: int) -> Column:
-        """Where the common token number ``depth`` can lie, given the overlap that a set needs."""
-        first = F.col("position") + 1
-        last = F.least(F.size("tokens") - needed + depth, F.size("tokens")).cast("int")
-        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    size, depth = F.size("tokens"), F.col("depth")
+    needed_overlap = -floor_div(-size * threshold.numerator, threshold.denominator)
+    # The next common token must leave room behind it for the rest of the overlap.
+    first, last = F.col("position") + 1, F.least(size - needed_overlap + depth + 1, size).cast("int")
+    next_positions = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+    crowded = (F.count("*") > crowding * (F.avg(F.size(next_positions)) + 1)).alias("crowded")
+
+    def split(entries: DataFrame) -> DataFrame:
+        return entries.withColumn("position", F.explode(next_positions)).withColumns(
+            {"bucket": F.xxhash64("bucket", F.element_at("tokens", F.col("position"))), "depth": depth + 1}
+        )
 
-    entries = _rarest_first(sets).withColumns({"bucket": F.lit(0), "position": F.lit(0)})
+    entries = split(_rarest_first(tokens).withColumns(dict.fromkeys(["bucket", "position", "depth"], F.lit(0))))
     settled = []
-    for depth in range(1, _MAX_DEPTH + 1):
-        entries = entries.withColumn("position", F.explode(next_positions(depth))).withColumns(
-            {"bucket": F.xxhash64("bucket", F.element_at("tokens", F.col("position"))), "depth": F.lit(depth)}
-        )
-        if depth == _MAX_DEPTH:
-            settled.append(entries)
-            break
-        crowded = F.count("*") > crowding * (F.avg(F.size(next_positions(depth + 1))) + 1)
-        sized = with_group_totals(entries, ["bucket"], crowded.alias("crowded"))
-        sized, any_crowded = cut_and_tally(sized, F.max("crowded"))
+    for _ in range(1, _MAX_DEPTH):
+        sized, any_crowded = cut_and_tally(with_group_totals(entries, ["bucket"], crowded), F.max("crowded"))
         # Sets so small that they need no further common token are compared here in any case.
-        settled.append(sized.where(~F.col("crowded") | (needed <= depth)).drop("crowded"))
+        settled.append(sized.where(~F.col("crowded") | (needed_overlap <= depth)).drop("crowded"))
         if not any_crowded:
             break
-        entries = sized.where("crowded").drop("crowded")
+        entries = split(sized.where("crowded").drop("crowded"))
+    else:
+        settled.append(entries)
     return _compare(reduce(DataFrame.unionByName, settled), threshold)
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    tokens = spread(sets, "item").select("item", F.explode("tokens").alias("token"))
-    return cut_lineage(
-        with_group_totals(tokens, ["token"], F.count("*").alias("uses"))
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "token")))["token"].alias("tokens"))
-    )
+def _rarest_first(tokens: DataFrame) -> DataFrame:
+    """Each item's distinct ``tokens`` as ascending numbers, of which rarer tokens have the smaller."""
+    ranks = with_row_ids(tokens.groupBy("token").count().orderBy("count", "token"), "rank")
+    ranked = spread(lookup(tokens, ranks, ["token"]).select("item", "rank"), "item")
+    return cut_lineage(ranked.groupBy("item").agg(F.sort_array(F.collect_set("rank")).alias("tokens")))
 
 
 def _compare(entries: DataFrame, threshold: Fraction) -> DataFrame:

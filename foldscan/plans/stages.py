@@ -41,9 +41,8 @@ def preferred_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preferred_variants_grouped_udf(spark: SparkSession, folder: str) -> DataFrame:
-    """The search documents from a per-cluster function, as a starting point for other rules of preference."""
-    terms = Tables(spark, folder).terms()
-    return cluster_functions.map_clusters(terms, cluster_functions.prefer_first, criteria.DOCUMENT_SCHEMA)
+    """The search documents as a per-cluster Python function chooses them."""
+    return cluster_functions.documents_by_function(Tables(spark, folder).terms())
 
 
 def criteria_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

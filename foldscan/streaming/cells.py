@@ -17,6 +17,7 @@ from foldscan.sinks.folders import publish, replace_folders
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
 from foldscan.sources.event_store import log_cells
 from foldscan.sources.files import read_or_empty
+from foldscan.streaming.deliveries import distinct_before_join, first_deliveries
 from foldscan.streaming.running import append_to, for_each_batch
 
 PAIR_SCHEMA = "request_rowkey string, syslog_rowkey string, host string, offset_ms bigint"
@@ -37,16 +38,20 @@ def maintain_archive(cells: DataFrame, archive: EventArchive, quarantine: str) -
 
 
 class ErrorRates:
-    """A table of each pool's requests and failures in sliding windows, in folders by date."""
+    """A table of each pool's requests and failures in sliding windows, in folders by date.
+
+    A window's row names the last batch that was added to it, so a repeated batch is not added twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str, length_ms: int = 10 * MINUTE_MS, slide_ms: int = 5 * MINUTE_MS):
-        schema = "pool string, window_start_ms bigint, n_requests bigint, n_failed bigint, error_rate double, date date"
+        schema = "pool string, window_start_ms bigint, n_requests bigint, n_failed bigint, batch bigint, date date"
         self._table = KeyedTable(spark, path, schema, keys=("pool", "window_start_ms"), folder_by=("date",))
         self._window = f"{length_ms} milliseconds", f"{slide_ms} milliseconds"
 
     def read(self) -> DataFrame:
         """One row per pool and window that has requests."""
-        return self._table.read().drop("date")
+        windows = self._table.read().drop("batch", "date")
+        return windows.withColumn("error_rate", F.col("n_failed") / F.col("n_requests"))
 
     def maintain(self, cells: DataFrame) -> DataStreamWriter:
         """The job that keeps this table current. A request failed if any of its versions says so.
@@ -55,20 +60,29 @@ class ErrorRates:
         So a rewrite can turn a request into a failure without anything having to be taken back.
         """
         failed = F.when(has_status_class(F.col("status"), 5), "failed")
-        windows = (
-            log_versions(cells, HTTP_ACCESS.reading("status"))
-            .withColumn("fact", F.explode(F.array_compact(F.array(F.lit("seen"), failed))))
-            .dropDuplicates(["rowkey", "fact"])
-            .groupBy("pool", F.window(F.timestamp_millis("h_timestamp"), *self._window))
-            .agg(
-                F.count_if(F.col("fact") == "seen").alias("n_requests"),
-                F.count_if(F.col("fact") == "failed").alias("n_failed"),
+        fact = F.explode(F.array_compact(F.array(F.lit("seen"), failed))).alias("fact")
+        facts = log_versions(cells, HTTP_ACCESS.reading("status")).select("rowkey", "pool", "h_timestamp", fact)
+        return for_each_batch(first_deliveries(facts).drop("rowkey"), self._take_in)
+
+    def _take_in(self, facts: DataFrame, number: int) -> None:
+        keys = list(self._table.keys)
+        gains = (
+            facts.withColumn("window", F.window(F.timestamp_millis("h_timestamp"), *self._window))
+            .groupBy("pool", F.unix_millis("window.start").alias("window_start_ms"))
+            .agg(*[F.count_if(F.col("fact") == name).alias(name) for name in ("seen", "failed")])
+        )
+        self._table.merge(
+            gains.join(self._table.read(), keys, "left")
+            .fillna({"n_requests": 0, "n_failed": 0, "batch": -1})
+            .where(F.col("batch") < number)
+            .select(
+                *keys,
+                (F.col("n_requests") + F.col("seen")).alias("n_requests"),
+                (F.col("n_failed") + F.col("failed")).alias("n_failed"),
+                F.lit(number).alias("batch"),
+                calendar_date(F.col("window_start_ms")).alias("date"),
             )
-            .withColumn("window_start_ms", F.unix_millis("window.start"))
-            .withColumn("error_rate", F.col("n_failed") / F.col("n_requests"))
-            .withColumn("date", calendar_date(F.col("window_start_ms")))
         )
-        return for_each_batch(windows, lambda batch, _: self._table.merge(batch))
 
 
 class LiveVisits:
@@ -94,9 +108,8 @@ class LiveVisits:
             log_versions(cells, HTTP_ACCESS.reading("jsessionid"))
             .where(F.col("jsessionid") != "")
             .select("rowkey", "jsessionid", "h_timestamp")
-            .dropDuplicates(["rowkey", "jsessionid"])
         )
-        return for_each_batch(hits.drop("rowkey"), self._take_in)
+        return for_each_batch(first_deliveries(hits).drop("rowkey"), self._take_in)
 
     def _take_in(self, hits: DataFrame, number: int) -> None:
         session = ["jsessionid"]
@@ -128,14 +141,14 @@ def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS)
         log_versions(cells, HTTP_ACCESS.reading("status"))
         .where(has_status_class(F.col("status"), 5))
         .select(F.col("rowkey").alias("request_rowkey"), "host", time.alias("failed_ms"))
-        .dropDuplicates(["request_rowkey"])
+        .transform(distinct_before_join)
         .withColumn("slot", floor_div(F.col("failed_ms"), width))
     )
     faults = (
         log_versions(cells, SYSLOG.reading("severity"))
         .where(is_severe())
         .select(F.col("rowkey").alias("syslog_rowkey"), "host", time)
-        .dropDuplicates(["syslog_rowkey"])
+        .transform(distinct_before_join)
         .withColumn("slot", F.explode(slots_in_reach))
     )
     pairs = (

@@ -12,8 +12,9 @@ from foldscan.sinks.keyed_table import KeyedTable
 from foldscan.sinks.shards import Shards
 from foldscan.sources.files import read_or_empty
 from foldscan.storage import cut_lineage
+from foldscan.streaming.deliveries import first_deliveries, track_groups
 from foldscan.streaming.running import for_each_batch
-from foldscan.terms.clusters import CLUSTER, SPELLING, searchable, summarize_clusters, with_key
+from foldscan.terms.clusters import CLUSTER, SPELLING, count_spellings, searchable, summarize_clusters, with_key
 from foldscan.terms.edits import EDIT_ORDER, ENTRY, deciding_edits, delivered_additions
 from foldscan.terms.live_index import LiveIndex
 
@@ -69,7 +70,7 @@ def tag_additions(edits: DataFrame, terms: DataFrame, types: Sequence[str], outp
         tagged = lookup(with_key(batch), preferred, CLUSTER, "left")
         replace_folders(tagged.withColumns({"status": status, "batch": F.lit(number)}), output, ["batch"])
 
-    return for_each_batch(delivered_additions(edits, types).dropDuplicates(["edit_id"]), append)
+    return for_each_batch(first_deliveries(delivered_additions(edits, types)), append)
 
 
 def read_tagged_additions(spark: SparkSession, output: str) -> DataFrame:
@@ -81,13 +82,14 @@ class NewTerms:
     """A table of the keys that members add although no term file has them.
 
     A key's row holds its number of members and the few who typed it first. That is enough to take
-    in any later batch, so the members of a popular key are never read again.
+    in any later batch, so the members of a popular key are never read again. The row also names the
+    last batch that it took in, so a repeated batch is not counted twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_members: int = 3, shards: int | None = None):
         schema = (
             "type string, normalized string, n_members bigint, "
-            "pioneers array<struct<edited_at:timestamp_ntz,id:string>>, shard int"
+            "pioneers array<struct<edited_at:timestamp_ntz,id:string>>, batch bigint, shard int"
         )
         self._table = KeyedTable(spark, path, schema, keys=CLUSTER, folder_by=("shard",))
         self._shards = Shards(spark, path, shards)
@@ -108,23 +110,27 @@ class NewTerms:
 
     def maintain(self, edits: DataFrame, terms: DataFrame, types: Sequence[str]) -> DataStreamWriter:
         """The job that keeps this table current with ``edits``, given the known ``terms``."""
-        known = cut_lineage(with_key(terms).select(*CLUSTER).distinct())
-        sightings = searchable(with_key(delivered_additions(edits, types))).join(known, list(CLUSTER), "left_anti")
-        totals = sightings.dropDuplicates([*CLUSTER, "id"]).groupBy(*CLUSTER).agg(F.count("*").alias("n_members"))
-        updates = totals.unionByName(sightings.select(*CLUSTER, "id", "edited_at"), allowMissingColumns=True)
-        return for_each_batch(updates, lambda batch, _: self._take_in(batch))
-
-    def _take_in(self, updates: DataFrame) -> None:
-        touched = updates.select(*CLUSTER).distinct()
-        stored = self._table.read().join(touched, list(CLUSTER), "left_semi")
-        both = updates.unionByName(stored.select(*CLUSTER, "n_members", F.inline("pioneers")))
-
-        firsts = both.dropna(subset="id").groupBy(*CLUSTER, "id").agg(F.min("edited_at").alias("edited_at"))
+        known = cut_lineage(count_spellings(terms).select(*CLUSTER).distinct())
+        added = searchable(with_key(delivered_additions(edits, types)))
+        members = track_groups(added, [*CLUSTER, "id"], F.min("edited_at").alias("edited_at"))
+
+        def on_batch(batch: DataFrame, number: int) -> None:
+            self._take_in(cut_lineage(lookup(batch, known, CLUSTER, "left_anti")), number)
+
+        return for_each_batch(members, on_batch)
+
+    def _take_in(self, members: DataFrame, number: int) -> None:
+        gains = members.groupBy(*CLUSTER).agg(F.count_if("is_new").alias("n_joined"))
+        stored = gains.join(self._table.read(), list(CLUSTER), "left").fillna({"n_members": 0, "batch": -1})
+        n_members = (F.col("n_members") + F.col("n_joined")).alias("n_members")
+        totals = stored.where(F.col("batch") < number).select(*CLUSTER, n_members, F.lit(number).alias("batch"))
+
+        sightings = stored.select(*CLUSTER, F.inline("pioneers")).unionByName(members.drop("is_new"))
+        firsts = sightings.groupBy(*CLUSTER, "id").agg(F.min("edited_at").alias("edited_at"))
         pioneers = (
             top_per_group(firsts, CLUSTER, ["edited_at", "id"], self._min_members)
             .groupBy(*CLUSTER)
             .agg(F.sort_array(F.collect_list(F.struct("edited_at", "id"))).alias("pioneers"))
         )
-        totals = both.groupBy(*CLUSTER).agg(F.max("n_members").alias("n_members"))
         self._shards.record()
         self._table.merge(totals.join(pioneers, list(CLUSTER)).withColumn("shard", self._shards.of(*CLUSTER)))

@@ -29,6 +29,7 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
     The batch is computed once, however often ``handle`` reads it, and is handed over in the caller's
     session: the stream's own session lacks adaptive execution, and with it the splitting of hot keys.
     """
+    # A union belongs to the session of its first operand.
     no_rows = stream.sparkSession.range(0).select()
 
     def on_batch(batch: DataFrame, number: int) -> None:

@@ -5,26 +5,34 @@ from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldscan.operators.groups import with_group_totals
-from foldscan.terms.clusters import CLUSTER, count_spellings
+from foldscan.operators.groups import lookup, with_group_totals
+from foldscan.storage import cut_and_tally, cut_lineage
+from foldscan.terms.clusters import CLUSTER, DOCUMENT_SCHEMA, count_spellings
 
-_OUTPUT_BATCH_ROWS = 10_000
+# The number of spellings in a piece, for the functions here. They all work piece by piece.
+PIECE_SIZE = 200_000
 
 COVERAGE_SCHEMA = (
     "type string, normalized string, term string, place int, n bigint, cumulative_n bigint, cluster_rows bigint"
 )
 
+_OUTPUT_BATCH_ROWS = 10_000
+
 
 class Cluster(NamedTuple):
+    """A cluster's key and totals. For a later piece of it, also what the earlier pieces hold."""
+
     type: str
     normalized: str
     n_rows: int
     n_spellings: int
+    rows_before: int
+    spellings_before: int
 
 
 class Spelling(NamedTuple):
@@ -36,13 +44,21 @@ ClusterFunction = Callable[[Cluster, Iterator[Spelling]], Iterable[tuple]]
 
 
 def map_clusters(
-    terms: DataFrame, function: ClusterFunction, schema: StructType | str, min_spellings: int = 1
+    terms: DataFrame,
+    function: ClusterFunction,
+    schema: StructType | str,
+    min_spellings: int = 1,
+    piece_size: int | None = None,
 ) -> DataFrame:
     """Call ``function`` once per cluster and return the tuples it emits as rows of ``schema``.
 
     The function gets the cluster's totals and an iterator over its counted spellings, most used
     first and then by code point. Spark counts and sorts, and the spellings are streamed, so no
     cluster is ever held in memory. Clusters of fewer than ``min_spellings`` never reach Python.
+
+    With a ``piece_size``, a cluster of more spellings is cut into consecutive pieces of about that
+    size, for which the function is called in parallel. Give one whenever the totals in
+    :class:`Cluster` tell the function all it needs to know about the other pieces.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     row_type = pa.struct(list(to_arrow_schema(schema)))
@@ -59,31 +75,56 @@ def map_clusters(
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     totals = F.sum("n").alias("n_rows"), F.count("*").alias("n_spellings")
-    return (
+    spellings = (
         with_group_totals(count_spellings(terms), CLUSTER, *totals)
         .where(F.col("n_spellings") >= min_spellings)
+        .withColumns({"rows_before": F.lit(0), "spellings_before": F.lit(0)})
+    )
+    return (
+        (_in_pieces(spellings, piece_size) if piece_size else spellings)
         .select(*Cluster._fields, *Spelling._fields)
-        .repartition(*CLUSTER)
+        .repartition(*CLUSTER, "spellings_before")
         .sortWithinPartitions(*CLUSTER, F.desc("n"), "term")
         .mapInArrow(on_partition, schema)
     )
 
 
-def prefer_first(cluster: Cluster, spellings: Iterator[Spelling]) -> Iterator[tuple]:
-    """The criteria job's own rule as a cluster function: one document per spelling, the first preferred."""
-    for position, spelling in enumerate(spellings):
-        yield position == 0, spelling.term, cluster.type, cluster.normalized
+def _in_pieces(spellings: DataFrame, piece_size: int) -> DataFrame:
+    """Cut the large clusters at range boundaries, and tell each spelling what lies before its piece."""
+    is_large = F.col("n_spellings") > piece_size
+    spellings, n_large = cut_and_tally(spellings, F.count_if(is_large))
+    if not n_large:
+        return spellings
+
+    ranges = spellings.where(is_large).repartitionByRange(n_large // piece_size + 1, *CLUSTER, F.desc("n"), "term")
+    large = cut_lineage(ranges.withColumn("piece", F.spark_partition_id()).drop("rows_before", "spellings_before"))
+    so_far = Window.partitionBy(*CLUSTER).orderBy("piece")
+    sizes = {"rows_before": F.sum("n"), "spellings_before": F.count("*")}
+    offsets = large.groupBy(*CLUSTER, "piece").agg(
+        *[(F.sum(size).over(so_far) - size).alias(name) for name, size in sizes.items()]
+    )
+    return spellings.where(~is_large).unionByName(lookup(large, offsets, [*CLUSTER, "piece"]).drop("piece"))
+
+
+def documents_by_function(terms: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """The search documents from a cluster function, as a starting point for other rules of preference."""
+
+    def prefer_first(cluster: Cluster, spellings: Iterator[Spelling]) -> Iterator[tuple]:
+        for position, spelling in enumerate(spellings, start=cluster.spellings_before):
+            yield position == 0, spelling.term, cluster.type, cluster.normalized
+
+    return map_clusters(terms, prefer_first, DOCUMENT_SCHEMA, piece_size=piece_size)
 
 
-def covering_spellings(terms: DataFrame, percent: int = 90) -> DataFrame:
+def covering_spellings(terms: DataFrame, percent: int = 90, piece_size: int = PIECE_SIZE) -> DataFrame:
     """For each cluster with several spellings, the fewest that make up ``percent`` of its rows."""
 
     def leading_run(cluster: Cluster, spellings: Iterator[Spelling]) -> Iterator[tuple]:
-        covered = 0
-        for place, (term, n) in enumerate(spellings, start=1):
-            covered += n
-            yield cluster.type, cluster.normalized, term, place, n, covered, cluster.n_rows
+        covered = cluster.rows_before
+        for place, (term, n) in enumerate(spellings, start=cluster.spellings_before + 1):
             if covered * 100 >= cluster.n_rows * percent:
                 return
+            covered += n
+            yield cluster.type, cluster.normalized, term, place, n, covered, cluster.n_rows
 
-    return map_clusters(terms, leading_run, COVERAGE_SCHEMA, min_spellings=2)
+    return map_clusters(terms, leading_run, COVERAGE_SCHEMA, min_spellings=2, piece_size=piece_size)

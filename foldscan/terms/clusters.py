@@ -12,10 +12,12 @@ from foldscan.functions.columns import most_frequent
 from foldscan.functions.text import Normalizer, fold
 from foldscan.operators.groups import with_group_totals
 from foldscan.operators.rows import with_column_once
+from foldscan.storage import cut_lineage
 
 CLUSTER = ("type", "normalized")
 SPELLING = ("type", "term")
 DOCUMENT_COLUMNS = ("preferred", "origin", "type", "normalized")
+DOCUMENT_SCHEMA = "preferred boolean, origin string, type string, normalized string"
 
 
 def with_key(terms: DataFrame, normalizer: Normalizer = fold) -> DataFrame:
@@ -34,14 +36,10 @@ def count_spellings(terms: DataFrame, *measures: Column, normalizer: Normalizer
     return with_key(counted, normalizer)
 
 
-def preferred_term(*tie_breakers: str) -> Column:
-    """Aggregate over counted spellings: the preferred one."""
-    return most_frequent("term", "n", *tie_breakers).alias("preferred_term")
-
-
 def summarize_clusters(terms: DataFrame) -> DataFrame:
     """One row per cluster with a non-empty key: its ``preferred_term`` and ``n_rows``."""
-    return searchable(count_spellings(terms)).groupBy(*CLUSTER).agg(preferred_term(), F.sum("n").alias("n_rows"))
+    preferred = most_frequent("term", "n").alias("preferred_term")
+    return searchable(count_spellings(terms)).groupBy(*CLUSTER).agg(preferred, F.sum("n").alias("n_rows"))
 
 
 def holdings(terms: DataFrame) -> DataFrame:
@@ -64,14 +62,15 @@ def flag_preferred(spellings: DataFrame, *tie_breakers: str) -> DataFrame:
 
     A window per cluster would put all spellings of a huge cluster, such as the empty key's, into one
     task. The winners are therefore aggregated, and joined back by spelling, which no two rows share.
-    Both sides of that join use the counts, so they share one scan and one shuffle of the terms.
+    Both sides of that join use the same columns, so they share one scan and one shuffle of the terms.
     """
-    winners = spellings.groupBy(*CLUSTER).agg(preferred_term(*tie_breakers), F.max("n").alias("winning_n"))
+    standing = F.struct(F.negate("n"), *tie_breakers)
+    winners = spellings.groupBy(*CLUSTER).agg(F.min(F.struct(standing.alias("best"), "term")).alias("winner"))
     return (
-        spellings.join(winners.selectExpr("type", "preferred_term AS term", "winning_n"), list(SPELLING), "left")
-        .withColumn("preferred", F.equal_null("n", "winning_n"))
+        spellings.join(winners.select("type", "winner.*"), list(SPELLING), "left")
+        .withColumn("preferred", F.equal_null(standing, "best"))
         .withColumnRenamed("term", "origin")
-        .drop("winning_n")
+        .drop("best")
     )
 
 
@@ -97,7 +96,7 @@ def first_reached_documents(terms: DataFrame, *order: str) -> DataFrame:
 
 def spelling_shares(terms: DataFrame) -> DataFrame:
     """Each spelling's rows and members, and its share of its cluster's rows."""
-    spellings = count_spellings(terms, F.count_distinct("id").alias("n_members"))
+    spellings = cut_lineage(count_spellings(terms, F.count_distinct("id").alias("n_members")))
     return with_group_totals(spellings, CLUSTER, F.sum("n").alias("cluster_rows")).select(
         *CLUSTER, "term", "n", "n_members", "cluster_rows", (F.col("n") / F.col("cluster_rows")).alias("share")
     )

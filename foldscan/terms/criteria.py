@@ -9,9 +9,7 @@ from foldscan.functions.text import Normalizer, fold
 from foldscan.sinks.folders import replace_folders
 from foldscan.sources.files import read_or_empty
 from foldscan.sources.term_files import TermFiles
-from foldscan.terms.clusters import search_documents
-
-DOCUMENT_SCHEMA = "preferred boolean, origin string, type string, normalized string"
+from foldscan.terms.clusters import DOCUMENT_SCHEMA, search_documents
 
 
 def document_id() -> Column:

@@ -9,6 +9,7 @@ from foldscan.operators.groups import lookup, newest
 from foldscan.sinks.folders import replace_folders
 from foldscan.sources.files import read_or_empty
 from foldscan.sources.term_files import TermFiles
+from foldscan.storage import as_scratch_table
 from foldscan.terms.clusters import CLUSTER, SPELLING, searchable, with_key
 
 ENTRY = ("type", "id", "term")
@@ -69,7 +70,8 @@ def merge_term_files(files: TermFiles, edits: DataFrame, output: str, quarantine
     Invalid edits change nothing and go to ``quarantine``, in folders by reason.
     """
     replace_folders(invalid_edits(edits, files.types), quarantine, ["reason"])
-    replace_folders(apply_edits(files.merged(), deciding_edits(edits, files.types)), output, ["type"])
+    decisions = as_scratch_table(deciding_edits(edits, files.types))
+    replace_folders(apply_edits(files.merged(), decisions), output, ["type"])
 
 
 def read_merged_terms(spark: SparkSession, output: str) -> DataFrame:

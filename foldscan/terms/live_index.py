@@ -8,8 +8,17 @@ from foldscan.sinks.folders import stage
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
 from foldscan.sinks.shards import Shards
 from foldscan.sources.term_files import TermFiles
-from foldscan.terms.clusters import CLUSTER, DOCUMENT_COLUMNS, SPELLING, count_spellings, flag_preferred, with_key
-from foldscan.terms.criteria import DOCUMENT_SCHEMA, document_id
+from foldscan.storage import as_scratch_table
+from foldscan.terms.clusters import (
+    CLUSTER,
+    DOCUMENT_COLUMNS,
+    DOCUMENT_SCHEMA,
+    SPELLING,
+    count_spellings,
+    flag_preferred,
+    with_key,
+)
+from foldscan.terms.criteria import document_id
 from foldscan.terms.edits import apply_edits, deciding_edits
 
 CHANGE_COLUMNS = ("type", "origin", "normalized", "action", "was_preferred", "preferred")
@@ -90,10 +99,12 @@ def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame) -> DataFr
 
     Only edited spellings are counted again, and the index ends equal to a full rebuild.
     """
-    decisions = deciding_edits(edits, files.types)
+    decisions = as_scratch_table(deciding_edits(edits, files.types))
     edited = decisions.select(*SPELLING).distinct()
     remaining = apply_edits(lookup(files.merged(), edited, SPELLING, "left_semi"), decisions)
-    counts = edited.join(remaining.groupBy(*SPELLING).agg(F.count("*").alias("n")), list(SPELLING), "left")
+    # Each edited spelling is listed once without weight, so that one which lost all its rows counts 0.
+    weighed = remaining.select(*SPELLING, F.lit(1).alias("n")).union(edited.withColumn("n", F.lit(0)))
+    counts = weighed.groupBy(*SPELLING).agg(F.sum("n").alias("n"))
 
-    changes = index.apply(index.changes(with_key(counts.fillna({"n": 0}))))
+    changes = index.apply(index.changes(with_key(counts)))
     return changes.where(F.col("action") != "recount").drop("n")

@@ -79,7 +79,7 @@ def reach_gain(terms: DataFrame) -> DataFrame:
     The means are over distinct ``(id, term)`` entries. All entries of a spelling have the same
     reach, so each spelling stands for its entries with their number as weight.
     """
-    spellings = count_spellings(terms, F.count_distinct("id").alias("exact_reach"))
+    spellings = searchable(count_spellings(terms, F.count_distinct("id").alias("exact_reach")))
     exact, clustered = F.col("exact_reach"), F.col("n_members")
 
     def mean_over_entries(reach: Column) -> Column:

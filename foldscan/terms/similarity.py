@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldscan.functions.columns import both_ways, most_frequent
-from foldscan.functions.text import character_grams
 from foldscan.operators.components import connected_components
 from foldscan.operators.cooccurrence import shared_holders
 from foldscan.operators.edit_distance import one_edit_pairs
 from foldscan.operators.groups import lookup, top_per_group, with_group_totals
-from foldscan.operators.rows import with_row_ids
+from foldscan.operators.rows import spread, with_row_ids
 from foldscan.operators.set_similarity import similar_sets
 from foldscan.storage import cut_lineage
 from foldscan.terms.clusters import CLUSTER, held_items, summarize_clusters, with_key
@@ -60,10 +59,18 @@ def typo_groups(terms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFram
 
 def similar_names(terms: DataFrame, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
     """All pairs of keys whose sets of character trigrams have a Jaccard similarity of ``threshold`` or more."""
-    keys = with_key(terms).select(F.col("normalized").alias("item")).where(F.length("item") >= 3).distinct()
-    # Keys are ASCII, so the three bytes of a trigram read as a number identify it exactly.
-    trigrams = F.transform(character_grams(F.col("item"), 3), lambda gram: F.conv(F.hex(gram), 16, 10).cast("int"))
-    return similar_sets(keys.withColumn("tokens", trigrams), threshold).toDF("key_a", "key_b", "similarity")
+    key = F.col("normalized")
+    keys = with_row_ids(with_key(terms).select(key).where(F.length(key) >= 3).distinct(), "item")
+    # Keys are ASCII, and in bytes a trigram is found without walking the text before it.
+    trigrams = (
+        spread(keys.select("item", key.cast("binary")), "item")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(key) - 2)))
+        .select("item", F.substring(key, F.col("start"), 3).cast("string").alias("token"))
+    )
+    pairs = similar_sets(trigrams, threshold)
+    for end in "ab":
+        pairs = lookup(pairs, keys.toDF(end, f"item_{end}"), [f"item_{end}"])
+    return pairs.select(F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b"), "similarity")
 
 
 def companion_skills(skills: DataFrame, min_shared: int = 3, count: int = 10) -> DataFrame:
@@ -71,7 +78,7 @@ def companion_skills(skills: DataFrame, min_shared: int = 3, count: int = 10) ->
 
     A key with fewer than ``min_shared`` members can have no companion, and is left out beforehand.
     """
-    held = held_items(skills)
+    held = cut_lineage(held_items(skills))
     keys = with_row_ids(held.groupBy("item").count().where(F.col("count") >= min_shared), "number")
     pairs = shared_holders(lookup(held, keys, ["item"]).select("holder", F.col("number").alias("item")), min_shared)
     for end in "ab":

@@ -13,7 +13,7 @@ from foldscan.plans import terms as plans
 from foldscan.plans.tables import Tables
 from foldscan.sources.files import AVRO
 from foldscan.sources.term_files import TermFiles
-from foldscan.terms.cluster_functions import map_clusters
+from foldscan.terms.cluster_functions import covering_spellings, documents_by_function, map_clusters
 from foldscan.terms.clusters import DOCUMENT_COLUMNS, first_reached_documents, search_documents
 from foldscan.terms.criteria import build_index, read_index, send_documents
 from foldscan.terms.edits import apply_edits, deciding_edits, merge_term_files
@@ -132,6 +132,14 @@ def test_a_cluster_function_sees_a_whole_cluster_across_batches(spark, configure
     assert rows_of(described) == bag(("ab", 6, ("aB", " ab", "AB", "Ab", "ab")), ("", 1, ("",)))
 
 
+@pytest.mark.parametrize("job", [covering_spellings, documents_by_function])
+def test_cutting_large_clusters_into_pieces_changes_no_result(spark, job):
+    chance = random.Random(9)
+    typed = [chance.choice(["", "a"]) + chr(0x4E00 + chance.randrange(40)) for _ in range(300)]
+    terms = skills(spark, *typed, "b", "B", "c")
+    assert rows_of(job(terms, piece_size=7)) == rows_of(job(terms))
+
+
 def test_a_connector_gets_the_same_id_for_a_spelling_whatever_its_flag(spark, tmp_path):
     for terms in (["a", "a", "A"], ["a", "A", "A"]):
         send_documents(search_documents(skills(spark, *terms)), "json", {"path": str(tmp_path)})

@@ -105,8 +105,8 @@ def test_similar_sets_are_exact_however_often_buckets_are_split(spark, chance, t
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if Fraction(len(one & other), len(one | other)) >= threshold
     ]
-    schema = pa.schema({"item": pa.int64(), "tokens": pa.list_(pa.int32())})
-    found = similar_sets(frame(spark, enumerate(map(list, sets)), schema), threshold, crowding)
+    tokens = [(item, token) for item, members in enumerate(sets) for token in members]
+    found = similar_sets(numbers(spark, tokens + tokens[:50], "item", "token"), threshold, crowding)
     assert rows_of(found) == bag(*expected)
 
 
