@@ -14,6 +14,7 @@ BAD_INPUT = 2
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The arguments of all commands."""
     parser = argparse.ArgumentParser(prog="foldscan", description="Term clustering and event-log migration on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for module in (term_commands, log_commands, plan_commands):

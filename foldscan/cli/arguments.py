@@ -34,6 +34,7 @@ def add_path_or_connector(parser: ArgumentParser, flag: str, meaning: str) -> No
 
 
 def add_stream_arguments(parser: ArgumentParser, jobs: list[str], source: str) -> None:
+    """Declare the choice of a streaming job, its folders and its pace."""
     parser.add_argument("job", choices=jobs)
     parser.add_argument("input", help=f"folder in which Parquet files of {source} arrive")
     parser.add_argument("output", help="folder for the job's table, its side outputs and its checkpoint")

@@ -91,6 +91,7 @@ def follow_cells(spark: SparkSession, args: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
+    """Declare this module's commands and their arguments."""
     def store_command(name: str, run) -> ArgumentParser:
         parser = add_command(commands, name, run)
         add_path_or_connector(parser, "--store", "an export of the event store")

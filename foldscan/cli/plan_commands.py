@@ -18,6 +18,7 @@ def run_plan(spark: SparkSession, args: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
+    """Declare this module's commands and their arguments."""
     plans = all_plans()
     parser = add_command(commands, "plan", run_plan)
     parser.formatter_class = RawDescriptionHelpFormatter

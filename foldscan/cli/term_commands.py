@@ -35,7 +35,7 @@ def upsert_index(spark: SparkSession, args: Namespace) -> None:
     """Update a live index by members' edits, after building it from the term files if it is new."""
     files, edits = TermFiles(spark, args.files), read_edits(spark, args.edits)
     index = LiveIndex(spark, args.index, args.shards)
-    if not index.exists():
+    if not index.is_loaded():
         index.load(files.merged())
     update_index(index, files, edits).groupBy("action").count().show()
 
@@ -54,6 +54,7 @@ def follow_edits(spark: SparkSession, args: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
+    """Declare this module's commands and their arguments."""
     building = add_command(commands, "criteria", criteria)
     add_path_or_connector(building, "--index", "folder of the index table")
     building.add_argument("--format", choices=["parquet", "json", "orc", "avro"], default="parquet")

@@ -43,6 +43,6 @@ def both_ways(one: str, other: str, first: str, second: str) -> Column:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Integer division that rounds down and, unlike ``/``, never passes through a double."""
+    """The floor of a quotient, which unlike ``/`` never passes through a double."""
     by = F.lit(divisor)
     return F.call_function("div", number - F.pmod(number, by), by)

@@ -34,10 +34,12 @@ def _ascii_bases() -> tuple[str, str]:
 
 
 def is_ascii(text: Column) -> Column:
+    """Whether the text has no character above U+007F."""
     return F.octet_length(text) == F.length(text)
 
 
 def trim_padding(text: Column) -> Column:
+    """The text without spaces and control characters at either end."""
     return F.btrim(text, F.lit(PADDING))
 
 

@@ -82,14 +82,19 @@ def envelopes(cells: DataFrame, zone: str = "UTC") -> DataFrame:
     return with_envelope(current(versions).where("filled").select(*CELL), zone)
 
 
-def _with_text(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("text", payload_text(F.col("payload")))
+def _with_texts(cells: DataFrame, formats: Sequence[LogFormat]) -> tuple[DataFrame, dict[str, LogFormat]]:
+    """Add one text column per format, filled for its own cells only, and return the formats by these columns."""
+    by_column = {f"_text_{position}": log_format for position, log_format in enumerate(formats)}
+    qualifier, text = F.col("qualifier"), payload_text(F.col("payload"))
+    texts = {name: F.when(qualifier == log_format.qualifier, text) for name, log_format in by_column.items()}
+    return cells.withColumns(texts), by_column
 
 
 def with_values(cells: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
     """Add ``values``, the fields of each cell's own format as text; null if no format can read it."""
-    by_qualifier = {log_format.qualifier: log_format.values("text") for log_format in formats}
-    return with_column_once(_with_text(cells), "values", choose(F.col("qualifier"), by_qualifier)).drop("text")
+    cells, by_text = _with_texts(cells, formats)
+    by_qualifier = {log_format.qualifier: log_format.values(text) for text, log_format in by_text.items()}
+    return with_column_once(cells, "values", choose(F.col("qualifier"), by_qualifier)).drop(*by_text)
 
 
 def current_events(cells: DataFrame, formats: Sequence[LogFormat] = ARCHIVED_FORMATS) -> DataFrame:
@@ -150,11 +155,10 @@ def _by_record_column(formats: Sequence[LogFormat]) -> dict[str, LogFormat]:
 
 def _records(cells: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
     """Every version under an event key, with one packed column per format, of which at most one is filled."""
-    versions = _with_text(log_cells(cells, qualifiers_of(formats)).where(is_event_key()))
-    for name, log_format in _by_record_column(formats).items():
-        record = F.when(F.col("qualifier") == log_format.qualifier, log_format.record("text"))
-        versions = with_column_once(versions, name, record)
-    return versions.drop("payload", "text")
+    versions, by_text = _with_texts(log_cells(cells, qualifiers_of(formats)).where(is_event_key()), formats)
+    for text, (name, log_format) in zip(by_text, _by_record_column(formats).items()):
+        versions = with_column_once(versions, name, F.when(F.isnotnull(text), log_format.record(text)))
+    return versions.drop("payload", *by_text)
 
 
 def _flat(records: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:

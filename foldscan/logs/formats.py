@@ -165,4 +165,5 @@ ARCHIVED_FORMATS = (HTTP_ACCESS, SYSLOG)
 
 
 def qualifiers_of(formats: Sequence[LogFormat]) -> list[str]:
+    """The store's columns that hold these logs."""
     return [log_format.qualifier for log_format in formats]

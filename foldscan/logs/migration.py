@@ -1,7 +1,7 @@
 """The migration job: from the event store to the text archive."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MigrationReport:
-    """How many events a run archived, and how many cells it skipped for each reason."""
+    """How many events a run archived, and how many cells it skipped for each reason.
+
+    The counts are taken on the fly, and run high if lost tasks were computed again. The files are
+    not affected by that, and a reconciliation counts those.
+    """
 
     archived: int
     skipped: dict[str, int]
@@ -49,11 +53,16 @@ class Migration:
 
     def run_scan(self, output: str, scan: KeyScan) -> MigrationReport:
         """Archive the events in the key ranges of ``scan``, which may name other salts than the usual ten."""
-        return self._archive(self._decode(scan.select(self.store), qualifiers_of(self.formats)), output)
+        decoded = self._decode(scan.select(self.store), qualifiers_of(self.formats))
+        return self._export(decoded, TextArchive(self.store.sparkSession, output).add)
 
     def run_all(self, output: str) -> MigrationReport:
-        """Archive every event, whatever its salt and prefix. A quarantine also gets the cells of other formats."""
-        return self._archive(self._decode(self.store, None if self.quarantine else qualifiers_of(self.formats)), output)
+        """Archive every event, whatever its salt and prefix, as the whole content of its date's folder.
+
+        A quarantine also gets the cells of other formats.
+        """
+        decoded = self._decode(self.store, None if self.quarantine else qualifiers_of(self.formats))
+        return self._export(decoded, TextArchive(self.store.sparkSession, output).replace)
 
     def _decode(self, store: DataFrame, qualifiers: Sequence[str] | None) -> DataFrame:
         if "qualifier" in store.columns:
@@ -63,7 +72,7 @@ class Migration:
         cells = unpivot_rows(store, qualifiers_of(self.formats)).withColumn("cell_ts", F.lit(None).cast("bigint"))
         return decode(cells, self.formats)
 
-    def _archive(self, decoded: DataFrame, output: str) -> MigrationReport:
+    def _export(self, decoded: DataFrame, write_lines: Callable[[DataFrame], None]) -> MigrationReport:
         spark, reason = self.store.sparkSession, F.col("reason")
         skipped = {name: F.count_if(reason == name) for name in REJECT_REASONS}
         tally = Tally(decoded, archived=F.count_if(reason.isNull()), **skipped)
@@ -71,10 +80,10 @@ class Migration:
         if self.quarantine:
             decoded = cut_lineage(decoded)
             Quarantine(spark, self.quarantine).hold(rejected(decoded))
-        TextArchive(spark, output).add(archive_lines(accepted(decoded), self.zone))
+        write_lines(archive_lines(accepted(decoded), self.zone))
 
         totals = tally.totals()
         report = MigrationReport(totals["archived"], {name: totals[name] for name in skipped if totals[name]})
         if report.skipped:
-            log.warning("archived %d events in %s and skipped %s", report.archived, output, report.skipped)
+            log.warning("archived %d events and skipped %s", report.archived, report.skipped)
         return report

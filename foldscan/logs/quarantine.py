@@ -16,6 +16,7 @@ class Quarantine:
         self._table = KeyedTable(spark, path, SCHEMA, keys=CELL, folder_by=("reason",))
 
     def read(self) -> DataFrame:
+        """The cells that are held."""
         return self._table.read()
 
     def hold(self, rejects: DataFrame) -> None:

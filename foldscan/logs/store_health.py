@@ -1,13 +1,15 @@
 """What the event store holds, and the faults of its writers that matter to a migration."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldscan.functions.columns import floor_div
 from foldscan.functions.keys import TIME_DIGITS, event_millis, is_event_key, is_rowkey, rowkey_segment
 from foldscan.functions.times import DAY_MS, HOUR_MS, SECOND_MS, calendar_date, clock_seconds
-from foldscan.logs.events import CELL, current, requests
-from foldscan.logs.formats import ARCHIVED_FORMATS, qualifiers_of
+from foldscan.logs.events import CELL, current, requests, with_values
+from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.store import ADDRESS
 from foldscan.operators.groups import lookup
 from foldscan.operators.percentiles import exact_percentiles
@@ -99,6 +101,35 @@ def write_delays(cells: DataFrame) -> DataFrame:
     return exact_percentiles(lags, ["pool", "source", "event_date"], "lag", percents, totals)
 
 
+def rewrites(cells: DataFrame, formats: Sequence[LogFormat] = ARCHIVED_FORMATS) -> DataFrame:
+    """What rewrites did to the exported cells and how late they came, which tells how long a date keeps changing.
+
+    A cell's first version is compared with its current one, by a hash of the exported fields.
+    """
+    readable = F.when(F.isnotnull("values"), F.xxhash64(F.to_json("values")))
+    versions = with_values(log_cells(cells, qualifiers_of(formats)).where(is_event_key()), formats)
+    first, last = F.col("first"), F.col("last")
+    change = (
+        F.when(first == last, "unchanged")
+        .when(first != last, "amended")
+        .when(last.isNotNull(), "repaired")
+        .when(first.isNotNull(), "withdrawn")
+        .otherwise("unreadable")
+    )
+    rewritten = (
+        versions.groupBy(*CELL)
+        .agg(
+            F.min_by(readable, "cell_ts").alias("first"),
+            F.max_by(readable, "cell_ts").alias("last"),
+            (F.max("cell_ts") - F.min("cell_ts")).alias("delay"),
+        )
+        .where(F.col("delay") > 0)
+        .withColumn("change", change)
+    )
+    percents = {"p50_delay_ms": 50, "p99_delay_ms": 99, "max_delay_ms": 100}
+    return exact_percentiles(rewritten, ["qualifier", "change"], "delay", percents, {"n_cells": F.count("*")})
+
+
 def clock_offsets(cells: DataFrame) -> DataFrame:
     """Per host: how far the timestamps in its access log lie from the times in their row keys."""
     clock, filed = F.col("clock"), F.col("h_timestamp")

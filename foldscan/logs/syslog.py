@@ -23,6 +23,7 @@ def entries(cells: DataFrame) -> DataFrame:
 
 
 def is_severe() -> Column:
+    """Whether an entry's ``severity`` is error or worse."""
     return F.col("severity").isin(*SEVERE)
 
 

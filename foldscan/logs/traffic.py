@@ -1,6 +1,5 @@
 """Reports on the site's traffic, from the access log."""
 
-from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +8,12 @@ from pyspark.sql import functions as F
 from foldscan.functions.columns import most_frequent
 from foldscan.functions.text import non_empty, whole_number
 from foldscan.functions.times import MINUTE_MS
-from foldscan.functions.web import (
-    endpoint_of,
-    first_forwarded_address,
-    form_decoded,
-    has_status_class,
-    path_on_site,
-    query_parameter,
-    url_host,
-)
+from foldscan.functions.web import endpoint_of, first_forwarded_address, has_status_class, path_on_site, url_host
 from foldscan.logs.events import requests
 from foldscan.operators.groups import top_per_group
 from foldscan.operators.pagerank import pagerank
 from foldscan.operators.percentiles import exact_percentiles
 from foldscan.operators.timelines import trailing_counts
-from foldscan.terms.clusters import CLUSTER, count_members, searchable, with_key
 
 # A sketched quantile is off by at most one part in so many of its group's rows.
 QUANTILE_ACCURACY = 1000
@@ -145,16 +135,3 @@ def page_ranks(cells: DataFrame, site: str, iterations: int = 20) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     return pagerank(moves, iterations).withColumnRenamed("node", "path")
-
-
-def search_demand(cells: DataFrame, terms: DataFrame, types: Sequence[str]) -> DataFrame:
-    """How often each key was searched for, beside the number of members that such a search finds."""
-    query = F.col("query")
-    searches = (
-        requests(cells, "path", "query")
-        .where(F.col("path") == "/search")
-        .select(query_parameter(query, "type").alias("type"), form_decoded(query_parameter(query, "q")).alias("term"))
-        .where(F.col("type").isin(list(types)))
-    )
-    demand = searchable(with_key(searches)).groupBy(*CLUSTER).agg(F.count("*").alias("n_searches"))
-    return demand.join(count_members(terms), list(CLUSTER), "left").fillna({"n_members": 0})

@@ -46,8 +46,8 @@ def visits(cells: DataFrame, max_pause_ms: int = VISIT_PAUSE_MS) -> DataFrame:
 def contact_funnel(cells: DataFrame) -> DataFrame:
     """Per date: the sessions that first searched then, later saw a profile, and later asked for contact."""
     path, time, step = F.col("path"), F.col("h_timestamp"), F.col("step")
-    step_of_path = F.when(path == "/search", 1).when(path.startswith("/profile/"), 2).when(path == "/contact/request", 3)
-    hits = cut_lineage(session_requests(cells, "path").select("jsessionid", time, step_of_path.alias("step")).dropna())
+    by_path = F.when(path == "/search", 1).when(path.startswith("/profile/"), 2).when(path == "/contact/request", 3)
+    hits = cut_lineage(session_requests(cells, "path").select("jsessionid", time, by_path.alias("step")).dropna())
 
     def first_after(previous: DataFrame, number: int) -> DataFrame:
         later = lookup(hits.where(step == number), previous.drop("step"), ["jsessionid"]).where(time > F.col("reached"))

@@ -55,7 +55,9 @@ def embed_skills(skills: DataFrame, dimensions: int = 32, n_landmarks: int = 100
     )
 
 
-def group_into_trades(embedded: DataFrame, max_overlap: float = 0.5, n_seeds: int = 300, iterations: int = 2) -> DataFrame:
+def group_into_trades(
+    embedded: DataFrame, max_overlap: float = 0.5, n_seeds: int = 300, iterations: int = 2
+) -> DataFrame:
     """Assign every embedded skill to a ``trade``, named after the trade's most held skill.
 
     This is spherical k-means that finds its own k: going down the ``n_seeds`` most held skills, one

@@ -22,7 +22,8 @@ def score_pairs(pairs: DataFrame, types: Sequence[str]) -> DataFrame:
         .withColumns({"a": _readings(F.col("texts")[0]), "b": _readings(F.col("texts")[1])})
     )
     features = [*_likeness(F.col("a"), F.col("b")), *[F.col("term_type").eqNullSafe(name) for name in types]]
-    examples = ordered.select("pair_id", "same", "texts", F.array(*[x.cast("double") for x in features]).alias("features"))
+    as_numbers = F.array(*[feature.cast("double") for feature in features])
+    examples = ordered.select("pair_id", "same", "texts", as_numbers.alias("features"))
     scored = out_of_fold_scores(examples, "features", "same", unit=F.col("texts"))
     return scored.select("pair_id", "same", "score", (F.col("score") >= 0.5).alias("predicted"))
 

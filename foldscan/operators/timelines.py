@@ -52,7 +52,8 @@ def runs(
     A run has ``run_no``, ``start_ms``, ``end_ms``, its count ``n``, and the named least and greatest
     values among its events.
     """
-    extremes = [(F.min, *item) for item in (least or {}).items()] + [(F.max, *item) for item in (greatest or {}).items()]
+    extremes = [(F.min, *item) for item in (least or {}).items()]
+    extremes += [(F.max, *item) for item in (greatest or {}).items()]
     slots = summarize_slots(events, keys, time, max_pause, *[pick(value).alias(name) for pick, name, value in extremes])
     return chain_slots(slots, keys, max_pause, *[pick(name).alias(name) for pick, name, _ in extremes])
 

@@ -103,7 +103,8 @@ FROM entries
 FLAT_API_CALLS = f"""
 WITH {EVENTS}
 SELECT rowkey, h_id, ms AS h_timestamp, doc ->> '$.client.app' AS app, doc ->> '$.method' AS method,
-       doc ->> '$.endpoint' AS endpoint, try_cast(regexp_extract(doc ->> '$.status', '^[0-9]{{1,9}}$') AS INT) AS status,
+       doc ->> '$.endpoint' AS endpoint,
+       try_cast(regexp_extract(doc ->> '$.status', '^[0-9]{{1,9}}$') AS INT) AS status,
        try_cast(regexp_extract(doc ->> '$.latency_ms', '^[0-9]{{1,9}}$') AS BIGINT) AS latency_ms,
        CASE WHEN json_type(doc, '$.cached') = 'BOOLEAN' THEN (doc ->> '$.cached') = 'true' END AS cached,
        CASE WHEN json_type(doc, '$.scopes') = 'ARRAY' THEN list_sort(list_distinct(

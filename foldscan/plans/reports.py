@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldscan.logs import exports, syslog, traffic, visitors
+from foldscan.logs import api_calls, exports, searches, syslog, traffic, visitors
 from foldscan.plans.tables import SITE, TERM_TYPES, Tables
 from foldscan.storage import new_workspace
 
@@ -45,7 +45,18 @@ def page_importance(spark: SparkSession, folder: str) -> DataFrame:
 def search_term_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The searches in the access log, matched against the term clusters."""
     tables = Tables(spark, folder)
-    return traffic.search_demand(tables.cells(), tables.terms(), TERM_TYPES)
+    return searches.search_demand(tables.cells(), tables.terms(), TERM_TYPES)
+
+
+def search_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The spelling to suggest for each search that finds nobody but is one typing error from a cluster."""
+    tables = Tables(spark, folder)
+    return searches.corrections(tables.cells(), tables.terms(), TERM_TYPES)
+
+
+def api_usage_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, errors, cache hits and latency per client app and API endpoint."""
+    return api_calls.usage_by_app(Tables(spark, folder).cells())
 
 
 def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:

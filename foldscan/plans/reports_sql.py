@@ -1,5 +1,6 @@
 """What the reports on the access log and the system log return, in DuckDB SQL."""
 
+from foldscan.plans.migrations_sql import FLAT_API_CALLS
 from foldscan.plans.shared_sql import EVENTS, TERMS, key_of, text_of
 
 TRAFFIC_TOTALS = f"""
@@ -91,6 +92,23 @@ SELECT type, normalized, n_searches, coalesce(n_members, 0) AS n_members
 FROM demand LEFT JOIN clusters USING (type, normalized) WHERE normalized <> ''
 """
 
+CORRECTIONS = f"""
+WITH {TERMS}, missed AS (FROM ({SEARCH_DEMAND}) WHERE n_members = 0 AND length(normalized) >= 5)
+SELECT type, m.normalized, n_searches, preferred_term AS suggestion, n_rows AS suggestion_rows
+FROM missed m JOIN clusters c USING (type)
+WHERE CASE WHEN length(c.normalized) >= 5 AND abs(length(c.normalized) - length(m.normalized)) <= 1
+           THEN levenshtein(m.normalized, c.normalized) = 1 END
+QUALIFY row_number() OVER (PARTITION BY type, m.normalized ORDER BY n_rows DESC, preferred_term) = 1
+"""
+
+API_USAGE = f"""
+SELECT coalesce(app, '') AS app, regexp_replace(coalesce(endpoint, ''), '[0-9]+', 'N', 'g') AS endpoint,
+       count(*) AS n_calls, count(*) FILTER (status // 100 = 5) AS n_failed, count(*) FILTER (cached) AS n_cached,
+       list_sort(list(latency_ms))[(50 * count(latency_ms) + 99) // 100] AS p50_ms,
+       list_sort(list(latency_ms))[(95 * count(latency_ms) + 99) // 100] AS p95_ms
+FROM ({FLAT_API_CALLS}) GROUP BY 1, 2
+"""
+
 VISITS = f"""
 WITH {EVENTS},
 paused AS (

@@ -63,7 +63,7 @@ additions AS (FROM edits WHERE op = 'add'),
 decisions AS (
     FROM edits QUALIFY row_number() OVER (PARTITION BY type, id, term ORDER BY edited_at DESC, edit_id DESC) = 1)"""
 
-_ARCHIVED_VALUES = """if(h_type = 'syslog',
+ARCHIVED_VALUES = """if(h_type = 'syslog',
     json_extract_string(doc, ['$.facility', '$.severity', '$.message']),
     json_extract_string(doc, [
         '$.id', '$.request.path', '$.request.query', '$.request.protocol', '$.request.headers.Referer',
@@ -72,7 +72,7 @@ _ARCHIVED_VALUES = """if(h_type = 'syslog',
         '$.response.Content-Type']))"""
 
 # DuckDB's JSON reader accepts NaN and trailing commas, hence the pattern. Of repeated names it takes
-# the first, but a round trip through VARIANT leaves only the last.
+# the first, but a cast to VARIANT and back leaves only the last.
 _FROM_STORED = rf"""
 texts AS (
     SELECT *, string_split(rowkey, '-') AS k, string_split(qualifier, '-') AS q, {text_of("payload")} AS text,
@@ -92,7 +92,7 @@ versions AS (
     FROM texts),
 log_cells AS (FROM versions WHERE family = 'system' AND is_current),
 readable AS (FROM versions WHERE family = 'system' AND key_ok AND ms IS NOT NULL AND doc IS NOT NULL),
-log_events AS (SELECT *, {line_of(_ARCHIVED_VALUES)} AS line FROM readable WHERE is_current AND routed),
+log_events AS (SELECT *, {line_of(ARCHIVED_VALUES)} AS line FROM readable WHERE is_current AND routed),
 request_versions AS (
     SELECT *, doc ->> '$.request.path' AS path, doc ->> '$.response.status' AS status,
            doc ->> '$.request.headers.Referer' AS referer,

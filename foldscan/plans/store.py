@@ -55,6 +55,11 @@ def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
     return store_health.write_delays(Tables(spark, folder).cells())
 
 
+def cell_rewrite_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many exported cells were later amended, repaired or withdrawn, and how much later."""
+    return store_health.rewrites(Tables(spark, folder).cells())
+
+
 def host_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How far each host's own clock lies from the times in its keys."""
     return store_health.clock_offsets(Tables(spark, folder).cells())

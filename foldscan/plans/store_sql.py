@@ -1,6 +1,6 @@
 """What the plans that examine the event store return, in DuckDB SQL."""
 
-from foldscan.plans.shared_sql import EVENTS, in_scan
+from foldscan.plans.shared_sql import ARCHIVED_VALUES, EVENTS, in_scan
 
 _SCANNED = "qualifier IN ('p-api_access-json-1', 'p-http_access-json-1', 'p-syslog-json-1')"
 
@@ -66,7 +66,8 @@ members AS (
 SELECT family, qualifier, array_to_string(names, '.') AS field_path,
        CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             ELSE replace(lower(coalesce(json_type(node), 'null')), 'varchar', 'string') END AS json_type,
-       count(DISTINCT rowkey) AS n_cells, count(DISTINCT rowkey) / max(n_objects) AS share, min(cell_ts) AS first_cell_ts
+       count(DISTINCT rowkey) AS n_cells, count(DISTINCT rowkey) / max(n_objects) AS share,
+       min(cell_ts) AS first_cell_ts
 FROM members WHERE len(names) > 0 GROUP BY 1, 2, 3, 4
 """
 
@@ -94,6 +95,21 @@ SELECT pool, source, event_date, count(*) AS n_cells, count(*) FILTER (written <
 FROM firsts GROUP BY pool, source, event_date
 """
 
+REWRITES = f"""
+WITH {EVENTS},
+exported AS (SELECT *, {ARCHIVED_VALUES} AS fields FROM versions WHERE family = 'system' AND routed AND key_ok),
+ends AS (
+    SELECT qualifier, first(fields ORDER BY cell_ts) AS was, last(fields ORDER BY cell_ts) AS became,
+           max(cell_ts) - min(cell_ts) AS delay
+    FROM exported WHERE ms IS NOT NULL GROUP BY rowkey, qualifier HAVING count(*) > 1)
+SELECT qualifier,
+       CASE WHEN was IS NULL THEN if(became IS NULL, 'unreadable', 'repaired') WHEN became IS NULL THEN 'withdrawn'
+            WHEN was IS DISTINCT FROM became THEN 'amended' ELSE 'unchanged' END AS change,
+       count(*) AS n_cells, list_sort(list(delay))[(50 * count(*) + 99) // 100] AS p50_delay_ms,
+       list_sort(list(delay))[(99 * count(*) + 99) // 100] AS p99_delay_ms, max(delay) AS max_delay_ms
+FROM ends GROUP BY 1, 2
+"""
+
 CLOCK_OFFSETS = rf"""
 WITH {EVENTS},
 clocks AS (

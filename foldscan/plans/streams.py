@@ -32,7 +32,8 @@ def stream_criteria_index(spark: SparkSession, folder: str) -> DataFrame:
 def stream_canonical_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Every streamed addition, tagged with the preferred spelling from the term files."""
     tables, workspace = Tables(spark, folder), new_workspace(spark, "stream-tagged")
-    drain(tag_additions(tables.edit_stream(), tables.terms(), TERM_TYPES, f"{workspace}/table"), f"{workspace}/checkpoint")
+    job = tag_additions(tables.edit_stream(), tables.terms(), TERM_TYPES, f"{workspace}/table")
+    drain(job, f"{workspace}/checkpoint")
     return read_tagged_additions(spark, f"{workspace}/table")
 
 

@@ -29,7 +29,8 @@ FROM firsts GROUP BY type, normalized HAVING count(*) >= 3
 
 ERROR_RATES = f"""
 WITH {EVENTS},
-outcomes AS (SELECT rowkey, pool, ms - ms % 300000 AS slot, bool_or(failed) AS failed FROM request_versions GROUP BY ALL)
+outcomes AS (
+    SELECT rowkey, pool, ms - ms % 300000 AS slot, bool_or(failed) AS failed FROM request_versions GROUP BY ALL)
 SELECT pool, window_start_ms, count(*) AS n_requests, count(*) FILTER (failed) AS n_failed,
        n_failed / n_requests AS error_rate
 FROM (SELECT *, unnest([slot, slot - 300000]) AS window_start_ms FROM outcomes) GROUP BY 1, 2

@@ -22,14 +22,16 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
+    def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        return read_file(self.spark, self.path(name), schema=schema)
+        """One table, with its files' own schema unless one is given."""
+        return read_file(self.spark, self._path(name), schema=schema)
 
     def term_paths(self, *types: str) -> list[str]:
-        return [self.path(name) for name in types or TERM_TYPES]
+        """The paths of the named term files, by default of all."""
+        return [self._path(name) for name in types or TERM_TYPES]
 
     def term_files(self) -> TermFiles:
         """All term files, each checked for its fields."""
@@ -40,13 +42,17 @@ class Tables:
         return TermFiles(self.spark, self.term_paths(*types), check_fields=False).merged()
 
     def edits(self) -> DataFrame:
+        """Members' additions and removals, as often as they were delivered."""
         return self.read("term_edits", EDIT_SCHEMA)
 
     def edit_stream(self) -> DataFrame:
-        return stream_edits(self.spark, self.path("term_edits"))
+        """The edits as a stream."""
+        return stream_edits(self.spark, self._path("term_edits"))
 
     def cells(self) -> DataFrame:
+        """Every stored version of every cell."""
         return self.read("event_cells", CELL_SCHEMA)
 
     def cell_stream(self) -> DataFrame:
-        return stream_cells(self.spark, self.path("event_cells"))
+        """The cells as a stream."""
+        return stream_cells(self.spark, self._path("event_cells"))

@@ -94,6 +94,11 @@ def canonical_member_terms(spark: SparkSession, folder: str) -> DataFrame:
     return search_data.export_canonical_terms(Tables(spark, folder).terms(), new_workspace(spark, "canonical-terms"))
 
 
+def pasted_list_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The known terms that members have only inside lists which they pasted into one field."""
+    return search_data.split_pasted_lists(Tables(spark, folder).terms(), min_items=3)
+
+
 def member_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON search document per member."""
     terms = Tables(spark, folder).terms()

@@ -1,6 +1,6 @@
 """What the plans over the term files and the edit feed return, in DuckDB SQL."""
 
-from foldscan.plans.shared_sql import EDITS, TERMS
+from foldscan.plans.shared_sql import EDITS, TERMS, key_of
 
 SEARCH_DOCUMENTS = f"WITH {TERMS} SELECT place = 1 AS preferred, term AS origin, type, normalized FROM spellings"
 
@@ -99,6 +99,18 @@ SELECT type, id, normalized, preferred_term AS canonical, count(*) AS n_rows,
 FROM terms JOIN clusters USING (type, normalized) GROUP BY ALL
 """
 
+PASTED_TERMS = rf"""
+WITH {TERMS},
+lists AS (
+    SELECT *, [part FOR part IN string_split_regex(term, '[,;|\r\n]') IF regexp_matches(part, '[^\x00-\x20]')] AS parts
+    FROM terms),
+named AS (
+    SELECT DISTINCT type, id, {key_of("part")} AS normalized
+    FROM (SELECT type, id, unnest(parts) AS part FROM lists WHERE len(parts) >= 3))
+SELECT type, id, normalized, preferred_term AS canonical
+FROM named JOIN clusters USING (type, normalized) ANTI JOIN holdings USING (type, normalized, id)
+"""
+
 MEMBER_DOCUMENTS = f"""
 WITH {TERMS}
 SELECT id, coalesce(list(preferred_term ORDER BY normalized) FILTER (type = 'skills'), []) AS skills,
@@ -116,7 +128,8 @@ FROM spellings JOIN clusters USING (type, normalized) WHERE place > 1 GROUP BY A
 
 COMPLETIONS = f"""
 WITH {TERMS},
-prefixed AS (SELECT *, left(normalized, unnest(generate_series(1, least(length(normalized), 4)))) AS prefix FROM clusters)
+prefixed AS (
+    SELECT *, left(normalized, unnest(generate_series(1, least(length(normalized), 4)))) AS prefix FROM clusters)
 SELECT type, prefix, row_number() OVER (PARTITION BY type, prefix ORDER BY n_members DESC, normalized)::INT AS place,
        normalized, preferred_term AS suggestion, n_members
 FROM prefixed QUALIFY place <= 5

@@ -110,8 +110,10 @@ class ProgressMarks:
     folder: str
 
     def add(self, name: str) -> None:
+        """Record a name; recording it again changes nothing."""
         file_system, location = _locate(self.spark, f"{self.folder}/{name}")
         file_system.createNewFile(location)
 
     def names(self) -> set[str]:
+        """All recorded names."""
         return set(names_in(self.spark, self.folder))

@@ -36,6 +36,8 @@ class Cluster(NamedTuple):
 
 
 class Spelling(NamedTuple):
+    """A term exactly as typed, and its number of rows."""
+
     term: str
     n: int
 

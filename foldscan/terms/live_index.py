@@ -8,7 +8,7 @@ from foldscan.sinks.folders import stage
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
 from foldscan.sinks.shards import Shards
 from foldscan.sources.term_files import TermFiles
-from foldscan.storage import as_scratch_table
+from foldscan.storage import ProgressMarks, as_scratch_table
 from foldscan.terms.clusters import (
     CLUSTER,
     DOCUMENT_COLUMNS,
@@ -32,20 +32,22 @@ class LiveIndex:
 
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
         self._shards = Shards(spark, path, shards)
+        self._progress = ProgressMarks(spark, f"{path}/_progress")
         schema = f"doc_id string, {DOCUMENT_SCHEMA}, n bigint, shard int"
         self._table = KeyedTable(spark, path, schema, keys=("doc_id",), folder_by=("type", "shard"))
 
-    def exists(self) -> bool:
-        """Whether the index was ever written."""
-        return self._table.exists()
+    def is_loaded(self) -> bool:
+        """Whether a :meth:`load` has run to its end."""
+        return "loaded" in self._progress.names()
 
     def documents(self) -> DataFrame:
         """The current documents."""
         return self._table.read().select("doc_id", *DOCUMENT_COLUMNS, "n")
 
     def load(self, terms: DataFrame) -> None:
-        """Fill a new index from term rows."""
+        """Fill a new index from term rows, or complete a load that was interrupted."""
         self.apply(self.changes(count_spellings(terms)))
+        self._progress.add("loaded")
 
     def changes(self, spellings: DataFrame) -> DataFrame:
         """The documents that differ once these ``(type, normalized, term, n)`` counts hold.
@@ -53,7 +55,7 @@ class LiveIndex:
         Only their clusters are judged again. ``action`` is ``insert``, ``delete`` (the count is 0),
         ``update`` (the flag flips) or ``recount`` (only the count moves, which no search sees).
         """
-        if not self.exists():
+        if not self._table.exists():
             documents = flag_preferred(spellings.where(F.col("n") > 0))
             inserts = documents.withColumns({"action": F.lit("insert"), "was_preferred": F.lit(None).cast("boolean")})
             return inserts.select(*CHANGE_COLUMNS, "n")
@@ -97,7 +99,8 @@ class LiveIndex:
 def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame) -> DataFrame:
     """Bring the index of ``files`` up to date with ``edits``; return what a search engine must be sent.
 
-    Only edited spellings are counted again, and the index ends equal to a full rebuild.
+    ``edits`` are all those since the files were taken, applied before or not. Only edited spellings
+    are counted again, and the index ends equal to a full rebuild.
     """
     decisions = as_scratch_table(deciding_edits(edits, files.types))
     edited = decisions.select(*SPELLING).distinct()

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from foldscan.operators.cooccurrence import top_partners
 from foldscan.operators.groups import lookup, top_per_group
+from foldscan.operators.rows import with_column_once
 from foldscan.sinks.folders import publish
-from foldscan.storage import cut_lineage
+from foldscan.storage import as_scratch_table, cut_lineage
 from foldscan.terms.clusters import (
     CLUSTER,
     count_members,
     count_spellings,
     held_items,
+    holdings,
     searchable,
     summarize_clusters,
     with_key,
@@ -38,8 +40,30 @@ def export_canonical_terms(terms: DataFrame, output: str) -> DataFrame:
     return publish(canonical_terms(terms), output, ["type"])
 
 
+def split_pasted_lists(terms: DataFrame, min_items: int = 3) -> DataFrame:
+    """The known terms inside lists that members pasted into one field, where no search finds them.
+
+    A term is a list if at least ``min_items`` of its parts between commas, semicolons, bars or line
+    breaks are not blank. A member gets a row for each cluster named in their lists that they do not
+    hold on its own, with its preferred spelling as ``canonical``.
+    """
+    items = F.regexp_extract_all("term", F.lit(r"[^,;|\x00-\x20][^,;|\r\n]*"), 0)
+    lists = with_column_once(terms.where(F.col("term").rlike(r"[,;|\r\n]")), "items", items)
+    parts = lists.where(F.size("items") >= min_items).select("id", "type", F.explode("items").alias("term"))
+
+    named = as_scratch_table(holdings(parts))
+    held = holdings(lookup(terms, named.select("id").distinct(), ["id"], "left_semi"))
+    gained = named.join(held, [*CLUSTER, "id"], "left_anti")
+    return lookup(gained, summarize_clusters(terms), CLUSTER).select(
+        "type", "id", "normalized", F.col("preferred_term").alias("canonical")
+    )
+
+
 def member_documents(terms: DataFrame, types: Sequence[str]) -> DataFrame:
-    """One row per member with a list of preferred spellings for each type, ordered by key."""
+    """One row per member with a list of preferred spellings for each type, ordered by key.
+
+    Repeats are dropped before the shuffle, so what is gathered per member is no more than their document.
+    """
     held = with_key(terms).select("id", *CLUSTER)
     entry = F.when(F.col("preferred_term").isNotNull(), F.struct(*CLUSTER, "preferred_term"))
 
@@ -61,7 +85,10 @@ def export_member_documents(terms: DataFrame, types: Sequence[str], output: str)
 
 
 def synonyms(terms: DataFrame) -> DataFrame:
-    """For each cluster with several spellings: the preferred one, and the others by falling use."""
+    """For each cluster with several spellings: the preferred one, and the others by falling use.
+
+    Spellings are counted first, so what is gathered per cluster is no more than its output row.
+    """
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rank"), "term")))["term"]
     return (
         searchable(count_spellings(terms))

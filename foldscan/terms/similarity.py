@@ -23,13 +23,14 @@ def _counted_keys(terms: DataFrame) -> DataFrame:
     return with_row_ids(summarize_clusters(terms).select(*CLUSTER, "n_rows"), "node")
 
 
-def _typo_links(keys: DataFrame, min_length: int) -> DataFrame:
+def typo_links(keys: DataFrame, min_length: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of rows of ``keys`` that are one edit apart. Each row needs a distinct ``node``."""
     return one_edit_pairs(keys.where(F.length("normalized") >= min_length), "type", "normalized", "node")
 
 
 def typo_pairs(terms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """The pairs of keys of one type that are a single edit apart, with the rows of each."""
-    return _typo_links(_counted_keys(terms), min_length).select(
+    return typo_links(_counted_keys(terms), min_length).select(
         "a.type",
         F.col("a.normalized").alias("key_a"),
         F.col("b.normalized").alias("key_b"),
@@ -41,7 +42,7 @@ def typo_pairs(terms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame
 def typo_groups(terms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Every key with the size and the most used key, ``head``, of its group of chained typos."""
     keys = _counted_keys(terms)
-    links = _typo_links(keys, min_length).select("a.node", "b.node").toDF("a", "b")
+    links = typo_links(keys, min_length).select("a.node", "b.node").toDF("a", "b")
     linked = with_group_totals(
         cut_lineage(keys.join(connected_components(links, "a", "b"), "node")),
         ["component"],

@@ -51,7 +51,7 @@ CLOCKS = [
 SEARCHES = [
     *["?type=skills&q=Caf%C3%A9", "q=ca+fe&type=skills&q=other", "?type=skills&q=100%", "?type=skills&q=caf%E9e"],
     *["?type=people&type=skills&q=cafe", "?type=skills&faq=cafe", "?type=skills&q=", "??type=skills&q=cafe"],
-    *["?type=skills&q=%+1", "?type=companies&q=a=b%2Bc"],
+    *["?type=skills&q=%+1", "?type=companies&q=a=b%2Bc", "?type=skills&q=XBCDE", "?type=skills&q=xbcdz"],
 ]
 
 REFERERS = [
@@ -77,13 +77,14 @@ def _payload_cells() -> list[tuple]:
 
 
 def _name_and_version_cells() -> list[tuple]:
-    qualifiers = ["p-syslog-json", "p--json-1", "p-syslog-json-x", "p-syslog-json-01", "x-syslog-xml-2", "p-mail-json-1"]
+    qualifiers = ["p-syslog-json", "p--json-1", "p-syslog-json-x", "p-syslog-json-01", "x-syslog-xml-2", "p-x-json-1"]
     histories = [(entry("old"), entry("new")), (entry("old"), "{"), ("{", entry("new")), (entry("old"), "")]
     return [
         *[cell(rowkey, payload, log) for rowkey in ODD_KEYS for payload, log in [(entry(), SYSLOG), ("{", HTTP)]],
         *[cell(key("c0"), entry(), qualifier) for qualifier in qualifiers],
         cell(key("c0"), entry("other family"), family="application"),
-        *[cell(key(f"d{n}"), each[late], cell_ts=NEW_YEAR - 1 + late) for n, each in enumerate(histories) for late in (0, 1)],
+        *[cell(key(f"d{n}"), old, cell_ts=NEW_YEAR - 1) for n, (old, _) in enumerate(histories)],
+        *[cell(key(f"d{n}"), new, cell_ts=NEW_YEAR) for n, (_, new) in enumerate(histories)],
         *[cell(key("twin", host=host), entry("equal lines")) for host in ("one", "two")],
         *[cell(key(f"retry{n}", salt=n), entry("sent again"), cell_ts=MONDAY_MS + n // 2) for n in range(4)],
         *[cell(key("copied"), request(session="C"), HTTP)] * 300,
@@ -93,13 +94,13 @@ def _name_and_version_cells() -> list[tuple]:
 def _timeline_cells() -> list[tuple]:
     steps = [(0, "/search"), (0, "/profile/1"), (1_800_000, "/profile/2"), (3_600_001, "/contact/request")]
     chain = [("s1", "t1"), ("s2", "t1"), ("s2", "t2"), ("s3", "t2"), ("s4", "s1"), ("s5", ""), ("", "t1"), (None, "t9")]
-    faults = [0, 0, 120_000, 240_000, 360_000, 480_001]
+    faults = enumerate([0, 0, 120_000, 240_000, 360_000, 480_001])
     failures = [-5_001, -5_000, 0, 5_000, 60_000, 60_001]
     robot = request("/health", "ROBOT", forwarded="192.0.2.99")
     return [
         *[cell(key(f"v{n}", MONDAY_MS - 5 + ms), request(path, "V"), HTTP) for n, (ms, path) in enumerate(steps)],
         *[cell(key(f"w{n}", NEW_YEAR + n * DAY_MS), request("/", *link), HTTP) for n, link in enumerate(chain)],
-        *[cell(key(f"x{n}", MONDAY_MS + ms, "ill"), entry(f"disk {n}" if n else None, 2)) for n, ms in enumerate(faults)],
+        *[cell(key(f"x{n}", MONDAY_MS + ms, "ill"), entry(f"disk {n}" if n else None, 2)) for n, ms in faults],
         *[cell(key("x1", MONDAY_MS + ms, "ill"), request(status=502), HTTP) for ms in failures],
         *[cell(key(f"y{n}", MONDAY_MS + n // 2 * 6_000, "busy"), robot, HTTP) for n in range(400)],
     ]
@@ -108,7 +109,8 @@ def _timeline_cells() -> list[tuple]:
 def _terms(seed: str, n_giant: int) -> list[tuple]:
     giant = [("giant", hashlib.md5(f"{seed}{n}".encode()).hexdigest()[:9]) for n in range(n_giant)]
     shared = [(member, term) for member in ("giant", "odd-1", "odd-2", "") for term in SPELLINGS]
-    return giant + shared + [("only-blank", " ")] + [("odd-1", "cafe")] * 300
+    pasted = [("paster", "CAFÉ, abcde;unheard of |Łódź\nabcde,"), ("paster", "abcde"), ("pair", "cafe, , abcde")]
+    return giant + shared + pasted + [("only-blank", " ")] + [("odd-1", "cafe")] * 300
 
 
 def _edits() -> list[tuple]:

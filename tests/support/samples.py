@@ -18,7 +18,13 @@ MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 
 CELLS = pa.schema(
-    {"rowkey": pa.string(), "family": pa.string(), "qualifier": pa.string(), "cell_ts": pa.int64(), "payload": pa.binary()}
+    {
+        "rowkey": pa.string(),
+        "family": pa.string(),
+        "qualifier": pa.string(),
+        "cell_ts": pa.int64(),
+        "payload": pa.binary(),
+    }
 )
 TERM_FILE = pa.schema({"id": pa.string(), "term": pa.string()})
 TERMS = TERM_FILE.append(pa.field("type", pa.string()))

@@ -96,7 +96,7 @@ def test_any_text_survives_as_a_sql_literal(spark):
     assert list(spark.range(1).selectExpr(*map(sql_text, texts)).first()) == texts
 
 
-def test_floor_division_is_exact_and_rounds_down(evaluate):
+def test_floor_division_is_exact_for_large_and_negative_numbers(evaluate):
     numbers = [-8, -7, -1, 0, 6, 7, 2**62 + 3]
     assert evaluate(lambda value: floor_div(value, 7), numbers) == [number // 7 for number in numbers]
 

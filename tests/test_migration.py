@@ -163,7 +163,8 @@ def test_a_stopped_migration_resumes_without_losing_or_doubling_a_line(spark, tm
 
 
 def test_a_registry_decides_formats_and_field_order_and_the_rest_is_reported(spark, tmp_path, caplog):
-    schema = pa.schema({"field_id": pa.int64(), **dict.fromkeys(["qualifier", "field_name", "field_path"], pa.string())})
+    texts = dict.fromkeys(["qualifier", "field_name", "field_path"], pa.string())
+    schema = pa.schema({"field_id": pa.int64(), **texts})
     fields = [(10, "p-new-json-1", "b", "b.c"), (9, "p-new-json-1", "a", "a"), (1, "p-unused-json-1", "a", "a")]
     cells = [cell(key("a"), {"a": 1, "b": {"c": "x\ty"}}, "p-new-json-1"), cell(key("b"), entry())]
     registry.migrate_registered(frame(spark, cells, CELLS), frame(spark, fields, schema), str(tmp_path))

@@ -34,6 +34,7 @@ STATEMENTS = {
     terms.cross_type_terms: terms_sql.AMBIGUOUS_KEYS,
     terms.findability_gain: terms_sql.REACH_GAIN,
     terms.canonical_member_terms: terms_sql.CANONICAL_TERMS,
+    terms.pasted_list_terms: terms_sql.PASTED_TERMS,
     terms.member_search_documents: terms_sql.MEMBER_DOCUMENTS,
     terms.synonym_lists: terms_sql.SYNONYMS,
     terms.autocomplete_suggestions: terms_sql.COMPLETIONS,
@@ -74,6 +75,7 @@ STATEMENTS = {
     store.payload_field_profile: store_sql.FIELD_PROFILE,
     store.salt_balance: store_sql.SALT_SPREAD,
     store.ingest_lag: store_sql.WRITE_DELAYS,
+    store.cell_rewrite_audit: store_sql.REWRITES,
     store.host_clock_skew: store_sql.CLOCK_OFFSETS,
     store.duplicate_deliveries: store_sql.REDELIVERED_EVENTS,
     store.host_silence_gaps: store_sql.SILENT_PERIODS,
@@ -84,6 +86,8 @@ STATEMENTS = {
     reports.client_rate_peaks: reports_sql.BUSY_CLIENTS,
     reports.page_importance: reports_sql.PAGE_RANKS,
     reports.search_term_resolution: reports_sql.SEARCH_DEMAND,
+    reports.search_corrections: reports_sql.CORRECTIONS,
+    reports.api_usage_by_app: reports_sql.API_USAGE,
     reports.visit_sessions: reports_sql.VISITS,
     reports.search_to_contact_funnel: reports_sql.CONTACT_FUNNEL,
     reports.visitor_retention: reports_sql.WEEKLY_RETENTION,

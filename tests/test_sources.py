@@ -3,12 +3,12 @@
 import pyarrow as pa
 import pytest
 
-from foldscan.sources.event_store import unpivot_rows
+from foldscan.sources.event_store import read_cells, unpivot_rows
 from foldscan.sources.files import spark_format
 from foldscan.sources.key_scan import KeyScan
 from foldscan.sources.term_files import TermFiles, term_type
 from tests.support.comparison import bag, rows_of
-from tests.support.samples import HTTP, SYSLOG, TERM_FILE, frame, key, write_file
+from tests.support.samples import CELLS, HTTP, SYSLOG, TERM_FILE, cell, frame, key, write_file
 
 KEYS = pa.schema({"rowkey": pa.string()})
 
@@ -50,6 +50,13 @@ def test_files_keep_their_order_and_equal_names_are_both_read(spark, tmp_path):
     assert rows_of(files.by_type()["skill"], "term") == bag((names[0],), (names[2],))
 
 
+def test_a_cell_export_is_read_and_any_other_table_refused(spark, tmp_path):
+    stored = cell(key("a"), "{}")
+    assert rows_of(read_cells(spark, write_file(tmp_path / "cells.parquet", [stored], CELLS))) == bag(stored)
+    with pytest.raises(ValueError, match="'family'"):
+        read_cells(spark, write_file(tmp_path / "keys.parquet", [], KEYS))
+
+
 def test_each_filled_column_of_a_wide_row_becomes_a_cell(spark):
     schema = pa.schema({"rowkey": pa.binary(), HTTP: pa.string(), "p_syslog_json_1": pa.binary()})
     rows = frame(spark, [(b"both", "h", b"s"), (b"one", "", b" "), (b"none", None, b"")], schema)
