@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
         ),
+        # One test loses shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

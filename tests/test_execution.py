@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from foldscan import storage
 from foldscan.logs.store import compact_store
 from foldscan.operators.groups import with_group_totals
-from foldscan.plans import reports, stages, store
+from foldscan.plans import migrations, migrations_sql, reports, stages, store, terms, terms_sql
 from foldscan.plans.tables import Tables
 from foldscan.sinks.folders import publish, stage
+from tests.support.comparison import assert_matches_sql
+from tests.support.losses import lose_executor_state, losing_executor_state
 
 
 @pytest.fixture
@@ -88,6 +90,18 @@ def test_the_files_of_a_compacted_store_hold_separate_key_ranges(spark, awkward_
     assert len(files) > 1 and keys == sorted(keys)
 
 
+@pytest.mark.parametrize(
+    "plan, statement",
+    [(terms.fuzzy_term_clusters, terms_sql.TYPO_GROUPS), (migrations.migration_job, migrations_sql.SCANNED_LINES)],
+    ids=["iterative", "writing"],
+)
+def test_a_job_survives_the_loss_of_shuffle_output_and_caches(spark, awkward_tables, plan, statement):
+    with losing_executor_state(spark, first_pause=0.4):
+        result = plan(spark, awkward_tables)
+    lose_executor_state(spark)
+    assert_matches_sql(result, statement, awkward_tables)
+
+
 def test_working_state_lies_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldscan.logs import reconciliation, registry
+from foldscan.logs.events import find_rejects
 from foldscan.logs.exports import export_redacted
 from foldscan.logs.formats import API_ACCESS, ARCHIVED_FORMATS, HandledFormat, PathFormat, python_handler
 from foldscan.logs.migration import Migration, MigrationReport
@@ -103,6 +104,21 @@ def test_unreadable_cells_are_reported_and_kept_with_their_bytes(spark, tmp_path
     assert held == bag(("bad_json", b"\xff{"), ("bad_rowkey", b"{}"), ("bad_timestamp", b"{}"))
 
 
+def test_a_reject_is_named_after_the_first_check_that_it_fails(spark):
+    reasons = {
+        ("1-front-httpd-12-web-", "p-syslog"): "bad_rowkey",
+        ("1-front-httpd-12-a", SYSLOG): "bad_rowkey",
+        (key("a", "12a"), "p-syslog-json"): "bad_qualifier",
+        (key("a", "12a"), API): "unregistered_type",
+        (key("a", "12a"), "p-syslog-json-x"): "bad_timestamp",
+        (key("a"), "p-syslog-json-x"): "bad_version",
+        (key("a"), "p-syslog-json-2"): "unscanned_column",
+        (key("a"), SYSLOG): "bad_json",
+    }
+    cells = frame(spark, [cell(rowkey, "{'id':'x'}", qualifier) for rowkey, qualifier in reasons], CELLS)
+    assert {(row.rowkey, row.qualifier): row.reason for row in find_rejects(cells).collect()} == reasons
+
+
 def test_a_scan_without_events_still_reports_what_it_skipped(spark, tmp_path):
     report = Migration(frame(spark, [cell(key("a"), "{")], CELLS)).run(str(tmp_path), *MONDAY, "front-httpd")
     assert report == MigrationReport(0, {"bad_json": 1})
