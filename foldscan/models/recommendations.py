@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from foldscan.functions.columns import both_ways
 from foldscan.operators.cooccurrence import PAIR, shared_holders
-from foldscan.operators.groups import lookup, top_per_group, with_group_totals
-from foldscan.operators.rows import number_rows
-from foldscan.storage import as_scratch_table
+from foldscan.operators.groups import lookup, top_per_group
+from foldscan.operators.rows import number_rows, with_row_ids
+from foldscan.storage import as_scratch_table, cut_lineage
 from foldscan.terms.clusters import held_items
 
 # Holders added to every skill, so that the few holders of a rare one weigh less.
@@ -54,13 +54,13 @@ def recommend_with_hidden_skill(skills: DataFrame, min_skills: int = 3, count: i
 
     The hidden skill is the one with the least MD5 of member and key, so the trial is repeatable.
     """
-    held = held_items(skills)
-    hidden = F.when(F.count("*") >= min_skills, F.min_by("item", F.md5(F.concat_ws(":", "holder", "item"))))
-    marked = as_scratch_table(with_group_totals(held, ["holder"], hidden.alias("hidden")))
-    is_hidden = F.col("item").eqNullSafe(F.col("hidden"))
-    answers = marked.where(is_hidden).select("holder", "hidden")
+    held = cut_lineage(held_items(skills).withColumnRenamed("holder", "id"))
+    hidden = F.when(F.count("*") >= min_skills, F.min_by("item", F.md5(F.concat_ws(":", "id", "item"))))
+    members = with_row_ids(held.groupBy("id").agg(hidden.alias("hidden")), "holder")
+    is_hidden = F.equal_null("item", "hidden")
+    known = cut_lineage(lookup(held, members, ["id"]).where(~is_hidden).select("holder", "item"))
 
-    suggestions = recommend(marked.where(~is_hidden).drop("hidden"), answers, count)
-    return suggestions.join(answers, "holder").select(
-        F.col("holder").alias("id"), "place", F.col("item").alias("skill_key"), is_hidden.alias("hit")
+    suggestions = recommend(known, members.where(F.isnotnull("hidden")), count)
+    return suggestions.join(members, "holder").select(
+        "id", "place", F.col("item").alias("skill_key"), is_hidden.alias("hit")
     )

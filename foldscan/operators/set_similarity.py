@@ -4,6 +4,9 @@ With tokens ordered rarest first, two similar sets have their first common token
 both (Chaudhuri, Ganti and Kaushik, ICDE 2006), and the same holds for their second and third. Sets
 are bucketed by each possible first common token. A crowded bucket is split by the possible next
 common tokens instead of being compared, which loses no pair.
+
+A bucket entry carries only its set's size and a 64-bit summary. These rule out nearly all pairs
+that meet, and the tokens are fetched just for the rest.
 """
 
 from fractions import Fraction
@@ -13,69 +16,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldscan.functions.columns import floor_div
-from foldscan.operators.groups import lookup, with_group_totals
+from foldscan.operators.groups import lookup
 from foldscan.operators.rows import spread, with_row_ids
-from foldscan.storage import cut_and_tally, cut_lineage
+from foldscan.storage import as_scratch_table, cut_and_tally
 
 # Sets that still share a bucket at this depth are largely alike, and splitting would only copy them.
 _MAX_DEPTH = 4
 
 
-def similar_sets(tokens: DataFrame, threshold: Fraction, crowding: int = 16) -> DataFrame:
+def similar_sets(tokens: DataFrame, threshold: Fraction, crowding: int = 32) -> DataFrame:
     """``(item_a, item_b, similarity)`` for all pairs whose Jaccard similarity reaches ``threshold``.
 
     ``tokens`` are ``(item, token)`` rows, which may repeat; one item's set must fit in a row. A bucket
     is split if it holds ``crowding`` times more sets than splitting would make copies of each.
     """
-    size, depth = F.size("tokens"), F.col("depth")
-    needed_overlap = -floor_div(-size * threshold.numerator, threshold.denominator)
-    # The next common token must leave room behind it for the rest of the overlap.
-    first, last = F.col("position") + 1, F.least(size - needed_overlap + depth + 1, size).cast("int")
-    next_positions = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
-    crowded = (F.count("*") > crowding * (F.avg(F.size(next_positions)) + 1)).alias("crowded")
+    sets = _rarest_first(tokens)
+    pairs = _candidates(_bucket_entries(sets, threshold, crowding), threshold)
+    for end in "ab":
+        pairs = lookup(pairs, sets.select("item", "tokens").toDF(f"item_{end}", end), [f"item_{end}"])
 
-    def split(entries: DataFrame) -> DataFrame:
-        return entries.withColumn("position", F.explode(next_positions)).withColumns(
-            {"bucket": F.xxhash64("bucket", F.element_at("tokens", F.col("position"))), "depth": depth + 1}
-        )
+    shared, sizes = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
+    similar = pairs.where(_suffices(shared, sizes, threshold))
+    return similar.select("item_a", "item_b", (shared / (sizes - shared)).alias("similarity"))
 
-    entries = split(_rarest_first(tokens).withColumns(dict.fromkeys(["bucket", "position", "depth"], F.lit(0))))
-    settled = []
-    for _ in range(1, _MAX_DEPTH):
-        sized, any_crowded = cut_and_tally(with_group_totals(entries, ["bucket"], crowded), F.max("crowded"))
-        # Sets so small that they need no further common token are compared here in any case.
-        settled.append(sized.where(~F.col("crowded") | (needed_overlap <= depth)).drop("crowded"))
-        if not any_crowded:
-            break
-        entries = split(sized.where("crowded").drop("crowded"))
-    else:
-        settled.append(entries)
-    return _compare(reduce(DataFrame.unionByName, settled), threshold)
+
+def _suffices(overlap: Column, sum_of_sizes: Column, threshold: Fraction) -> Column:
+    return overlap * (threshold.numerator + threshold.denominator) >= sum_of_sizes * threshold.numerator
 
 
 def _rarest_first(tokens: DataFrame) -> DataFrame:
-    """Each item's distinct ``tokens`` as ascending numbers, of which rarer tokens have the smaller."""
+    """Each item's distinct ``tokens`` as ascending numbers, rarest first, and the ``bits`` that they hash to."""
     ranks = with_row_ids(tokens.groupBy("token").count().orderBy("count", "token"), "rank")
     ranked = spread(lookup(tokens, ranks, ["token"]).select("item", "rank"), "item")
-    return cut_lineage(ranked.groupBy("item").agg(F.sort_array(F.collect_set("rank")).alias("tokens")))
+    bits = F.expr("bit_or(shiftleft(1L, hash(rank) & 63))").alias("bits")
+    return as_scratch_table(ranked.groupBy("item").agg(F.sort_array(F.collect_set("rank")).alias("tokens"), bits))
 
 
-def _compare(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    size_a, size_b = F.size("a.tokens"), F.size("b.tokens")
+def _bucket_entries(sets: DataFrame, threshold: Fraction, crowding: int) -> DataFrame:
+    """Each set in every ``bucket`` where it may meet a similar one, after ``depth`` tokens up to ``position``."""
+    size, depth, position = F.col("size"), F.col("depth"), F.col("position")
+    needed_overlap = -floor_div(-size * threshold.numerator, threshold.denominator)
+    # The next common token must leave room behind it for the rest of the overlap.
+    last = F.least(size - needed_overlap + depth + 1, size).cast("int")
 
-    def suffices(overlap: Column) -> Column:
-        return overlap * (threshold.numerator + threshold.denominator) >= (size_a + size_b) * threshold.numerator
+    def split(entries: DataFrame) -> DataFrame:
+        return (
+            entries.where(position < last)
+            .withColumn("position", F.explode(F.sequence(position + 1, last)))
+            .withColumns({"bucket": F.xxhash64("bucket", F.element_at("tokens", position)), "depth": depth + 1})
+            .drop("tokens")
+        )
 
-    at_most = F.col("a.depth") + F.least(size_a - F.col("a.position"), size_b - F.col("b.position"))
-    shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    unsplit = {"size": F.size("tokens"), **dict.fromkeys(["bucket", "position", "depth"], F.lit(0))}
+    entries, settled = split(sets.withColumns(unsplit)), []
+    for _ in range(1, _MAX_DEPTH):
+        loads = entries.groupBy("bucket").agg((F.count("*") / (F.avg(last - position) + 1)).alias("load"))
+        crowded, n_crowded = cut_and_tally(loads.where(F.col("load") > crowding), F.count("*"))
+        if not n_crowded:
+            break
+        marked = as_scratch_table(lookup(entries, crowded, ["bucket"], "left"))
+        # Sets so small that they need no further common token are compared here in any case.
+        settled.append(marked.where(F.isnull("load") | (needed_overlap <= depth)).drop("load"))
+        entries = split(marked.where(F.isnotnull("load")).drop("load").join(sets.drop("bits"), "item"))
+    return reduce(DataFrame.unionByName, [*settled, entries])
+
+
+def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a bucket and whose overlap, by two upper bounds, may be large enough."""
+    sizes = F.col("a.size") + F.col("b.size")
+    by_position = F.expr("a.depth + least(a.size - a.position, b.size - b.position)")
+    # Every bit that only one of the sets has stands for a token that only that set has.
+    by_bits = (sizes - F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))) / 2
     return (
         entries.alias("a")
         .join(entries.alias("b").hint("merge"), "bucket")
-        .where((F.col("a.item") < F.col("b.item")) & suffices(at_most) & suffices(shared))
-        .select(
-            F.col("a.item").alias("item_a"),
-            F.col("b.item").alias("item_b"),
-            (shared / (size_a + size_b - shared)).alias("similarity"),
-        )
+        .where((F.col("a.item") < F.col("b.item")) & _suffices(F.least(by_position, by_bits), sizes, threshold))
+        .select("a.item", "b.item")
+        .toDF("item_a", "item_b")
         .distinct()
     )
