@@ -23,6 +23,10 @@ from foldscan.terms.clusters import holdings
 _LIST_DAMPING = 4
 _SKILL_DAMPING = 10
 
+# Axes with this share of the strongest one's strength all weigh alike, and weaker ones, mostly noise, less.
+# Weighted by full strength, the axis of sheer popularity would pull the largest trades together.
+_FULL_STRENGTH = 0.4
+
 
 def embed_skills(skills: DataFrame, dimensions: int = 32, n_landmarks: int = 1000) -> DataFrame:
     """``(skill_key, n_members, embedding)`` for every skill cluster; compare embeddings by dot product.
@@ -110,7 +114,7 @@ def _togetherness(lists: DataFrame, size: int) -> np.ndarray:
 
 
 def _leading_axes(togetherness: np.ndarray, n_members: np.ndarray, dimensions: int) -> np.ndarray:
-    """Each landmark's coordinates, with every axis weighted by how much it explains.
+    """Each landmark's coordinates.
 
     That a skill goes with itself says nothing, so the diagonal is left out. An axis points towards
     its largest entry, which makes runs repeatable.
@@ -120,7 +124,8 @@ def _leading_axes(togetherness: np.ndarray, n_members: np.ndarray, dimensions: i
     strengths, vectors = np.linalg.eigh(with_others)
     axes = np.zeros((len(scale), dimensions))
     for position, strength, vector in zip(range(dimensions), strengths[::-1], vectors.T[::-1]):
-        axes[:, position] = max(strength, 0) * vector * scale * np.sign(vector[np.abs(vector).argmax()])
+        weight = np.clip(strength, 0, _FULL_STRENGTH * strengths[-1])
+        axes[:, position] = weight * vector * scale * np.sign(vector[np.abs(vector).argmax()])
     return axes * with_others.any(axis=1, keepdims=True)
 
 

@@ -161,6 +161,16 @@ def test_planted_trades_are_recovered(embedded):
     assert trades == {**{(f"{n} skill 0", 30): {str(n)} for n in range(5)}, ("solitaire", 1): {"s"}}
 
 
+def test_a_skill_that_half_the_members_hold_does_not_merge_the_large_trades(spark):
+    chance, rows = random.Random(10), []
+    for member, trade in enumerate(chance.choices(range(10), [1 / n for n in range(1, 11)], k=4000)):
+        held = [f"{trade} skill {chance.randrange(8)}" for _ in range(3)] + ["typing"] * (member % 2)
+        rows += [(str(member), skill, "skills") for skill in held]
+    grouped = skill_space.group_into_trades(skill_space.embed_skills(frame(spark, rows, TERMS)))
+    found = {(row.skill_key[0], row.trade) for row in grouped.collect() if row.skill_key != "typing"}
+    assert len(found) == len({trade for _, trade in found}) == 10
+
+
 def test_templates_mask_names_without_digits_and_fold_stack_traces(spark):
     names = ["ada", "bo", "cy", "di", "ed"]
     messages = {
