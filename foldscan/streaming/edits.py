@@ -30,8 +30,8 @@ def maintain_index(edits: DataFrame, types: Sequence[str], index: LiveIndex, led
     """Keep ``index`` equal to the clustering of what members hold according to ``edits``.
 
     Each batch adds to ``ledger`` the edits that overrule a member's earlier ones, with the change of
-    -1, 0 or 1 that they make to the spelling's holders. The ledger is never rewritten, and only its
-    rows for the batch's entries are shuffled. A repeated batch replaces its own part with the same.
+    -1, 0 or 1 that they make to the spelling's holders. The ledger is searched for the batch's
+    entries but never rewritten. A repeated batch replaces its own part with the same.
     """
     spark = edits.sparkSession
 

@@ -3,6 +3,9 @@
 Each job in this package returns a writer that is not yet started. None sets a watermark, because
 cells are rewritten weeks later and nothing may be dropped as late. Their state therefore grows with
 the input, and on a cluster belongs in the RocksDB state store.
+
+The jobs' tables record batch numbers, so a table and its checkpoint belong together: to start over,
+take a new folder for both.
 """
 
 from collections.abc import Callable
