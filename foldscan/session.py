@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark then removes each checkpoint once no DataFrame needs it, which a long-running stream relies on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, which a scan of many prefixes would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line of every expression triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

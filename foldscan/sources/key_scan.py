@@ -13,6 +13,9 @@ from foldscan.sources.files import require_columns
 # Writers spread rows over these first key segments, so every scan has to visit each of them.
 SALTS = tuple("0123456789")
 
+# Up to this many ranges are tried in turn, which is as quick as a search and makes less code.
+_UNGUARDED_RANGES = 4
+
 
 @dataclass(frozen=True)
 class KeyScan:
@@ -58,5 +61,20 @@ class KeyScan:
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows in range. Plain comparisons let the source skip files and row groups by key."""
         require_columns(rows, {"rowkey": ("string", "binary")}, "the event store")
-        conditions = [f"(rowkey >= {sql_text(low)} AND rowkey < {sql_text(high)})" for low, high in self.ranges()]
-        return rows.where(" OR ".join(conditions))
+        return rows.where(_within(sorted(self.ranges())))
+
+
+def _within(ranges: list[tuple[str, str]]) -> str:
+    """SQL for whether ``rowkey`` lies in one of the sorted ranges.
+
+    The condition is a binary search, so a row costs a few comparisons however many ranges there are.
+    """
+    if len(ranges) == 1:
+        ((low, high),) = ranges
+        return f"rowkey >= {sql_text(low)} AND rowkey < {sql_text(high)}"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    in_lower, in_upper = _within(lower), _within(upper)
+    if len(lower) > _UNGUARDED_RANGES:
+        in_lower = f"rowkey < {sql_text(max(high for _, high in lower))} AND ({in_lower})"
+        in_upper = f"rowkey >= {sql_text(upper[0][0])} AND ({in_upper})"
+    return f"({in_lower}) OR ({in_upper})"

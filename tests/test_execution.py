@@ -33,7 +33,8 @@ def plan_of(capsys, configure):
 
 def test_key_ranges_family_and_qualifiers_reach_the_scan(spark, awkward_tables, plan_of):
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan_of(store.scan_events(spark, awkward_tables)))[1]
-    assert pushed.count("GreaterThanOrEqual(rowkey") == pushed.count("LessThan(rowkey") == 30
+    for comparison in ("GreaterThanOrEqual", "LessThan"):
+        assert len(set(re.findall(rf"{comparison}\(rowkey,([^)]*)", pushed))) == 30
     assert "EqualTo(family,system)" in pushed and "In(qualifier" in pushed
 
 

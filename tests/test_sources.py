@@ -90,3 +90,11 @@ def test_a_scan_includes_its_start_and_excludes_its_end(spark):
     assert rows_of(scan.select(rows)) == bag(*zip(inside))
     assert scan.select(rows.withColumn("rowkey", rows.rowkey.cast("binary"))).count() == len(inside)
     assert rows_of(KeyScan.of(10, 20, "front-httpd", salts="x").select(rows)) == bag((outside[2],))
+
+
+def test_a_scan_of_many_and_nested_prefixes_equals_a_check_of_each_range(spark):
+    prefixes = ["a", "a-15", "a-15-b", "a-3", "a!", *[f"p-{n}" for n in range(20)]]
+    scan = KeyScan.of(10, 20, prefixes[:-5], salts="012")
+    keys = [key("x", time, prefix=prefix, salt=salt) for salt in "0123" for prefix in prefixes for time in (10, 19, 20)]
+    expected = [(rowkey,) for rowkey in keys if any(low <= rowkey < high for low, high in scan.ranges())]
+    assert rows_of(scan.select(frame(spark, zip(keys), KEYS))) == bag(*expected)
