@@ -75,6 +75,14 @@ def json_fields(text: str, paths: Sequence[str]) -> Column:
     )
 
 
+def string_items(array_text: Column) -> Column:
+    """The strings in the text of a JSON array, without its other items; null if it is no array."""
+    # Every item can be read as text, so the real strings get a first letter that no other item has.
+    marked = F.regexp_replace(array_text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+    strings = F.filter(F.from_json(marked, "array<string>", STANDARD_JSON), lambda item: item.startswith("s"))
+    return F.transform(strings, lambda item: F.substr(item, F.lit(2)))
+
+
 def _tree(routes: Sequence[Sequence[str]]) -> _Tree:
     root: _Tree = {}
     for route in routes:

@@ -68,15 +68,16 @@ def whole_number(text: Column, max_digits: int = 9) -> Column:
     return F.when(is_digits(text, max_digits), text.try_cast("bigint"))
 
 
-def character_grams(text: Column, length: int) -> Column:
-    """The distinct substrings of the given length; none if the text is shorter."""
+def character_grams(key: Column, length: int) -> Column:
+    """The distinct substrings of the given length of an ASCII text; none if the text is shorter."""
 
-    def grams(whole: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(whole) - length + 1)
-        found = F.array_distinct(F.transform(starts, lambda start: F.substring(whole, start, length)))
-        return F.when(F.length(whole) < length, F.array()).otherwise(found)
+    def grams(letters: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(letters) - length + 1)
+        found = F.array_distinct(F.transform(starts, lambda start: F.substring(letters, start, length).cast("string")))
+        return F.when(F.length(letters) < length, F.array()).otherwise(found)
 
-    return bind(text, grams)
+    # In bytes, a substring is found without walking the text before it.
+    return bind(key.cast("binary"), grams)
 
 
 def mask_numbered_words(words: Column, mask: str) -> Column:

@@ -12,6 +12,9 @@ from foldscan.operators.groups import newest, with_group_totals
 from foldscan.operators.rows import with_column_once
 from foldscan.storage import cut_lineage
 
+# Spark infers a schema by recursion, and a few hundred levels of nesting overflow an executor's stack.
+_MAX_INFERRED_BRACKETS = 100
+
 _JSON_TYPES = {
     str: "string",
     int: "number",
@@ -41,12 +44,14 @@ def profile_fields(cells: DataFrame) -> DataFrame:
     """Per column, field path and JSON type: the current cells that have it, and since when.
 
     Payloads are grouped by their inferred schema in the JVM, and only one example of each schema is
-    walked. A payload that repeats a member name has no inferred schema and stands for itself.
+    walked. A payload that repeats a member name, or may be nested deeply, stands for itself.
     """
     column = ["family", "qualifier"]
     text = F.col("text")
     texts = newest(cells, ADDRESS, "cell_ts").withColumn("text", payload_text(F.col("payload")))
-    inferred = with_column_once(texts, "schema", F.schema_of_variant(F.try_parse_json(text)))
+    n_brackets = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
+    schema = F.when(n_brackets <= _MAX_INFERRED_BRACKETS, F.schema_of_variant(F.try_parse_json(text)))
+    inferred = with_column_once(texts, "schema", schema)
     shapes = cut_lineage(
         inferred.where(F.coalesce(F.col("schema").startswith("OBJECT<"), is_json_object(text)))
         .groupBy(F.sha2(F.coalesce("schema", text), 256), *column)

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldscan.functions.columns import bind
-from foldscan.functions.payloads import STANDARD_JSON, is_json_object, json_fields
+from foldscan.functions.payloads import STANDARD_JSON, is_json_object, json_fields, string_items
 from foldscan.functions.text import whole_number
 
 # A handler gets the name of the column with the payload's text, and returns a struct of the fields.
@@ -111,29 +111,25 @@ def python_handler(function: Callable[[dict], Sequence], schema: str) -> Handler
 
 def read_api_call(text: str) -> Column:
     """Typed fields of an API call. A field of an unexpected form is null; the call is kept."""
-
-    def if_typed(value: Column, kind: str) -> Column:
-        return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
+    paths = ["client.app", "method", "endpoint", "status", "latency_ms", "cached", "scopes"]
 
     def call(parsed: Column) -> Column:
         texts, typed = parsed["texts"], parsed["typed"]
-        scopes = F.transform(typed["scopes"].try_cast("array<variant>"), lambda scope: if_typed(scope, "string"))
+        app, method, endpoint, status, latency, cached, scopes = (F.get(texts, place) for place in range(len(paths)))
         fields = F.struct(
-            texts[0].alias("app"),
-            texts[1].alias("method"),
-            texts[2].alias("endpoint"),
-            whole_number(texts[3]).cast("int").alias("status"),
-            whole_number(texts[4]).alias("latency_ms"),
-            if_typed(typed["cached"], "boolean").alias("cached"),
-            F.sort_array(F.array_distinct(F.array_compact(scopes))).alias("scopes"),
+            app.alias("app"),
+            method.alias("method"),
+            endpoint.alias("endpoint"),
+            whole_number(status).cast("int").alias("status"),
+            whole_number(latency).alias("latency_ms"),
+            F.when(typed["cached"].cast("string") == cached, typed["cached"]).alias("cached"),
+            F.when(typed["scopes"].isNotNull(), F.sort_array(F.array_distinct(string_items(scopes)))).alias("scopes"),
         )
         return F.when(texts.isNotNull(), fields)
 
-    parsed = F.struct(
-        json_fields(text, ["client.app", "method", "endpoint", "status", "latency_ms"]).alias("texts"),
-        F.from_json(text, "cached variant, scopes variant", STANDARD_JSON).alias("typed"),
-    )
-    return bind(parsed, call)
+    # As text, true and "true" look alike. Reading the member by type as well tells them apart.
+    by_type = F.from_json(text, "cached boolean, scopes array<string>", STANDARD_JSON)
+    return bind(F.struct(json_fields(text, paths).alias("texts"), by_type.alias("typed")), call)
 
 
 # The exported fields of each log and where they lie in its payload, in the order of the archived lines.

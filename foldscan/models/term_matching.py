@@ -9,6 +9,9 @@ from foldscan.functions.text import character_grams, fold, text_function, word_s
 from foldscan.models.cross_fitting import out_of_fold_scores
 from foldscan.operators.rows import spread
 
+# Texts more edits apart than this count as wholly different, which ends their comparison early.
+_UNRELATED_EDITS = 64
+
 
 def score_pairs(pairs: DataFrame, types: Sequence[str]) -> DataFrame:
     """Give each pair of two texts the probability ``score`` that they are the same thing.
@@ -36,12 +39,17 @@ def _readings(term: Column) -> Column:
     )
 
 
+def _edits(one: Column, other: Column) -> Column:
+    """The edit distance, or null for unrelated texts."""
+    return F.nullif(F.levenshtein(one, other, _UNRELATED_EDITS), F.lit(-1))
+
+
 def _likeness(a: Column, b: Column) -> list[Column]:
     one, other = a["letters"], b["letters"]
     words, other_words = F.split(a["words"], " "), F.split(b["words"], " ")
     longer = F.greatest(F.length(one), F.length(other), F.lit(1))
     length_gap = F.abs(F.length(one) - F.length(other))
-    edits = F.least(F.levenshtein(one, other), F.levenshtein(a["words"], b["words"]))
+    edits = F.least(_edits(one, other), _edits(a["words"], b["words"]), longer)
 
     def overlaps(left: Column, right: Column) -> list[Column]:
         shared = F.size(F.array_intersect(left, right))

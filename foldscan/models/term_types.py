@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldscan.functions.text import character_grams
-from foldscan.operators.groups import with_group_totals
-from foldscan.operators.rows import spread
-from foldscan.storage import cut_lineage
+from foldscan.operators.groups import lookup
+from foldscan.operators.rows import spread, with_row_ids
+from foldscan.storage import as_scratch_table
 from foldscan.terms.clusters import searchable, with_key
 
 
@@ -20,13 +20,14 @@ def predict_types(terms: DataFrame, types: Sequence[str], gram_length: int = 4)
     a model trained on all the others, at the cost of training once.
     """
     under = F.array(*[F.when(F.bool_or(F.col("type") == name), name) for name in types])
-    keys = cut_lineage(
+    keys = with_row_ids(
         searchable(with_key(terms))
         .groupBy("normalized")
         .agg(F.array_compact(under).alias("types"))
-        .select("normalized", F.when(F.size("types") == 1, F.col("types")[0]).alias("actual_type"))
+        .select("normalized", F.when(F.size("types") == 1, F.col("types")[0]).alias("actual_type")),
+        "key_id",
     )
-    examples = dict(keys.dropna().groupBy("actual_type").count().collect())
+    examples = dict(keys.select("actual_type").dropna().groupBy("actual_type").count().collect())
     smoothing = len(types) / max(sum(examples.values()), 1)
 
     def is_example(name: str) -> Column:
@@ -37,14 +38,18 @@ def predict_types(terms: DataFrame, types: Sequence[str], gram_length: int = 4)
         return F.sum(F.log((F.col("uses")[position] - is_example(name)) / others + smoothing))
 
     framed = F.rpad(F.concat(F.lit("^"), "normalized"), F.greatest(F.length("normalized") + 2, F.lit(gram_length)), "$")
-    grams = spread(keys, "normalized").withColumn("gram", F.explode(character_grams(framed, gram_length)))
+    grams = spread(keys, "key_id").withColumn("gram", F.explode(character_grams(framed, gram_length)))
+    uses = F.array(*[F.sum(is_example(name)) for name in types]).alias("uses")
+    model = as_scratch_table(grams.groupBy("gram").agg(uses))
     scored = (
-        with_group_totals(grams, ["gram"], F.array(*[F.sum(is_example(name)) for name in types]).alias("uses"))
-        .groupBy("normalized", "actual_type")
+        lookup(grams, model, ["gram"])
+        .groupBy("key_id")
         .agg(F.array(*[F.round(evidence(*entry), 9) for entry in enumerate(types)]).alias("evidence"))
     )
     # Every character lies in several n-grams, so the evidence is tempered by their length.
     best = F.array_max("evidence")
     odds = F.aggregate("evidence", F.lit(0.0), lambda total, each: total + F.exp((each - best) / gram_length))
     predicted = F.element_at(F.lit(list(types)), F.array_position("evidence", best).cast("int"))
-    return scored.select("normalized", "actual_type", predicted.alias("predicted_type"), (1 / odds).alias("confidence"))
+    return keys.join(scored, "key_id").select(
+        "normalized", "actual_type", predicted.alias("predicted_type"), (1 / odds).alias("confidence")
+    )

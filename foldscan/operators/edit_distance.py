@@ -1,12 +1,12 @@
 """All pairs of texts that are one edit apart, without comparing texts that are not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldscan.operators.rows import spread
 
 
-def one_edit_pairs(rows: DataFrame, group: str, text: str, row_id: str) -> DataFrame:
+def one_edit_pairs(rows: DataFrame, group: str, text: str, row_id: str, block_size: int = 256) -> DataFrame:
     """Pairs of rows of one ``group`` whose texts differ by one insertion, deletion or replacement.
 
     The texts must be ASCII and distinct within their group, and ``row_id`` must be a distinct number.
@@ -14,30 +14,57 @@ def one_edit_pairs(rows: DataFrame, group: str, text: str, row_id: str) -> DataF
 
     Every text is hashed whole, and once per character with that character cut out. A cut that equals
     a whole text is an insertion; equal cuts at one position are a replacement. At most one text per
-    letter of the alphabet shares a cut at one position, so no bucket grows with the input. Only
-    hashes are shuffled, and the texts of each pair found are checked at the end.
+    letter of the alphabet shares a cut at one position, so no bucket grows with the input. The join
+    is on hashes only, and the texts of each pair found are checked at the end.
     """
-    letters, position = F.col(text).cast("binary"), F.col("position")
-    without = F.when(position == 0, letters).otherwise(F.overlay(letters, F.lit(b""), position, 1))
-    cuts = (
-        spread(rows.select(row_id, group, text), row_id)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(letters))))
-        .select(F.xxhash64(group, without).alias("cut"), F.col(row_id).alias("one_id"), "position")
-    )
-    other_position = F.col("other_position")
+    cuts = _cuts(rows, group, text, row_id, block_size)
+    position, other_position = F.col("position"), F.col("other_position")
     candidates = (
-        cuts.join(cuts.toDF("cut", "other_id", "other_position").hint("merge"), "cut")
+        cuts.toDF("cut", "one_id", "position")
+        .join(cuts.toDF("cut", "other_id", "other_position").hint("merge"), "cut")
         .where(F.col("one_id") < F.col("other_id"))
         .where((position == other_position) | (F.least(position, other_position) == 0))
-        .select("one_id", "other_id")
-        .distinct()
+        .groupBy("one_id", "other_id")
+        .agg(F.max(F.greatest(position, other_position)).alias("position"))
     )
 
     whole = rows.select(row_id, F.struct(text, *[name for name in rows.columns if name != text]))
     one, other = F.col("one"), F.col("other")
+
+    def cut_unless_shorter(own: Column, partner: Column) -> Column:
+        return F.when(F.length(own) < F.length(partner), own).otherwise(F.overlay(own, F.lit(""), position, 1))
+
     return (
         candidates.join(whole.toDF("one_id", "one"), "one_id")
         .join(whole.toDF("other_id", "other"), "other_id")
-        .where((one[group] == other[group]) & (F.levenshtein(one[text], other[text], 1) == 1))
+        .where(one[group] == other[group])
+        .where(cut_unless_shorter(one[text], other[text]) == cut_unless_shorter(other[text], one[text]))
         .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     )
+
+
+def _cuts(rows: DataFrame, group: str, text: str, row_id: str, block_size: int) -> DataFrame:
+    """The hash of each cut with its row's id and its position, which is 0 for the whole text.
+
+    What lies around a block is hashed once for all cuts in the block, which keeps long texts cheap.
+    The whole text is hashed once per block too, divided as a longer text would be after its cut.
+    """
+    letters, start, place = F.col(text).cast("binary"), F.col("start"), F.col("place")
+
+    def around(length: int) -> Column:
+        return F.xxhash64(group, F.substring(letters, 1, start - 1), F.substr(letters, start + length))
+
+    blocks = rows.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(letters) + 1, F.lit(block_size)))).select(
+        row_id,
+        start,
+        F.substring(letters, start, block_size).alias("block"),
+        around(block_size).alias("around"),
+        F.xxhash64(around(block_size - 1), F.substring(letters, start, block_size - 1)).alias("whole"),
+    )
+    cut = F.xxhash64("around", F.overlay("block", F.lit(b""), place, 1))
+    return (
+        spread(blocks, "whole")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("block"))))
+        .withColumn("position", F.when(place == 0, 0).otherwise(start + place - 1))
+        .select(F.when(place == 0, F.col("whole")).otherwise(cut), row_id, "position")
+    )

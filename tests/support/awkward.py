@@ -34,6 +34,8 @@ ODD_OBJECTS = [
     b'{"id":"caf\xe9 \xf0\x9f\x98 \xc0\xaf","message":"caf\xe9 1\\nsecond line"}',
     '{"status":"404","latency_ms":-1,"cached":"true","scopes":["b",1,"a",null,"b",["c"],true]}',
     '{"status":1234567890,"latency_ms":"007","cached":false,"scopes":"read"}',
+    '{"scopes":["a",{"x":1,"x":2}],"cached":true,"cached":false}',
+    '{"scopes":"[\\"inside a string\\"]","cached":true,"cached":0}',
 ]
 
 ODD_KEYS = [

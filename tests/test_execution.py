@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldscan import storage
+from foldscan.logs.events import flatten
+from foldscan.logs.field_profile import profile_fields
+from foldscan.logs.formats import API_ACCESS
 from foldscan.logs.store import compact_store
 from foldscan.operators.groups import with_group_totals
 from foldscan.plans import migrations, migrations_sql, reports, stages, store, terms, terms_sql
@@ -17,6 +20,7 @@ from foldscan.plans.tables import Tables
 from foldscan.sinks.folders import publish, stage
 from tests.support.comparison import assert_matches_sql
 from tests.support.losses import lose_executor_state, losing_executor_state
+from tests.support.samples import API, CELLS, cell, frame, key
 
 
 @pytest.fixture
@@ -103,6 +107,12 @@ def test_a_job_survives_the_loss_of_shuffle_output_and_caches(spark, awkward_tab
     assert_matches_sql(result, statement, awkward_tables)
 
 
+def test_a_deeply_nested_payload_overflows_no_stack(spark):
+    cells = frame(spark, [cell(key("a"), '{"cached":' * 990 + "1" + "}" * 990, API)], CELLS)
+    assert profile_fields(cells).count() == 990
+    assert flatten(cells, API_ACCESS).first().cached is None
+
+
 def test_working_state_lies_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))

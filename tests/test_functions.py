@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldscan.functions import text
 from foldscan.functions.columns import floor_div, sql_text
-from foldscan.functions.payloads import json_fields, payload_text
+from foldscan.functions.payloads import json_fields, payload_text, string_items
 from foldscan.functions.times import calendar_date
 from tests.support.awkward import BROKEN_PAYLOADS, ODD_OBJECTS, SPELLINGS
 
@@ -171,3 +171,9 @@ def test_a_member_can_be_a_field_and_hold_fields(evaluate):
     fields = evaluate(lambda _: json_fields("value", ["a", "a.b"]), ['{"a": "text"}', '{"a": {"b": 1}}'])
     assert fields[0] == ["text", None]
     assert fields[1][1] == "1"
+
+
+def test_only_the_strings_of_an_array_are_its_string_items(evaluate):
+    items = ["1", 1, "", "true", True, None, 'a"b\\', "$1", ["nested"], {"s": "s"}, "\\" * 20_000]
+    strings = [item for item in items if isinstance(item, str)]
+    assert evaluate(string_items, [json.dumps(items), "[]", "{}", "7", None]) == [strings, [], None, None, None]

@@ -77,7 +77,8 @@ def test_top_partners_are_exact_with_and_without_giants(spark, chance, giant_siz
     assert rows_of(top_partners(as_rows(spark, held), as_rows(spark, others), 4, giant_size)) == bag(*expected)
 
 
-def test_all_pairs_one_edit_apart_are_found_once(spark, chance):
+@pytest.mark.parametrize("block_size", [1, 3, 256])
+def test_all_pairs_one_edit_apart_are_found_once(spark, chance, block_size):
     def one_apart(short: str, long: str) -> bool:
         if len(short) == len(long):
             return sum(a != b for a, b in zip(short, long)) == 1
@@ -93,7 +94,7 @@ def test_all_pairs_one_edit_apart_are_found_once(spark, chance):
     ]
     rows = enumerate((name, word) for name, texts in groups.items() for word in texts)
     schema = pa.schema({"id": pa.int64(), "kind": pa.string(), "word": pa.string()})
-    found = one_edit_pairs(frame(spark, [(n, *row) for n, row in rows], schema), "kind", "word", "id")
+    found = one_edit_pairs(frame(spark, [(n, *row) for n, row in rows], schema), "kind", "word", "id", block_size)
     assert rows_of(found, "a.kind", "a.word", "b.word") == bag(*expected)
 
 
