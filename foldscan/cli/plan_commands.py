@@ -1,11 +1,12 @@
 """The command that runs a ready-made plan over a folder of tables."""
 
+import textwrap
 from argparse import Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 
 from foldscan.cli.arguments import add_command
-from foldscan.plans.catalog import all_plans
+from foldscan.plans.catalog import Plan, all_plans
 
 
 def run_plan(spark: SparkSession, args: Namespace) -> None:
@@ -17,12 +18,16 @@ def run_plan(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _describe(name: str, plan: Plan) -> str:
+    return textwrap.fill(" ".join(plan.__doc__.split()), 110, initial_indent=f"  {name:32}", subsequent_indent=" " * 34)
+
+
 def add_commands(commands) -> None:
     """Declare this module's commands and their arguments."""
     plans = all_plans()
     parser = add_command(commands, "plan", run_plan)
     parser.formatter_class = RawDescriptionHelpFormatter
-    parser.epilog = "plans:\n" + "\n".join(f"  {name:32}{plan.__doc__}" for name, plan in plans.items())
+    parser.epilog = "plans:\n" + "\n".join(_describe(name, plan) for name, plan in plans.items())
     parser.add_argument("name", choices=list(plans), metavar="NAME")
     parser.add_argument("folder", help="folder with one <table>.parquet per table")
     parser.add_argument("--output", metavar="PATH", help="new folder for the whole result; else its top is shown")

@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 from foldscan.cli.arguments import add_command, add_path_or_connector, add_stream_arguments, run_stream
 from foldscan.functions.text import fold, text_function, word_set_key
 from foldscan.sources.term_files import TermFiles, read_edits, stream_edits
+from foldscan.storage import exists
 from foldscan.streaming.edits import NewTerms, maintain_index, tag_additions
 from foldscan.terms.clusters import search_documents
-from foldscan.terms.criteria import build_index, send_documents
+from foldscan.terms.criteria import build_index, document_id, send_documents
 from foldscan.terms.edits import merge_term_files
 from foldscan.terms.live_index import LiveIndex, update_index
 
@@ -34,10 +35,15 @@ def merge_edits(spark: SparkSession, args: Namespace) -> None:
 def upsert_index(spark: SparkSession, args: Namespace) -> None:
     """Update a live index by members' edits, after building it from the term files if it is new."""
     files, edits = TermFiles(spark, args.files), read_edits(spark, args.edits)
+    if args.changes and exists(spark, args.changes):
+        raise ValueError(f"{args.changes} exists already")
     index = LiveIndex(spark, args.index, args.shards)
     if not index.is_loaded():
         index.load(files.merged())
-    update_index(index, files, edits).groupBy("action").count().show()
+    changes = update_index(index, files, edits)
+    if args.changes:
+        changes.select(document_id(), "*").write.json(args.changes)
+    changes.groupBy("action").count().show()
 
 
 def follow_edits(spark: SparkSession, args: Namespace) -> None:
@@ -68,6 +74,7 @@ def add_commands(commands) -> None:
     upserting = add_command(commands, "update-index", upsert_index)
     for flag in ("--edits", "--index"):
         upserting.add_argument(flag, required=True, metavar="PATH")
+    upserting.add_argument("--changes", metavar="PATH", help="new folder for the changed documents, as JSON")
 
     streaming = add_command(commands, "stream-edits", follow_edits)
     add_stream_arguments(streaming, ["index", "tagged", "new-terms"], "edits")

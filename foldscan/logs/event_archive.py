@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldscan.functions.columns import choose
 from foldscan.functions.keys import has_hyphenated_host, is_event_key, whole_host
-from foldscan.logs.events import CELL, current, decode, event_line, rejected, with_envelope, with_values
+from foldscan.logs.events import CELL, current, decode, event_line, with_envelope, with_values
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.quarantine import Quarantine
 from foldscan.sinks.folders import stage
@@ -79,7 +79,7 @@ class EventArchive:
     def load(self, cells: DataFrame, quarantine: Quarantine) -> None:
         """Migrate a whole store: its events come here, and its rejected cells go to ``quarantine``."""
         decoded = cut_lineage(current(decode(log_cells(cells), self.formats)))
-        quarantine.hold(rejected(decoded))
+        quarantine.update(decoded)
         self.merge(self.archivable(decoded))
 
     def read_position(self) -> int | None:

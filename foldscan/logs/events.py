@@ -30,6 +30,8 @@ from foldscan.operators.rows import with_column_once
 from foldscan.sources.event_store import log_cells
 
 CELL = ("rowkey", "qualifier")
+
+# The store holds production logs only, so every event's header names this environment.
 ENVIRONMENT = "production"
 
 # The ``reason`` of a cell that was blanked. It is no event, but no reject either.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.logs.events import REJECT_REASONS, accepted, current, decode, rejected
+from foldscan.logs.events import REJECT_REASONS, accepted, current, decode
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.quarantine import Quarantine
 from foldscan.logs.text_archive import TextArchive, archive_lines
@@ -79,7 +79,7 @@ class Migration:
         decoded = tally.rows
         if self.quarantine:
             decoded = cut_lineage(decoded)
-            Quarantine(spark, self.quarantine).hold(rejected(decoded))
+            Quarantine(spark, self.quarantine).update(decoded)
         write_lines(archive_lines(accepted(decoded), self.zone))
 
         totals = tally.totals()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscan.logs.events import CELL
+from foldscan.logs.events import CELL, rejected
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
 
 SCHEMA = "rowkey string, qualifier string, reason string, cell_ts bigint, payload binary"
@@ -13,16 +13,25 @@ class Quarantine:
     """One row per rejected cell, in folders by reason."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, SCHEMA, keys=CELL, folder_by=("reason",))
+        self._table = KeyedTable(spark, path, SCHEMA, keys=(*CELL, "reason"), folder_by=("reason",))
 
     def read(self) -> DataFrame:
         """The cells that are held."""
         return self._table.read()
 
-    def hold(self, rejects: DataFrame) -> None:
-        """Add rejected cells; one that is already held is not doubled."""
-        self._table.merge(rejects)
+    def update(self, decoded: DataFrame) -> None:
+        """Hold the rejects among decoded current cells, and let go of those that have since been repaired."""
+        changes = rejected(decoded).withColumn(DELETED, F.lit(False))
+        if self._table.exists():
+            verdicts = decoded.select(*CELL, F.col("reason").alias("verdict"))
+            outdated = self.read().join(verdicts, list(CELL)).where(~F.equal_null("reason", "verdict"))
+            changes = changes.unionByName(_tombstones(outdated.drop("verdict")))
+        self._table.merge(changes)
 
     def release(self, cells: DataFrame) -> None:
         """Take out cells that were read from here."""
-        self._table.merge(cells.withColumns({"payload": F.lit(None).cast("binary"), DELETED: F.lit(True)}))
+        self._table.merge(_tombstones(cells))
+
+
+def _tombstones(held: DataFrame) -> DataFrame:
+    return held.withColumns({"payload": F.lit(None).cast("binary"), DELETED: F.lit(True)})

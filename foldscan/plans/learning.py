@@ -10,42 +10,66 @@ from foldscan.plans.tables import TERM_TYPES, Tables
 
 
 def term_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Each key's type as judged from its text, to flag terms typed into the wrong field."""
+    """Each key's type as judged from its text, to flag terms typed into the wrong field.
+
+    A key's own type has no part in its prediction.
+    """
     return term_types.predict_types(Tables(spark, folder).terms(), TERM_TYPES)
 
 
 def term_match_model(spark: SparkSession, folder: str) -> DataFrame:
-    """For each pair of spellings, judged or not, the probability that both name the same thing."""
+    """For each pair of spellings, judged or not, the probability that both name the same thing.
+
+    It carries a few human verdicts over to all candidate merges.
+    """
     return term_matching.score_pairs(Tables(spark, folder).read("term_pairs"), TERM_TYPES)
 
 
 def skill_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten suggested skills per member, tested against one skill hidden from the model."""
+    """Ten suggested skills per member, tested against one skill hidden from the model.
+
+    Accepted suggestions complete profiles, and the share of hits tells how good they are.
+    """
     return recommendations.recommend_with_hidden_skill(Tables(spark, folder).terms("skills"), count=10)
 
 
 def skill_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """A vector for each skill cluster, so that search can match skills by meaning."""
+    """A vector for each skill cluster, so that search can match skills by meaning.
+
+    Skills that the same members hold get close vectors, whatever their spelling.
+    """
     return skill_space.embed_skills(Tables(spark, folder).terms("skills"))
 
 
 def skill_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Skill clusters grouped into trades, as a browsable taxonomy."""
+    """Skill clusters grouped into trades, as a browsable taxonomy.
+
+    A trade is named after its most held skill.
+    """
     return skill_space.group_into_trades(skill_embeddings(spark, folder))
 
 
 def robot_session_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """For every session, the probability that it is a robot's."""
+    """For every session, the probability that it is a robot's.
+
+    Reports on people can then leave robots out, also those that do not announce themselves.
+    """
     tables = Tables(spark, folder)
     return robots.score_sessions(tables.cells(), tables.read("session_labels"))
 
 
 def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pool's hourly requests in the week from 2026-01-08, forecast from the three weeks before."""
+    """Each pool's hourly requests in the week from 2026-01-08, forecast from the three weeks before.
+
+    It is for planning capacity; the true counts beside it show how far it can be trusted.
+    """
     hourly = forecast.hourly_requests(Tables(spark, folder).cells())
     return forecast.forecast_hours(hourly, datetime.date(2025, 12, 18), datetime.date(2026, 1, 8), hours=168)
 
 
 def syslog_template_mining(spark: SparkSession, folder: str) -> DataFrame:
-    """Every system-log entry with its learned template and the values of its variable words."""
+    """Every system-log entry with its learned template and the values of its variable words.
+
+    Unlike the patterns, templates also mask words without digits, such as user names.
+    """
     return templates.assign_templates(entries(Tables(spark, folder).cells()))

@@ -23,7 +23,10 @@ FIRST_LOAD_UNTIL_MS = 1767225600000
 
 
 def migration_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive three weeks of three prefixes as tab-separated files, and read the lines back."""
+    """Archive three weeks of three prefixes as tab-separated files, and read the lines back.
+
+    This moves logs out of the costly store into files that any tool can read.
+    """
     output = new_workspace(spark, "archive")
     prefixes = "front-httpd,front-daemon,back-gateway"
     Migration(Tables(spark, folder).cells()).run(output, SCAN_START_MS, SCAN_END_MS, prefixes)
@@ -31,7 +34,10 @@ def migration_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migration_from_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The same migration on a store that is delivered as wide rows."""
+    """The same migration on a store that is delivered as wide rows.
+
+    That is the shape in which a scan of the store returns them.
+    """
     output = new_workspace(spark, "archive")
     prefixes = "front-httpd,front-daemon,back-daemon"
     Migration(Tables(spark, folder).read("event_rows")).run(output, SCAN_START_MS, SCAN_END_MS, prefixes)
@@ -39,7 +45,10 @@ def migration_from_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migration_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the cells written before New Year, merge in the rest, and tell what became of each event."""
+    """Load the cells written before New Year, merge in the rest, and tell what became of each event.
+
+    This keeps an archive current without migrating the whole store again.
+    """
     cells, archive = Tables(spark, folder).cells(), EventArchive(spark, new_workspace(spark, "events"))
     archive.catch_up(cells, until=FIRST_LOAD_UNTIL_MS)
     archive.catch_up(cells)
@@ -50,19 +59,28 @@ def migration_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migration_by_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrate every format that the table ``log_fields`` describes."""
+    """Migrate every format that the table ``log_fields`` describes.
+
+    A team adds its log by adding rows there, without a release of this library.
+    """
     tables, output = Tables(spark, folder), new_workspace(spark, "registered")
     registry.migrate_registered(tables.cells(), tables.read("log_fields"), output)
     return registry.read_registered(spark, output)
 
 
 def migration_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrate the whole store, then prove from the written files that no row went missing."""
+    """Migrate the whole store, then prove from the written files that no row went missing.
+
+    Such a proof is needed before anything is dropped from the store.
+    """
     return reconciliation.migrate_and_reconcile(Tables(spark, folder).cells(), new_workspace(spark, "reconciled"))
 
 
 def archive_read_back(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all requests, then load the week around New Year from the text into a typed table."""
+    """Archive all requests, then load the week around New Year from the text into a typed table.
+
+    Analysts can query that table without splitting lines.
+    """
     workspace = new_workspace(spark, "access-week")
     archive = TextArchive(spark, f"{workspace}/archive")
     Migration(Tables(spark, folder).cells(), formats=[HTTP_ACCESS]).run_all(archive.path)
@@ -71,14 +89,20 @@ def archive_read_back(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine every log cell that a full migration cannot export, and list them with their reasons."""
+    """Quarantine every log cell that a full migration cannot export, and list them with their reasons.
+
+    The original bytes are kept, so that a cell can be replayed once its cause is fixed.
+    """
     quarantine = Quarantine(spark, new_workspace(spark, "quarantine"))
-    quarantine.hold(events.find_rejects(Tables(spark, folder).cells()))
+    quarantine.update(events.find_rejects(Tables(spark, folder).cells()))
     return quarantine.read().withColumn("n_bytes", F.octet_length("payload").cast("bigint")).drop("payload")
 
 
 def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrate the whole store, recover the events of hosts with hyphens, and list them from the archive."""
+    """Migrate the whole store, recover the events of hosts with hyphens, and list them from the archive.
+
+    Their keys have too many segments, but the events themselves are sound.
+    """
     workspace = new_workspace(spark, "replayed")
     archive, quarantine = EventArchive(spark, f"{workspace}/events"), Quarantine(spark, f"{workspace}/quarantine")
     archive.load(Tables(spark, folder).cells(), quarantine)
@@ -88,25 +112,40 @@ def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_event_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """One record per filled column of the wide store, with key and column name decoded."""
+    """One record per filled column of the wide store, with key and column name decoded.
+
+    Payloads stay as they are, so broken ones can be inspected too.
+    """
     return events.name_attributes(unpivot_rows(Tables(spark, folder).read("event_rows")))
 
 
 def log_envelope(spark: SparkSession, folder: str) -> DataFrame:
-    """The common header of every stored log event, dated in New York time."""
+    """The common header of every stored log event, dated in New York time.
+
+    It lets events of all formats be counted and filed without parsing their payloads.
+    """
     return events.envelopes(Tables(spark, folder).cells(), zone="America/New_York")
 
 
 def flatten_http_access(spark: SparkSession, folder: str) -> DataFrame:
-    """The access log as a table with one column per exported field."""
+    """The access log as a table with one column per exported field.
+
+    Unlike the archived lines, it keeps tabs and line breaks, and tells null from empty.
+    """
     return events.flatten(Tables(spark, folder).cells(), HTTP_ACCESS)
 
 
 def flatten_syslog(spark: SparkSession, folder: str) -> DataFrame:
-    """The system log as a table of facility, severity and message."""
+    """The system log as a table of facility, severity and message.
+
+    Unlike the archived lines, it keeps the line breaks of stack traces.
+    """
     return events.flatten(Tables(spark, folder).cells(), SYSLOG)
 
 
 def flatten_api_access(spark: SparkSession, folder: str) -> DataFrame:
-    """The API log as a typed table, read by a handler instead of a list of paths."""
+    """The API log as a typed table, read by a handler instead of a list of paths.
+
+    The migration does not export this log by default; its handler is the model for further formats.
+    """
     return events.flatten(Tables(spark, folder).cells(), API_ACCESS)

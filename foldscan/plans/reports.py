@@ -8,104 +8,164 @@ from foldscan.storage import new_workspace
 
 
 def http_traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests, errors, bytes and sessions per date, pool and host, with subtotals."""
+    """Requests, errors, bytes and sessions per date, pool and host, with subtotals.
+
+    One table then serves a dashboard from the whole site down to a single host.
+    """
     return traffic.traffic_totals(Tables(spark, folder).cells())
 
 
 def endpoint_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact daily response-time percentiles of each endpoint."""
+    """Exact daily response-time percentiles of each endpoint.
+
+    Each is a duration that really occurred, so it can be held against a service level.
+    """
     return traffic.endpoint_latencies(Tables(spark, folder).cells())
 
 
 def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated response-time percentiles per host and for the site."""
+    """Estimated response-time percentiles per host and for the site.
+
+    They single out slow hosts over the whole history at little cost.
+    """
     return traffic.sketched_latencies(Tables(spark, folder).cells())
 
 
 def top_profiles_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Each date's ten member profiles that were seen by most sessions."""
+    """Each date's ten member profiles that were seen by most sessions.
+
+    Counting sessions keeps one eager visitor from making a profile look popular.
+    """
     return traffic.most_seen_profiles(Tables(spark, folder).cells(), count=10)
 
 
 def referrer_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    """The outside sites that send traffic."""
+    """The outside sites that send traffic.
+
+    It shows which links and campaigns bring visitors.
+    """
     return traffic.outside_referrers(Tables(spark, folder).cells(), SITE)
 
 
 def client_rate_peaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Client addresses that sent ten or more requests within a minute."""
+    """Client addresses that sent ten or more requests within a minute.
+
+    They are suspected of scraping.
+    """
     return traffic.busy_clients(Tables(spark, folder).cells(), min_peak=10)
 
 
 def page_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """The site's pages ranked by how visitors navigate between them."""
+    """The site's pages ranked by how visitors navigate between them.
+
+    The score can order search results and decide which pages to cache.
+    """
     return traffic.page_ranks(Tables(spark, folder).cells(), SITE, iterations=20)
 
 
 def search_term_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """The searches in the access log, matched against the term clusters."""
+    """The searches in the access log, matched against the term clusters.
+
+    It shows what is in demand, and which searches find nobody.
+    """
     tables = Tables(spark, folder)
     return searches.search_demand(tables.cells(), tables.terms(), TERM_TYPES)
 
 
 def search_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The spelling to suggest for each search that finds nobody but is one typing error from a cluster."""
+    """The spelling to suggest for each search that finds nobody but is one typing error from a cluster.
+
+    The search can offer it in place of an empty page.
+    """
     tables = Tables(spark, folder)
     return searches.corrections(tables.cells(), tables.terms(), TERM_TYPES)
 
 
 def api_usage_by_app(spark: SparkSession, folder: str) -> DataFrame:
-    """Calls, errors, cache hits and latency per client app and API endpoint."""
+    """Calls, errors, cache hits and latency per client app and API endpoint.
+
+    It shows who depends on an endpoint, and how well they are served.
+    """
     return api_calls.usage_by_app(Tables(spark, folder).cells())
 
 
 def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's requests split into visits at pauses of over thirty minutes."""
+    """Each session's requests split into visits at pauses of over thirty minutes.
+
+    A cookie can live for weeks, so the visit is the unit for questions about behaviour.
+    """
     return visitors.visits(Tables(spark, folder).cells())
 
 
 def search_to_contact_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """How often a search leads to a profile and then to a contact request."""
+    """How often a search leads to a profile and then to a contact request.
+
+    This is the measure by which a change to the search succeeds or fails.
+    """
     return visitors.contact_funnel(Tables(spark, folder).cells())
 
 
 def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """How many remembered visitors of each weekly cohort come back."""
+    """How many remembered visitors of each weekly cohort come back.
+
+    It separates lasting growth from one-time visits.
+    """
     return visitors.weekly_retention(Tables(spark, folder).cells())
 
 
 def visitor_identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
-    """Session cookies joined into visitors through the remember-me tokens they share."""
+    """Session cookies joined into visitors through the remember-me tokens they share.
+
+    People can then be counted instead of cookies.
+    """
     return visitors.stitch_visitors(Tables(spark, folder).cells())
 
 
 def approx_rolling_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of each date's sessions, and estimate daily and seven-day counts from the sketches."""
+    """Store a sketch of each date's sessions, and estimate daily and seven-day counts from the sketches.
+
+    A new date needs only its own logs; older ones are never read again.
+    """
     sketches = visitors.store_session_sketches(Tables(spark, folder).cells(), new_workspace(spark, "session-sketches"))
     return visitors.rolling_session_counts(sketches, days=7)
 
 
 def redacted_access_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the access log by date, with pseudonyms for cookies and shortened client addresses."""
+    """Export the access log by date, with pseudonyms for cookies and shortened client addresses.
+
+    It can be shared with teams that must not be able to take over a session.
+    """
     output = new_workspace(spark, "redacted")
     return exports.export_redacted(Tables(spark, folder).cells(), output, secret="export-1:").drop("event_date")
 
 
 def session_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable tenth of all sessions, each with all its requests."""
+    """A repeatable tenth of all sessions, each with all its requests.
+
+    It is a small access log on which questions about whole sessions still work.
+    """
     return exports.sample_sessions(Tables(spark, folder).cells(), share=0.1, seed=1)
 
 
 def syslog_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each host's bursts of severe system-log entries."""
+    """Each host's bursts of severe system-log entries.
+
+    They form the list of incidents.
+    """
     return syslog.error_bursts(Tables(spark, folder).cells())
 
 
 def syslog_message_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    """System-log messages counted by pattern, with the words that hold digits masked."""
+    """System-log messages counted by pattern, with the words that hold digits masked.
+
+    Millions of entries become a list that can be read.
+    """
     return syslog.pattern_counts(Tables(spark, folder).cells())
 
 
 def http_errors_with_syslog(spark: SparkSession, folder: str) -> DataFrame:
-    """Each failed request with the severe system-log entry that likely caused it."""
+    """Each failed request with the severe system-log entry that likely caused it.
+
+    Failures without one point to the application and not to the host.
+    """
     return syslog.failures_with_causes(Tables(spark, folder).cells())

@@ -11,12 +11,18 @@ from foldscan.storage import new_workspace
 
 
 def cells_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The current value of every cell."""
+    """The current value of every cell.
+
+    An export holds every version, while a reader of the store sees only these.
+    """
     return store.current_cells(Tables(spark, folder).cells())
 
 
 def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the current cells in key order for quick scans, and report what each column holds in the copy."""
+    """Write the current cells in key order for quick scans, and report what each column holds in the copy.
+
+    A store that is scanned often should be scanned through such a copy.
+    """
     compacted = store.compact_store(Tables(spark, folder).cells(), new_workspace(spark, "compacted"))
     return compacted.groupBy("family", "qualifier").agg(
         F.count("*").alias("n_cells"), F.sum(F.octet_length("payload")).alias("n_bytes")
@@ -24,52 +30,82 @@ def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw log rows of three weeks and three prefixes, one wide row per key."""
+    """The raw log rows of three weeks and three prefixes, one wide row per key.
+
+    It shows exactly what a migration of that range has to work with.
+    """
     scan = KeyScan.of(SCAN_START_MS, SCAN_END_MS, "front-httpd, back-gateway,,front-unknown,front-httpd")
     return store.scan_rows(Tables(spark, folder).cells(), scan).toDF("rowkey", "api_access", "http_access", "syslog")
 
 
 def scan_request_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the requested extractions and count the rows that each would fetch."""
+    """Validate the requested extractions and count the rows that each would fetch.
+
+    Mistyped and oversized requests are caught before any of them runs.
+    """
     tables = Tables(spark, folder)
     return store.size_scan_requests(tables.read("scan_requests"), tables.cells())
 
 
 def qualifier_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """What the store holds, and which of it the migration exports."""
+    """What the store holds, and which of it the migration exports.
+
+    Logs that nobody archives, and space taken by old versions, show here.
+    """
     return store_health.column_inventory(Tables(spark, folder).cells())
 
 
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and value types that each log format really carries."""
+    """The fields and value types that each log format really carries.
+
+    It reveals senders that changed their format, and gives the paths for registering a new one.
+    """
     return field_profile.profile_fields(Tables(spark, folder).cells())
 
 
 def salt_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """How evenly each prefix's rows spread over the salts."""
+    """How evenly each prefix's rows spread over the salts.
+
+    An uneven prefix overloads one part of the store, and rows with other salts escape every scan.
+    """
     return store_health.salt_spread(Tables(spark, folder).cells())
 
 
 def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How late events reach the store."""
+    """How late events reach the store.
+
+    It tells how long to wait after midnight before migrating a date.
+    """
     return store_health.write_delays(Tables(spark, folder).cells())
 
 
 def cell_rewrite_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How many exported cells were later amended, repaired or withdrawn, and how much later."""
+    """How many exported cells were later amended, repaired or withdrawn, and how much later.
+
+    It tells how far back an archive has to be kept open for upserts.
+    """
     return store_health.rewrites(Tables(spark, folder).cells())
 
 
 def host_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each host's own clock lies from the times in its keys."""
+    """How far each host's own clock lies from the times in its keys.
+
+    A host with a wrong clock has events filed under dates where nobody looks for them.
+    """
     return store_health.clock_offsets(Tables(spark, folder).cells())
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Events that a sender stored again under a new id."""
+    """Events that a sender stored again under a new id.
+
+    The migration cannot tell them from new events, so counts run high unless they are left out.
+    """
     return store_health.redelivered_events(Tables(spark, folder).cells())
 
 
 def host_silence_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Periods of over two hours in which a host stored nothing."""
+    """Periods of over two hours in which a host stored nothing.
+
+    These are outages or lost logs, and reports on those hours are incomplete.
+    """
     return store_health.silent_periods(Tables(spark, folder).cells())

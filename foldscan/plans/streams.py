@@ -12,7 +12,10 @@ from foldscan.terms.live_index import LiveIndex
 
 
 def stream_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive's lines after all cells have streamed in."""
+    """The archive's lines after all cells have streamed in.
+
+    The archive stays right under rewrites, redelivery and restarts, without a nightly job.
+    """
     workspace = new_workspace(spark, "stream-archive")
     archive = EventArchive(spark, f"{workspace}/events")
     job = maintain_archive(Tables(spark, folder).cell_stream(), archive, f"{workspace}/quarantine")
@@ -21,7 +24,10 @@ def stream_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_criteria_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The search index that the stream of edits builds up from nothing."""
+    """The search index that the stream of edits builds up from nothing.
+
+    New spellings become searchable within one batch.
+    """
     workspace = new_workspace(spark, "stream-index")
     index = LiveIndex(spark, f"{workspace}/index")
     job = maintain_index(Tables(spark, folder).edit_stream(), TERM_TYPES, index, f"{workspace}/ledger")
@@ -30,7 +36,10 @@ def stream_criteria_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_canonical_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Every streamed addition, tagged with the preferred spelling from the term files."""
+    """Every streamed addition, tagged with the preferred spelling from the term files.
+
+    The site can then propose that spelling to the member at once.
+    """
     tables, workspace = Tables(spark, folder), new_workspace(spark, "stream-tagged")
     job = tag_additions(tables.edit_stream(), tables.terms(), TERM_TYPES, f"{workspace}/table")
     drain(job, f"{workspace}/checkpoint")
@@ -38,7 +47,10 @@ def stream_canonical_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_new_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys missing from the term files that three different members have added."""
+    """The keys missing from the term files that three different members have added.
+
+    They are new vocabulary, as opposed to one member's typing error.
+    """
     tables, workspace = Tables(spark, folder), new_workspace(spark, "stream-new-terms")
     new_terms = NewTerms(spark, f"{workspace}/table", min_members=3)
     drain(new_terms.maintain(tables.edit_stream(), tables.terms(), TERM_TYPES), f"{workspace}/checkpoint")
@@ -46,7 +58,10 @@ def stream_new_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_http_error_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pool's share of failed requests in sliding ten-minute windows."""
+    """Each pool's share of failed requests in sliding ten-minute windows.
+
+    Alerts read this table. Late cells still correct their windows.
+    """
     workspace = new_workspace(spark, "stream-error-rates")
     rates = ErrorRates(spark, f"{workspace}/table")
     drain(rates.maintain(Tables(spark, folder).cell_stream()), f"{workspace}/checkpoint")
@@ -54,7 +69,10 @@ def stream_http_error_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The visits of each session cookie after all cells have streamed in."""
+    """The visits of each session cookie after all cells have streamed in.
+
+    A late request that bridges a pause joins two visits into one.
+    """
     workspace = new_workspace(spark, "stream-visits")
     visits = LiveVisits(spark, f"{workspace}/table")
     drain(visits.maintain(Tables(spark, folder).cell_stream()), f"{workspace}/checkpoint")
@@ -62,7 +80,10 @@ def stream_visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_error_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed requests paired with severe entries of the same host within five seconds."""
+    """Failed requests paired with severe entries of the same host within five seconds.
+
+    Whoever is on call sees symptom and cause together, whichever log arrives first.
+    """
     workspace = new_workspace(spark, "stream-pairs")
     drain(pair_failures(Tables(spark, folder).cell_stream(), f"{workspace}/table"), f"{workspace}/checkpoint")
     return read_failure_pairs(spark, f"{workspace}/table")

@@ -11,40 +11,61 @@ from foldscan.terms.live_index import LiveIndex, update_index
 
 
 def criteria_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the term files, publish one search document per spelling, and read the index back."""
+    """Cluster the term files, publish one search document per spelling, and read the index back.
+
+    A search for any spelling can then reach all others of its cluster, and show the preferred one.
+    """
     index = new_workspace(spark, "index")
     criteria.build_index(spark, Tables(spark, folder).term_paths(), index)
     return criteria.read_index(spark, index)
 
 
 def normalize_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the term files with its type and its case- and accent-free key."""
+    """Every row of the term files with its type and its case- and accent-free key.
+
+    Other tables can be joined to members' terms on this key.
+    """
     return clusters.with_key(Tables(spark, folder).terms())
 
 
 def variant_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each spelling is used within its cluster."""
+    """How much each spelling is used within its cluster.
+
+    It shows how clear or how close the choice of a preferred spelling was.
+    """
     return clusters.spelling_shares(Tables(spark, folder).terms())
 
 
 def preferred_first_reached(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the added terms, with ties going to the spelling that reached the top count first."""
+    """Cluster the added terms, with ties going to the spelling that reached the top count first.
+
+    Under this rule a preferred spelling keeps its place until another one overtakes it.
+    """
     added = edits.additions(Tables(spark, folder).edits(), TERM_TYPES)
     return clusters.first_reached_documents(added, *edits.EDIT_ORDER)
 
 
 def criteria_custom_normalizer(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster by a Python key that keeps other scripts and ignores punctuation and word order."""
+    """Cluster by a Python key that keeps other scripts and ignores punctuation and word order.
+
+    It suits markets whose terms the ASCII fold would damage or empty.
+    """
     return clusters.search_documents(Tables(spark, folder).terms(), text_function(word_set_key))
 
 
 def cluster_group_function(spark: SparkSession, folder: str) -> DataFrame:
-    """The spellings that cover nine tenths of each cluster, found by a per-cluster function."""
+    """The spellings that cover nine tenths of each cluster, found by a per-cluster function.
+
+    These are the spellings worth curating; the rest of a cluster is its long tail.
+    """
     return cluster_functions.covering_spellings(Tables(spark, folder).terms(), percent=90)
 
 
 def term_files_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the edits into the term files, and count each member's rows per term in the result."""
+    """Merge the edits into the term files, and count each member's rows per term in the result.
+
+    The merged files are the input of the next clustering run. Invalid edits are quarantined.
+    """
     tables, workspace = Tables(spark, folder), new_workspace(spark, "merged-terms")
     edits.merge_term_files(tables.term_files(), tables.edits(), f"{workspace}/terms", f"{workspace}/quarantine")
     merged = edits.read_merged_terms(spark, f"{workspace}/terms")
@@ -52,7 +73,10 @@ def term_files_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def criteria_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Index the term files, apply the edits to the stored index, and list the documents that changed."""
+    """Index the term files, apply the edits to the stored index, and list the documents that changed.
+
+    Only these have to be sent to the search engine.
+    """
     tables, index = Tables(spark, folder), LiveIndex(spark, new_workspace(spark, "live-index"))
     files = tables.term_files()
     index.load(files.merged())
@@ -60,82 +84,130 @@ def criteria_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preferred_spelling_history(spark: SparkSession, folder: str) -> DataFrame:
-    """From when to when each added spelling was the preferred one of its cluster."""
+    """From when to when each added spelling was the preferred one of its cluster.
+
+    It explains why a suggestion changed, and finds clusters whose lead keeps flipping.
+    """
     return edits.preference_history(edits.additions(Tables(spark, folder).edits(), TERM_TYPES))
 
 
 def term_source_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the term files and report their size and defects."""
+    """Check the term files and report their size and defects.
+
+    A faulty export shows here before it reaches the index.
+    """
     return quality.profile_term_files(Tables(spark, folder).term_files())
 
 
 def fold_loss_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The letters that the ASCII fold deletes, and the terms that it damages or empties."""
+    """The letters that the ASCII fold deletes, and the terms that it damages or empties.
+
+    It tells whether another normalizer is needed, and for which letters.
+    """
     return quality.fold_losses(Tables(spark, folder).terms())
 
 
 def cross_type_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys that occur under several types."""
+    """Keys that occur under several types.
+
+    Each is either ambiguous, or was typed into the wrong field by the smaller party.
+    """
     return quality.ambiguous_keys(Tables(spark, folder).terms(), TERM_TYPES)
 
 
 def findability_gain(spark: SparkSession, folder: str) -> DataFrame:
-    """How many more members a search finds through clusters than through exact spellings."""
+    """How many more members a search finds through clusters than through exact spellings.
+
+    This is the benefit of the criteria job in one number per type.
+    """
     return quality.reach_gain(Tables(spark, folder).terms())
 
 
 def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """The clusters with at least 0.5% of their type's rows, found in bounded memory."""
+    """The clusters with at least 0.5% of their type's rows, found in bounded memory.
+
+    It is a quick look at the head of the vocabulary that shuffles no terms.
+    """
     return quality.dominant_keys(Tables(spark, folder).terms(), min_share=0.005, tolerance=0.001)
 
 
 def canonical_member_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every member's terms in their preferred spellings, one folder per type."""
+    """Write every member's terms in their preferred spellings, one folder per type.
+
+    Profiles and statistics can use these instead of the terms as typed.
+    """
     return search_data.export_canonical_terms(Tables(spark, folder).terms(), new_workspace(spark, "canonical-terms"))
 
 
 def pasted_list_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """The known terms that members have only inside lists which they pasted into one field."""
+    """The known terms that members have only inside lists which they pasted into one field.
+
+    Adding them to the profiles makes those members findable.
+    """
     return search_data.split_pasted_lists(Tables(spark, folder).terms(), min_items=3)
 
 
 def member_search_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one JSON search document per member."""
+    """Write one JSON search document per member.
+
+    Each lists the member's skills, locations and companies in their preferred spellings.
+    """
     terms = Tables(spark, folder).terms()
     return search_data.export_member_documents(terms, TERM_TYPES, new_workspace(spark, "member-documents"))
 
 
 def synonym_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each cluster's other spellings as synonyms of its preferred one."""
+    """Write each cluster's other spellings as synonyms of its preferred one.
+
+    A search engine loads these to expand queries.
+    """
     return search_data.export_synonyms(Tables(spark, folder).terms(), new_workspace(spark, "synonyms"))
 
 
 def autocomplete_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """The five most held preferred spellings for each typed prefix of up to four characters."""
+    """The five most held preferred spellings for each typed prefix of up to four characters.
+
+    Offering them keeps members from inventing further spellings.
+    """
     return search_data.completions(Tables(spark, folder).terms(), longest_prefix=4, count=5)
 
 
 def top_skills_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    """The five most common skills of each location."""
+    """The five most common skills of each location.
+
+    They are the facets shown beside a search by location.
+    """
     tables = Tables(spark, folder)
     return search_data.skill_facets(tables.terms("locations"), tables.terms("skills"), count=5)
 
 
 def related_skills(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten skills that most often go with each skill."""
+    """The ten skills that most often go with each skill.
+
+    A search with few results can be widened to them.
+    """
     return similarity.companion_skills(Tables(spark, folder).terms("skills"), min_shared=3, count=10)
 
 
 def near_duplicate_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of clusters one typing error apart."""
+    """Pairs of clusters one typing error apart.
+
+    The fold cannot merge these, so they are candidates for a merge by hand.
+    """
     return similarity.typo_pairs(Tables(spark, folder).terms())
 
 
 def fuzzy_term_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of clusters linked by chains of single typing errors."""
+    """Groups of clusters linked by chains of single typing errors.
+
+    Each group is named after its most used key, which is most likely the one meant.
+    """
     return similarity.typo_groups(Tables(spark, folder).terms())
 
 
 def similar_company_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of company clusters that share three quarters of their trigrams."""
+    """Pairs of company clusters that share three quarters of their trigrams.
+
+    They are often one company, with and without its legal form.
+    """
     return similarity.similar_names(Tables(spark, folder).terms("companies"))

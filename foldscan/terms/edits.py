@@ -60,8 +60,9 @@ def apply_edits(terms: DataFrame, decisions: DataFrame) -> DataFrame:
     Entries without an edit keep all their rows, with a null ``edited_at``.
     """
     added = decisions.where(F.col("op") == "add").select(*ENTRY, "edited_at")
-    unedited = lookup(terms, decisions, ENTRY, "left_anti")
-    return added.unionByName(unedited, allowMissingColumns=True)
+    # Spark would repeat an anti-join for each file of a union; it runs an outer join once.
+    unedited = lookup(terms, decisions.select(*ENTRY, "op"), ENTRY, "left").where(F.isnull("op"))
+    return added.unionByName(unedited.select(*ENTRY), allowMissingColumns=True)
 
 
 def merge_term_files(files: TermFiles, edits: DataFrame, output: str, quarantine: str) -> None:

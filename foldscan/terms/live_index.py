@@ -104,7 +104,7 @@ def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame) -> DataFr
     """
     decisions = as_scratch_table(deciding_edits(edits, files.types))
     edited = decisions.select(*SPELLING).distinct()
-    remaining = apply_edits(lookup(files.merged(), edited, SPELLING, "left_semi"), decisions)
+    remaining = apply_edits(lookup(files.merged(), edited, SPELLING), decisions)
     # Each edited spelling is listed once without weight, so that one which lost all its rows counts 0.
     weighed = remaining.select(*SPELLING, F.lit(1).alias("n")).union(edited.withColumn("n", F.lit(0)))
     counts = weighed.groupBy(*SPELLING).agg(F.sum("n").alias("n"))

@@ -52,7 +52,7 @@ def split_pasted_lists(terms: DataFrame, min_items: int = 3) -> DataFrame:
     parts = lists.where(F.size("items") >= min_items).select("id", "type", F.explode("items").alias("term"))
 
     named = as_scratch_table(holdings(parts))
-    held = holdings(lookup(terms, named.select("id").distinct(), ["id"], "left_semi"))
+    held = holdings(lookup(terms, named.select("id").distinct(), ["id"]))
     gained = named.join(held, [*CLUSTER, "id"], "left_anti")
     return lookup(gained, summarize_clusters(terms), CLUSTER).select(
         "type", "id", "normalized", F.col("preferred_term").alias("canonical")

@@ -33,6 +33,14 @@ def test_criteria_publishes_to_a_table_or_a_connector(spark, run, tmp_path, targ
     assert rows_of(spark.read.json(f"{tmp_path}/out"), "origin", "preferred") == bag(("Go", True), ("go", False))
 
 
+def test_an_index_update_lists_the_documents_to_send(spark, run, tmp_path):
+    line = "update-index --edits @/edits --index @/index --shards 1 --changes @/out @/skills.parquet"
+    assert run(line) == 0
+    sent = rows_of(spark.read.json(f"{tmp_path}/out"), "origin", "action", "preferred")
+    assert sent == bag(("Go", "update", False), ("go", "update", True), ("Rust", "insert", True))
+    assert run(line) == BAD_INPUT
+
+
 def test_a_migration_reports_and_its_outputs_feed_the_next_commands(spark, run, tmp_path, capsys):
     assert run(f"migrate --store @/cells --quarantine @/held @/archive {SCAN}") == 0
     assert json.loads(capsys.readouterr().out) == {"archived": 2, "skipped": {"bad_rowkey": 1}}
@@ -79,7 +87,6 @@ def test_a_checked_migration_fails_if_the_archive_holds_a_stray_line(run, tmp_pa
         "catch-up --store @/cells @/out",
         "compact-store --store @/cells @/out",
         "merge-edits --edits @/edits --output @/out --quarantine @/held @/skills.parquet",
-        "update-index --edits @/edits --index @/out --shards 1 @/skills.parquet",
         "stream-cells archive @/cells @/out",
         "stream-edits tagged @/edits @/out @/skills.parquet",
     ],

@@ -199,6 +199,15 @@ def test_reconciliation_fails_when_a_line_is_missing(spark, tmp_path):
     assert rows_of(spark.read.json(f"{tmp_path}/report"), "n_rows", "n_archived", "balanced") == bag((2, 1, False))
 
 
+def test_a_second_full_migration_balances_after_cells_were_repaired_and_broken(spark, tmp_path):
+    first = [cell(key("a"), "{", cell_ts=1), cell(key("b"), "{", cell_ts=1), cell(key("c"), entry(), cell_ts=1)]
+    later = [cell(key("a"), entry("fixed"), cell_ts=2), cell(key("b"), "", cell_ts=2), cell(key("c"), "[", cell_ts=2)]
+    for cells in (first, first + later):
+        reconciliation.migrate_and_reconcile(frame(spark, cells, CELLS), str(tmp_path))
+    assert last_fields(tmp_path / "archive") == ["fixed"]
+    assert rows_of(Quarantine(spark, f"{tmp_path}/quarantine").read(), "payload") == bag((b"[",))
+
+
 def test_lines_with_a_wrong_field_count_stay_out_of_the_typed_table(spark, tmp_path):
     archive, monday = TextArchive(spark, f"{tmp_path}/archive"), datetime.date(2026, 1, 5)
     Migration(frame(spark, [cell(key("a"), request('/"a\\\tb '), HTTP)], CELLS)).run_all(archive.path)

@@ -1,6 +1,7 @@
 """Every plan against its DuckDB statement, on awkward tables and on tables without rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -145,3 +146,8 @@ def test_the_comparison_notices_wrong_values_types_and_rows(spark, awkward_table
     result = stages.merge_sources(spark, awkward_tables)
     with pytest.raises(AssertionError):
         assert_matches_sql(result, wrong.format(stages_sql.MERGED_SIZES), awkward_tables)
+
+
+def test_the_readme_lists_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_plans() if f"`{name}`" not in readme] == []
