@@ -48,6 +48,16 @@ def payload_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+def parser_input(payload: Column) -> Column:
+    """A cheaper :func:`payload_text` for text that only the JSON parser reads.
+
+    The parser replaces invalid sequences by itself, and in the same way except after the byte that
+    starts an encoded surrogate. So only payloads with that byte are mended first.
+    """
+    unchecked = payload.cast("string")
+    return F.when(F.contains(unchecked, F.lit(b"\xed").cast("string")), payload_text(payload)).otherwise(unchecked)
+
+
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is standard JSON with an object at the top."""
     return F.isnotnull(F.from_json(text, _MEMBERS, STANDARD_JSON))

@@ -5,6 +5,7 @@ payload can be read. An older version never stands in for a broken one. Payloads
 they are read, before versions are compared, so only the wanted fields cross the network.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,8 +88,8 @@ def envelopes(cells: DataFrame, zone: str = "UTC") -> DataFrame:
 def _with_texts(cells: DataFrame, formats: Sequence[LogFormat]) -> tuple[DataFrame, dict[str, LogFormat]]:
     """Add one text column per format, filled for its own cells only, and return the formats by these columns."""
     by_column = {f"_text_{position}": log_format for position, log_format in enumerate(formats)}
-    qualifier, text = F.col("qualifier"), payload_text(F.col("payload"))
-    texts = {name: F.when(qualifier == log_format.qualifier, text) for name, log_format in by_column.items()}
+    qualifier, payload = F.col("qualifier"), F.col("payload")
+    texts = {name: F.when(qualifier == each.qualifier, each.text(payload)) for name, each in by_column.items()}
     return cells.withColumns(texts), by_column
 
 
@@ -196,6 +197,16 @@ def flatten(cells: DataFrame, log_format: LogFormat) -> DataFrame:
 
 def requests(cells: DataFrame, *fields: str, **further_paths: str) -> DataFrame:
     """Access-log events with the named fields and their ``event_date``. An empty cookie is null."""
-    events = log_events(cells, HTTP_ACCESS.reading(*fields, **further_paths))
-    cookies = {name: non_empty(F.col(name)) for name in ("jsessionid", "rememberme") if name in fields}
-    return events.withColumns({**cookies, "event_date": calendar_date(F.col("h_timestamp"))})
+    return _requests(cells, HTTP_ACCESS.reading(*fields, **further_paths))
+
+
+def requests_below(cells: DataFrame, path_starts: Sequence[str], *fields: str) -> DataFrame:
+    """The :func:`requests` whose ``path`` has one of these starts. Most others are not even parsed."""
+    beginning = "|".join(map(re.escape, path_starts))
+    wanted = HTTP_ACCESS.reading("path", *fields).only_if("path", beginning)
+    return _requests(cells, wanted).where(F.col("path").rlike(rf"\A(?:{beginning})"))
+
+
+def _requests(cells: DataFrame, access_log: LogFormat) -> DataFrame:
+    cookies = {name: non_empty(F.col(name)) for name in ("jsessionid", "rememberme") if name in access_log.fields}
+    return log_events(cells, access_log).withColumns({**cookies, "event_date": calendar_date(F.col("h_timestamp"))})

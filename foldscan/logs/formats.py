@@ -5,15 +5,23 @@ so adding a format cannot change an existing one.
 """
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foldscan.functions.columns import bind
-from foldscan.functions.payloads import STANDARD_JSON, is_json_object, json_fields, string_items
+from foldscan.functions.payloads import (
+    STANDARD_JSON,
+    is_json_object,
+    json_fields,
+    parser_input,
+    payload_text,
+    string_items,
+)
 from foldscan.functions.text import whole_number
 
 # A handler gets the name of the column with the payload's text, and returns a struct of the fields.
@@ -35,6 +43,10 @@ class LogFormat(ABC):
     def version(self) -> int:
         return int(self.qualifier.split("-")[3])
 
+    def text(self, payload: Column) -> Column:
+        """A payload's bytes as the text that this format reads."""
+        return payload_text(payload)
+
     @abstractmethod
     def record(self, text: str) -> Column:
         """The fields of the payload in column ``text``, packed in one value; null if it cannot be read."""
@@ -53,6 +65,7 @@ class PathFormat(LogFormat):
     """A format whose fields are the texts at dot-separated ``paths`` of a JSON object."""
 
     paths: tuple[str, ...]
+    clue: str | None = None
 
     @classmethod
     def of(cls, qualifier: str, path_by_field: Mapping[str, str]) -> "PathFormat":
@@ -63,6 +76,18 @@ class PathFormat(LogFormat):
         known = dict(zip(self.fields, self.paths))
         return PathFormat.of(self.qualifier, {name: known[name] for name in fields} | further_paths)
 
+    def only_if(self, field: str, beginning: str) -> "PathFormat":
+        """The same log for a job that keeps only events whose ``field`` starts with the pattern ``beginning``.
+
+        A payload whose raw text rules that out counts as unreadable and is never parsed. Some others
+        pass by chance, so the job still applies its own filter.
+        """
+        member = self.paths[self.fields.index(field)].rpartition(".")[2]
+        return replace(self, clue=rf'"{re.escape(member)}"\s*:\s*"?(?:{beginning})')
+
+    def text(self, payload: Column) -> Column:
+        return parser_input(payload)
+
     def record(self, text: str) -> Column:
         return self.values(text)
 
@@ -70,7 +95,11 @@ class PathFormat(LogFormat):
         return {name: F.get(record, position) for position, name in enumerate(self.fields)}
 
     def values(self, text: str) -> Column:
-        return json_fields(text, self.paths)
+        fields = json_fields(text, self.paths)
+        if self.clue is None:
+            return fields
+        # Escapes can spell the clue in other ways, so a text that has any is always parsed.
+        return F.when(F.col(text).rlike(self.clue) | F.col(text).contains("\\"), fields)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldscan.functions.columns import both_ways
 from foldscan.functions.web import form_decoded, query_parameter
-from foldscan.logs.events import requests
+from foldscan.logs.events import requests_below
 from foldscan.operators.groups import top_per_group
 from foldscan.operators.rows import with_row_ids
 from foldscan.terms.clusters import CLUSTER, count_members, searchable, summarize_clusters, with_key
@@ -18,7 +18,7 @@ def searched_keys(cells: DataFrame, types: Sequence[str]) -> DataFrame:
     """``n_searches`` for each type and non-empty key that was searched for."""
     query = F.col("query")
     searches = (
-        requests(cells, "path", "query")
+        requests_below(cells, ["/search"], "query")
         .where(F.col("path") == "/search")
         .select(query_parameter(query, "type").alias("type"), form_decoded(query_parameter(query, "q")).alias("term"))
         .where(F.col("type").isin(list(types)))

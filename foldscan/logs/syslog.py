@@ -16,6 +16,10 @@ from foldscan.storage import cut_lineage
 SEVERITIES = tuple("01234567")
 SEVERE = SEVERITIES[:4]
 
+# The two logs as read by jobs that look for trouble only.
+FAILURE_LOG = HTTP_ACCESS.reading("status").only_if("status", "5")
+FAULT_LOG = SYSLOG.reading("severity", "message").only_if("severity", "|".join(SEVERE))
+
 
 def entries(cells: DataFrame) -> DataFrame:
     """System-log events with their severity and message."""
@@ -36,7 +40,7 @@ def error_bursts(cells: DataFrame, max_pause_ms: int = 2 * MINUTE_MS, min_entrie
     """Runs of at least ``min_entries`` severe entries of one host without a longer pause."""
     least = {"worst_severity": F.col("severity").try_cast("int"), "first": F.struct("h_timestamp", "rowkey", "message")}
     return (
-        runs(entries(cells).where(is_severe()), ["host"], "h_timestamp", max_pause_ms, least)
+        runs(log_events(cells, FAULT_LOG).where(is_severe()), ["host"], "h_timestamp", max_pause_ms, least)
         .where(F.col("n") >= min_entries)
         .select(
             "host",
@@ -69,8 +73,7 @@ def pattern_counts(cells: DataFrame) -> DataFrame:
 def failures_with_causes(cells: DataFrame, within_ms: int = MINUTE_MS) -> DataFrame:
     """Every request that failed with a 5xx status, and its host's latest severe entry shortly before."""
     failed = has_status_class(F.col("status"), 5)
-    both_logs = log_events(cells, HTTP_ACCESS.reading("status"), SYSLOG.reading("severity", "message"))
-    troubles = cut_lineage(both_logs.where(failed | is_severe()))
+    troubles = cut_lineage(log_events(cells, FAILURE_LOG, FAULT_LOG).where(failed | is_severe()))
     failures = troubles.where(failed).select("rowkey", "host", "h_timestamp", "status")
     faults = troubles.where(is_severe()).select("host", "h_timestamp", "rowkey", "message")
     return join_latest(failures, faults, ["host"], "h_timestamp", within_ms, into="cause").select(

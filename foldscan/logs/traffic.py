@@ -9,7 +9,7 @@ from foldscan.functions.columns import most_frequent
 from foldscan.functions.text import non_empty, whole_number
 from foldscan.functions.times import MINUTE_MS
 from foldscan.functions.web import endpoint_of, first_forwarded_address, has_status_class, path_on_site, url_host
-from foldscan.logs.events import requests
+from foldscan.logs.events import requests, requests_below
 from foldscan.operators.groups import top_per_group
 from foldscan.operators.pagerank import pagerank
 from foldscan.operators.percentiles import exact_percentiles
@@ -83,7 +83,7 @@ def most_seen_profiles(cells: DataFrame, count: int = 10) -> DataFrame:
     """Each date's member profiles that were successfully shown to most sessions."""
     member = non_empty(F.regexp_extract("path", r"\A/profile/([0-9]+)\z", 1))
     seen = (
-        requests(cells, "path", "jsessionid", "status")
+        requests_below(cells, ["/profile/"], "jsessionid", "status")
         .where((F.col("status") == "200") & F.col("jsessionid").isNotNull() & member.isNotNull())
         .groupBy("event_date", member.alias("member_id"))
         .agg(F.count_distinct("jsessionid").alias("n_sessions"), F.count("*").alias("n_views"))

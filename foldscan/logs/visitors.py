@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldscan.functions.times import MINUTE_MS, calendar_date
-from foldscan.logs.events import requests
+from foldscan.logs.events import requests, requests_below
 from foldscan.operators.components import connected_components
 from foldscan.operators.groups import lookup, with_group_totals
 from foldscan.operators.timelines import runs
@@ -46,8 +46,10 @@ def visits(cells: DataFrame, max_pause_ms: int = VISIT_PAUSE_MS) -> DataFrame:
 def contact_funnel(cells: DataFrame) -> DataFrame:
     """Per date: the sessions that first searched then, later saw a profile, and later asked for contact."""
     path, time, step = F.col("path"), F.col("h_timestamp"), F.col("step")
-    by_path = F.when(path == "/search", 1).when(path.startswith("/profile/"), 2).when(path == "/contact/request", 3)
-    hits = cut_lineage(session_requests(cells, "path").select("jsessionid", time, by_path.alias("step")).dropna())
+    search, profile, contact = pages = "/search", "/profile/", "/contact/request"
+    by_path = F.when(path == search, 1).when(path.startswith(profile), 2).when(path == contact, 3)
+    on_pages = requests_below(cells, pages, "jsessionid")
+    hits = cut_lineage(on_pages.select("jsessionid", time, by_path.alias("step")).dropna())
 
     def first_after(previous: DataFrame, number: int) -> DataFrame:
         later = lookup(hits.where(step == number), previous.drop("step"), ["jsessionid"]).where(time > F.col("reached"))

@@ -9,8 +9,8 @@ from foldscan.functions.times import MINUTE_MS, SECOND_MS, calendar_date
 from foldscan.functions.web import has_status_class
 from foldscan.logs.event_archive import EventArchive
 from foldscan.logs.events import current, decode, log_versions, rejected
-from foldscan.logs.formats import HTTP_ACCESS, SYSLOG, qualifiers_of
-from foldscan.logs.syslog import is_severe
+from foldscan.logs.formats import HTTP_ACCESS, qualifiers_of
+from foldscan.logs.syslog import FAILURE_LOG, FAULT_LOG, is_severe
 from foldscan.logs.visitors import VISIT_PAUSE_MS
 from foldscan.operators.timelines import chain_slots, summarize_slots
 from foldscan.sinks.folders import publish, replace_folders
@@ -138,14 +138,14 @@ def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS)
     time, width = F.col("h_timestamp"), 2 * within_ms + 1
     slots_in_reach = F.sequence(floor_div(time - within_ms, width), floor_div(time + within_ms, width))
     failures = (
-        log_versions(cells, HTTP_ACCESS.reading("status"))
+        log_versions(cells, FAILURE_LOG)
         .where(has_status_class(F.col("status"), 5))
         .select(F.col("rowkey").alias("request_rowkey"), "host", time.alias("failed_ms"))
         .transform(distinct_before_join)
         .withColumn("slot", floor_div(F.col("failed_ms"), width))
     )
     faults = (
-        log_versions(cells, SYSLOG.reading("severity"))
+        log_versions(cells, FAULT_LOG)
         .where(is_severe())
         .select(F.col("rowkey").alias("syslog_rowkey"), "host", time)
         .transform(distinct_before_join)

@@ -32,6 +32,9 @@ ODD_OBJECTS = [
     '{"Request":{"path":"/upper"},"MESSAGE":"upper","id":12345678901,"facility":true,"severity":-3}',
     '{"id":"tab\\there\\r\\nand \\"quotes\\" \\\\ \\u00e9","message":" \\t\\n","a.b":1,"a":{"b":2,"":{}}}',
     b'{"id":"caf\xe9 \xf0\x9f\x98 \xc0\xaf","message":"caf\xe9 1\\nsecond line"}',
+    '{"request":{"p\\u0061th":"\\/search","query":"type=skills&q=x"},"response":{"status":"\\u003500"}}',
+    '{"request":{"path"\n:\t"/search","query":"type=skills&q=y"},"response":{"status" : 501},"severity"\r: 3}',
+    '{"path":"/search","status":500,"inner":{"severity":0}}',
     '{"status":"404","latency_ms":-1,"cached":"true","scopes":["b",1,"a",null,"b",["c"],true]}',
     '{"status":1234567890,"latency_ms":"007","cached":false,"scopes":"read"}',
     '{"scopes":["a",{"x":1,"x":2}],"cached":true,"cached":false}',

@@ -15,7 +15,10 @@ from foldscan.functions import text
 from foldscan.functions.columns import floor_div, sql_text
 from foldscan.functions.payloads import json_fields, payload_text, string_items
 from foldscan.functions.times import calendar_date
+from foldscan.logs.events import flatten
+from foldscan.logs.formats import SYSLOG
 from tests.support.awkward import BROKEN_PAYLOADS, ODD_OBJECTS, SPELLINGS
+from tests.support.samples import CELLS, cell, frame, key
 
 
 @pytest.fixture
@@ -116,11 +119,22 @@ def test_dates_follow_the_given_zone_only(evaluate, millis, zone, date):
     assert evaluate(lambda value: calendar_date(value, zone), [millis]) == [datetime.date.fromisoformat(date)]
 
 
-def test_bad_utf8_reads_as_in_python(evaluate):
+@pytest.fixture
+def garbled() -> list[bytes]:
+    """Made-up runs of the bytes on which UTF-8 decoders tend to differ."""
     chance = random.Random(1)
     telling_bytes = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe9\xed\xf0\xf4\xf5\xff"
-    payloads = [bytes(chance.choices(telling_bytes, k=chance.randrange(7))) for _ in range(5000)]
-    assert evaluate(payload_text, payloads) == [payload.decode(errors="replace") for payload in payloads]
+    return [bytes(chance.choices(telling_bytes, k=chance.randrange(7))) for _ in range(20_000)]
+
+
+def test_bad_utf8_reads_as_in_python(evaluate, garbled):
+    assert evaluate(payload_text, garbled) == [payload.decode(errors="replace") for payload in garbled]
+
+
+def test_bad_utf8_inside_a_field_reads_as_in_python(spark, garbled):
+    cells = [cell(key(str(number)), b'{"message": "' + message + b'"}') for number, message in enumerate(garbled)]
+    messages = {int(row.h_id): row.message for row in flatten(frame(spark, cells, CELLS), SYSLOG).collect()}
+    assert messages == {number: message.decode(errors="replace") for number, message in enumerate(garbled)}
 
 
 def fields_by_python(document: str, paths: list[str]) -> list | None:
