@@ -1,8 +1,9 @@
 """Skills as vectors, close where the same members hold them, and the trades that they form.
 
-The axes are the leading eigenvectors of how the most held skills, the landmarks, go together. Every
-member is placed by their landmarks and every skill, however rare, by its members. The work is linear
-in the holdings, and only matrices whose size the parameters fix ever leave the executors.
+The axes are the leading eigenvectors of how the common skills, the landmarks, go together. Every
+member is placed by their skills and every skill, however rare, by its members. The work is linear
+in the holdings. At most ``1 / share`` skills can each have a given share of all holdings, and that
+bounds everything that leaves the executors.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from foldscan.functions.columns import most_frequent
 from foldscan.operators.groups import lookup, with_group_totals
-from foldscan.storage import cut_lineage
-from foldscan.terms.clusters import holdings
+from foldscan.operators.rows import with_column_once
+from foldscan.storage import cut_and_tally, cut_lineage
+from foldscan.terms.clusters import held_items
 
 # Added to a member's number of skills and to a skill's number of members, so that the short lists
 # and the rare skills, which say least, do not dominate once both are normalized.
@@ -27,73 +29,75 @@ _SKILL_DAMPING = 10
 # Weighted by full strength, the axis of sheer popularity would pull the largest trades together.
 _FULL_STRENGTH = 0.4
 
+# The weight of a member's hashed direction: so small that it decides only where no landmark does.
+_FALLBACK_WEIGHT = 1e-8
 
-def embed_skills(skills: DataFrame, dimensions: int = 32, n_landmarks: int = 1000) -> DataFrame:
+# However small the input, fewer members than this are a coincidence and no trade.
+_MIN_FOUNDER_MEMBERS = 3
+
+
+def embed_skills(skills: DataFrame, dimensions: int = 32, landmark_share: float = 1 / 4000) -> DataFrame:
     """``(skill_key, n_members, embedding)`` for every skill cluster; compare embeddings by dot product.
 
-    An embedding has length 1, or is all zeros if its members' other skills say nothing about the skill.
+    An embedding has length 1, or is all zeros if nobody holds the skill together with another.
     """
-    held = cut_lineage(holdings(skills).select("id", F.col("normalized").alias("skill_key")))
-    landmarks = held.groupBy("skill_key").count().orderBy(F.desc("count"), "skill_key").limit(n_landmarks).toArrow()
+    held, n_holdings = cut_and_tally(held_items(skills).toDF("id", "skill_key"), F.count("*"))
+    common = held.groupBy("skill_key").count().where(F.col("count") >= max(n_holdings * landmark_share, 2))
+    landmarks = common.toArrow().sort_by("skill_key")
     numbered = pa.table({"skill_key": landmarks["skill_key"], "landmark": np.arange(len(landmarks), dtype=np.int32)})
-    lists = cut_lineage(
-        held.join(F.broadcast(skills.sparkSession.createDataFrame(numbered)), "skill_key")
+    members = cut_lineage(
+        held.join(F.broadcast(skills.sparkSession.createDataFrame(numbered)), "skill_key", "left")
         .groupBy("id")
-        .agg(F.collect_list("landmark").alias("landmarks"))
+        .agg(
+            F.collect_list("landmark").alias("landmarks"),
+            F.min(F.xxhash64("skill_key")).alias("least_hash"),
+            F.count("*").alias("n_skills"),
+        )
+        .where(F.col("n_skills") > 1)
     )
-    axes = _leading_axes(_togetherness(lists, len(landmarks)), landmarks["count"].to_numpy(), dimensions)
-
-    @F.pandas_udf("array<float>")
-    def place(lists_of_landmarks: pd.Series) -> pd.Series:
-        sizes = lists_of_landmarks.map(len).to_numpy()
-        sums = np.add.reduceat(axes[np.concatenate(lists_of_landmarks.to_list())], np.cumsum(sizes) - sizes)
-        return pd.Series(list(sums / (sizes[:, None] + _LIST_DAMPING)))
-
+    axes = _leading_axes(_togetherness(members, len(landmarks)), landmarks["count"].to_numpy(), dimensions)
     return (
-        lookup(held, lists.select("id", place("landmarks").alias("position")), ["id"], "left")
+        lookup(held, members.select("id", _position(axes).alias("position")), ["id"], "left")
         .groupBy("skill_key")
-        .agg(F.count("*").alias("n_members"), _vector_sum(F.col("position"), dimensions).alias("sum"))
-        .withColumn("length", F.sqrt(F.aggregate("sum", F.lit(1e-24), lambda total, x: total + x * x)))
+        .agg(F.count("*").alias("n_members"), _vector_sum("position", dimensions).alias("sum"))
+        .withColumn("length", F.sqrt(F.aggregate("sum", F.lit(1e-36), lambda total, x: total + x * x)))
         .withColumn("embedding", F.transform("sum", lambda x: (x / F.col("length")).cast("float")))
         .select("skill_key", "n_members", "embedding")
     )
 
 
 def group_into_trades(
-    embedded: DataFrame, max_overlap: float = 0.5, n_seeds: int = 300, iterations: int = 2
+    embedded: DataFrame, min_affinity: float = 0.5, founder_share: float = 1 / 2500, iterations: int = 2
 ) -> DataFrame:
     """Assign every embedded skill to a ``trade``, named after the trade's most held skill.
 
-    This is spherical k-means that finds its own k: going down the ``n_seeds`` most held skills, one
-    starts a trade unless its cosine to an earlier start exceeds ``max_overlap``. ``affinity`` is the
-    cosine to the trade's centre. A skill about which nothing is known is a trade of its own.
+    This is spherical k-means that finds its own k: going down the skills that have ``founder_share``
+    of all holdings, each founds a trade unless its cosine to an earlier founder reaches ``min_affinity``.
+    ``affinity`` is the cosine to the trade's centre. A skill that is close to none is a trade of its own.
     """
-    embedded = cut_lineage(embedded)
-    placed = F.exists("embedding", lambda x: x != 0)
-    seeds = embedded.where(placed).orderBy(F.desc("n_members"), "skill_key").select("embedding").take(n_seeds)
+    embedded, n_holdings = cut_and_tally(embedded, F.sum("n_members"))
+    is_founder = F.col("n_members") >= max((n_holdings or 0) * founder_share, _MIN_FOUNDER_MEMBERS)
+    founders = embedded.where(is_founder & F.exists("embedding", lambda x: x != 0)).collect()
     centres = []
-    for (seed,) in seeds:
-        if all(np.dot(seed, centre) <= max_overlap for centre in centres):
-            centres.append(seed)
+    for founder in sorted(founders, key=lambda row: (-row.n_members, row.skill_key)):
+        if all(np.dot(founder.embedding, centre) < min_affinity for centre in centres):
+            centres.append(founder.embedding)
 
+    is_close = F.col("affinity") >= min_affinity
     for _ in range(iterations if centres else 0):
         weighted = F.transform("embedding", lambda x: x * F.sqrt("n_members"))
-        members = embedded.where(placed).select(_nearest(centres)["centre"].alias("centre"), weighted.alias("weighted"))
-        sums = members.groupBy("centre").agg(_vector_sum(F.col("weighted"), len(centres[0]))).collect()
+        close = _with_nearest(embedded, centres).where(is_close).withColumn("weighted", weighted)
+        sums = close.groupBy("centre").agg(_vector_sum("weighted", len(centres[0]))).collect()
         centres = [np.array(total) / np.linalg.norm(total) for _, total in sorted(sums)]
 
-    assigned = cut_lineage(embedded.where(placed).select("skill_key", "n_members", _nearest(centres).alias("nearest")))
-    trades = with_group_totals(
-        assigned.select("skill_key", "n_members", "nearest.*"),
-        ["centre"],
-        most_frequent("skill_key", "n_members").alias("trade"),
-        F.count("*").alias("trade_skills"),
-    )
-    alone = embedded.where(~placed).select("skill_key", "n_members", "skill_key", F.lit(1), F.lit(0.0))
+    assigned = cut_lineage(_with_nearest(embedded, centres).drop("embedding"))
+    name, size = most_frequent("skill_key", "n_members").alias("trade"), F.count("*").alias("trade_skills")
+    trades = with_group_totals(assigned.where(is_close), ["centre"], name, size)
+    alone = assigned.where(~is_close).select("skill_key", "n_members", "skill_key", F.lit(1), F.lit(0.0))
     return trades.select("skill_key", "n_members", "trade", "trade_skills", "affinity").union(alone)
 
 
-def _togetherness(lists: DataFrame, size: int) -> np.ndarray:
+def _togetherness(members: DataFrame, size: int) -> np.ndarray:
     """The landmarks' Gram matrix, with long lists weighing less. Each task sums its own share of it."""
 
     def partial_matrix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,7 +110,8 @@ def _togetherness(lists: DataFrame, size: int) -> np.ndarray:
         cells = np.flatnonzero(matrix)
         yield pd.DataFrame({"cell": cells, "weight": matrix.flat[cells]})
 
-    partials = lists.select("landmarks").mapInPandas(partial_matrix, "cell bigint, weight double")
+    lists = members.select("landmarks").where(F.size("landmarks") > 1)
+    partials = lists.mapInPandas(partial_matrix, "cell bigint, weight double")
     cells = partials.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
     matrix = np.zeros((size, size))
     matrix.flat[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
@@ -129,11 +134,32 @@ def _leading_axes(togetherness: np.ndarray, n_members: np.ndarray, dimensions: i
     return axes * with_others.any(axis=1, keepdims=True)
 
 
-def _vector_sum(vector: Column, dimensions: int) -> Column:
-    return F.array(*[F.coalesce(F.sum(vector[axis]), F.lit(0.0)) for axis in range(dimensions)])
+def _position(axes: np.ndarray) -> Column:
+    """Where a member lies: amid their landmarks, and without any in a direction hashed from their skills.
+
+    Members with similar skills mostly share their least hash, so a niche without landmarks still
+    gets a place of its own.
+    """
+
+    @F.pandas_udf("array<float>")
+    def position(landmarks: pd.Series, least_hash: pd.Series) -> pd.Series:
+        sizes = landmarks.map(len).to_numpy()
+        seeds = least_hash.to_numpy()[:, None] ^ np.arange(axes.shape[1])
+        sums = (pd.util.hash_array(seeds.ravel()).reshape(seeds.shape) % 2 - 0.5) * _FALLBACK_WEIGHT
+        np.add.at(sums, np.repeat(np.arange(len(sizes)), sizes), axes[np.concatenate(landmarks.to_list())])
+        return pd.Series(list(sums / (sizes[:, None] + _LIST_DAMPING)))
+
+    return position("landmarks", "least_hash")
+
+
+def _vector_sum(vector: str, dimensions: int) -> Column:
+    return F.array(*[F.zeroifnull(F.sum(F.get(vector, axis))) for axis in range(dimensions)])
 
 
-def _nearest(centres: list) -> Column:
+def _with_nearest(embedded: DataFrame, centres: list) -> DataFrame:
+    """Add the number of each skill's nearest ``centre``, and its cosine to it as ``affinity``."""
+    if not centres:
+        return embedded.withColumns({"centre": F.lit(0), "affinity": F.lit(0.0)})
     matrix = np.array(centres)
 
     @F.pandas_udf("centre int, affinity double")
@@ -141,4 +167,4 @@ def _nearest(centres: list) -> Column:
         cosines = np.stack(embeddings.to_list()) @ matrix.T
         return pd.DataFrame({"centre": cosines.argmax(axis=1), "affinity": cosines.max(axis=1)})
 
-    return nearest("embedding")
+    return with_column_once(embedded, "nearest", nearest("embedding")).select(*embedded.columns, "nearest.*")

@@ -15,7 +15,8 @@ from foldscan.operators.rows import with_column_once
 from foldscan.storage import cut_lineage
 
 CLUSTER = ("type", "normalized")
-SPELLING = ("type", "term")
+# The term comes first because Spark sorts fastest when the first key tells rows apart.
+SPELLING = ("term", "type")
 DOCUMENT_COLUMNS = ("preferred", "origin", "type", "normalized")
 DOCUMENT_SCHEMA = "preferred boolean, origin string, type string, normalized string"
 

@@ -142,7 +142,7 @@ def embedded(spark):
     for member in range(1500):
         trades = [member % 5] * 4 + [chance.randrange(5)] * (chance.random() < 0.3)
         rows += [(str(member), f"{trade} Skill {int(30 * chance.random() ** 2)}", "skills") for trade in trades]
-    return skill_space.embed_skills(frame(spark, rows, TERMS), dimensions=8, n_landmarks=60).checkpoint()
+    return skill_space.embed_skills(frame(spark, rows, TERMS), dimensions=8, landmark_share=0.0055).checkpoint()
 
 
 def test_skills_of_one_trade_lie_closer_than_any_of_different_trades(embedded):
@@ -171,6 +171,14 @@ def test_a_skill_that_half_the_members_hold_does_not_merge_the_large_trades(spar
     assert len(found) == len({trade for _, trade in found}) == 10
 
 
+def test_a_niche_without_any_common_skill_is_still_a_trade(spark):
+    common = [(str(member), f"{member % 2} common {n}", "skills") for member in range(400) for n in range(3)]
+    niche = [(f"rare {member}", f"niche {n}", "skills") for member in range(4) for n in range(4) if n != member]
+    vectors = skill_space.embed_skills(frame(spark, common + niche, TERMS), landmark_share=0.1)
+    grouped = skill_space.group_into_trades(vectors)
+    assert rows_of(grouped, "trade") == bag(*[("0 common 0",), ("1 common 0",)] * 3, *[("niche 0",)] * 4)
+
+
 def test_templates_mask_names_without_digits_and_fold_stack_traces(spark):
     names = ["ada", "bo", "cy", "di", "ed"]
     messages = {
