@@ -18,7 +18,9 @@ def out_of_fold_scores(rows: DataFrame, features: str, label: str, unit: Column,
     Rows are dealt into folds by ``unit``, and each fold is scored by a model of the other folds. So
     rows of one unit get the same model, and the scores of labelled rows measure its quality honestly.
     """
-    rows = cut_lineage(rows.withColumn("_fold", F.pmod(F.xxhash64(unit), F.lit(folds)).cast("int")))
+    dealt = rows.withColumn("_fold", F.pmod(F.xxhash64(unit), F.lit(folds)).cast("int"))
+    # Training passes over these rows many times, so their partitions are first brought to a sensible size.
+    rows = cut_lineage(dealt.hint("rebalance", "_fold"))
     examples = rows.where(F.col(label).isNotNull())
     sizes = {(fold, value): n for fold, value, n in examples.groupBy("_fold", label).count().collect()}
 

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from foldscan.operators.groups import lookup
 from foldscan.operators.rows import spread
-from foldscan.storage import cut_and_tally, cut_lineage
+from foldscan.storage import cut_and_tally
+
+# Every iteration starts its tasks anew, so a small graph is not spread thinner than this.
+_MIN_EDGES_PER_TASK = 25_000
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, lane_size: int = 100_000) -> DataFrame:
@@ -17,9 +20,9 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, lane_size
     The edges are partitioned once and stay put, so only scores are shuffled. A node with more than
     ``lane_size`` edges has them dealt into lanes, each of which gets a copy of its score.
     """
-    edges = cut_lineage(edges)
+    edges, n_edges = cut_and_tally(edges, F.count("*"))
     nodes, n_nodes = cut_and_tally(_nodes(edges, lane_size), F.greatest(F.count("*"), F.lit(1)))
-    links = spread(_laned(edges, nodes), "source", "lane").persist()
+    links = spread(_laned(edges, nodes), "source", "lane", at_most=n_edges // _MIN_EDGES_PER_TASK + 1).persist()
 
     common = 1 / n_nodes
     received = nodes.select("node", F.col("lanes").alias("target_lanes"), F.lit(0.0).alias("inflow"))

@@ -18,12 +18,13 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
+def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
+    """Hash rows over all shuffle partitions, or ``at_most`` so many, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, which understates the work of such a step.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, at_most or partitions), *keys)
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:

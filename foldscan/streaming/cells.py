@@ -129,30 +129,30 @@ class LiveVisits:
         self._visits.merge(differing.withColumns({"date": calendar_date(F.col("start_ms")), DELETED: F.isnull("n")}))
 
 
-def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS) -> DataStreamWriter:
+def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS, salts: int = 4) -> DataStreamWriter:
     """Append each failed request and severe entry of one host at most ``within_ms`` apart, once per pair.
 
     The streams are joined on host and time slot, so a busy host's state is spread over all tasks and
-    an event is compared with its close neighbours only.
+    an event is compared with its close neighbours only. A burst within one slot is split further:
+    each event has one of ``salts`` for its own side, and is copied to all salts of the other side.
     """
     time, width = F.col("h_timestamp"), 2 * within_ms + 1
+
+    def side(events: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            distinct_before_join(events.select("rowkey", "host", time))
+            .withColumn(f"{own}_salt", F.pmod(F.hash("rowkey"), F.lit(salts)))
+            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            .withColumnRenamed("rowkey", f"{own}_rowkey")
+        )
+
+    failures = side(log_versions(cells, FAILURE_LOG).where(has_status_class(F.col("status"), 5)), "request", "syslog")
+    faults = side(log_versions(cells, FAULT_LOG).where(is_severe()), "syslog", "request")
     slots_in_reach = F.sequence(floor_div(time - within_ms, width), floor_div(time + within_ms, width))
-    failures = (
-        log_versions(cells, FAILURE_LOG)
-        .where(has_status_class(F.col("status"), 5))
-        .select(F.col("rowkey").alias("request_rowkey"), "host", time.alias("failed_ms"))
-        .transform(distinct_before_join)
-        .withColumn("slot", floor_div(F.col("failed_ms"), width))
-    )
-    faults = (
-        log_versions(cells, FAULT_LOG)
-        .where(is_severe())
-        .select(F.col("rowkey").alias("syslog_rowkey"), "host", time)
-        .transform(distinct_before_join)
-        .withColumn("slot", F.explode(slots_in_reach))
-    )
     pairs = (
-        failures.join(faults, ["host", "slot"])
+        failures.withColumn("slot", floor_div(time, width))
+        .withColumnRenamed("h_timestamp", "failed_ms")
+        .join(faults.withColumn("slot", F.explode(slots_in_reach)), ["host", "slot", "request_salt", "syslog_salt"])
         .select("request_rowkey", "syslog_rowkey", "host", (time - F.col("failed_ms")).alias("offset_ms"))
         .where(F.abs("offset_ms") <= within_ms)
     )

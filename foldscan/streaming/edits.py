@@ -49,10 +49,14 @@ def maintain_index(edits: DataFrame, types: Sequence[str], index: LiveIndex, led
         )
         replace_folders(overruling, ledger, ["batch"])
 
-        recorded = read_or_empty(spark, ledger, LEDGER_SCHEMA).where(F.col("change") != 0)
-        moved = recorded.where(F.col("batch") == number).select(*SPELLING).distinct()
-        holders = lookup(recorded, moved, SPELLING, "left_semi").groupBy(*SPELLING).agg(F.sum("change").alias("n"))
-        index.apply(index.changes(with_key(holders)))
+        moved = (
+            read_or_empty(spark, ledger, LEDGER_SCHEMA)
+            .where(F.col("change") != 0)
+            .groupBy(*SPELLING)
+            .agg(F.sum("change").alias("n"), F.max("batch").alias("batch"))
+            .where(F.col("batch") == number)
+        )
+        index.apply(index.changes(with_key(moved.drop("batch"))))
 
     return for_each_batch(edits, update)
 
