@@ -55,14 +55,14 @@ def _offer_roots(links: DataFrame, seed: int, batches_at_once: int) -> DataFrame
             codes, nodes = pd.factorize(np.concatenate([batch[end].to_numpy() for end in "ab" for batch in run]))
             hashes = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
             order = np.argsort(hashes)
-            roots = order[_least_connected(*np.argsort(order)[codes].reshape(2, -1), size=len(nodes))]
+            roots = order[least_connected(*np.argsort(order)[codes].reshape(2, -1), size=len(nodes))]
             yield pd.DataFrame({"node": nodes[order], "root": nodes[roots], "hash": hashes[roots]})
 
     kind = dict(links.dtypes)["a"]
     return links.mapInPandas(on_partition, f"node {kind}, root {kind}, hash bigint")
 
 
-def _least_connected(one_end: np.ndarray, other_end: np.ndarray, size: int) -> np.ndarray:
+def least_connected(one_end: np.ndarray, other_end: np.ndarray, size: int) -> np.ndarray:
     """For each number below ``size``, the least one that the edges connect it to."""
     roots = np.arange(size)
     while not np.array_equal(left := roots[one_end], right := roots[other_end]):

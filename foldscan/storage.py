@@ -1,19 +1,25 @@
 """Durable working state on the cluster's shared file system.
 
 Everything that has to outlive an executor (checkpoints, intermediate tables, progress marks) is
-placed through this module. Nothing here deletes files.
+placed through this module. It removes only scratch tables that this process wrote itself.
 """
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, the shuffle files behind a written table stay until the JVM happens to collect garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that serves ``path``, and the path in its terms."""
@@ -41,6 +47,14 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, location = _locate(spark, path)
+    target = _locate(spark, new_path)[1]
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"cannot rename {path!r} to {new_path!r}")
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` has anything that a reader would see, as opposed to marks and staging files."""
     return any(not name.startswith(("_", ".")) for name in names_in(spark, folder))
@@ -71,11 +85,73 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`cut_lineage`, but as Parquet: the planner sees the true size and can prune columns."""
-    path = new_workspace(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Scratch:
+    """The owner of the scratch tables written inside its ``with`` block, which it removes at the end.
+
+    Tables written outside any block belong to the process, and go when it exits.
+    """
+
+    def __init__(self):
+        self._written = {}
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _owner.get()
+        _owner.set(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _owner.set(self._outer)
+        self.release_all()
+
+    def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Write ``rows`` as Parquet to a new folder, and read them from there."""
+        spark = rows.sparkSession
+        path = new_workspace(spark, "scratch")
+        with changed_settings(spark, _RELEASE_SHUFFLES):
+            rows.write.options(**(options or {})).parquet(path)
+        table = spark.read.schema(rows.schema).parquet(path)
+        self._written[table] = _locate(spark, path)
+        return table
+
+    def result(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """A table that outlives this block, because the enclosing owner gets it."""
+        return self._outer.table(rows, options)
+
+    def release(self, table: DataFrame) -> None:
+        """Remove one of this owner's tables early. Nothing may read it afterwards."""
+        file_system, location = self._written.pop(table)
+        file_system.delete(location, True)
+
+    def release_all(self) -> None:
+        """Remove all of this owner's tables, unless the JVM is gone already."""
+        with suppress(Py4JError, ConnectionError):
+            for table in list(self._written):
+                self.release(table)
+
+
+_owner: ContextVar[Scratch] = ContextVar("scratch_owner", default=Scratch())
+atexit.register(_owner.get().release_all)
+
+
+def as_scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like :func:`cut_lineage`, but as Parquet: the planner sees the true size and can prune columns.
+
+    The table lasts as long as the innermost open :class:`Scratch`.
+    """
+    return _owner.get().table(rows, options)
 
 
 class Tally:
