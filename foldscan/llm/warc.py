@@ -112,7 +112,7 @@ def write_archives(
     """
     time = F.lit(fetched_at).cast("timestamp")
     in_utc = F.timestamp_add("SECOND", F.coalesce(F.unix_seconds(time), F.lit(0)), F.lit("1970").cast("timestamp_ntz"))
-    date = F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
+    date = F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z")).alias("date")
     capture, payload = F.struct(F.col("page_id").cast("long").alias("page_id"), date, "url"), whole_text("html")
     captures = pages.select(capture, F.sha1(payload), payload.cast("binary")).toDF("capture", "digest", "payload")
     groups = captures.where(F.length("payload") >= min_shared_bytes).groupBy("digest")
