@@ -93,7 +93,8 @@ class _Level:
 
     def below(self) -> "_Level":
         """The level of the names. From two symbols ahead, its suffixes must not reach past this one's."""
-        return replace(self, number=self.number + 1, depth=(self.depth - 2) // 3, width=self.name_width)
+        width = min(3 * self.width, self.name_width)
+        return replace(self, number=self.number + 1, depth=(self.depth - 2) // 3, width=width)
 
     def _wanted(self, block: dict) -> np.ndarray:
         """The starts of the suffixes whose ranks the levels above depend on."""
@@ -226,14 +227,26 @@ class _SampleSort:
         return onto.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(receive, received)
 
 
+def _named_triples(blocks: DataFrame, level: _Level, sort: _SampleSort) -> DataFrame:
+    """The blocks of the level below. A triple is named by its rank, or by itself if that is no longer."""
+    if level.below().width < 3 * level.width:
+        named = sort.ranked(blocks, level.triples, byte_ranks, blocks.drop("symbols"))
+        return named.drop("repeated").withColumnRenamed("ranks", "symbols")
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_block(batches):
+            yield pa.RecordBatch.from_pylist([block | {"symbols": level.triples(block).tobytes()}])
+
+    return blocks.mapInArrow(name, blocks.schema)
+
+
 def _sort_level(blocks: DataFrame, level: _Level, sort: _SampleSort, onto: DataFrame, result: str) -> DataFrame:
     """The rows of ``onto`` with a ``result`` column of the sort of this level's wanted suffixes, stored."""
     with Scratch() as scratch:
         if level.depth <= _DIRECT_DEPTH:
             ranked = sort.ranked(blocks, level.prefixes, byte_ranks, onto)
         else:
-            named = sort.ranked(blocks, level.triples, byte_ranks, blocks.drop("symbols"))
-            names = scratch.table(named.drop("repeated").withColumnRenamed("ranks", "symbols"), LARGE_ROWS)
+            names = scratch.table(_named_triples(blocks, level, sort), LARGE_ROWS)
             with_sample_ranks = _sort_level(names, level.below(), sort, blocks, "ranks")
             scratch.release(names)
             ranked = sort.ranked(with_sample_ranks, level.merge_keys, level.merged_ranks, onto)

@@ -1,9 +1,9 @@
-"""Narrowing texts to the pieces in which a string of a given length can repeat, without losing any repeat.
+"""Choosing the windows of a corpus that a suffix array must hold for no repeat to be lost.
 
 Equal windows have the same minimizer, the inner gram of least hash (Schleimer, Wilkerson and Aiken,
-SIGMOD 2003). A window whose minimizer occurs nowhere else is therefore unique, and need not be sorted.
-
-A piece is the ``data`` from byte ``start`` of a document, and stands for the windows that lie wholly in it.
+SIGMOD 2003). A stretch is the consecutive windows that share one. Copies of a stretch are combined
+first, since only the earliest can be anyone's first occurrence. What then has a minimizer to itself
+equals nothing else, and all other stretches are suspects, to be sorted.
 """
 
 import math
@@ -12,21 +12,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.llm.arrays import binary_values, bytes_of, covered, offsets_of, ranges, run_starts, true_runs
+from foldscan.llm.arrays import binary_values, bytes_of, run_starts
 from foldscan.llm.corpus import IDENTITY, chunks
 
-_OCCURRENCE = np.dtype([("gram", "<u8"), ("owner", "<i8"), ("first", "<i4"), ("count", "<i4"), ("repeated", "?")])
+# Two stretches count as copies if their minimizers and the XXH3 digests of their bytes agree.
+_STRETCH = np.dtype(
+    [("minimizer", "<u4"), ("digest", "<u8"), *[(name, "<i8") for name in IDENTITY]]
+    + [("start", "<i4"), ("n_windows", "<i4"), ("copy", "?"), ("suspect", "?"), ("settled", "?")]
+)
+_PLACE = [*IDENTITY, "start"]
 
 # Any large odd number spreads differences towards the high bits.
 _MIXER = 0x9E3779B97F4A7C15
 
-_OCCURRENCES_PER_BUCKET = 1 << 19
+_STRETCHES_PER_BUCKET = 1 << 19
 _CACHED_BYTES = 1 << 15
-_MEAN_PIECE_WINDOWS = 512
-_MAX_PIECE_WINDOWS = 1 << 14
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
@@ -47,13 +51,25 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _shared(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value occurs more than once, and whether it is the one chosen to stand for its equals."""
-    order = np.argsort(values)
-    starts = run_starts(values[order])
-    shared, chosen = np.empty((2, len(values)), bool)
-    shared[order], chosen[order] = ~(starts & np.roll(starts, -1)), starts
-    return shared, chosen
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ values >> 32) * np.uint64(_MIXER)
+    return values ^ values >> 32
+
+
+def _compare(stretches: np.ndarray, minimizers: np.ndarray) -> np.ndarray:
+    """Flag the copies and the suspects, and return which stretches are not the first with their minimizer."""
+    order = np.argsort(minimizers)
+    leads = run_starts(minimizers[order])
+    rows = order[~(leads & np.roll(leads, -1))]
+    rows = rows[np.lexsort([*[stretches[name][rows] for name in reversed(["digest", *_PLACE])], minimizers[rows]])]
+    shared, leads = stretches.take(rows), run_starts(minimizers[rows])
+
+    originals, group = leads | run_starts(shared["digest"]), np.cumsum(leads) - 1
+    earliest = np.flatnonzero(originals)[np.cumsum(originals) - 1]
+    stretches["copy"][rows] |= np.any([shared[name] != shared[name][earliest] for name in _PLACE], axis=0)
+    stretches["suspect"][rows] = np.bincount(group, shared["suspect"] | originals & ~leads)[group] > 0
+    return np.bincount(rows[~leads], minlength=len(stretches)) > 0
 
 
 @dataclass(frozen=True)
@@ -80,88 +96,71 @@ class RepeatScreen:
             hashes.append(highest_minimum[found])
         return np.concatenate(positions), np.concatenate(hashes)
 
-    def _occurrences(self, pieces: pa.RecordBatch) -> np.ndarray:
-        """Each minimizer with the windows around it. Those that repeat within the chunk are sent only once."""
-        data, offsets = bytes_of(pieces["data"])
+    def _stretches(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches of some texts in order, and a well-mixed hash of each one's minimizer."""
+        data, offsets = bytes_of(texts["data"])
         positions, hashes = self._minimizers(data)
-        hashes = (hashes ^ hashes >> 29) * np.uint64(_MIXER)
+        # A gram takes over when it enters the window or, if the one before it is less, when that one leaves.
+        starts = positions - (self.length - self._gram)
+        starts[1:] = np.where(hashes[:-1] < hashes[1:], positions[:-1] + 1, starts[1:])
+        bounds = np.maximum.accumulate(np.append(starts, len(data)))
         row = np.searchsorted(offsets[:-1], positions, "right") - 1
-        first = np.maximum(positions - (self.length - self._gram), offsets[row])
-        end = np.minimum(positions, offsets[row + 1] - self.length) + 1
-        kept = (first < end) & ((hashes >> 8) % self.n_shares == self.share)
-        hashes, first, end = hashes[kept], first[kept], end[kept]
-
-        # The other occurrences are known to repeat. They travel as whole runs, under made-up hashes.
-        repeated, chosen = _shared(hashes)
-        run_first, run_end = true_runs(covered(first[~chosen], end[~chosen], len(data)))
-        first, end = np.append(first[chosen], run_first), np.append(end[chosen], run_end)
-        row = np.searchsorted(offsets, first, "right") - 1
-        found = np.empty(len(first), _OCCURRENCE)
-        found["owner"] = pieces["owner"].to_numpy()[row]
-        found["first"], found["count"] = first - offsets[row], end - first
-        made_up = (found["owner"][np.count_nonzero(chosen) :] ^ run_first << 20).view(np.uint64) * np.uint64(_MIXER)
-        found["gram"] = np.append(hashes[chosen], made_up)
-        found["repeated"] = np.append(repeated[chosen], np.ones(len(made_up), bool))
-        return found
-
-    def _suspects(self, pieces: DataFrame, n_bytes: int) -> DataFrame:
-        """Per ``owner``, the ranges of its ``windows`` whose minimizer occurs more than once."""
+        starts, ends = np.maximum(bounds[:-1], offsets[row]), np.minimum(bounds[1:], offsets[row + 1] - self.length + 1)
+        hashes = _scrambled(hashes)
+        kept = np.flatnonzero((starts < ends) & (hashes % self.n_shares == self.share))
+        starts, ends, row = starts[kept], ends[kept], row[kept]
+
+        found = np.zeros(len(kept), _STRETCH)
+        contents = map(data.tobytes().__getitem__, map(slice, starts.tolist(), (ends + self.length - 1).tolist()))
+        found["digest"] = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(kept))
+        found["start"], found["n_windows"] = starts - offsets[row], ends - starts
+        for name in IDENTITY:
+            found[name] = texts[name].to_numpy()[row]
+        return found, hashes[kept]
+
+    def _messages(self, texts: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
+        """A chunk's stretches, packed by bucket.
+
+        Only one per minimizer goes to that minimizer's bucket, so a frequent one burdens no task. The
+        others are settled already: neighbours with the same verdict are joined, and sent anywhere.
+        """
+        found, hashes = self._stretches(texts)
+        found["settled"] = _compare(found, hashes)
+        alike = ~np.any([run_starts(found[name]) for name in (*IDENTITY, "copy", "suspect", "settled")], axis=0)
+        adjacent = found["start"] == np.roll(found["start"] + found["n_windows"], 1)
+        firsts = np.flatnonzero(~(found["settled"] & alike & adjacent))
+        found["n_windows"][firsts] = np.add.reduceat(found["n_windows"], firsts)
+        found = found.take(firsts)
+        anywhere = _scrambled((found["doc_order"] ^ found["text_hash"] ^ firsts << 32).view(np.uint64))
+        hashes = np.where(found["settled"], anywhere, hashes[firsts])
+
+        found["minimizer"] = hashes
+        buckets = ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        starts = np.flatnonzero(run_starts(buckets[order]))
+        packed = binary_values(found.take(order), np.append(starts, len(found)))
+        return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), "stretches": packed})
+
+    def verdicts(self, texts: DataFrame, n_bytes: int) -> DataFrame:
+        """The windows from ``start`` up to ``end`` of each document that are a later ``copy``, or else suspects.
+
+        ``texts`` has each document's identity and its bytes as ``data``, about ``n_bytes`` in all.
+        """
         expected = 2 * n_bytes / (self.length - self._gram + 2) / self.n_shares
-        n_buckets = max(math.ceil(expected / _OCCURRENCES_PER_BUCKET), 1)
+        n_buckets = max(math.ceil(expected / _STRETCHES_PER_BUCKET), 1)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, "data"):
-                found = self._occurrences(chunk)
-                buckets = ((found["gram"] >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
-                order = np.argsort(buckets, kind="stable")
-                starts = np.flatnonzero(run_starts(buckets[order]))
-                packed = binary_values(found.take(order), np.append(starts, len(found)))
-                yield pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), "found": packed})
-
-        def compare(messages: pa.Table) -> pa.Table:
-            found = bytes_of(messages["found"])[0].view(_OCCURRENCE)
-            found = found[_shared(found["gram"].copy())[0] | found["repeated"]]
-            found = found.take(np.argsort(found["owner"]))
-            starts = np.flatnonzero(run_starts(found["owner"]))
-            windows = binary_values(np.stack([found["first"], found["count"]], axis=1), np.append(starts, len(found)))
-            return pa.table({"owner": found["owner"][starts], "windows": windows})
-
-        sent = pieces.select("owner", "data").mapInArrow(send, "bucket long, found binary")
-        suspects = sent.groupBy("bucket").applyInArrow(compare, "owner long, windows binary")
-        return suspects.groupBy("owner").agg(F.collect_list("windows").alias("windows"))
-
-    def _cut(self, pieces: pa.RecordBatch) -> pa.RecordBatch:
-        """The suspect windows as new pieces, which start where the content says, so that copies are cut alike."""
-        data, offsets = bytes_of(pieces["data"])
-        packed, bounds = bytes_of(pieces["windows"].flatten())
-        first, count = np.frombuffer(packed, "<i4").reshape(-1, 2).T
-        row = np.repeat(np.repeat(np.arange(len(pieces)), pieces["windows"].value_lengths()), np.diff(bounds) // 8)
-        limit = offsets[row + 1] - self.length + 1
-        first = np.minimum(offsets[row] + first, limit)
-        suspect = covered(first, np.minimum(first + count, limit), len(data))
-        starts, ends = true_runs(suspect)
-
-        marks = np.flatnonzero(_gram_hashes(data, min(self._gram, 16)) < (1 << 64) // _MEAN_PIECE_WINDOWS)
-        marks = marks[np.diff(marks, prepend=-self.length) >= self.length]
-        marks = marks[suspect[marks] & suspect[marks - 1] & (marks > 0)]
-        starts, ends = np.sort(np.append(starts, marks)), np.sort(np.append(ends, marks))
-        n_parts = -(-(ends - starts) // _MAX_PIECE_WINDOWS)
-        starts = np.repeat(starts, n_parts) + ranges(np.zeros_like(starts), n_parts) * _MAX_PIECE_WINDOWS
-        ends = np.minimum(np.repeat(ends, n_parts), starts + _MAX_PIECE_WINDOWS)
-
-        row, sizes = np.searchsorted(offsets, starts, "right") - 1, ends - starts + self.length - 1
-        cut = pieces.select(IDENTITY).take(row)
-        cut = cut.append_column("start", pa.array(pieces["start"].to_numpy()[row] + starts - offsets[row]))
-        return cut.append_column("data", binary_values(data[ranges(starts, sizes)], offsets_of(sizes)))
-
-    def narrowed(self, pieces: DataFrame, n_bytes: int) -> DataFrame:
-        """Pieces of bounded size that hold every window of ``pieces`` which equals another, each window once."""
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(self._cut, chunks(batches, "data"))
-
-        # Pieces that happen to share an owner only get each other's suspect windows on top of their own.
-        owner = F.col("doc_order").bitwiseXOR(F.shiftleft("start", 36))
-        owned = pieces.where(F.length("data") >= self.length).withColumn("owner", owner)
-        suspected = owned.join(self._suspects(owned, n_bytes), "owner")
-        return suspected.mapInArrow(cut, "doc_order long, text_hash long, start long, data binary")
+            return (self._messages(chunk, n_buckets) for chunk in chunks(batches, "data"))
+
+        def judge(messages: pa.Table) -> pa.Table:
+            found = bytes_of(messages["stretches"])[0].view(_STRETCH)
+            settled, asking = found.compress(found["settled"]), found.compress(~found["settled"])
+            _compare(asking, asking["minimizer"].copy())
+            found = np.concatenate([part.compress(part["copy"] | part["suspect"]) for part in (settled, asking)])
+            starts = found["start"].astype(np.int64)
+            windows = {"start": starts, "end": starts + found["n_windows"]}
+            return pa.table({**{name: found[name] for name in (*IDENTITY, "copy")}, **windows})
+
+        sent = texts.where(F.length("data") >= self.length).mapInArrow(send, "bucket long, stretches binary")
+        schema = "doc_order long, text_hash long, copy boolean, start long, end long"
+        return sent.groupBy("bucket").applyInArrow(judge, schema)

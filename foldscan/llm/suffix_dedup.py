@@ -1,8 +1,8 @@
 """Removing repeated passages with a suffix array (after Lee and others, ACL 2022).
 
 Suffixes that start with the same ``min_bytes`` bytes are neighbours in the array, and all but the
-earliest of them mark those bytes for removal. Two exact reductions keep the array small: windows that
-provably occur once stay out of it, and a piece of text with many copies enters it once.
+earliest of them mark those bytes for removal. A screen keeps the array small: a stretch of text with
+many copies enters it at most once, and windows that can equal no other stay out of it.
 """
 
 import math
@@ -15,29 +15,48 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldscan.functions.columns import bind, sum_if
 from foldscan.llm.arrays import binary_values, bytes_of, covered, true_runs
 from foldscan.llm.corpus import IDENTITY, chunks, identified, joined_bytes, whole_text
 from foldscan.llm.difference_cover import LARGE_ROWS, MAX_BUCKETS, sort_suffixes
 from foldscan.llm.repeat_screen import RepeatScreen
-from foldscan.operators.rows import with_column_once
 from foldscan.storage import Scratch, Tally, as_scratch_table
 
 _PLACE = [*IDENTITY, "start"]
 _PIECE = np.dtype([(name, "<i8") for name in (*_PLACE, "offset")])
+_PIECE_WINDOWS = 1 << 14
 
-# A share's pieces are short, so their overlap makes all shares together up to this many times as large.
-_SHARE_GROWTH = 8
+# A share's pieces are shorter, so their overlap makes all shares together a few times as large as the whole.
+_SHARE_GROWTH = 4
 
 
-def _distinct_pieces(pieces: DataFrame) -> tuple[DataFrame, int, DataFrame]:
-    """The earliest of equal pieces, their bytes in all, and the spans of the later ones."""
-    with Scratch() as scratch:
-        pieces = scratch.table(pieces)
-        earliest = pieces.groupBy("data").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*", "data")
-        tally = Tally(earliest, n_bytes=F.sum(F.length("data")))
-        distinct = scratch.result(tally.rows)
-        spans = pieces.select(*_PLACE, (F.col("start") + F.length("data")).alias("end"))
-        return distinct, tally.totals()["n_bytes"] or 0, scratch.result(spans.join(distinct, _PLACE, "left_anti"))
+def _runs(spans: DataFrame, *keys: str) -> DataFrame:
+    """Per document and ``keys``, the maximal runs from ``start`` to ``end`` that the spans cover."""
+    in_order = Window.partitionBy(*IDENTITY, *keys).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    runs = opening.withColumn("run", F.sum("opens").over(in_order)).groupBy(*IDENTITY, *keys, "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+def _pieces(texts: DataFrame, windows: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``data`` under runs of windows, in pieces of bounded size that hold each window once."""
+    first = F.explode(F.sequence("start", F.col("end") - 1, F.lit(_PIECE_WINDOWS)))
+    parts = windows.withColumn("start", first).withColumn("end", F.least("end", F.col("start") + _PIECE_WINDOWS))
+
+    def cut(data: Column) -> Column:
+        def piece(span: Column) -> Column:
+            size = span.end - span.start + min_bytes - 1
+            return F.struct(span.start, F.substring(data, span.start.cast("int") + 1, size.cast("int")))
+
+        return F.transform("spans", piece)
+
+    located = texts.join(_per_document(parts), IDENTITY)
+    return located.select(*IDENTITY, F.inline(bind(F.col("data"), cut))).toDF(*_PLACE, "data")
 
 
 def _blocks(pieces: DataFrame, min_bytes: int, n_bytes: int, block_bytes: int) -> DataFrame:
@@ -81,32 +100,24 @@ def _repeated_spans(
     texts: DataFrame, n_bytes: int, screen: RepeatScreen, block_bytes: int, max_blocks: int
 ) -> DataFrame:
     """Spans that together cover exactly the repeats among the screen's windows."""
+    end_of_bytes = F.col("end") + screen.length - 1
     with Scratch() as scratch:
-        pieces, size, spans = texts, n_bytes, []
-        # The second screening drops the pieces that resembled nothing but their own copies.
-        for _ in range(2):
-            pieces, size, copies = _distinct_pieces(screen.narrowed(pieces, size))
-            spans.append(copies)
+        to_sort = sum_if(~F.col("copy"), "size")
+        runs = _runs(screen.verdicts(texts, n_bytes), "copy").withColumn("size", end_of_bytes - F.col("start"))
+        tally = Tally(runs, size=to_sort)
+        windows, size = scratch.table(tally.rows), tally.totals()["size"] or 0
+        spans = [windows.where("copy").select(*_PLACE, end_of_bytes.alias("end"))]
         n_arrays = math.ceil(size / (block_bytes * max_blocks))
         if n_arrays > 1 and screen.n_shares == 1:
             n_shares = _SHARE_GROWTH * n_arrays
             shares = (RepeatScreen(screen.length, share, n_shares) for share in range(n_shares))
-            spans += [_repeated_spans(pieces, size, share, block_bytes, max_blocks) for share in shares]
+            spans = [_repeated_spans(texts, n_bytes, share, block_bytes, max_blocks) for share in shares]
         elif n_arrays:
+            pieces = scratch.table(_pieces(texts, windows.where(~F.col("copy")), screen.length).dropDuplicates(_PLACE))
             spans.append(_spans_by_suffix_array(pieces, screen.length, size, block_bytes))
         return scratch.result(reduce(DataFrame.unionByName, spans))
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Per document, the sorted array ``spans`` of the maximal runs that its spans cover."""
-    in_order = Window.partitionBy(*IDENTITY).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-    runs = opening.withColumn("run", F.sum("opens").over(in_order)).groupBy(*IDENTITY, "run")
-    merged = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    return merged.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
-
-
 def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
     """The bytes between the spans, on request without what is left of characters that a span cuts through."""
 
@@ -144,17 +155,16 @@ def remove_repeats(
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     rows, data = identified(docs), whole_text("document.text").cast("binary")
-    texts = rows.select(*IDENTITY, F.lit(0).cast("long").alias("start"), data.alias("data"))
+    texts = rows.select(*IDENTITY, data.alias("data"))
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     found = _repeated_spans(texts, n_bytes, RepeatScreen(min_bytes), block_bytes, max_blocks)
-    cut = with_column_once(rows.join(_merged(found), IDENTITY, "left"), "data", data)
     spans = F.coalesce("spans", F.array())
-    return cut.select(
+    return rows.join(_per_document(_runs(found)), IDENTITY, "left").select(
         "document",
-        F.length("data").cast("long").alias("n_bytes"),
+        F.length(data).cast("long").alias("n_bytes"),
         spans.alias("spans"),
-        _outside(F.col("data"), spans, whole_characters=False).alias("kept_bytes"),
-        _outside(F.col("data"), spans, whole_characters=True).cast("string").alias("kept_text"),
+        bind(data, lambda whole: _outside(whole, spans, whole_characters=False)).alias("kept_bytes"),
+        bind(data, lambda whole: _outside(whole, spans, whole_characters=True)).cast("string").alias("kept_text"),
     )
 
 
