@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldscan.functions.columns import choose
+from foldscan.functions.columns import choose, floor_div
 from foldscan.functions.keys import has_hyphenated_host, is_event_key, whole_host
+from foldscan.functions.times import HOUR_MS
 from foldscan.logs.events import CELL, current, decode, event_line, with_envelope, with_values
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.quarantine import Quarantine
+from foldscan.operators.groups import lookup
 from foldscan.sinks.folders import stage
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
-from foldscan.sources.event_store import log_cells
-from foldscan.storage import ProgressMarks, cut_lineage
+from foldscan.sources.event_store import LOG_FAMILY, log_cells
+from foldscan.storage import ProgressMarks, Scratch, Tally, cut_lineage
 
 HEADER_SCHEMA = (
     "rowkey string, qualifier string, cell_ts bigint, replaced boolean, "
@@ -34,6 +36,8 @@ class EventArchive:
         schema = ", ".join([HEADER_SCHEMA, *[f"`{name}` string" for name in self._fields]])
         self._table = KeyedTable(spark, path, schema, CELL, ("h_type", "h_yearmonthday"), keep_tombstones=True)
         self._positions = ProgressMarks(spark, f"{path}/_read_until")
+        checksums = "hour bigint, n_cells bigint, checksum bigint, family string"
+        self._hours = KeyedTable(spark, f"{path}/_read_hours", checksums, ("hour",), ("family",))
 
     def read(self) -> DataFrame:
         """The archived events. Fields that an event's format lacks are null."""
@@ -47,8 +51,7 @@ class EventArchive:
     def merge(self, versions: DataFrame) -> None:
         """Insert, replace or delete by one version per cell, with its ``values`` or null if broken.
 
-        A version that is not newer than the archived one changes nothing, not even a folder's files.
-        A date that only gains events is appended to, and only one that loses or changes some is rewritten.
+        Only what changes is written, and a version that is not newer than the archived one changes nothing.
         """
         changes = with_envelope(versions).withColumns(
             {
@@ -63,14 +66,13 @@ class EventArchive:
             return
 
         changes, in_their_folders = stage(changes.drop("values", "payload"), self._table.folder_by)
-        archived = self._table.stored().where(in_their_folders).select(*CELL, "cell_ts", DELETED)
-        is_new = F.isnull("archived_ts")
+        archived = self._table.stored(in_their_folders).select(*CELL, "cell_ts", DELETED)
         newer = (
             changes.join(archived.toDF(*CELL, "archived_ts", "was_deleted"), list(CELL), "left")
-            .where(is_new | (F.col("cell_ts") > F.col("archived_ts")))
+            .where(F.isnull("archived_ts") | (F.col("cell_ts") > F.col("archived_ts")))
             .withColumn("replaced", F.col("was_deleted").eqNullSafe(False))
         )
-        self._table.merge(newer, is_new)
+        self._table.merge(newer)
 
     def archivable(self, cells: DataFrame) -> DataFrame:
         """The log cells whose names give them a place in this archive, whatever their payload."""
@@ -83,25 +85,32 @@ class EventArchive:
         self.merge(self.archivable(decoded))
 
     def read_position(self) -> int | None:
-        """The ``cell_ts`` at which the next :meth:`catch_up` starts; none before the first."""
+        """The ``cell_ts`` up to which :meth:`catch_up` has read; none before its first call."""
         return max(map(int, self._positions.names()), default=None)
 
     def catch_up(self, cells: DataFrame, until: int | None = None) -> None:
-        """Merge the cells written since the last call and before ``until``, then store the position.
+        """Merge the cells, or those stamped before ``until``, that earlier calls have not seen.
 
-        Without ``until`` all are taken, and the next call starts at the newest of them, since more
-        may yet be written in that millisecond. Merging a cell twice changes nothing.
+        A cell can arrive with a stamp below the position, since writers' clocks differ. So the archive
+        remembers a checksum of the cells that it has read of each hour, and merges the hours that differ
+        from it. Finding them reads no payload, and merging a cell twice changes nothing.
         """
         written = F.col("cell_ts")
-        fresh = self.archivable(log_cells(cells))
-        if (position := self.read_position()) is not None:
-            fresh = fresh.where(written >= position)
-        reached = fresh.agg(F.max(written)).first()[0] if until is None else until
-        if reached is None:
-            return
-        fresh = fresh.where(written <= reached if until is None else written < until)
-        self.merge(current(with_values(fresh, self.formats).drop("payload")))
-        self._positions.add(str(reached))
+        versions = self.archivable(log_cells(cells)).withColumn("hour", floor_div(written, HOUR_MS))
+        versions = versions if until is None else versions.where(written < until)
+        checksums = F.count("*").alias("n_cells"), F.sum(F.hash(*CELL, written)).alias("checksum")
+        hours = versions.groupBy("hour").agg(*checksums, F.max(written).alias("last_ts"))
+        changed = hours.join(self._hours.read(), ["hour", "n_cells", "checksum"], "left_anti")
+        tally = Tally(changed, first_hour=F.min("hour"), last_ts=F.max("last_ts"))
+        with Scratch() as scratch:
+            changed, extent = scratch.table(tally.rows), tally.totals()
+            if extent["last_ts"] is None:
+                return
+            recent = versions.where(written >= extent["first_hour"] * HOUR_MS)
+            fresh = lookup(recent, changed.select("hour"), ["hour"], "left_semi").drop("hour")
+            self.merge(current(with_values(fresh, self.formats).drop("payload")))
+            self._positions.add(str(extent["last_ts"] if until is None else until))
+            self._hours.merge(changed.withColumn("family", F.lit(LOG_FAMILY)))
 
     def _field(self, name: str) -> Column:
         places = {each.qualifier: each.fields.index(name) for each in self.formats if name in each.fields}

@@ -11,7 +11,7 @@ from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.migration import Migration
 from foldscan.logs.quarantine import Quarantine
 from foldscan.logs.text_archive import TextArchive
-from foldscan.sinks.folders import publish
+from foldscan.sinks.folders import every_folder, publish
 from foldscan.sources.event_store import LOG_FAMILY, log_cells
 
 CLASSES = ("n_repeated", "n_superseded", "n_empty", "n_unrouted", "n_rejected", "n_archived")
@@ -61,7 +61,8 @@ def balance_sheet(
 
 def certify(sheet: DataFrame, report: str) -> DataFrame:
     """Write a balance sheet to ``report`` and return it; raise ``UnbalancedMigration`` if it is off."""
-    written = publish(sheet.withColumn("family", F.lit(LOG_FAMILY)), report, ["family"], "json").drop("family")
+    sheet = sheet.withColumn("family", F.lit(LOG_FAMILY))
+    written = publish(sheet, report, ["family"], "json", owns=every_folder).drop("family")
     if not written.where(~F.col("balanced")).isEmpty():
         raise UnbalancedMigration(f"some stored rows are not accounted for; see {report}")
     return written

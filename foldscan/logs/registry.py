@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldscan.logs.events import CELL, current_events, event_line, with_envelope
 from foldscan.logs.formats import PathFormat, qualifiers_of
-from foldscan.sinks.folders import gather, replace_folders
+from foldscan.sinks.folders import every_folder, gather, replace_folders
 from foldscan.sources.event_store import LOG_FAMILY, log_cells
 from foldscan.sources.files import read_or_empty, require_columns
 from foldscan.storage import Tally
@@ -47,15 +47,15 @@ def migrate_registered(cells: DataFrame, registry: DataFrame, output: str) -> No
     """
     formats = registered_formats(registry)
     if formats:
-        folders = ["qualifier", "h_yearmonthday"]
+        folders, qualifiers = ["qualifier", "h_yearmonthday"], qualifiers_of(formats)
         lines = with_envelope(current_events(cells, formats)).select(*CELL, "h_yearmonthday", event_line())
-        replace_folders(gather(lines, folders), f"{output}/lines", folders)
+        replace_folders(gather(lines, folders), f"{output}/lines", folders, owns=lambda name, date: name in qualifiers)
 
     registered = F.col("qualifier").isin(qualifiers_of(formats))
     stored = log_cells(cells).groupBy("qualifier").agg(F.count("*").alias("n_rows"))
     coverage = stored.withColumns({"family": F.lit(LOG_FAMILY), "registered": registered})
     tally = Tally(coverage, unregistered=F.count_if(~F.col("registered")))
-    replace_folders(tally.rows, f"{output}/coverage", ["family"])
+    replace_folders(tally.rows, f"{output}/coverage", ["family"], owns=every_folder)
     if n_unregistered := tally.totals()["unregistered"]:
         log.warning("%d stored qualifiers are not registered; see %s/coverage", n_unregistered, output)
 

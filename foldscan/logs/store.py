@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldscan.functions.keys import TIME_DIGITS, rowkey_segment
 from foldscan.functions.text import is_digits
 from foldscan.operators.groups import lookup, newest
-from foldscan.sinks.folders import publish
+from foldscan.sinks.folders import every_folder, publish
 from foldscan.sources.event_store import SCANNED_QUALIFIERS, log_cells
 from foldscan.sources.key_scan import SALTS, KeyScan
 
@@ -41,7 +41,7 @@ def compact_store(cells: DataFrame, output: str) -> DataFrame:
     Every file and row group then covers a narrow key range, and a scan skips all others.
     """
     in_key_order = newest(cells, ADDRESS, "cell_ts").orderBy("family", "rowkey", "qualifier")
-    return publish(in_key_order, output, ["family"])
+    return publish(in_key_order, output, ["family"], owns=every_folder)
 
 
 def scan_rows(cells: DataFrame, scan: KeyScan, qualifiers: Sequence[str] = SCANNED_QUALIFIERS) -> DataFrame:

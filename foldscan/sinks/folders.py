@@ -1,13 +1,25 @@
 """Partitioned output that a rerun replaces folder by folder."""
 
-import secrets
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldscan.sources.files import read_or_empty, schema_of, spark_format
-from foldscan.storage import cut_and_tally
+from foldscan.storage import Tally, cut_and_tally, names_in, rename
+
+# Readers skip what starts with an underscore. Whoever owns the output decides when this folder is cleared.
+RETIRED = "_retired"
+
+# Says from a folder's values, as text, whether a job answers for all that is in it.
+Ownership = Callable[..., bool]
+
+
+def every_folder(*values: str) -> bool:
+    """The ownership of a job that always writes its whole table."""
+    return True
 
 
 def gather(rows: DataFrame, folder_by: Sequence[str]) -> DataFrame:
@@ -19,27 +31,50 @@ def gather(rows: DataFrame, folder_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folder_by)
 
 
-def replace_folders(rows: DataFrame, path: str, folder_by: Sequence[str], file_format: str = "parquet") -> None:
-    """Write one folder per value of ``folder_by``, replacing only the folders that receive rows.
+def stored_folders(spark: SparkSession, path: str, folder_by: Sequence[str]) -> dict[tuple[str, ...], str]:
+    """The ``column=value`` folders of a table by their values, as paths below ``path``."""
+    folders = {(): ""}
+    for column in folder_by:
+        folders = {
+            (*values, unquote(name.removeprefix(f"{column}="))): f"{parent}/{name}"
+            for values, parent in folders.items()
+            for name in names_in(spark, path + parent)
+            if name.startswith(f"{column}=")
+        }
+    return folders
+
 
-    Whatever else lies under ``path`` stays.
+def retire(spark: SparkSession, path: str, folders: Iterable[str]) -> None:
+    """Take folders, given as paths below ``path``, out of its table. Their files are kept under ``_retired``."""
+    shelf = f"{path}/{RETIRED}/{uuid.uuid4().hex}"
+    for folder in folders:
+        rename(spark, path + folder, shelf + folder)
+
+
+def replace_folders(
+    rows: DataFrame, path: str, folder_by: Sequence[str], file_format: str = "parquet", owns: Ownership | None = None
+) -> None:
+    """Write one folder per value of ``folder_by``, replacing the folders that receive rows.
+
+    Folders that receive none are retired if the job ``owns`` them. Whatever else lies under ``path`` stays.
     """
     if not folder_by:
         raise ValueError("name at least one column to form folders by")
-    writer = rows.write.format(spark_format(file_format)).partitionBy(*folder_by)
+    stored = stored_folders(rows.sparkSession, path, folder_by) if owns else {}
+    owned = {values: folder for values, folder in stored.items() if owns(*values)}
+    tally = Tally(rows, filled=F.collect_set(F.array(*[F.col(name).cast("string") for name in folder_by])))
+    writer = (tally.rows if owned else rows).write.format(spark_format(file_format)).partitionBy(*folder_by)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
+    if owned:
+        filled = set(map(tuple, tally.totals()["filled"]))
+        retire(rows.sparkSession, path, [folder for values, folder in owned.items() if values not in filled])
 
 
-def append_to_folders(rows: DataFrame, path: str, folder_by: Sequence[str]) -> None:
-    """Add Parquet files to one folder per value of ``folder_by``, and leave the files that are there alone."""
-    # Hadoop commits all it finds under a job's attempt number, so a shared one would revive a killed job's files.
-    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-    writer.partitionBy(*folder_by).mode("append").parquet(path)
-
-
-def publish(rows: DataFrame, path: str, folder_by: Sequence[str], file_format: str = "parquet") -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, folder_by: Sequence[str], file_format: str = "parquet", owns: Ownership | None = None
+) -> DataFrame:
     """Write ``rows`` with :func:`replace_folders`, and return the table as its readers will see it."""
-    replace_folders(rows, path, folder_by, file_format)
+    replace_folders(rows, path, folder_by, file_format, owns)
     return read_or_empty(rows.sparkSession, path, schema_of(dict(rows.dtypes)), file_format)
 
 

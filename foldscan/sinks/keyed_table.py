@@ -1,24 +1,42 @@
-"""Upserts and deletes on a partitioned Parquet table."""
+"""Upserts and deletes on Parquet files that are only ever added, never rewritten."""
 
+import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from foldscan.sinks.folders import append_to_folders, folder_name, gather, replace_folders
-from foldscan.sources.files import read_or_empty
-from foldscan.storage import Tally, cut_lineage, holds_data
+from foldscan.operators.groups import newest
+from foldscan.sinks.folders import gather
+from foldscan.sources.files import no_rows
+from foldscan.storage import ProgressMarks, Tally
 
 DELETED = "deleted"
 
+# A commit is compacted with those after it once they are this many, and have this many times its rows.
+_FOLLOWERS = 3
+
+
+class _Commit(NamedTuple):
+    """The folder that holds the merges numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+    n_rows: int
+    folder: str
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, of which a merge touches only the folders that it changes.
+    """A table with one row per key, to which a merge costs only the rows that it changes.
+
+    Each merge writes its rows and tombstones to a new folder, which counts from the moment that it is
+    marked in ``_commits``. So a job may stop anywhere without harm. A read takes each key's newest row.
+    Compaction writes a new folder too, and leaves the old ones to readers that are still at work.
 
-    A key must always fall into the same folder, and one job at a time may write. A deleted row is
-    stored as a tombstone, so that a folder which loses its last row is still replaced. Tombstones
-    go at their folder's next rewrite unless ``keep_tombstones`` is set.
+    Keys are never null, a key always has the same values of ``folder_by``, and one job at a time may write.
     """
 
     spark: SparkSession
@@ -28,47 +46,94 @@ class KeyedTable:
     folder_by: tuple[str, ...]
     keep_tombstones: bool = False
 
+    @property
+    def _marks(self) -> ProgressMarks:
+        return ProgressMarks(self.spark, f"{self.path}/_commits")
+
+    def _commits(self) -> list[_Commit]:
+        """The commits that no compaction has replaced, oldest first."""
+        marked = [_Commit(*map(int, name.split(".")[:3]), name.split(".")[3]) for name in self._marks.names()]
+        live = []
+        for commit in sorted(marked, key=lambda each: (each.first, -each.last)):
+            if not live or commit.first > live[-1].last:
+                live.append(commit)
+        return live
+
     def exists(self) -> bool:
         """Whether anything was ever merged."""
-        return holds_data(self.spark, self.path)
+        return bool(self._marks.names())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.stored().where(~F.col(DELETED)).drop(DELETED)
+    def has_merged(self, number: int) -> bool:
+        """Whether the merge of this number, or a later one, is in the table."""
+        return any(commit.last >= number for commit in self._commits())
 
-    def stored(self) -> DataFrame:
-        """The current rows and the tombstones, told apart by ``deleted``."""
-        return read_or_empty(self.spark, self.path, f"{self.schema}, {DELETED} boolean")
+    def live_folders(self) -> list[str]:
+        """The folders that readers need. The table's owner may remove every other ``commit=`` folder."""
+        return [self._folder(commit.folder) for commit in self._commits()]
 
-    def merge(self, changes: DataFrame, is_new: Column | None = None) -> DataFrame:
-        """Store ``changes``, at most one per key; those flagged ``deleted`` remove their key.
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, optionally only ``where`` a condition on key and folder columns holds."""
+        return self.stored(where).where(~F.col(DELETED)).drop(DELETED)
 
-        A caller who knows which keys are not stored yet says so with ``is_new``. A folder that gets
-        only such keys is appended to instead of being rewritten.
+    def stored(self, where: Column | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the tombstones, which ``deleted`` tells apart."""
+        return self._current(self._commits(), where)
+
+    def merge(self, changes: DataFrame, number: int | None = None) -> None:
+        """Store ``changes``, at most one per key; those flagged ``deleted`` remove their key.
 
-        Changes are often computed from the table itself, so they are returned as they were before
-        the merge. Merging them again gives the same table, so an interrupted merge is repeated.
+        A stream passes its batch's ``number``, and a batch that is in the table already is ignored.
         """
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        stored = self.stored()
-        if not self.exists():
-            self._append(changes.to(stored.schema))
-            return changes
-
-        folder = folder_name(self.folder_by)
-        rewritten_folder = folder if is_new is None else F.when(~is_new, folder)
-        tally = Tally(changes, touched=F.collect_set(folder), rewritten=F.collect_set(rewritten_folder))
-        changes, folders = cut_lineage(tally.rows), tally.totals()
-        rows, rewritten = changes.to(stored.schema), folder.isin(folders["rewritten"])
-        if folders["rewritten"]:
-            kept = stored if self.keep_tombstones else stored.where(~F.col(DELETED))
-            unchanged = kept.where(rewritten).join(rows, list(self.keys), "left_anti")
-            merged = rows.where(rewritten).unionByName(unchanged)
-            replace_folders(gather(merged, self.folder_by), self.path, self.folder_by)
-        if len(folders["touched"]) > len(folders["rewritten"]):
-            self._append(rows.where(~rewritten))
-        return changes
-
-    def _append(self, rows: DataFrame) -> None:
-        append_to_folders(gather(rows, self.folder_by), self.path, self.folder_by)
+        commits = self._commits()
+        following = commits[-1].last + 1 if commits else 0
+        number = following if number is None else number
+        if number < following:
+            return
+        flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
+        self._commit(flagged, number, number)
+        commits = self._commits()
+        for place, commit in enumerate(commits[:-_FOLLOWERS]):
+            if sum(later.n_rows for later in commits[place + 1 :]) >= _FOLLOWERS * commit.n_rows:
+                self._compact(commits[place:], is_whole=place == 0)
+                break
+
+    def compact(self) -> None:
+        """Bring the whole table into one folder. Merges do so by themselves as their rows outgrow the rest."""
+        if len(commits := self._commits()) > 1:
+            self._compact(commits, is_whole=True)
+
+    def _compact(self, commits: list[_Commit], is_whole: bool) -> None:
+        rows = self._current(commits)
+        needed = rows.where(~F.col(DELETED)) if is_whole and not self.keep_tombstones else rows
+        self._commit(needed, commits[0].first, commits[-1].last)
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        # Names sort by age, and an attempt that fails shares its folder with no other.
+        folder = f"{last:012}-{uuid.uuid4().hex}"
+        tally = Tally(gather(rows.to(self._stored_schema()), self.folder_by), n_rows=F.count("*"))
+        tally.rows.write.partitionBy(*self.folder_by).parquet(self._folder(folder))
+        if (n_rows := tally.totals()["n_rows"]) or first < last:
+            self._marks.add(".".join(map(str, _Commit(first, last, n_rows, folder))))
+
+    def _current(self, commits: list[_Commit], where: Column | None = None) -> DataFrame:
+        """Each key's newest row. The oldest commit, as a rule the largest, only has keys taken out of it."""
+        commits = [commit for commit in commits if commit.n_rows]
+        if not commits:
+            return no_rows(self.spark, self._stored_schema().toDDL())
+        rows = self._scan(commits[:1], where)
+        if len(commits) > 1:
+            later = self._scan(commits[1:], where)
+            latest = newest(later, list(dict.fromkeys(self.keys + self.folder_by)), "commit") if commits[2:] else later
+            rows = rows.join(later, list(self.keys), "left_anti").unionByName(latest)
+        return rows.select(*[f"`{name}`" for name in self._stored_schema().names])
+
+    def _scan(self, commits: list[_Commit], where: Column | None) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema().add("commit", "string")).option("basePath", self.path)
+        rows = reader.parquet(*[self._folder(commit.folder) for commit in commits])
+        return rows if where is None else rows.where(where)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/commit={name}"
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, {DELETED} boolean")

@@ -33,10 +33,15 @@ def read_file(spark: SparkSession, path: str, file_format: str | None = None, sc
     return spark.read.load(path, spark_format(file_format or FORMAT_BY_EXTENSION.get(extension, "parquet")), schema)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.range(0).selectExpr(f"cast(null as struct<{schema}>) as row").select("row.*").limit(0)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """Read a job's output with its declared schema; output that was never written has no rows."""
     if not holds_data(spark, path):
-        return spark.range(0).selectExpr(f"cast(null as struct<{schema}>) as row").select("row.*").limit(0)
+        return no_rows(spark, schema)
     # Spark lists the columns that form folders last, wherever the schema has them.
     in_declared_order = [f"`{name}`" for name in StructType.fromDDL(schema).names]
     return spark.read.load(path, spark_format(file_format), schema).select(*in_declared_order)

@@ -48,9 +48,10 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a name that is still free."""
+    """Move a file or folder to a path that is still free."""
     file_system, location = _locate(spark, path)
     target = _locate(spark, new_path)[1]
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(location, target):
         raise OSError(f"cannot rename {path!r} to {new_path!r}")
 
@@ -116,12 +117,14 @@ class Scratch:
         _owner.set(self._outer)
         self.release_all()
 
-    def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    def table(
+        self, rows: DataFrame, options: Mapping[str, str] | None = None, folder_by: list[str] | None = None
+    ) -> DataFrame:
         """Write ``rows`` as Parquet to a new folder, and read them from there."""
         spark = rows.sparkSession
         path = new_workspace(spark, "scratch")
         with changed_settings(spark, _RELEASE_SHUFFLES):
-            rows.write.options(**(options or {})).parquet(path)
+            rows.write.options(**(options or {})).parquet(path, partitionBy=folder_by)
         table = spark.read.schema(rows.schema).parquet(path)
         self._written[table] = _locate(spark, path)
         return table

@@ -29,10 +29,11 @@ def build_index(
     """Cluster the term files at ``paths`` and write their documents to the table at ``index``.
 
     The files are checked before anything is written. A rerun replaces the documents of the types
-    it was given and leaves those of other types alone.
+    it was given, also if none are left, and leaves those of other types alone.
     """
-    documents = search_documents(TermFiles(spark, paths).merged(), normalizer, drop_empty)
-    replace_folders(documents, index, ["type"], index_format)
+    files = TermFiles(spark, paths)
+    documents = search_documents(files.merged(), normalizer, drop_empty)
+    replace_folders(documents, index, ["type"], index_format, owns=lambda name: name in files.types)
 
 
 def read_index(spark: SparkSession, index: str, index_format: str = "parquet") -> DataFrame:
@@ -44,6 +45,7 @@ def send_documents(documents: DataFrame, connector: str, options: Mapping[str, s
     """Hand documents to a search engine's Spark connector.
 
     Each carries a ``doc_id``. Name it in ``options`` as the connector's id field, and sending the
-    documents again updates them instead of adding copies.
+    documents again updates them instead of adding copies. A connector cannot take a vanished spelling
+    out; the files of :mod:`foldscan.terms.search_engine` can.
     """
     documents.select(document_id(), "*").write.format(connector).options(**options).mode("append").save()

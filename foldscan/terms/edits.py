@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldscan.operators.groups import lookup, newest
-from foldscan.sinks.folders import replace_folders
+from foldscan.sinks.folders import every_folder, replace_folders, stored_folders
 from foldscan.sources.files import read_or_empty
 from foldscan.sources.term_files import TermFiles
 from foldscan.storage import as_scratch_table
@@ -70,9 +70,13 @@ def merge_term_files(files: TermFiles, edits: DataFrame, output: str, quarantine
 
     Invalid edits change nothing and go to ``quarantine``, in folders by reason.
     """
-    replace_folders(invalid_edits(edits, files.types), quarantine, ["reason"])
+    replace_folders(invalid_edits(edits, files.types), quarantine, ["reason"], owns=every_folder)
     decisions = as_scratch_table(deciding_edits(edits, files.types))
-    replace_folders(apply_edits(files.merged(), decisions), output, ["type"])
+    merged = apply_edits(files.merged(), decisions)
+    replace_folders(merged, output, ["type"], owns=lambda name: name in files.types)
+    # A type without rows still needs its term file, or the next clustering would keep its old documents.
+    for name in set(files.types) - {name for (name,) in stored_folders(files.spark, output, ["type"])}:
+        merged.limit(0).drop("type").write.parquet(f"{output}/type={name}")
 
 
 def read_merged_terms(spark: SparkSession, output: str) -> DataFrame:

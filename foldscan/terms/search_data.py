@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldscan.operators.cooccurrence import top_partners
 from foldscan.operators.groups import lookup, top_per_group
 from foldscan.operators.rows import with_column_once
-from foldscan.sinks.folders import publish
+from foldscan.sinks.folders import every_folder, publish
 from foldscan.storage import as_scratch_table, cut_lineage
 from foldscan.terms.clusters import (
     CLUSTER,
@@ -36,8 +36,8 @@ def canonical_terms(terms: DataFrame) -> DataFrame:
 
 
 def export_canonical_terms(terms: DataFrame, output: str) -> DataFrame:
-    """Write :func:`canonical_terms` with one folder per type, and return what was written."""
-    return publish(canonical_terms(terms), output, ["type"])
+    """Write :func:`canonical_terms` as a whole table with one folder per type, and return what was written."""
+    return publish(canonical_terms(terms), output, ["type"], owns=every_folder)
 
 
 def split_pasted_lists(terms: DataFrame, min_items: int = 3) -> DataFrame:
@@ -81,7 +81,7 @@ def member_documents(terms: DataFrame, types: Sequence[str]) -> DataFrame:
 def export_member_documents(terms: DataFrame, types: Sequence[str], output: str) -> DataFrame:
     """Write :func:`member_documents` as JSON lines to ``output/index=members``, and return them."""
     documents = member_documents(terms, types).withColumn("index", F.lit("members"))
-    return publish(documents, output, ["index"], "json").drop("index")
+    return publish(documents, output, ["index"], "json", owns=every_folder).drop("index")
 
 
 def synonyms(terms: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def synonyms(terms: DataFrame) -> DataFrame:
 
 def export_synonyms(terms: DataFrame, output: str) -> DataFrame:
     """Write :func:`synonyms` per type as JSON lines, which keep tabs and line breaks, and return them."""
-    return publish(synonyms(terms), output, ["type"], "json")
+    return publish(synonyms(terms), output, ["type"], "json", owns=every_folder)
 
 
 def completions(terms: DataFrame, longest_prefix: int = 4, count: int = 5) -> DataFrame:

@@ -121,6 +121,15 @@ def test_working_state_lies_in_the_shared_folder(spark):
     assert all(str(shared) in path for path in storage.as_scratch_table(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_go_with_their_owner_and_its_result_stays(spark):
+    with storage.Scratch():
+        with storage.Scratch() as inner:
+            step = storage.as_scratch_table(spark.range(3))
+            result = inner.result(step.where("id > 0"))
+        assert not storage.exists(spark, step.inputFiles()[0]) and result.count() == 2
+    assert not storage.exists(spark, result.inputFiles()[0])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,13 +1,13 @@
 """Keyed tables and the event archive. The broken payloads are made up for the tests."""
 
-import shutil
-
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from foldscan.logs.event_archive import EventArchive, recover_hyphenated_hosts
 from foldscan.logs.quarantine import Quarantine
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
+from foldscan.storage import ProgressMarks
 from tests.support.comparison import bag, files_below, rows_of
 from tests.support.samples import CELLS, DAY_MS, MONDAY_MS, cell, entry, frame, key, numbers
 
@@ -30,14 +30,41 @@ def test_a_merge_inserts_replaces_and_deletes_even_the_last_row_of_a_folder(spar
         assert rows_of(table.read()) == bag((1, 10, 1), (2, 21, 1), (4, 40, 3))
 
 
-def test_files_that_a_killed_job_left_behind_never_join_the_table(spark, table, tmp_path):
-    table.merge(changes(spark, (1, 10, 1)))
-    shutil.copytree(tmp_path / "folder=1", tmp_path / "_temporary/0/task_202601050000_0000_m_000000/folder=9")
-    table.merge(changes(spark, (2, 20, 1)), is_new=F.lit(True))
-    assert rows_of(table.read()) == bag((1, 10, 1), (2, 20, 1))
+def rows_in(folder, files) -> int:
+    return sum(pq.read_metadata(folder / name).num_rows for name in files)
+
+
+def test_a_merge_writes_no_more_rows_than_it_changes(spark, table, tmp_path):
+    table.merge(changes(spark, *[(n, n, n % 4) for n in range(1000)]))
+    loaded = files_below(tmp_path)
+    table.merge(changes(spark, *[(n, n % 2 or None, n % 4) for n in range(995, 1005)]))
+    assert loaded.items() <= files_below(tmp_path).items()
+    assert rows_in(tmp_path, files_below(tmp_path).keys() - loaded.keys()) == 10
+
+
+@pytest.mark.parametrize(
+    "failing_mark, survivors", [("3.3.", (1, 2)), ("0.3.", (1, 2, 3))], ids=["commit", "compaction"]
+)
+def test_a_stop_before_written_files_are_marked_loses_nothing(spark, table, monkeypatch, failing_mark, survivors):
+    def add_or_stop(marks: ProgressMarks, name: str, add=ProgressMarks.add) -> None:
+        if name.startswith(failing_mark):
+            raise KeyboardInterrupt
+        add(marks, name)
 
+    for rows in ([(0, 0, 0)], [(0, None, 0), (1, 1, 1)], [(2, 2, 2)]):
+        table.merge(changes(spark, *rows))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ProgressMarks, "add", add_or_stop)
+        table.merge(changes(spark, (3, 3, 3)), number=3)
+    assert rows_of(table.read(), "id") == bag(*zip(survivors))
 
-def test_catching_up_rewrites_only_the_dates_that_lose_or_change_an_event(spark, tmp_path):
+    for number in (3, 4):
+        table.merge(changes(spark, (number, number, number)), number)
+    assert rows_of(table.read(), "value") == bag((1,), (2,), (3,), (4,))
+    assert len(table.live_folders()) <= 2
+
+
+def test_catching_up_writes_only_to_the_dates_that_change(spark, tmp_path):
     def version(name: str, day: int, payload, written: int) -> tuple:
         return cell(key(name, MONDAY_MS + day * DAY_MS), payload, cell_ts=written)
 
@@ -53,8 +80,9 @@ def test_catching_up_rewrites_only_the_dates_that_lose_or_change_an_event(spark,
     assert rows_of(archive.read(), "message", "replaced") == bag(
         ("new", True), ("joined", False), ("late", False), ("alone", False)
     )
-    kept_folders = {name.split("/")[1] for name, _ in first_load.items() & merged.items()}
-    assert kept_folders == {"h_yearmonthday=2026-01-07", "h_yearmonthday=2026-01-08"}
+    added = [name for name in merged.keys() - first_load.keys() if name.startswith("commit=")]
+    assert first_load.items() <= merged.items() and rows_in(tmp_path, added) == 3
+    assert {name.split("/")[2] for name in added} == {f"h_yearmonthday=2026-01-0{day}" for day in (5, 6, 7)}
 
     reopened = EventArchive(spark, str(tmp_path))
     assert reopened.read_position() == 7
@@ -62,6 +90,16 @@ def test_catching_up_rewrites_only_the_dates_that_lose_or_change_an_event(spark,
     assert files_below(tmp_path) == merged
 
 
+def test_a_cell_that_arrives_with_a_stamp_below_the_position_is_archived(spark, tmp_path):
+    stamps = {"ahead": MONDAY_MS, "an hour before": MONDAY_MS - 1, "in that hour": MONDAY_MS - 2, "long ago": 3}
+    archive, cells = EventArchive(spark, str(tmp_path)), []
+    for number, (name, stamp) in enumerate(stamps.items()):
+        cells.append(cell(key(str(number)), entry(name), cell_ts=stamp))
+        if number != 2:
+            archive.catch_up(frame(spark, cells, CELLS))
+    assert rows_of(archive.read(), "message") == bag(*zip(stamps))
+
+
 def test_an_older_version_never_returns(spark, tmp_path):
     archive, quarantine = EventArchive(spark, f"{tmp_path}/events"), Quarantine(spark, f"{tmp_path}/held")
     newer = [cell(key("a"), entry("new"), cell_ts=2), cell(key("b"), "", cell_ts=2)]
