@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from foldscan.storage import exists
 from foldscan.streaming.running import drain, follow
 
 
@@ -16,6 +17,13 @@ def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], No
     return parser
 
 
+def require_new(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse, before any work is done, those of the given outputs that exist already."""
+    for path in paths:
+        if path and exists(spark, path):
+            raise ValueError(f"{path} exists already")
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

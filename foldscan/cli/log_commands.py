@@ -7,10 +7,11 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldscan.cli.arguments import add_command, add_path_or_connector, add_stream_arguments, run_stream
+from foldscan.cli.arguments import add_command, add_path_or_connector, add_stream_arguments, require_new, run_stream
 from foldscan.logs.event_archive import EventArchive, recover_hyphenated_hosts
 from foldscan.logs.formats import API_ACCESS, ARCHIVED_FORMATS
 from foldscan.logs.migration import Migration
+from foldscan.logs.plain_archive import PlainArchive, take_over
 from foldscan.logs.quarantine import Quarantine
 from foldscan.logs.reconciliation import migrate_and_reconcile
 from foldscan.logs.registry import migrate_registered
@@ -55,12 +56,19 @@ def migrate_by_registry(spark: SparkSession, args: Namespace) -> None:
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Merge the cells written since the last run into an event archive."""
+    """Merge the cells that arrived since the last run into an event archive."""
     archive = EventArchive(spark, args.output)
     archive.catch_up(as_cells(_store(spark, args)), args.until)
     print(json.dumps({"read_until": archive.read_position()}))
 
 
+def take_over_archive(spark: SparkSession, args: Namespace) -> None:
+    """Check an archive with bare folder names against the store, and mend or add the folders that differ."""
+    require_new(spark, args.report)
+    folders = take_over(PlainArchive(spark, args.output), _store(spark, args), args.report)
+    folders.where("n_missing + n_stale > 0").orderBy("folder").show(truncate=False)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the current cells in key order, so that later scans skip most files."""
     compact_store(as_cells(_store(spark, args)), args.output)
@@ -113,6 +121,7 @@ def add_commands(commands) -> None:
     store_command("migrate-checked", migrate_checked)
     store_command("migrate-registered", migrate_by_registry).add_argument("--registry", required=True, metavar="PATH")
     store_command("catch-up", catch_up).add_argument("--until", type=int, metavar="MS", help="leave later writes")
+    store_command("take-over", take_over_archive).add_argument("--report", required=True, metavar="PATH")
     store_command("compact-store", compact)
 
     replaying = add_command(commands, "replay-rejects", replay_rejects)

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.logs.events import REJECT_REASONS, accepted, current, decode
+from foldscan.functions.keys import is_event_key
+from foldscan.logs.events import REJECT_REASONS, current, decode
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
 from foldscan.logs.quarantine import Quarantine
-from foldscan.logs.text_archive import TextArchive, archive_lines
+from foldscan.logs.text_archive import TextArchive, keyed_lines
 from foldscan.sources.event_store import as_cells, log_cells, unpivot_rows
 from foldscan.sources.key_scan import KeyScan
 from foldscan.storage import Tally, cut_lineage
@@ -52,14 +53,18 @@ class Migration:
         return self.run_scan(output, KeyScan.of(start, end, prefixes))
 
     def run_scan(self, output: str, scan: KeyScan) -> MigrationReport:
-        """Archive the events in the key ranges of ``scan``, which may name other salts than the usual ten."""
+        """Archive the events in the key ranges of ``scan``, which may name other salts than the usual ten.
+
+        They take the place of all that the archive had in these ranges, and of nothing else.
+        """
+        archive = TextArchive(self.store.sparkSession, output)
         decoded = self._decode(scan.select(self.store), qualifiers_of(self.formats))
-        return self._export(decoded, TextArchive(self.store.sparkSession, output).add)
+        return self._export(decoded, lambda lines: archive.add(lines, scan, self.formats))
 
     def run_all(self, output: str) -> MigrationReport:
         """Archive every event, whatever its salt and prefix, as the whole content of its date's folder.
 
-        A quarantine also gets the cells of other formats.
+        Dates of which the store has no cell stay as they are. A quarantine also gets the cells of other formats.
         """
         decoded = self._decode(self.store, None if self.quarantine else qualifiers_of(self.formats))
         return self._export(decoded, TextArchive(self.store.sparkSession, output).replace)
@@ -80,7 +85,9 @@ class Migration:
         if self.quarantine:
             decoded = cut_lineage(decoded)
             Quarantine(spark, self.quarantine).update(decoded)
-        write_lines(archive_lines(accepted(decoded), self.zone))
+        routed = F.col("qualifier").isin(qualifiers_of(self.formats))
+        datable = decoded.where(reason.isNull() | (routed & is_event_key()))
+        write_lines(keyed_lines(datable, self.zone))
 
         totals = tally.totals()
         report = MigrationReport(totals["archived"], {name: totals[name] for name in skipped if totals[name]})

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from foldscan.functions.keys import event_millis, is_event_key
 from foldscan.functions.times import calendar_date
-from foldscan.logs.events import current_events
+from foldscan.logs.events import current, with_values
 from foldscan.logs.formats import ARCHIVED_FORMATS, LogFormat, qualifiers_of
-from foldscan.logs.text_archive import TextArchive, archive_lines
+from foldscan.logs.text_archive import TextArchive, keyed_lines
+from foldscan.sinks.folders import gather
 from foldscan.sources.event_store import log_cells
-from foldscan.storage import ProgressMarks
+from foldscan.storage import ProgressMarks, Scratch
 
 
 class ResumableMigration:
@@ -24,29 +26,35 @@ class ResumableMigration:
         self.archive = TextArchive(cells.sparkSession, output)
         self._finished = ProgressMarks(cells.sparkSession, f"{output}/_finished")
         self._formats = formats
-        self._cells = cells
+        self._versions = log_cells(cells, qualifiers_of(formats)).where(is_event_key())
 
     def pending_dates(self) -> list[str]:
         """The dates of the store that are not finished, earliest first. No payload is read for this."""
-        versions = log_cells(self._cells, qualifiers_of(self._formats)).where(is_event_key())
-        stored = {date for (date,) in versions.select(_event_date()).distinct().collect()}
+        stored = {date for (date,) in self._versions.select(_event_date()).distinct().collect()}
         return sorted(stored - self._finished.names())
 
     def lines_of(self, dates: Sequence[str]) -> DataFrame:
         """What the folders of these dates must hold. Only their cells are parsed and shuffled."""
-        cells = self._cells.where(_event_date().isin(list(dates)))
-        return archive_lines(current_events(cells, self._formats))
+        versions = self._versions.where(_event_date().isin(list(dates)))
+        return keyed_lines(current(with_values(versions, self._formats).drop("payload")))
 
     def run(self, dates_per_step: int = 16, max_dates: int | None = None) -> list[str]:
-        """Finish the pending dates, or only the first ``max_dates`` of them, and return those finished."""
+        """Finish the pending dates, or only the first ``max_dates`` of them, and return those finished.
+
+        The store is read once, however many steps there are: their lines are staged by date first.
+        """
         if dates_per_step < 1:
             raise ValueError("a step must cover at least one date")
         dates = self.pending_dates()[:max_dates]
-        for first in range(0, len(dates), dates_per_step):
-            step = dates[first : first + dates_per_step]
-            self.archive.replace(self.lines_of(step))
-            for date in step:
-                self._finished.add(date)
+        with Scratch() as scratch:
+            lines, by_date = self.lines_of(dates), ["h_yearmonthday"]
+            if len(dates) > dates_per_step:
+                lines = scratch.table(gather(lines, by_date), folder_by=by_date)
+            for first in range(0, len(dates), dates_per_step):
+                step = dates[first : first + dates_per_step]
+                self.archive.replace(lines.where(F.col("h_yearmonthday").isin(step)))
+                for date in step:
+                    self._finished.add(date)
         return dates
 
 

@@ -1,6 +1,7 @@
 """The log archive as tab-separated text, in folders by type, version, year and date."""
 
 import datetime
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,47 +10,84 @@ from pyspark.sql import functions as F
 from foldscan.functions.text import non_empty, whole_number
 from foldscan.logs.events import event_line, with_envelope
 from foldscan.logs.formats import HTTP_ACCESS, LogFormat
-from foldscan.operators.groups import lookup
-from foldscan.sinks.folders import gather, publish, replace_folders, stage
+from foldscan.sinks.folders import folder_name, gather, publish, replace_folders, stage, stored_folders
+from foldscan.sinks.keyed_table import DELETED, KeyedTable
 from foldscan.sources.files import read_or_empty
+from foldscan.sources.key_scan import KeyScan
 from foldscan.storage import holds_data
 
 FOLDERS = ("h_type", "h_version", "h_year", "h_yearmonthday")
 SCHEMA = "h_type string, h_version int, h_year int, h_yearmonthday string, line string"
 
 
+def keyed_lines(cells: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The ``rowkey``, folder and ``line`` of each decoded cell; the line is null if the cell is no event."""
+    line = F.when(F.isnotnull("values"), event_line()).alias("line")
+    return with_envelope(cells, zone).select("rowkey", *FOLDERS, line)
+
+
 def archive_lines(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """The folder and the line of each decoded event."""
-    return with_envelope(events, zone).select(*FOLDERS, event_line())
+    return keyed_lines(events, zone).drop("rowkey")
 
 
 @dataclass(frozen=True)
 class TextArchive:
-    """Lines of id, time and a format's fields, without quoting or escaping."""
+    """Lines of id, time and a format's fields, without quoting or escaping.
+
+    A line does not tell which event it is, so ``_events`` keeps each with its row key, in Parquet. A run
+    changes that table first and then writes its text folders from it, so one that stops loses nothing.
+    """
 
     spark: SparkSession
     path: str
 
+    @property
+    def _events(self) -> KeyedTable:
+        schema, keys = f"rowkey string, {SCHEMA}", ("rowkey", *FOLDERS)
+        return KeyedTable(self.spark, f"{self.path}/_events", schema, keys, FOLDERS, keep_tombstones=True)
+
     def read(self) -> DataFrame:
         """All lines with their folder columns; a filter on those skips the other folders."""
         return read_or_empty(self.spark, self.path, SCHEMA, "text")
 
     def replace(self, lines: DataFrame) -> None:
-        """Make ``lines`` the whole content of the folders they fall into."""
-        replace_folders(gather(lines, FOLDERS), self.path, FOLDERS, "text")
+        """Make :func:`keyed_lines` the whole content of the folders they fall into, even if all of one are null."""
+        if not self._start_with(lines):
+            lines, in_their_folders = stage(lines, FOLDERS)
+            self._renew(lines, lambda events: events.where(in_their_folders))
 
-    def add(self, lines: DataFrame) -> None:
-        """Store ``lines`` in place of earlier lines with the same id and time, and keep all others.
+    def add(self, lines: DataFrame, scan: KeyScan, formats: Sequence[LogFormat]) -> None:
+        """Make :func:`keyed_lines` the archive's events of these formats in the key ranges of ``scan``.
 
-        So a scan can be repeated, and scans of other hours or prefixes can share a date's folder.
+        All others stay, so scans can be repeated in any order and can share a date's folder. A folder whose
+        lines came from elsewhere is refused, because they cannot be told from those of the scan.
         """
-        if holds_data(self.spark, self.path):
-            event = F.substring_index("line", "\t", 2)
-            lines, in_their_folders = stage(lines, FOLDERS)
-            earlier = self.read().where(in_their_folders).withColumn("event", event)
-            renewed = lines.select(*FOLDERS, event.alias("event")).distinct()
-            lines = lines.unionByName(lookup(earlier, renewed, [*FOLDERS, "event"], "left_anti").drop("event"))
-        self.replace(lines)
+        if self._start_with(lines):
+            return
+        lines, in_their_folders = stage(lines, FOLDERS)
+        written = {"/".join(values) for values in stored_folders(self.spark, self.path, FOLDERS)}
+        if foreign := (written & _folders_of(lines)) - _folders_of(self._events.stored(in_their_folders)):
+            raise ValueError(f"{self.path} has no row keys for {sorted(foreign)}; migrate those dates whole first")
+        of_formats = folder_name(FOLDERS[:2]).isin([f"{each.type}/{each.version}" for each in formats])
+        self._renew(lines, lambda events: scan.select(events.where(of_formats)))
+
+    def _start_with(self, lines: DataFrame) -> bool:
+        """Fill the archive if it is new, when there is nothing to compare with, and say whether it was."""
+        if self._events.exists() or holds_data(self.spark, self.path):
+            return False
+        self._events.merge(lines.dropna(subset="line"))
+        replace_folders(self._events.read().drop("rowkey"), self.path, FOLDERS, "text")
+        return True
+
+    def _renew(self, lines: DataFrame, owned: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``lines`` in place of the ``owned`` events, and write every folder that has or had one of them."""
+        before = owned(self._events.read()).withColumnRenamed("line", "before")
+        changes = lines.join(before, list(self._events.keys), "full").where(~F.equal_null("line", "before"))
+        self._events.merge(changes.withColumn(DELETED, F.isnull("line")))
+        folders = _folders_of(owned(self._events.stored()).drop(DELETED).unionByName(lines))
+        content = gather(self._events.read(folder_name(FOLDERS).isin(folders)).drop("rowkey"), FOLDERS)
+        replace_folders(content, self.path, FOLDERS, "text", owns=lambda *values: "/".join(values) in folders)
 
     def parse(self, log_format: LogFormat, first: datetime.date, last: datetime.date) -> tuple[DataFrame, DataFrame]:
         """One format's lines of some dates, as a table of text columns and as the lines that do not fit it."""
@@ -68,6 +106,10 @@ class TextArchive:
         return table, split.where(~fits).drop("fields")
 
 
+def _folders_of(lines: DataFrame) -> set[str]:
+    return {name for (name,) in lines.select(folder_name(FOLDERS)).distinct().collect()}
+
+
 def load_access_table(
     archive: TextArchive, first: datetime.date, last: datetime.date, output: str, quarantine: str
 ) -> DataFrame:
@@ -75,8 +117,12 @@ def load_access_table(
 
     Lines with a wrong number of fields go to ``quarantine``, in the archive's own layout.
     """
+
+    def is_loaded(*folder: str) -> bool:
+        return first.isoformat() <= folder[-1] <= last.isoformat()
+
     texts, misfits = archive.parse(HTTP_ACCESS, first, last)
-    TextArchive(archive.spark, quarantine).replace(misfits)
+    replace_folders(gather(misfits, FOLDERS), quarantine, FOLDERS, "text", owns=is_loaded)
     typed = texts.select(
         "h_id",
         F.col("h_timestamp").try_cast("bigint"),
@@ -88,7 +134,7 @@ def load_access_table(
         whole_number(F.col("size")).alias("size"),
         "content_type",
     )
-    return publish(gather(typed, ["event_date"]), output, ["event_date"])
+    return publish(gather(typed, ["event_date"]), output, ["event_date"], owns=is_loaded)
 
 
 def summarize_folders(archive: TextArchive) -> DataFrame:

@@ -26,8 +26,14 @@ SCANNED_QUALIFIERS = ("p-api_access-json-1", "p-http_access-json-1", "p-syslog-j
 
 
 def as_cells(store: DataFrame) -> DataFrame:
-    """The cell columns of ``store``; ``ValueError`` if one is missing or of another type."""
-    return require_columns(store, CELL_COLUMNS, "the cell table")
+    """The cell columns of ``store``; ``ValueError`` if one is missing or of another type.
+
+    Row key, family and qualifier may be bytes, as the store itself delivers them, and are read as UTF-8.
+    """
+    accepted = {name: (kind, "binary") if kind == "string" else kind for name, kind in CELL_COLUMNS.items()}
+    cells = require_columns(store, accepted, "the cell table")
+    in_bytes = [name for name, kind in cells.dtypes if kind != CELL_COLUMNS[name]]
+    return cells.withColumns({name: F.make_valid_utf8(F.col(name).cast("string")) for name in in_bytes})
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Migrations into the tab-separated archive. All payloads, the broken ones too, are made up for the tests."""
+"""Migrations into the tab-separated archive. But for the acceptance example, all payloads are made up."""
 
 import datetime
 from pathlib import Path
@@ -12,6 +12,7 @@ from foldscan.logs.events import find_rejects
 from foldscan.logs.exports import export_redacted
 from foldscan.logs.formats import API_ACCESS, ARCHIVED_FORMATS, HandledFormat, PathFormat, python_handler
 from foldscan.logs.migration import Migration, MigrationReport
+from foldscan.logs.plain_archive import PlainArchive, take_over
 from foldscan.logs.quarantine import Quarantine
 from foldscan.logs.resumable import ResumableMigration
 from foldscan.logs.text_archive import TextArchive, load_access_table, summarize_folders
@@ -20,7 +21,7 @@ from tests.support.samples import API, CELLS, DAY_MS, HTTP, MONDAY_MS, SYSLOG, c
 
 MONDAY = (MONDAY_MS, MONDAY_MS + DAY_MS)
 
-# The acceptance example: one made-up request, and the fields of the line that it must give.
+# The acceptance example, as it was given: one request, and the fields of the line that it must give.
 AGENT = "Mozilla/5.0 (Windows NT 5.1) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/27.0.1453.94 Safari/537.36"
 ACCESS_DOCUMENT = {
     "id": "-",
@@ -48,7 +49,7 @@ ACCESS_LINE = (
 
 def lines_on_disk(output: Path) -> dict[str, list[str]]:
     """The sorted lines of each folder, read without Spark."""
-    folders = {file.parent for file in output.rglob("part-*")}
+    folders = {file.parent for file in output.glob("[!_]*/**/part-*")}
     return {
         str(folder.relative_to(output)): sorted(
             line for file in folder.glob("part-*") for line in file.read_text().splitlines()
@@ -87,6 +88,63 @@ def test_scans_share_a_date_and_an_amended_event_replaces_its_line(spark, tmp_pa
     assert (tmp_path / "_notes").exists()
 
 
+@pytest.mark.parametrize(
+    "scans", [["front-httpd", "back-daemon"], ["back-daemon", "front-httpd,back-daemon", "back-daemon"]]
+)
+def test_events_with_equal_id_and_time_all_stay_whatever_the_order_of_the_scans(spark, tmp_path, scans):
+    cells = [cell(key("a", prefix=prefix), entry("twin")) for prefix in ("front-httpd", "back-daemon")]
+    for prefixes in scans:
+        Migration(frame(spark, cells, CELLS)).run(str(tmp_path), *MONDAY, prefixes)
+    assert last_fields(tmp_path) == ["twin", "twin"]
+
+
+def test_a_rerun_drops_blanked_events_and_nothing_else(spark, tmp_path):
+    blanked = [key("a"), key("alone on its date", MONDAY_MS + DAY_MS)]
+    others = [key("b"), key("a", prefix="back-daemon"), key("later", MONDAY_MS + 2 * DAY_MS)]
+    cells = [cell(rowkey, entry("blanked" if rowkey in blanked else "stays"), cell_ts=1) for rowkey in blanked + others]
+    Migration(frame(spark, cells, CELLS)).run_all(str(tmp_path))
+    cells = cells[:3] + [cell(rowkey, "", cell_ts=2) for rowkey in blanked]
+    Migration(frame(spark, cells, CELLS)).run(str(tmp_path), MONDAY_MS, MONDAY_MS + 2 * DAY_MS, "front-httpd")
+    assert last_fields(tmp_path) == ["stays"] * 3 and len(lines_on_disk(tmp_path)) == 2
+
+
+def test_a_scan_refuses_a_folder_whose_lines_it_cannot_tell_apart(spark, tmp_path):
+    folder = tmp_path / "h_type=syslog/h_version=1/h_year=2026/h_yearmonthday=2026-01-05"
+    folder.mkdir(parents=True)
+    (folder / "part-0.txt").write_text("x\t1\t1\t1\tforeign\n")
+    with pytest.raises(ValueError, match="no row keys"):
+        Migration(frame(spark, [cell(key("a"), entry())], CELLS)).run(str(tmp_path), *MONDAY, "front-httpd")
+    assert last_fields(tmp_path) == ["foreign"]
+
+
+def test_a_store_with_names_in_bytes_is_scanned(spark, tmp_path):
+    cells = frame(spark, [cell(key("é"), entry("in range")), cell(key("b", prefix="back-daemon"), entry())], CELLS)
+    in_bytes = cells.withColumns({name: F.col(name).cast("binary") for name in ("rowkey", "family", "qualifier")})
+    Migration(in_bytes).run(str(tmp_path), *MONDAY, "front-httpd")
+    assert list(lines_on_disk(tmp_path).values()) == [[f"é\t{MONDAY_MS}\t1\t6\tin range"]]
+
+
+def test_a_takeover_mends_the_folders_that_differ_and_no_others(spark, tmp_path):
+    def line(day: int) -> str:
+        return f"a\t{MONDAY_MS + day * DAY_MS}\t1\t6\tok"
+
+    old = {"syslog/1/2026/2026-01-05": [line(0)], "mail/1/2026/2026-01-05": ["another format"]}
+    differing = {"syslog/1/2026/2026-01-06": [line(1), "stale"], "syslog/1/2026/2026-01-07": [line(2)]}
+    for folder, lines in (old | differing).items():
+        (tmp_path / "old" / folder).mkdir(parents=True)
+        (tmp_path / "old" / folder / "part-00000").write_text("\n".join(lines) + "\n")
+    rows = [cell(key("a", MONDAY_MS + day * DAY_MS, salt=salt), entry()) for day, salt in [(0, 1), (1, 1), (1, 2)]]
+    archive, cells, before = PlainArchive(spark, f"{tmp_path}/old"), frame(spark, rows, CELLS), files_below(tmp_path)
+
+    counts = rows_of(take_over(archive, cells, f"{tmp_path}/first").drop("folder"))
+    assert counts == bag((1, 0, 0, 1), (1, 1, 1, 2), (0, 0, 1, 0))
+    assert lines_on_disk(tmp_path / "old") == old | {"syslog/1/2026/2026-01-06": [line(1)] * 2}
+    assert len(before.items() & files_below(tmp_path).items()) == len(old)
+    reported = rows_of(spark.read.json(f"{tmp_path}/first"), "line", "n_stale")
+    assert reported == bag((line(1), 0), ("stale", 1), (line(2), 1))
+    assert take_over(archive, cells, f"{tmp_path}/second").where("n_missing + n_stale > 0").isEmpty()
+
+
 def test_unreadable_cells_are_reported_and_kept_with_their_bytes(spark, tmp_path, caplog):
     cells = [
         cell(key("good"), entry()),
@@ -208,10 +266,33 @@ def test_a_second_full_migration_balances_after_cells_were_repaired_and_broken(s
     assert rows_of(Quarantine(spark, f"{tmp_path}/quarantine").read(), "payload") == bag((b"[",))
 
 
+def test_a_second_full_migration_balances_after_a_date_lost_its_only_event(spark, tmp_path):
+    first = [cell(key("a"), entry(), cell_ts=1), cell(key("b", MONDAY_MS + DAY_MS), entry("stays"))]
+    for cells in (first, [*first, cell(key("a"), "{", cell_ts=2)]):
+        reconciliation.migrate_and_reconcile(frame(spark, cells, CELLS), str(tmp_path))
+    assert last_fields(tmp_path / "archive") == ["stays"]
+
+
+def test_the_store_is_read_as_often_for_many_steps_as_for_one(spark, tmp_path):
+    def payloads_read(dates_per_step: int) -> int:
+        n_read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        cells = frame(spark, [cell(key("a", MONDAY_MS + day * DAY_MS), entry()) for day in range(3)], CELLS)
+        ResumableMigration(cells.mapInArrow(count, cells.schema), f"{tmp_path}/{dates_per_step}").run(dates_per_step)
+        return n_read.value
+
+    assert payloads_read(1) == payloads_read(3)
+
+
 def test_lines_with_a_wrong_field_count_stay_out_of_the_typed_table(spark, tmp_path):
     archive, monday = TextArchive(spark, f"{tmp_path}/archive"), datetime.date(2026, 1, 5)
     Migration(frame(spark, [cell(key("a"), request('/"a\\\tb '), HTTP)], CELLS)).run_all(archive.path)
-    next(tmp_path.rglob("part-*")).with_name("part-torn.txt").write_text("too\tshort\n")
+    next(tmp_path.rglob("part-*.txt")).with_name("part-torn.txt").write_text("too\tshort\n")
     table = load_access_table(archive, monday, monday, f"{tmp_path}/table", f"{tmp_path}/misfits")
     assert rows_of(table, "event_date", "path", "user_agent", "status") == bag((monday, '/"a\\ b ', None, 200))
     assert last_fields(tmp_path / "misfits") == ["short"]
