@@ -4,15 +4,16 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from foldscan.cli.arguments import add_command, add_path_or_connector, add_stream_arguments, run_stream
+from foldscan.cli.arguments import add_command, add_path_or_connector, add_stream_arguments, require_new, run_stream
 from foldscan.functions.text import fold, text_function, word_set_key
+from foldscan.sources.files import read_file
 from foldscan.sources.term_files import TermFiles, read_edits, stream_edits
-from foldscan.storage import exists
 from foldscan.streaming.edits import NewTerms, maintain_index, tag_additions
 from foldscan.terms.clusters import search_documents
 from foldscan.terms.criteria import build_index, document_id, send_documents
 from foldscan.terms.edits import merge_term_files
 from foldscan.terms.live_index import LiveIndex, update_index
+from foldscan.terms.search_engine import repair_index
 
 NORMALIZERS = {"fold": fold, "word-set": text_function(word_set_key)}
 
@@ -35,23 +36,30 @@ def merge_edits(spark: SparkSession, args: Namespace) -> None:
 def upsert_index(spark: SparkSession, args: Namespace) -> None:
     """Update a live index by members' edits, after building it from the term files if it is new."""
     files, edits = TermFiles(spark, args.files), read_edits(spark, args.edits)
-    if args.changes and exists(spark, args.changes):
-        raise ValueError(f"{args.changes} exists already")
+    require_new(spark, args.changes, args.bulk)
     index = LiveIndex(spark, args.index, args.shards)
     if not index.is_loaded():
         index.load(files.merged())
-    changes = update_index(index, files, edits)
+    changes = update_index(index, files, edits, args.bulk)
     if args.changes:
         changes.select(document_id(), "*").write.json(args.changes)
     changes.groupBy("action").count().show()
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Write the deletions and insertions that make a search engine's index match the term files."""
+    target = search_documents(TermFiles(spark, args.files).merged())
+    require_new(spark, args.output)
+    outcome = repair_index(read_file(spark, args.export), target, args.output)
+    outcome.selectExpr("sum(n_found) AS found", "sum(n_deleted) AS deleted", "count_if(inserted) AS inserted").show()
+
+
 def follow_edits(spark: SparkSession, args: Namespace) -> None:
     """Keep the index, the tagged additions or the list of new terms current as edits arrive."""
     files, edits = TermFiles(spark, args.files), stream_edits(spark, args.input, args.files_per_batch)
     table = f"{args.output}/table"
     if args.job == "index":
-        job = maintain_index(edits, files.types, LiveIndex(spark, table, args.shards), f"{args.output}/ledger")
+        job = maintain_index(edits, files.types, LiveIndex(spark, table, args.shards), f"{args.output}/bulk")
     elif args.job == "tagged":
         job = tag_additions(edits, files.merged(), files.types, table)
     else:
@@ -75,11 +83,16 @@ def add_commands(commands) -> None:
     for flag in ("--edits", "--index"):
         upserting.add_argument(flag, required=True, metavar="PATH")
     upserting.add_argument("--changes", metavar="PATH", help="new folder for the changed documents, as JSON")
+    upserting.add_argument("--bulk", metavar="PATH", help="new folder for them in a search engine's bulk format")
+
+    repairing = add_command(commands, "repair-index", repair)
+    repairing.add_argument("--export", required=True, metavar="PATH", help="the index's documents with their ids")
+    repairing.add_argument("--output", required=True, metavar="PATH", help="new folder for the bulk files")
 
     streaming = add_command(commands, "stream-edits", follow_edits)
     add_stream_arguments(streaming, ["index", "tagged", "new-terms"], "edits")
 
     for parser in (upserting, streaming):
         parser.add_argument("--shards", type=int, metavar="N", help="folders to spread a new table over")
-    for parser in (building, merging, upserting, streaming):
+    for parser in (building, merging, upserting, repairing, streaming):
         parser.add_argument("files", nargs="+", metavar="FILE", help="a term file, named after the type of its terms")

@@ -20,6 +20,7 @@ from foldscan.terms.clusters import (
 )
 from foldscan.terms.criteria import document_id
 from foldscan.terms.edits import apply_edits, deciding_edits
+from foldscan.terms.search_engine import write_bulk
 
 CHANGE_COLUMNS = ("type", "origin", "normalized", "action", "was_preferred", "preferred")
 
@@ -27,7 +28,7 @@ CHANGE_COLUMNS = ("type", "origin", "normalized", "action", "was_preferred", "pr
 class LiveIndex:
     """Search documents with stable ids and the count ``n`` that each flag rests on.
 
-    A cluster lies wholly in one of ``shards`` folders of its type, so it is never half updated.
+    A cluster lies wholly in one of ``shards`` folders of its type, and an update reads only its clusters' folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
@@ -49,8 +50,8 @@ class LiveIndex:
         self.apply(self.changes(count_spellings(terms)))
         self._progress.add("loaded")
 
-    def changes(self, spellings: DataFrame) -> DataFrame:
-        """The documents that differ once these ``(type, normalized, term, n)`` counts hold.
+    def changes(self, spellings: DataFrame, added: bool = False) -> DataFrame:
+        """The documents that differ once these ``(type, normalized, term, n)`` counts hold, or are ``added``.
 
         Only their clusters are judged again. ``action`` is ``insert``, ``delete`` (the count is 0),
         ``update`` (the flag flips) or ``recount`` (only the count moves, which no search sees).
@@ -61,14 +62,15 @@ class LiveIndex:
             return inserts.select(*CHANGE_COLUMNS, "n")
 
         spellings, in_their_shards = stage(self._with_shard(spellings), self._table.folder_by)
-        stored = self._table.read().where(in_their_shards)
+        stored = self._table.read(in_their_shards)
         before = lookup(stored, spellings.select(*CLUSTER).distinct(), CLUSTER, "left_semi").select(
             *CLUSTER,
             F.col("origin").alias("term"),
             F.col("n").alias("old_n"),
             F.col("preferred").alias("was_preferred"),
         )
-        after = before.join(spellings, [*CLUSTER, "term"], "full").withColumn("n", F.coalesce("n", "old_n"))
+        count = F.zeroifnull("n") + F.zeroifnull("old_n") if added else F.coalesce("n", "old_n")
+        after = before.join(spellings, [*CLUSTER, "term"], "full").withColumn("n", count)
 
         was, now = F.col("was_preferred"), F.col("preferred")
         action = (
@@ -85,18 +87,35 @@ class LiveIndex:
             .select(*CHANGE_COLUMNS, "n")
         )
 
-    def apply(self, changes: DataFrame) -> DataFrame:
-        """Store the result of :meth:`changes` and return it as it was. Applying it twice is harmless."""
+    def has_applied(self, batch: int) -> bool:
+        """Whether the changes of this batch of a stream are stored."""
+        return self._table.has_merged(batch)
+
+    def apply(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Store the result of :meth:`changes`, all or nothing. Applying it twice is harmless."""
         deleted = F.col("action") == "delete"
         documents = self._with_shard(changes.select("*", document_id(), deleted.alias(DELETED)))
         self._shards.record()
-        return self._table.merge(documents).select(*changes.columns)
+        self._table.merge(documents, batch)
 
     def _with_shard(self, keyed: DataFrame) -> DataFrame:
         return keyed.withColumn("shard", self._shards.of("normalized"))
 
 
-def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame) -> DataFrame:
+def apply_and_send(index: LiveIndex, changes: DataFrame, bulk: str | None, batch: int | None = None) -> DataFrame:
+    """Apply changes, and return those that a search engine must be sent.
+
+    If ``bulk`` names a folder, they are written there first, so that no stop can lose them.
+    """
+    changes = as_scratch_table(changes)
+    visible = changes.where(F.col("action") != "recount").drop("n")
+    if bulk:
+        write_bulk(visible.select(document_id(), "*"), bulk)
+    index.apply(changes, batch)
+    return visible
+
+
+def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame, bulk: str | None = None) -> DataFrame:
     """Bring the index of ``files`` up to date with ``edits``; return what a search engine must be sent.
 
     ``edits`` are all those since the files were taken, applied before or not. Only edited spellings
@@ -108,6 +127,4 @@ def update_index(index: LiveIndex, files: TermFiles, edits: DataFrame) -> DataFr
     # Each edited spelling is listed once without weight, so that one which lost all its rows counts 0.
     weighed = remaining.select(*SPELLING, F.lit(1).alias("n")).union(edited.withColumn("n", F.lit(0)))
     counts = weighed.groupBy(*SPELLING).agg(F.sum("n").alias("n"))
-
-    changes = index.apply(index.changes(with_key(counts)))
-    return changes.where(F.col("action") != "recount").drop("n")
+    return apply_and_send(index, index.changes(with_key(counts)), bulk)

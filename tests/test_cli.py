@@ -62,7 +62,7 @@ def test_a_migration_takes_exactly_four_arguments(run, line):
     [
         ("migrate --store @/cells @/out monday 2 a-b", "epoch milliseconds"),
         ("migrate --store @/cells @/out 1 2 ' , '", "at least one prefix"),
-        ("catch-up --store @/skills.parquet @/out", "needs a string column 'rowkey'"),
+        ("catch-up --store @/skills.parquet @/out", "needs a string or binary column 'rowkey'"),
         ("criteria --index @/out @/absent.avro", "no such file"),
     ],
 )
@@ -85,6 +85,8 @@ def test_a_checked_migration_fails_if_the_archive_holds_a_stray_line(run, tmp_pa
         f"migrate --connector parquet --option path=@/cells --log syslog @/out {SCAN}",
         "migrate-dates --store @/cells @/out",
         "catch-up --store @/cells @/out",
+        "take-over --store @/cells --report @/report @/out",
+        "update-index --edits @/edits --index @/index --bulk @/out @/skills.parquet",
         "compact-store --store @/cells @/out",
         "merge-edits --edits @/edits --output @/out --quarantine @/held @/skills.parquet",
         "stream-cells archive @/cells @/out",

@@ -1,5 +1,6 @@
 """The criteria job, its extension points, and the upkeep of term files and index."""
 
+import json
 import random
 import unicodedata
 from collections import Counter, defaultdict
@@ -15,9 +16,10 @@ from foldscan.sources.files import AVRO
 from foldscan.sources.term_files import TermFiles
 from foldscan.terms.cluster_functions import covering_spellings, documents_by_function, map_clusters
 from foldscan.terms.clusters import DOCUMENT_COLUMNS, first_reached_documents, search_documents
-from foldscan.terms.criteria import build_index, read_index, send_documents
+from foldscan.terms.criteria import build_index, document_id, read_index, send_documents
 from foldscan.terms.edits import apply_edits, deciding_edits, merge_term_files
 from foldscan.terms.live_index import LiveIndex, update_index
+from foldscan.terms.search_engine import FIELD_MAPPING, repair_index, repairs
 from tests.support.comparison import bag, files_below, rows_of
 from tests.support.samples import EDITS, TERM_FILE, TYPES, edit, frame, skills, write_file
 
@@ -63,6 +65,35 @@ def test_a_rerun_replaces_only_the_types_it_was_given(spark, tmp_path):
     assert rows_of(read_index(spark, index), "type", "origin") == bag(("skill", "new"), ("city", "stays"))
 
 
+def test_a_type_that_loses_its_last_term_loses_its_term_file_rows_and_documents(spark, tmp_path):
+    paths = [write_file(tmp_path / f"{name}.parquet", [("1", "Java")], TERM_FILE) for name in ("skills", "locations")]
+    merged, index = f"{tmp_path}/merged", f"{tmp_path}/index"
+    for given, edits in [(paths, []), (paths[:1], [edit(1, 0, "1", "Java", "remove")])]:
+        files = TermFiles(spark, given)
+        merge_term_files(files, frame(spark, edits, EDITS), merged, f"{tmp_path}/invalid")
+        build_index(spark, [f"{merged}/type={name}" for name in files.types], index)
+    for table in (spark.read.parquet(merged), read_index(spark, index)):
+        assert rows_of(table, "type") == bag(("locations",))
+
+
+def test_a_repair_deletes_by_id_inserts_what_is_missing_and_then_has_nothing_to_do(spark, tmp_path):
+    def bulk(step: str) -> list[dict]:
+        return [json.loads(line) for file in tmp_path.glob(f"bulk/step={step}/part-*") for line in file.open()]
+
+    tricky = '{"index":\n"é'
+    flagged_wrongly = search_documents(skills(spark, "go")).select("*", document_id())
+    copies = [(True, "Go", "skills", "go", "1"), (True, "Go", "skills", "go", '"2'), (True, "Rex", "pets", "rex", "3")]
+    export = flagged_wrongly.union(spark.createDataFrame(copies, flagged_wrongly.schema))
+    target = search_documents(skills(spark, "Go", "Go", "go", tricky))
+    outcome = repair_index(export, target, str(tmp_path)).drop("type", "normalized")
+    assert rows_of(outcome) == bag(
+        ("Go", 2, 1, False, True), ("go", 1, 1, True, False), ("Rex", 1, 1, False, None), (tricky, 0, 0, True, True)
+    )
+    assert bulk("mapping") == [FIELD_MAPPING] and {"delete": {"_id": "3"}} in bulk("delete") and len(bulk("index")) == 4
+    repaired = spark.read.parquet(f"{tmp_path}/index")
+    assert rows_of(repaired, *DOCUMENT_COLUMNS) == rows_of(target) and repairs(repaired, target).isEmpty()
+
+
 def test_nothing_is_written_if_a_file_is_missing(spark, tmp_path):
     present = write_file(tmp_path / "skill.parquet", [("1", "a")], TERM_FILE)
     with pytest.raises(ValueError, match="no such file"):
