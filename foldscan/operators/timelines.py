@@ -28,9 +28,10 @@ def _in_time_order(keys: Sequence[str]):
 
 
 def chain_slots(slots: DataFrame, keys: Sequence[str], max_pause: int, *measures: Column) -> DataFrame:
-    """Merge summarized slots into runs without a longer pause, numbered per key in ``run_no``."""
+    """Merge summarized slots, which may overlap, into runs without a longer pause, numbered per key in ``run_no``."""
     order = _in_time_order(keys)
-    continues = F.col("start_ms") - F.lag("end_ms").over(order) <= max_pause
+    reached = F.max("end_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("start_ms") - reached <= max_pause
     return (
         slots.withColumn("_opens", F.when(continues, 0).otherwise(1))
         .withColumn("run_no", F.sum("_opens").over(order).cast("int"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldscan.functions.columns import floor_div
+from foldscan.functions.keys import event_millis, rowkey_segment
 from foldscan.functions.times import MINUTE_MS, SECOND_MS, calendar_date
 from foldscan.functions.web import has_status_class
 from foldscan.logs.event_archive import EventArchive
@@ -13,11 +14,12 @@ from foldscan.logs.formats import HTTP_ACCESS, qualifiers_of
 from foldscan.logs.syslog import FAILURE_LOG, FAULT_LOG, is_severe
 from foldscan.logs.visitors import VISIT_PAUSE_MS
 from foldscan.operators.timelines import chain_slots, summarize_slots
-from foldscan.sinks.folders import publish, replace_folders
+from foldscan.sinks.folders import replace_folders, stage
 from foldscan.sinks.keyed_table import DELETED, KeyedTable
 from foldscan.sources.event_store import log_cells
 from foldscan.sources.files import read_or_empty
-from foldscan.streaming.deliveries import distinct_before_join, first_deliveries
+from foldscan.storage import cut_and_tally
+from foldscan.streaming.deliveries import first_deliveries, once_per_key
 from foldscan.streaming.running import append_to, for_each_batch
 
 PAIR_SCHEMA = "request_rowkey string, syslog_rowkey string, host string, offset_ms bigint"
@@ -38,19 +40,16 @@ def maintain_archive(cells: DataFrame, archive: EventArchive, quarantine: str) -
 
 
 class ErrorRates:
-    """A table of each pool's requests and failures in sliding windows, in folders by date.
-
-    A window's row names the last batch that was added to it, so a repeated batch is not added twice.
-    """
+    """A table of each pool's requests and failures in sliding windows, in folders by date."""
 
     def __init__(self, spark: SparkSession, path: str, length_ms: int = 10 * MINUTE_MS, slide_ms: int = 5 * MINUTE_MS):
-        schema = "pool string, window_start_ms bigint, n_requests bigint, n_failed bigint, batch bigint, date date"
+        schema = "pool string, window_start_ms bigint, n_requests bigint, n_failed bigint, date date"
         self._table = KeyedTable(spark, path, schema, keys=("pool", "window_start_ms"), folder_by=("date",))
         self._window = f"{length_ms} milliseconds", f"{slide_ms} milliseconds"
 
     def read(self) -> DataFrame:
         """One row per pool and window that has requests."""
-        windows = self._table.read().drop("batch", "date")
+        windows = self._table.read().drop("date")
         return windows.withColumn("error_rate", F.col("n_failed") / F.col("n_requests"))
 
     def maintain(self, cells: DataFrame) -> DataStreamWriter:
@@ -61,41 +60,33 @@ class ErrorRates:
         """
         failed = F.when(has_status_class(F.col("status"), 5), "failed")
         fact = F.explode(F.array_compact(F.array(F.lit("seen"), failed))).alias("fact")
-        facts = log_versions(cells, HTTP_ACCESS.reading("status")).select("rowkey", "pool", "h_timestamp", fact)
-        return for_each_batch(first_deliveries(facts).drop("rowkey"), self._take_in)
+        facts = log_versions(cells, HTTP_ACCESS.reading("status")).select("rowkey", fact)
+        return for_each_batch(first_deliveries(facts), self._take_in)
 
     def _take_in(self, facts: DataFrame, number: int) -> None:
-        keys = list(self._table.keys)
         gains = (
-            facts.withColumn("window", F.window(F.timestamp_millis("h_timestamp"), *self._window))
-            .groupBy("pool", F.unix_millis("window.start").alias("window_start_ms"))
+            facts.withColumn("window", F.window(F.timestamp_millis(event_millis()), *self._window))
+            .groupBy(rowkey_segment("pool").alias("pool"), F.unix_millis("window.start").alias("window_start_ms"))
             .agg(*[F.count_if(F.col("fact") == name).alias(name) for name in ("seen", "failed")])
         )
-        self._table.merge(
-            gains.join(self._table.read(), keys, "left")
-            .fillna({"n_requests": 0, "n_failed": 0, "batch": -1})
-            .where(F.col("batch") < number)
-            .select(
-                *keys,
-                (F.col("n_requests") + F.col("seen")).alias("n_requests"),
-                (F.col("n_failed") + F.col("failed")).alias("n_failed"),
-                F.lit(number).alias("batch"),
-                calendar_date(F.col("window_start_ms")).alias("date"),
-            )
-        )
+        gains, on_their_dates = stage(gains.withColumn("date", calendar_date(F.col("window_start_ms"))), ["date"])
+        windows = gains.join(self._table.read(on_their_dates).drop("date"), list(self._table.keys), "left")
+        sums = {"n_requests": "seen", "n_failed": "failed"}
+        totals = windows.withColumns({old: F.zeroifnull(old) + F.col(new) for old, new in sums.items()})
+        self._table.merge(totals, number)
 
 
 class LiveVisits:
     """A table of each session's visits, in which a late request can join two visits into one.
 
-    Each batch logs its new hits, summarized per session and time slot. The visits of its sessions
-    are then chained anew from that log, and only the dates on which a visit differs are rewritten.
+    A visit stands for all its hits, so a batch chains its own hits with the stored visits near them. Visits
+    lie in folders by their first and last date, and only those that reach one of the batch's dates are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_pause_ms: int = VISIT_PAUSE_MS):
-        schema = "jsessionid string, start_ms bigint, end_ms bigint, n bigint, date date"
-        self._visits = KeyedTable(spark, f"{path}/visits", schema, ("jsessionid", "start_ms"), ("date",))
-        self._slot_log = f"{path}/slots"
+        schema = "jsessionid string, start_ms bigint, end_ms bigint, n bigint, first_date date, last_date date"
+        keys = ("jsessionid", "start_ms", "first_date", "last_date")
+        self._visits = KeyedTable(spark, path, schema, keys, folder_by=keys[2:])
         self._max_pause_ms = max_pause_ms
 
     def read(self) -> DataFrame:
@@ -104,46 +95,41 @@ class LiveVisits:
 
     def maintain(self, cells: DataFrame) -> DataStreamWriter:
         """The job that keeps this table current."""
-        hits = (
-            log_versions(cells, HTTP_ACCESS.reading("jsessionid"))
-            .where(F.col("jsessionid") != "")
-            .select("rowkey", "jsessionid", "h_timestamp")
-        )
-        return for_each_batch(first_deliveries(hits).drop("rowkey"), self._take_in)
+        versions = log_versions(cells, HTTP_ACCESS.reading("jsessionid")).where(F.col("jsessionid") != "")
+        return for_each_batch(first_deliveries(versions.select("rowkey", "jsessionid")), self._take_in)
 
     def _take_in(self, hits: DataFrame, number: int) -> None:
-        session = ["jsessionid"]
-        new_slots = summarize_slots(hits, session, "h_timestamp", self._max_pause_ms)
-        logged = publish(new_slots.withColumn("batch", F.lit(number)), self._slot_log, ["batch"])
-
-        touched = logged.where(F.col("batch") == number).select(*session).distinct()
-        slots = (
-            logged.join(touched, session, "left_semi")
-            .groupBy(*session, "slot")
-            .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("n").alias("n"))
-        )
-        after = chain_slots(slots, session, self._max_pause_ms)
-        before = self.read().join(touched, session, "left_semi").drop("end_ms")
+        session, start, end, pause = ["jsessionid"], F.col("start_ms"), F.col("end_ms"), self._max_pause_ms
+        slots = summarize_slots(hits.withColumn("time", event_millis()), session, "time", pause).drop("slot")
+        reach = F.sequence(calendar_date(start - pause), calendar_date(end + pause))
+        slots, reaches = cut_and_tally(slots, F.collect_set(reach))
+        dates = F.lit(sorted(set().union(*reaches))).cast("array<date>")
+        in_reach = F.exists(dates, lambda date: date.between(F.col("first_date"), F.col("last_date")))
+        before = self._visits.read(in_reach).join(slots, session, "left_semi")
+
+        chained = chain_slots(slots.union(before.select(*slots.columns)).withColumn("slot", start), session, pause)
+        after = chained.withColumns({"first_date": calendar_date(start), "last_date": calendar_date(end)})
         # Hits are only ever added, so a visit with the same start and count is the same visit.
-        differing = after.join(before, [*session, "start_ms"], "full").where(~F.equal_null("n", "n_hits"))
-        self._visits.merge(differing.withColumns({"date": calendar_date(F.col("start_ms")), DELETED: F.isnull("n")}))
+        both = after.join(before.drop("end_ms").withColumnRenamed("n", "old_n"), list(self._visits.keys), "full")
+        self._visits.merge(both.where(~F.equal_null("n", "old_n")).withColumn(DELETED, F.isnull("n")), number)
 
 
-def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS, salts: int = 4) -> DataStreamWriter:
+def pair_failures(cells: DataFrame, output: str, within_ms: int = 5 * SECOND_MS, salts: int = 1) -> DataStreamWriter:
     """Append each failed request and severe entry of one host at most ``within_ms`` apart, once per pair.
 
     The streams are joined on host and time slot, so a busy host's state is spread over all tasks and
-    an event is compared with its close neighbours only. A burst within one slot is split further:
-    each event has one of ``salts`` for its own side, and is copied to all salts of the other side.
+    an event is compared with its close neighbours only. Where single slots are known to overload a
+    task, ``salts`` splits each that many ways per side, at that many times the state.
     """
     time, width = F.col("h_timestamp"), 2 * within_ms + 1
 
     def side(events: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            distinct_before_join(events.select("rowkey", "host", time))
-            .withColumn(f"{own}_salt", F.pmod(F.hash("rowkey"), F.lit(salts)))
-            .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-            .withColumnRenamed("rowkey", f"{own}_rowkey")
+        return once_per_key(events.select("rowkey"), "rowkey").select(
+            F.col("rowkey").alias(f"{own}_rowkey"),
+            rowkey_segment("host").alias("host"),
+            event_millis().alias("h_timestamp"),
+            F.pmod(F.hash("rowkey"), F.lit(salts)).alias(f"{own}_salt"),
+            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias(f"{other}_salt"),
         )
 
     failures = side(log_versions(cells, FAILURE_LOG).where(has_status_class(F.col("status"), 5)), "request", "syslog")

@@ -6,6 +6,7 @@ task. The forms here combine the copies in the task that reads them.
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +23,23 @@ def track_groups(stream: DataFrame, keys: Sequence[str], *measures: Column) -> D
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the first batch that has it."""
+    """Each distinct row in the first batch that has it. All columns are state, so keep them few."""
     return track_groups(stream, stream.columns).where("is_new").drop("is_new")
 
 
-def distinct_before_join(stream: DataFrame) -> DataFrame:
-    """Like :func:`first_deliveries`, for where another stateful step follows and rules out an aggregation."""
+def combine_copies(stream: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
+    """Of the rows with equal keys that a task reads together, the one with the greatest ``version`` columns."""
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            batch = batch.sort_by([(name, "ascending") for name in version]) if version else batch
+            places = pa.table(batch.select(list(keys))).append_column("_place", pa.array(np.arange(len(batch))))
+            lasts = places.group_by(list(keys), use_threads=False).aggregate([("_place", "max")])
+            yield batch.take(lasts["_place_max"].combine_chunks())
 
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+    return stream.mapInArrow(combine, stream.schema)
+
+
+def once_per_key(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key, with only the keys as state. Unlike an aggregation, any stateful step may follow."""
+    return combine_copies(stream, keys).dropDuplicates(list(keys))

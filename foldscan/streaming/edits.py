@@ -2,63 +2,52 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from foldscan.operators.groups import lookup, newest, top_per_group
-from foldscan.sinks.folders import replace_folders
+from foldscan.operators.groups import lookup, top_per_group
+from foldscan.sinks.folders import replace_folders, stage
 from foldscan.sinks.keyed_table import KeyedTable
 from foldscan.sinks.shards import Shards
 from foldscan.sources.files import read_or_empty
 from foldscan.storage import cut_lineage
-from foldscan.streaming.deliveries import first_deliveries, track_groups
+from foldscan.streaming.deliveries import combine_copies, once_per_key, track_groups
 from foldscan.streaming.running import for_each_batch
 from foldscan.terms.clusters import CLUSTER, SPELLING, count_spellings, searchable, summarize_clusters, with_key
-from foldscan.terms.edits import EDIT_ORDER, ENTRY, deciding_edits, delivered_additions
-from foldscan.terms.live_index import LiveIndex
+from foldscan.terms.edits import EDIT_ORDER, ENTRY, delivered_additions, valid_edits
+from foldscan.terms.live_index import LiveIndex, apply_and_send
 
-LEDGER_SCHEMA = (
-    "type string, id string, term string, edited_at timestamp_ntz, edit_id bigint, holds int, change int, batch bigint"
-)
 TAGGED_SCHEMA = (
     "edit_id bigint, type string, id string, term string, normalized string, canonical string, status string"
 )
 
 
-def maintain_index(edits: DataFrame, types: Sequence[str], index: LiveIndex, ledger: str) -> DataStreamWriter:
+def maintain_index(
+    edits: DataFrame, types: Sequence[str], index: LiveIndex, bulk: str | None = None
+) -> DataStreamWriter:
     """Keep ``index`` equal to the clustering of what members hold according to ``edits``.
 
-    Each batch adds to ``ledger`` the edits that overrule a member's earlier ones, with the change of
-    -1, 0 or 1 that they make to the spelling's holders. The ledger is searched for the batch's
-    entries but never rewritten. A repeated batch replaces its own part with the same.
+    For each member and spelling the stream's state has the deciding edits of the batches that touched it.
+    They give the change of -1, 0 or 1 that this batch makes to the spelling's holders, which is added
+    to the stored count. What a search engine must be sent goes to ``bulk/batch=<n>``, if that is given.
     """
-    spark = edits.sparkSession
+
+    def holds(decisions: Column) -> Column:
+        return F.array_max(decisions).op.eqNullSafe("add").cast("int")
 
     def update(batch: DataFrame, number: int) -> None:
-        decisions = deciding_edits(batch, types).withColumn("holds", (F.col("op") == "add").cast("int"))
-        history = read_or_empty(spark, ledger, LEDGER_SCHEMA).where(F.col("batch") < number)
-        standing = newest(lookup(history, decisions, ENTRY, "left_semi"), ENTRY, *EDIT_ORDER).select(
-            *ENTRY, F.struct(*EDIT_ORDER).alias("decided"), F.col("holds").alias("held")
-        )
-        change = F.col("holds") - F.coalesce("held", F.lit(0))
-        overruling = (
-            decisions.join(standing, list(ENTRY), "left")
-            .where(F.col("decided").isNull() | (F.struct(*EDIT_ORDER) > F.col("decided")))
-            .select(*ENTRY, *EDIT_ORDER, "holds", change.alias("change"), F.lit(number).alias("batch"))
-        )
-        replace_folders(overruling, ledger, ["batch"])
-
-        moved = (
-            read_or_empty(spark, ledger, LEDGER_SCHEMA)
-            .where(F.col("change") != 0)
-            .groupBy(*SPELLING)
-            .agg(F.sum("change").alias("n"), F.max("batch").alias("batch"))
-            .where(F.col("batch") == number)
-        )
-        index.apply(index.changes(with_key(moved.drop("batch"))))
+        if not index.has_applied(number):
+            gains = batch.groupBy(*SPELLING).agg(F.sum("change").alias("n")).where(F.col("n") != 0)
+            apply_and_send(index, index.changes(with_key(gains), added=True), bulk and f"{bulk}/batch={number}", number)
 
-    return for_each_batch(edits, update)
+    # In a stream the current time is fixed per batch, and stays the same when the batch is repeated.
+    decision = F.struct(*EDIT_ORDER, "op", F.current_timestamp().alias("batch_time"))
+    decided = combine_copies(valid_edits(edits, types), ENTRY, *EDIT_ORDER).withColumn("decision", decision)
+    entries = decided.groupBy(*ENTRY).agg(F.collect_set("decision").alias("decisions"))
+    earlier = F.filter("decisions", lambda each: each.batch_time < F.array_max("decisions.batch_time"))
+    change = holds(F.col("decisions")) - holds(earlier)
+    return for_each_batch(entries.select(*SPELLING, change.alias("change")), update)
 
 
 def tag_additions(edits: DataFrame, terms: DataFrame, types: Sequence[str], output: str) -> DataStreamWriter:
@@ -74,7 +63,7 @@ def tag_additions(edits: DataFrame, terms: DataFrame, types: Sequence[str], outp
         tagged = lookup(with_key(batch), preferred, CLUSTER, "left")
         replace_folders(tagged.withColumns({"status": status, "batch": F.lit(number)}), output, ["batch"])
 
-    return for_each_batch(first_deliveries(delivered_additions(edits, types)), append)
+    return for_each_batch(once_per_key(delivered_additions(edits, types), "edit_id"), append)
 
 
 def read_tagged_additions(spark: SparkSession, output: str) -> DataFrame:
@@ -86,14 +75,13 @@ class NewTerms:
     """A table of the keys that members add although no term file has them.
 
     A key's row holds its number of members and the few who typed it first. That is enough to take
-    in any later batch, so the members of a popular key are never read again. The row also names the
-    last batch that it took in, so a repeated batch is not counted twice.
+    in any later batch, so the members of a popular key are never read again.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_members: int = 3, shards: int | None = None):
         schema = (
             "type string, normalized string, n_members bigint, "
-            "pioneers array<struct<edited_at:timestamp_ntz,id:string>>, batch bigint, shard int"
+            "pioneers array<struct<edited_at:timestamp_ntz,id:string>>, shard int"
         )
         self._table = KeyedTable(spark, path, schema, keys=CLUSTER, folder_by=("shard",))
         self._shards = Shards(spark, path, shards)
@@ -119,17 +107,17 @@ class NewTerms:
         members = track_groups(added, [*CLUSTER, "id"], F.min("edited_at").alias("edited_at"))
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            self._take_in(cut_lineage(lookup(batch, known, CLUSTER, "left_anti")), number)
+            self._take_in(lookup(batch, known, CLUSTER, "left_anti"), number)
 
         return for_each_batch(members, on_batch)
 
     def _take_in(self, members: DataFrame, number: int) -> None:
-        gains = members.groupBy(*CLUSTER).agg(F.count_if("is_new").alias("n_joined"))
-        stored = gains.join(self._table.read(), list(CLUSTER), "left").fillna({"n_members": 0, "batch": -1})
-        n_members = (F.col("n_members") + F.col("n_joined")).alias("n_members")
-        totals = stored.where(F.col("batch") < number).select(*CLUSTER, n_members, F.lit(number).alias("batch"))
+        members, in_their_shards = stage(members.withColumn("shard", self._shards.of(*CLUSTER)), ["shard"])
+        gains = members.groupBy(*CLUSTER, "shard").agg(F.count_if("is_new").alias("n_joined"))
+        stored = gains.join(self._table.read(in_their_shards), [*CLUSTER, "shard"], "left")
+        totals = stored.select(*CLUSTER, "shard", (F.zeroifnull("n_members") + F.col("n_joined")).alias("n_members"))
 
-        sightings = stored.select(*CLUSTER, F.inline("pioneers")).unionByName(members.drop("is_new"))
+        sightings = stored.select(*CLUSTER, F.inline("pioneers")).unionByName(members.drop("is_new", "shard"))
         firsts = sightings.groupBy(*CLUSTER, "id").agg(F.min("edited_at").alias("edited_at"))
         pioneers = (
             top_per_group(firsts, CLUSTER, ["edited_at", "id"], self._min_members)
@@ -137,4 +125,4 @@ class NewTerms:
             .agg(F.sort_array(F.collect_list(F.struct("edited_at", "id"))).alias("pioneers"))
         )
         self._shards.record()
-        self._table.merge(totals.join(pioneers, list(CLUSTER)).withColumn("shard", self._shards.of(*CLUSTER)))
+        self._table.merge(totals.join(pioneers, list(CLUSTER)), number)

@@ -2,7 +2,7 @@
 
 Each job in this package returns a writer that is not yet started. None sets a watermark, because
 cells are rewritten weeks later and nothing may be dropped as late. Their state therefore grows with
-the input, and on a cluster belongs in the RocksDB state store.
+the input, and is kept on disk in RocksDB unless the session names another state store.
 
 The jobs' tables record batch numbers, so a table and its checkpoint belong together: to start over,
 take a new folder for both.
@@ -13,17 +13,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from foldscan.storage import cut_lineage
+from foldscan.storage import Scratch, cut_lineage
+
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves what it changed, and not a snapshot of the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start(job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    settings = job._spark.conf
+    for name, value in STATE_SETTINGS.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
+    return job.option("checkpointLocation", checkpoint).start()
 
 
 def drain(job: DataStreamWriter, checkpoint: str) -> None:
     """Process all input that has arrived since the last run with this ``checkpoint``, then stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    _start(job.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
 def follow(job: DataStreamWriter, checkpoint: str, interval: str = "1 minute") -> StreamingQuery:
     """Keep processing input as it arrives, from where the last run with this ``checkpoint`` stopped."""
-    return job.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+    return _start(job.trigger(processingTime=interval), checkpoint)
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -36,7 +52,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
     no_rows = stream.sparkSession.range(0).select()
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        handle(no_rows.unionByName(cut_lineage(batch), allowMissingColumns=True), number)
+        with Scratch():
+            handle(no_rows.unionByName(cut_lineage(batch), allowMissingColumns=True), number)
 
     return stream.writeStream.outputMode("update").foreachBatch(on_batch)
 

@@ -10,6 +10,7 @@ import pytest
 from foldscan.logs.event_archive import EventArchive
 from foldscan.plans import streams_sql
 from foldscan.plans.tables import Tables
+from foldscan.sinks.keyed_table import KeyedTable
 from foldscan.sources.event_store import stream_cells
 from foldscan.sources.term_files import stream_edits
 from foldscan.streaming.cells import ErrorRates, LiveVisits, maintain_archive, pair_failures, read_failure_pairs
@@ -17,7 +18,20 @@ from foldscan.streaming.edits import NewTerms, maintain_index, read_tagged_addit
 from foldscan.streaming.running import drain, follow
 from foldscan.terms.live_index import LiveIndex
 from tests.support.comparison import assert_matches_sql, bag, rows_of
-from tests.support.samples import CELLS, EDITS, HTTP, MINUTE_MS, MONDAY_MS, TYPES, cell, edit, key, request, write_file
+from tests.support.samples import (
+    CELLS,
+    DAY_MS,
+    EDITS,
+    HTTP,
+    MINUTE_MS,
+    MONDAY_MS,
+    TYPES,
+    cell,
+    edit,
+    key,
+    request,
+    write_file,
+)
 
 
 def archive_job(spark, stream, terms, output):
@@ -39,7 +53,7 @@ def failure_pairs_job(spark, stream, terms, output):
 
 def index_job(spark, stream, terms, output):
     index = LiveIndex(spark, f"{output}/table")
-    return maintain_index(stream, TYPES, index, f"{output}/ledger"), lambda: index.documents().drop("doc_id")
+    return maintain_index(stream, TYPES, index, f"{output}/bulk"), lambda: index.documents().drop("doc_id")
 
 
 def tagging_job(spark, stream, terms, output):
@@ -91,6 +105,29 @@ def test_the_result_does_not_depend_on_how_the_input_arrived(rough_runs, job):
     rough_runs[job].result()
 
 
+@pytest.mark.parametrize("make_job", [error_rates_job, visits_job, index_job])
+def test_the_rows_that_a_batch_reads_stay_flat_over_ten_batches(spark, tmp_path, monkeypatch, configure, make_job):
+    def counting_scan(table, commits, where, scan=KeyedTable._scan):
+        rows = scan(table, commits, where)
+        if where is not None:
+            n_read[len(list(tmp_path.glob("checkpoint/commits/[0-9]")))] += rows.count()
+        return rows
+
+    for day in range(10):
+        cells = [cell(key(name, MONDAY_MS + day * DAY_MS + DAY_MS // 2), request(session=name), HTTP) for name in "abc"]
+        edits = [edit(3 * day + number, day, f"member {day}", name) for number, name in enumerate("abc")]
+        write_file(tmp_path / f"input/{day}.parquet", *((edits, EDITS) if make_job is index_job else (cells, CELLS)))
+    n_read = [0] * 10
+    configure({"spark.sql.shuffle.partitions": 1})
+    monkeypatch.setattr(KeyedTable, "_scan", counting_scan)
+    stream = SOURCES[JOBS[make_job][0]](spark, f"{tmp_path}/input", files_per_batch=1)
+    job, read = make_job(spark, stream, None, f"{tmp_path}/output")
+    drain(job, f"{tmp_path}/checkpoint")
+    # Compaction leaves at most three versions of each of the three spellings, and no earlier date is read.
+    assert max(n_read) <= (9 if make_job is index_job else 0) and not read().isEmpty()
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/9").read_text()
+
+
 def test_a_late_request_joins_two_visits_across_midnight(spark, tmp_path):
     def deliver(*minutes: int) -> None:
         cells = [cell(key("a", MONDAY_MS + minute * MINUTE_MS), request(session="S"), HTTP) for minute in minutes]
@@ -109,7 +146,7 @@ def test_removing_the_preferred_spelling_promotes_the_next(spark, tmp_path):
     batches = [[edit(1, 0, "m", "Go"), edit(2, 0, "n", "go")], [edit(3, 9, "m", "Go", "remove"), edit(4, 5, "m", "Go")]]
     for number, edits in enumerate(batches):
         write_file(tmp_path / f"input/{number}.parquet", edits, EDITS)
-        job = maintain_index(stream_edits(spark, f"{tmp_path}/input"), TYPES, index, f"{tmp_path}/ledger")
+        job = maintain_index(stream_edits(spark, f"{tmp_path}/input"), TYPES, index, f"{tmp_path}/bulk")
         drain(job, f"{tmp_path}/checkpoint")
     assert rows_of(index.documents(), "origin", "preferred", "n") == bag(("go", True, 1))
 
