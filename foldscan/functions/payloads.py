@@ -21,25 +21,36 @@ _MISFIT = ".misfit"
 _MEMBERS = "map<string,string>"
 _OPTIONS = ", ".join(f"'{name}', '{value}'" for name, value in STANDARD_JSON.items())
 
+# A JSON string. Matching every one of them keeps a pattern from looking inside any.
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# What follows a member's name if its value is -0. The name's closing quote is captured to quote that value with.
+_THEN_MINUS_ZERO = r'(?:(?=\s*:\s*-0[\s,}])(?<=("))\s*(:)\s*(-0))?'
+
 # One pass with a schema of just the wanted paths reads nearly every payload. That pass flags broken
 # JSON and sound JSON of another shape alike, so a flagged object is read again member by member.
+# So is one that may hold the integer -0, which the parser would turn into 0.
 _FIELDS = """
 transform(
     array(cast(from_json({text}, {schema}, map({options}, 'columnNameOfCorruptRecord', '{misfit}')) AS {by_position})),
     document -> CASE
-        WHEN document IS NOT NULL AND {flag} IS NULL THEN {leaves}
-        WHEN from_json({text}, '{members}', map({options})) IS NOT NULL THEN zip_with(
-            {paths}, {in_object}, (path, reachable) -> if(reachable, aggregate(
-                split(path, '[.]'), {text},
-                (node, name) -> try_element_at(
-                    filter(map_entries(from_json(node, '{members}', map({options}))), entry -> entry.key = name), -1
-                ).value
-            ), NULL)
-        )
+        WHEN document IS NOT NULL AND {flag} IS NULL
+            AND NOT (array_position({leaves}, '0') > 0 AND regexp_like({text}, {minus_zero})) THEN {leaves}
+        WHEN from_json({text}, '{members}', map({options})) IS NOT NULL THEN transform(
+            array(named_struct('marked', {marked}, 'exact', {exact})),
+            texts -> transform({paths}, path -> if({reachable} IS NULL, NULL, {value}))
+        )[0]
     END
 )[0]
 """
 
+# Each member reads as text, which is parsed again for the next step.
+_WALK = f"""
+aggregate(split(path, '[.]'), texts.{{text}}, (node, name) -> try_element_at(
+    filter(map_entries(from_json(node, '{_MEMBERS}', map({_OPTIONS}))), entry -> entry.key = {{name}}), -1
+).value)
+"""
+
 _Tree = dict[str, "_Tree"]
 
 
@@ -80,7 +91,12 @@ def json_fields(text: str, paths: Sequence[str]) -> Column:
             flag=_leaf(tree, [_MISFIT]),
             leaves=_array(_leaf(tree, route) for route in routes),
             paths=_array(map(sql_text, paths)),
-            in_object=_array(f"{_member(tree, route[:-1])[0]} IS NOT NULL" for route in routes),
+            minus_zero=sql_text(r"-0[\s,}]"),
+            # With a letter before each string, one that holds the text of an object cannot pass for that object.
+            marked=_replaced(text, _STRING, '"s$1"'),
+            reachable=_WALK.format(text="marked", name="'s' || name"),
+            exact=_replaced(text, _STRING + _THEN_MINUS_ZERO, '"$1"$3$2$4$2'),
+            value=_WALK.format(text="exact", name="name"),
         )
     )
 
@@ -88,7 +104,7 @@ def json_fields(text: str, paths: Sequence[str]) -> Column:
 def string_items(array_text: Column) -> Column:
     """The strings in the text of a JSON array, without its other items; null if it is no array."""
     # Every item can be read as text, so the real strings get a first letter that no other item has.
-    marked = F.regexp_replace(array_text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+    marked = F.regexp_replace(array_text, _STRING, '"s$1"')
     strings = F.filter(F.from_json(marked, "array<string>", STANDARD_JSON), lambda item: item.startswith("s"))
     return F.transform(strings, lambda item: F.substr(item, F.lit(2)))
 
@@ -110,17 +126,16 @@ def _schema(tree: _Tree, by_position: bool = False) -> StructType:
     return schema
 
 
-def _member(tree: _Tree, route: Sequence[str]) -> tuple[str, _Tree]:
-    """SQL for the parsed member at the end of ``route``, and the wanted members below it."""
+def _leaf(tree: _Tree, route: Sequence[str]) -> str:
+    """SQL for the parsed member at the end of ``route``, or null if members below it are wanted too."""
     member = "document"
     for name in route:
         member, tree = f"{member}._{list(tree).index(name)}", tree[name]
-    return member, tree
+    return "cast(NULL AS string)" if tree else member
 
 
-def _leaf(tree: _Tree, route: Sequence[str]) -> str:
-    member, below = _member(tree, route)
-    return "NULL" if below else member
+def _replaced(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace(`{text}`, {sql_text(pattern)}, {sql_text(replacement)})"
 
 
 def _array(items: Iterable[str]) -> str:

@@ -181,6 +181,16 @@ def test_fields_of_awkward_documents_read_as_in_python(evaluate):
     assert evaluate(lambda _: json_fields("value", paths), documents) == [fields_by_python(d, paths) for d in documents]
 
 
+def test_a_string_never_passes_for_an_object_and_minus_zero_keeps_its_sign(evaluate):
+    documents = {
+        r'{"a": {"b": "first"}, "a": "{\"b\": \"forged\"}"}': [None, None],
+        r'{"a": "{\"b\": \"forged\"}", "a": {"b": "last"}}': ["last", None],
+        '{"a": {"b" : -0}, "c": 0}': ["-0", "0"],
+        r'{"a": {"b": "\": -0, "}, "c":-0 }': ['": -0, ', "-0"],
+    }
+    assert evaluate(lambda _: json_fields("value", ["a.b", "c"]), list(documents)) == list(documents.values())
+
+
 def test_a_member_can_be_a_field_and_hold_fields(evaluate):
     fields = evaluate(lambda _: json_fields("value", ["a", "a.b"]), ['{"a": "text"}', '{"a": {"b": 1}}'])
     assert fields[0] == ["text", None]
