@@ -3,50 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.functions.columns import both_ways
-from foldscan.operators.cooccurrence import PAIR, shared_holders
-from foldscan.operators.groups import lookup, top_per_group
-from foldscan.operators.rows import number_rows, with_row_ids
-from foldscan.storage import as_scratch_table, cut_lineage
+from foldscan.operators.communities import choose_communities, find_communities
+from foldscan.operators.groups import lookup, top_per_group, with_group_totals
+from foldscan.operators.rows import number_rows
+from foldscan.storage import as_scratch_table
 from foldscan.terms.clusters import held_items
 
-# Holders added to every skill, so that the few holders of a rare one weigh less.
-_SHRINKAGE = 10
 
-# Votes are whole millionths, so that their sum does not depend on the order in which tasks add them.
-_FULL_VOTE = 1_000_000
-
-
-def recommend(held: DataFrame, members: DataFrame, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(held: DataFrame, members: DataFrame, count: int = 10) -> DataFrame:
     """``(holder, place, item)``: the best items that each ``holder`` of ``members`` does not hold.
 
-    ``held`` are distinct ``(holder, item)`` rows. This is an item-to-item model: each held item votes
-    for its nearest ``neighbours`` with the share of its holders who have them. Every item without
-    votes follows in order of popularity, so a list is short only if no items are left.
+    ``held`` are distinct ``(holder, item)`` rows, and holders are numbers. The model is the communities of
+    all holdings: an item is the likelier, the more holders of the member's community have it. Ties, and
+    items that none of them has, go by overall popularity, so a list is short only if no items are left.
     """
     # An item's rank in popularity stands in for its text until the end.
-    items = number_rows(held.groupBy("item").count(), [F.desc("count"), "item"], "rank")
-    ranked = as_scratch_table(lookup(held, items, ["item"]).select("holder", F.col("rank").alias("item"), "count"))
-    pairs = shared_holders(ranked.where(F.col("count") >= 2).drop("count"), min_shared=2)
-    directed = pairs.select(both_ways(*PAIR, "item", "rank"), "n_shared")
-    nearest = as_scratch_table(top_per_group(directed, ["item"], [F.desc("n_shared"), "rank"], neighbours))
+    names = number_rows(held.groupBy("item").count(), [F.desc("count"), "item"], "rank")
+    ranked = lookup(held, names, ["item"]).select("holder", F.col("rank").alias("item"))
+    ranked = as_scratch_table(with_group_totals(ranked, ["holder"], F.count("*").alias("holder_size")))
+    items = find_communities(ranked.drop("holder_size"))
+    holders = as_scratch_table(choose_communities(ranked, items, "holder", "item", ranked.count()))
 
-    own = lookup(ranked, members, ["holder"], "left_semi")
-    vote = F.ceil(_FULL_VOTE * F.col("n_shared") / (F.col("count") + _SHRINKAGE))
-    votes = lookup(own, nearest, ["item"]).select("holder", "rank", vote.alias("vote"))
-    # However many of the most popular items a member holds, this many leave ``count`` others.
-    enough = F.sequence(F.lit(1), F.count("*") + count)
-    fillers = own.groupBy("holder").agg(enough.alias("ranks")).select("holder", F.explode("ranks").alias("rank"))
+    shares = lookup(ranked, holders.select("holder", "community"), ["holder"]).groupBy("community", "item").count()
+    lists = number_rows(shares, ["community", F.desc("count"), "item"], "row")
+    extents = lists.groupBy("community").agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
 
+    # However many of a list's first items a member holds, this many leave ``count`` others.
+    depth, first = F.col("holder_size") + count, F.col("first_row")
+    own = lookup(ranked, members, ["holder"], "left_semi")
+    placed = lookup(holders.join(members, "holder", "left_semi"), extents, ["community"])
+    rows = placed.select("holder", F.explode(F.sequence(first, F.least(first + depth - 1, "last_row"))).alias("row"))
+    popular = own.drop("item").distinct().select("holder", F.explode(F.sequence(F.lit(1), depth)).alias("item"))
     candidates = (
-        votes.unionByName(fillers, allowMissingColumns=True)
-        .unionByName(own.selectExpr("holder", "item AS rank", "true AS held"), allowMissingColumns=True)
-        .groupBy("holder", "rank")
-        .agg(F.sum("vote").alias("votes"), F.max("held").alias("held"))
+        lookup(rows, lists, ["row"])
+        .select("holder", "item", "count")
+        .unionByName(popular, allowMissingColumns=True)
+        .unionByName(own.selectExpr("holder", "item", "true AS held"), allowMissingColumns=True)
+        .groupBy("holder", F.col("item").alias("rank"))
+        .agg(F.max("count").alias("peers"), F.max("held").alias("held"))
         .where(F.isnull("held"))
     )
-    best = top_per_group(candidates, ["holder"], [F.desc_nulls_last("votes"), "rank"], count)
-    return lookup(best, items, ["rank"]).select("holder", "place", "item")
+    best = top_per_group(candidates, ["holder"], [F.desc_nulls_last("peers"), "rank"], count)
+    return lookup(best, names, ["rank"]).select("holder", "place", "item")
 
 
 def recommend_with_hidden_skill(skills: DataFrame, min_skills: int = 3, count: int = 10) -> DataFrame:
@@ -54,11 +52,11 @@ def recommend_with_hidden_skill(skills: DataFrame, min_skills: int = 3, count: i
 
     The hidden skill is the one with the least MD5 of member and key, so the trial is repeatable.
     """
-    held = cut_lineage(held_items(skills).withColumnRenamed("holder", "id"))
+    held = as_scratch_table(held_items(skills).withColumnRenamed("holder", "id"))
     hidden = F.when(F.count("*") >= min_skills, F.min_by("item", F.md5(F.concat_ws(":", "id", "item"))))
-    members = with_row_ids(held.groupBy("id").agg(hidden.alias("hidden")), "holder")
+    members = as_scratch_table(held.groupBy("id").agg(hidden.alias("hidden")).withColumn("holder", F.xxhash64("id")))
     is_hidden = F.equal_null("item", "hidden")
-    known = cut_lineage(lookup(held, members, ["id"]).where(~is_hidden).select("holder", "item"))
+    known = as_scratch_table(lookup(held, members, ["id"]).where(~is_hidden).select("holder", "item"))
 
     suggestions = recommend(known, members.where(F.isnotnull("hidden")), count)
     return suggestions.join(members, "holder").select(

@@ -1,23 +1,18 @@
 """Skills as vectors, close where the same members hold them, and the trades that they form.
 
-The axes are the leading eigenvectors of how the common skills, the landmarks, go together. Every
-member is placed by their skills and every skill, however rare, by its members. The work is linear
-in the holdings. At most ``1 / share`` skills can each have a given share of all holdings, and that
-bounds everything that leaves the executors.
+Both are learned on the executors from every holding, however rare its skill, in work that is linear
+in the holdings. Members and skills go by the 64-bit hashes of their names meanwhile.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldscan.functions.columns import most_frequent
+from foldscan.operators.communities import find_communities
 from foldscan.operators.groups import lookup, with_group_totals
-from foldscan.operators.rows import with_column_once
-from foldscan.storage import cut_and_tally, cut_lineage
+from foldscan.operators.vectors import gram_matrix, times_matrix, vector_sum
+from foldscan.storage import Scratch, as_scratch_table
 from foldscan.terms.clusters import held_items
 
 # Added to a member's number of skills and to a skill's number of members, so that the short lists
@@ -25,146 +20,70 @@ from foldscan.terms.clusters import held_items
 _LIST_DAMPING = 4
 _SKILL_DAMPING = 10
 
-# Axes with this share of the strongest one's strength all weigh alike, and weaker ones, mostly noise, less.
+# Axes with this share of the strongest one's strength all weigh alike, and weaker ones, mostly noise, far less.
 # Weighted by full strength, the axis of sheer popularity would pull the largest trades together.
-_FULL_STRENGTH = 0.4
+_FULL_STRENGTH = 0.6
 
-# The weight of a member's hashed direction: so small that it decides only where no landmark does.
-_FALLBACK_WEIGHT = 1e-8
 
-# However small the input, fewer members than this are a coincidence and no trade.
-_MIN_FOUNDER_MEMBERS = 3
+def _numbered(skills: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The holdings as ``(holder, item)`` hashes, and each ``item`` with its ``skill_key`` and ``n_members``."""
+    held = as_scratch_table(held_items(skills))
+    names = held.groupBy("item").count().select(F.xxhash64("item"), "*").toDF("item", "skill_key", "n_members")
+    return held.select(*[F.xxhash64(side).alias(side) for side in ("holder", "item")]), names
 
 
-def embed_skills(skills: DataFrame, dimensions: int = 32, landmark_share: float = 1 / 4000) -> DataFrame:
+def embed_skills(skills: DataFrame, dimensions: int = 32, iterations: int = 5) -> DataFrame:
     """``(skill_key, n_members, embedding)`` for every skill cluster; compare embeddings by dot product.
 
+    The axes are the leading singular vectors of the normalized member-skill matrix, found by block power
+    iteration from a random start. Only a matrix of ``dimensions`` squared numbers leaves the executors.
     An embedding has length 1, or is all zeros if nobody holds the skill together with another.
     """
-    held, n_holdings = cut_and_tally(held_items(skills).toDF("id", "skill_key"), F.count("*"))
-    common = held.groupBy("skill_key").count().where(F.col("count") >= max(n_holdings * landmark_share, 2))
-    landmarks = common.toArrow().sort_by("skill_key")
-    numbered = pa.table({"skill_key": landmarks["skill_key"], "landmark": np.arange(len(landmarks), dtype=np.int32)})
-    members = cut_lineage(
-        held.join(F.broadcast(skills.sparkSession.createDataFrame(numbered)), "skill_key", "left")
-        .groupBy("id")
-        .agg(
-            F.collect_list("landmark").alias("landmarks"),
-            F.min(F.xxhash64("skill_key")).alias("least_hash"),
-            F.count("*").alias("n_skills"),
-        )
-        .where(F.col("n_skills") > 1)
-    )
-    axes = _leading_axes(_togetherness(members, len(landmarks)), landmarks["count"].to_numpy(), dimensions)
-    return (
-        lookup(held, members.select("id", _position(axes).alias("position")), ["id"], "left")
-        .groupBy("skill_key")
-        .agg(F.count("*").alias("n_members"), _vector_sum("position", dimensions).alias("sum"))
-        .withColumn("length", F.sqrt(F.aggregate("sum", F.lit(1e-36), lambda total, x: total + x * x)))
-        .withColumn("embedding", F.transform("sum", lambda x: (x / F.col("length")).cast("float")))
-        .select("skill_key", "n_members", "embedding")
-    )
-
-
-def group_into_trades(
-    embedded: DataFrame, min_affinity: float = 0.5, founder_share: float = 1 / 2500, iterations: int = 2
-) -> DataFrame:
-    """Assign every embedded skill to a ``trade``, named after the trade's most held skill.
-
-    This is spherical k-means that finds its own k: going down the skills that have ``founder_share``
-    of all holdings, each founds a trade unless its cosine to an earlier founder reaches ``min_affinity``.
-    ``affinity`` is the cosine to the trade's centre. A skill that is close to none is a trade of its own.
-    """
-    embedded, n_holdings = cut_and_tally(embedded, F.sum("n_members"))
-    is_founder = F.col("n_members") >= max((n_holdings or 0) * founder_share, _MIN_FOUNDER_MEMBERS)
-    founders = embedded.where(is_founder & F.exists("embedding", lambda x: x != 0)).collect()
-    centres = []
-    for founder in sorted(founders, key=lambda row: (-row.n_members, row.skill_key)):
-        if all(np.dot(founder.embedding, centre) < min_affinity for centre in centres):
-            centres.append(founder.embedding)
-
-    is_close = F.col("affinity") >= min_affinity
-    for _ in range(iterations if centres else 0):
-        weighted = F.transform("embedding", lambda x: x * F.sqrt("n_members"))
-        close = _with_nearest(embedded, centres).where(is_close).withColumn("weighted", weighted)
-        sums = close.groupBy("centre").agg(_vector_sum("weighted", len(centres[0]))).collect()
-        centres = [np.array(total) / np.linalg.norm(total) for _, total in sorted(sums)]
-
-    assigned = cut_lineage(_with_nearest(embedded, centres).drop("embedding"))
-    name, size = most_frequent("skill_key", "n_members").alias("trade"), F.count("*").alias("trade_skills")
-    trades = with_group_totals(assigned.where(is_close), ["centre"], name, size)
-    alone = assigned.where(~is_close).select("skill_key", "n_members", "skill_key", F.lit(1), F.lit(0.0))
-    return trades.select("skill_key", "n_members", "trade", "trade_skills", "affinity").union(alone)
-
-
-def _togetherness(members: DataFrame, size: int) -> np.ndarray:
-    """The landmarks' Gram matrix, with long lists weighing less. Each task sums its own share of it."""
-
-    def partial_matrix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matrix = np.zeros((size, size))
-        for batch in batches:
-            for length, equally_long in batch["landmarks"].groupby(batch["landmarks"].map(len)):
-                block = np.stack(equally_long.to_list())
-                for column in block.T:
-                    np.add.at(matrix, (column[:, None], block), 1 / (length + _LIST_DAMPING))
-        cells = np.flatnonzero(matrix)
-        yield pd.DataFrame({"cell": cells, "weight": matrix.flat[cells]})
-
-    lists = members.select("landmarks").where(F.size("landmarks") > 1)
-    partials = lists.mapInPandas(partial_matrix, "cell bigint, weight double")
-    cells = partials.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
-    matrix = np.zeros((size, size))
-    matrix.flat[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
-    return matrix
-
-
-def _leading_axes(togetherness: np.ndarray, n_members: np.ndarray, dimensions: int) -> np.ndarray:
-    """Each landmark's coordinates.
-
-    That a skill goes with itself says nothing, so the diagonal is left out. An axis points towards
-    its largest entry, which makes runs repeatable.
+    holdings, names = _numbered(skills)
+    with Scratch() as scratch:
+        listed = with_group_totals(holdings, ["holder"], F.count("*").alias("size")).where(F.col("size") > 1)
+        scale = (1 / F.sqrt(F.count("*") + _SKILL_DAMPING)).alias("scale")
+        weight = (F.col("scale") / F.sqrt(F.col("size") + _LIST_DAMPING)).alias("weight")
+        matrix = scratch.table(with_group_totals(listed, ["item"], scale).select("holder", "item", weight))
+
+        def multiplied(vectors: DataFrame, side: str, other: str) -> DataFrame:
+            return lookup(matrix, vectors, [side]).groupBy(other).agg(vector_sum("vector", "weight", dimensions))
+
+        start = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.xxhash64("item", axis) / 2.0**63)
+        vectors, weights = matrix.select("item").distinct().withColumn("vector", start), np.eye(dimensions)
+        basis = vectors
+        for _ in range(iterations):
+            vectors = scratch.table(multiplied(multiplied(basis, "item", "holder"), "holder", "item"))
+            to_basis, weights = _principal_axes(gram_matrix(vectors, "vector", dimensions))
+            basis = vectors.withColumn("vector", times_matrix("vector", to_basis))
+        placed = scratch.result(vectors.withColumn("vector", times_matrix("vector", weights, unit_length=True)))
+    embedding = F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions)).cast("array<float>")
+    return names.join(placed, "item", "left").select("skill_key", "n_members", embedding.alias("embedding"))
+
+
+def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix that makes vectors with this Gram matrix orthonormal, and the same with weighted axes.
+
+    The strongest axis comes first, and each points towards its largest entry, which makes runs repeatable.
     """
-    scale = 1 / np.sqrt(n_members + _SKILL_DAMPING)
-    with_others = (togetherness - np.diag(togetherness.diagonal())) * np.outer(scale, scale)
-    strengths, vectors = np.linalg.eigh(with_others)
-    axes = np.zeros((len(scale), dimensions))
-    for position, strength, vector in zip(range(dimensions), strengths[::-1], vectors.T[::-1]):
-        weight = np.clip(strength, 0, _FULL_STRENGTH * strengths[-1])
-        axes[:, position] = weight * vector * scale * np.sign(vector[np.abs(vector).argmax()])
-    return axes * with_others.any(axis=1, keepdims=True)
+    squares, axes = (part[..., ::-1] for part in np.linalg.eigh(gram))
+    axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(squares))])
+    real = squares > 1e-10 * squares[0]
+    strengths = np.sqrt(np.where(real, squares, 1))
+    to_basis = axes * real / strengths
+    return to_basis, to_basis * np.minimum(strengths / strengths[0] / _FULL_STRENGTH, 1) ** 4
 
 
-def _position(axes: np.ndarray) -> Column:
-    """Where a member lies: amid their landmarks, and without any in a direction hashed from their skills.
+def group_into_trades(skills: DataFrame) -> DataFrame:
+    """Every skill cluster with its ``trade``, named after the most held of its ``trade_skills`` skills.
 
-    Members with similar skills mostly share their least hash, so a niche without landmarks still
-    gets a place of its own.
+    Trades are the communities of members and skills, in whatever number the holdings show. ``affinity`` is
+    the share of a skill's members who are of its trade. A skill that nobody holds together with another
+    is a trade of its own, with affinity 0.
     """
-
-    @F.pandas_udf("array<float>")
-    def position(landmarks: pd.Series, least_hash: pd.Series) -> pd.Series:
-        sizes = landmarks.map(len).to_numpy()
-        seeds = least_hash.to_numpy()[:, None] ^ np.arange(axes.shape[1])
-        sums = (pd.util.hash_array(seeds.ravel()).reshape(seeds.shape) % 2 - 0.5) * _FALLBACK_WEIGHT
-        np.add.at(sums, np.repeat(np.arange(len(sizes)), sizes), axes[np.concatenate(landmarks.to_list())])
-        return pd.Series(list(sums / (sizes[:, None] + _LIST_DAMPING)))
-
-    return position("landmarks", "least_hash")
-
-
-def _vector_sum(vector: str, dimensions: int) -> Column:
-    return F.array(*[F.zeroifnull(F.sum(F.get(vector, axis))) for axis in range(dimensions)])
-
-
-def _with_nearest(embedded: DataFrame, centres: list) -> DataFrame:
-    """Add the number of each skill's nearest ``centre``, and its cosine to it as ``affinity``."""
-    if not centres:
-        return embedded.withColumns({"centre": F.lit(0), "affinity": F.lit(0.0)})
-    matrix = np.array(centres)
-
-    @F.pandas_udf("centre int, affinity double")
-    def nearest(embeddings: pd.Series) -> pd.DataFrame:
-        cosines = np.stack(embeddings.to_list()) @ matrix.T
-        return pd.DataFrame({"centre": cosines.argmax(axis=1), "affinity": cosines.max(axis=1)})
-
-    return with_column_once(embedded, "nearest", nearest("embedding")).select(*embedded.columns, "nearest.*")
+    holdings, names = _numbered(skills)
+    placed = names.join(find_communities(holdings), "item", "left")
+    placed = placed.withColumn("community", F.coalesce("community", "item"))
+    name, size = most_frequent("skill_key", "n_members").alias("trade"), F.count("*").alias("trade_skills")
+    trades = with_group_totals(placed, ["community"], name, size)
+    return trades.select("skill_key", "n_members", "trade", "trade_skills", F.zeroifnull("affinity").alias("affinity"))

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldscan.functions.columns import bind
 from foldscan.functions.text import character_grams, fold, text_function, word_set_key
 from foldscan.models.cross_fitting import out_of_fold_scores
-from foldscan.operators.rows import spread
+from foldscan.operators.rows import spread, with_column_once
 
-# Texts more edits apart than this count as wholly different, which ends their comparison early.
-_UNRELATED_EDITS = 64
+# Up to this many edits are sought in a narrow band, in time linear in the texts. It affects no result.
+_FEW_EDITS = 64
 
 
 def score_pairs(pairs: DataFrame, types: Sequence[str]) -> DataFrame:
@@ -24,7 +25,10 @@ def score_pairs(pairs: DataFrame, types: Sequence[str]) -> DataFrame:
         .withColumn("texts", F.sort_array(F.array("term_a", "term_b")))
         .withColumns({"a": _readings(F.col("texts")[0]), "b": _readings(F.col("texts")[1])})
     )
-    features = [*_likeness(F.col("a"), F.col("b")), *[F.col("term_type").eqNullSafe(name) for name in types]]
+    a, b = F.col("a"), F.col("b")
+    edits = F.least(*[edit_distance(a[reading], b[reading]) for reading in ("letters", "words")])
+    ordered = with_column_once(ordered, "edits", edits)
+    features = [*_likeness(a, b, F.col("edits")), *[F.col("term_type").eqNullSafe(name) for name in types]]
     as_numbers = F.array(*[feature.cast("double") for feature in features])
     examples = ordered.select("pair_id", "same", "texts", as_numbers.alias("features"))
     scored = out_of_fold_scores(examples, "features", "same", unit=F.col("texts"))
@@ -39,17 +43,24 @@ def _readings(term: Column) -> Column:
     )
 
 
-def _edits(one: Column, other: Column) -> Column:
-    """The edit distance, or null for unrelated texts."""
-    return F.nullif(F.levenshtein(one, other, _UNRELATED_EDITS), F.lit(-1))
+def edit_distance(one: Column, other: Column) -> Column:
+    """The Levenshtein distance. Texts that are far apart first lose their common head and tail."""
 
+    def reversed_without_head(texts: Column) -> Column:
+        agree = F.zip_with(F.split(texts[0], ""), F.split(texts[1], ""), lambda left, right: left.eqNullSafe(right))
+        parting = F.array_position(agree, False).cast("int")
+        return bind(parting, lambda start: F.transform(texts, lambda text: F.reverse(F.substr(text, start))))
 
-def _likeness(a: Column, b: Column) -> list[Column]:
+    cores = bind(bind(F.array(one, other), reversed_without_head), reversed_without_head)
+    distant = bind(cores, lambda texts: F.levenshtein(texts[0], texts[1]))
+    return bind(F.levenshtein(one, other, _FEW_EDITS), lambda few: F.when(few >= 0, few).otherwise(distant))
+
+
+def _likeness(a: Column, b: Column, edits: Column) -> list[Column]:
     one, other = a["letters"], b["letters"]
     words, other_words = F.split(a["words"], " "), F.split(b["words"], " ")
     longer = F.greatest(F.length(one), F.length(other), F.lit(1))
     length_gap = F.abs(F.length(one) - F.length(other))
-    edits = F.least(_edits(one, other), _edits(a["words"], b["words"]), longer)
 
     def overlaps(left: Column, right: Column) -> list[Column]:
         shared = F.size(F.array_intersect(left, right))

@@ -46,7 +46,7 @@ def skill_communities(spark: SparkSession, folder: str) -> DataFrame:
 
     A trade is named after its most held skill.
     """
-    return skill_space.group_into_trades(skill_embeddings(spark, folder))
+    return skill_space.group_into_trades(Tables(spark, folder).terms("skills"))
 
 
 def robot_session_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,20 @@ def test_pairs_are_scored_well_and_alike_in_either_order(spark, data_dir):
     assert 10**6 in scored.index and 10**6 + 1 not in scored.index
 
 
+def test_the_edit_distance_of_long_and_distant_texts_is_exact(spark):
+    head, tail = "é😀" * 10_000, "z" * 20_000
+    pairs = {
+        (f"{head}{'a' * 65}{tail}", f"{head}{'b' * 65}{tail}"): 65,
+        ("ab" * 1000, "ac" * 1000): 1000,
+        ("a" * 300, "a" * 100): 200,
+        ("", "x" * 70): 70,
+        ("kitten", "sitting"): 3,
+    }
+    texts = frame(spark, pairs, pa.schema({"a": pa.string(), "b": pa.string()}))
+    distances = texts.select(term_matching.edit_distance(F.col("a"), F.col("b")))
+    assert [distance for (distance,) in distances.collect()] == list(pairs.values())
+
+
 def test_robots_are_told_from_people_on_held_out_sessions(spark, data_dir):
     sessions = learning.robot_session_classifier(spark, str(data_dir / "sf0.1")).toPandas()
     assert sessions.jsessionid.is_unique and sessions.score.between(0, 1).all()
@@ -125,6 +139,17 @@ def test_the_forecast_beats_the_mean_on_the_held_out_week(spark, data_dir):
     assert (front.forecast - front.n_requests).abs().mean() < 0.8 * (mean - front.n_requests).abs().mean()
 
 
+def test_the_forecast_of_a_busy_pool_has_at_most_seven_tenths_of_the_error_of_the_mean(spark):
+    hours = np.arange(4 * 168)
+    rates = 500 * (1 + 0.6 * np.sin(hours * np.pi / 12)) * np.where(hours % 168 < 120, 1, 0.6)
+    counts = np.random.default_rng(5).poisson(rates * np.random.default_rng(6).lognormal(0, 0.15, len(hours)))
+    rows = [(1, MONDAY_MS // HOUR_MS + hour, n) for hour, n in zip(hours, counts)]
+    hourly = numbers(spark, rows, "pool", "hour", "n_requests")
+    week = forecast.forecast_hours(hourly, datetime.date(2026, 1, 5), datetime.date(2026, 1, 26)).toPandas()
+    assert counts[:504].sum() >= 200_000
+    assert (week.forecast - week.n_requests).abs().mean() <= 0.7 * (counts[:504].mean() - week.n_requests).abs().mean()
+
+
 def test_the_forecast_follows_the_rhythm_and_never_sees_the_future(spark):
     first = MONDAY_MS // HOUR_MS
     rhythm = [(hour % 24 >= 8) * (200 if hour < 120 else 50) for hour in range(168)]
@@ -136,17 +161,17 @@ def test_the_forecast_follows_the_rhythm_and_never_sees_the_future(spark):
 
 
 @pytest.fixture(scope="module")
-def embedded(spark):
-    """Embeddings of five planted trades, whose members now and then hold a skill of another trade."""
+def planted(spark):
+    """Five planted trades, whose members now and then hold a skill of another trade."""
     chance, rows = random.Random(8), [("loner", "Solitaire", "skills"), ("loner", "日本", "skills")] * 2
     for member in range(1500):
         trades = [member % 5] * 4 + [chance.randrange(5)] * (chance.random() < 0.3)
         rows += [(str(member), f"{trade} Skill {int(30 * chance.random() ** 2)}", "skills") for trade in trades]
-    return skill_space.embed_skills(frame(spark, rows, TERMS), dimensions=8, landmark_share=0.0055).checkpoint()
+    return frame(spark, rows, TERMS)
 
 
-def test_skills_of_one_trade_lie_closer_than_any_of_different_trades(embedded):
-    vectors = dict(embedded.select("skill_key", "embedding").collect())
+def test_skills_of_one_trade_lie_closer_than_any_of_different_trades(planted):
+    vectors = dict(skill_space.embed_skills(planted, dimensions=8).select("skill_key", "embedding").collect())
     assert not any(vectors.pop("solitaire"))
     matrix, trade = np.array(list(vectors.values())), np.array([name[0] for name in vectors])
     cosines, same = matrix @ matrix.T, trade[:, None] == trade
@@ -154,19 +179,28 @@ def test_skills_of_one_trade_lie_closer_than_any_of_different_trades(embedded):
     assert cosines[same].min() > cosines[~same].max()
 
 
-def test_planted_trades_are_recovered(embedded):
+def test_planted_trades_are_recovered(planted):
     trades = defaultdict(set)
-    for row in skill_space.group_into_trades(embedded).collect():
+    for row in skill_space.group_into_trades(planted).collect():
         trades[row.trade, row.trade_skills].add(row.skill_key[0])
     assert trades == {**{(f"{n} skill 0", 30): {str(n)} for n in range(5)}, ("solitaire", 1): {"s"}}
 
 
+@pytest.mark.parametrize("n_trades", [20, 600])
+def test_disjoint_trades_are_recovered_however_many_there_are(spark, n_trades):
+    chance, members = random.Random(n_trades), range(30 * n_trades)
+    rows = [(str(member), f"{member // 30} {n}", "skills") for member in members for n in chance.sample(range(10), 5)]
+    grouped = skill_space.group_into_trades(frame(spark, rows, TERMS)).collect()
+    assert len({row.trade for row in grouped}) == n_trades
+    assert all(row.trade_skills == 10 and row.trade.split()[0] == row.skill_key.split()[0] for row in grouped)
+
+
 def test_a_skill_that_half_the_members_hold_does_not_merge_the_large_trades(spark):
     chance, rows = random.Random(10), []
     for member, trade in enumerate(chance.choices(range(10), [1 / n for n in range(1, 11)], k=4000)):
         held = [f"{trade} skill {chance.randrange(8)}" for _ in range(3)] + ["typing"] * (member % 2)
         rows += [(str(member), skill, "skills") for skill in held]
-    grouped = skill_space.group_into_trades(skill_space.embed_skills(frame(spark, rows, TERMS)))
+    grouped = skill_space.group_into_trades(frame(spark, rows, TERMS))
     found = {(row.skill_key[0], row.trade) for row in grouped.collect() if row.skill_key != "typing"}
     assert len(found) == len({trade for _, trade in found}) == 10
 
@@ -174,8 +208,11 @@ def test_a_skill_that_half_the_members_hold_does_not_merge_the_large_trades(spar
 def test_a_niche_without_any_common_skill_is_still_a_trade(spark):
     common = [(str(member), f"{member % 2} common {n}", "skills") for member in range(400) for n in range(3)]
     niche = [(f"rare {member}", f"niche {n}", "skills") for member in range(4) for n in range(4) if n != member]
-    vectors = skill_space.embed_skills(frame(spark, common + niche, TERMS), landmark_share=0.1)
-    grouped = skill_space.group_into_trades(vectors)
+    skills = frame(spark, common + niche, TERMS)
+    vectors = dict(skill_space.embed_skills(skills).select("skill_key", "embedding").collect())
+    inside, outside = (np.dot(vectors["niche 0"], vectors[other]) for other in ("niche 1", "0 common 0"))
+    assert inside > 0.9 > 0.1 > outside
+    grouped = skill_space.group_into_trades(skills)
     assert rows_of(grouped, "trade") == bag(*[("0 common 0",), ("1 common 0",)] * 3, *[("niche 0",)] * 4)
 
 
