@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from foldscan.functions.columns import both_ways, most_frequent
 from foldscan.operators.components import connected_components
-from foldscan.operators.cooccurrence import shared_holders
+from foldscan.operators.cooccurrence import PAIR, shared_holders
 from foldscan.operators.edit_distance import one_edit_pairs
 from foldscan.operators.groups import lookup, top_per_group, with_group_totals
 from foldscan.operators.rows import spread, with_row_ids
 from foldscan.operators.set_similarity import similar_sets
-from foldscan.storage import cut_lineage
+from foldscan.storage import as_scratch_table, cut_lineage
 from foldscan.terms.clusters import CLUSTER, held_items, summarize_clusters, with_key
 
 # Among shorter keys, one edit too often leads to another real word.
@@ -77,16 +77,28 @@ def similar_names(terms: DataFrame, threshold: Fraction = Fraction(3, 4)) -> Dat
 def companion_skills(skills: DataFrame, min_shared: int = 3, count: int = 10) -> DataFrame:
     """For each skill key, the keys whose members overlap most with its own, by Jaccard similarity.
 
-    A key with fewer than ``min_shared`` members can have no companion, and is left out beforehand.
+    A key with fewer than ``min_shared`` members can have no companion, and is left out beforehand. Keys
+    with the very same members, told by a 128-bit checksum, are counted as one class. Only the first few
+    keys of a class can be anyone's companions, so a pasted list of thousands yields no pairs.
     """
     held = cut_lineage(held_items(skills))
-    keys = with_row_ids(held.groupBy("item").count().where(F.col("count") >= min_shared), "number")
-    pairs = shared_holders(lookup(held, keys, ["item"]).select("holder", F.col("number").alias("item")), min_shared)
-    for end in "ab":
-        pairs = lookup(pairs, keys.toDF(f"key_{end}", f"n_{end}", f"item_{end}"), [f"item_{end}"])
-
-    jaccard = (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("jaccard")
-    related = pairs.select(both_ways("key_a", "key_b", "skill_key", "related_key"), "n_shared", jaccard)
-    return top_per_group(related, ["skill_key"], [F.desc("jaccard"), "related_key"], count).select(
+    checksum = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "holder")).alias(f"half_{seed}") for seed in (1, 2)])
+    keys = held.groupBy("item").agg(F.count("*").alias("size"), checksum.alias("members"))
+    keys = as_scratch_table(keys.where(F.col("size") >= min_shared))
+    firsts = top_per_group(keys, ["members"], ["item"], count + 1).groupBy("members", "size")
+    classes = with_row_ids(firsts.agg(F.min("item").alias("item"), F.collect_list("item").alias("firsts")), "class")
+
+    of_classes = lookup(held, classes.select("item", "class"), ["item"]).select("holder", F.col("class").alias("item"))
+    between = shared_holders(of_classes, min_shared).select(both_ways(*PAIR, "class", "other"), "n_shared")
+    pairs = between.union(classes.where(F.size("firsts") > 1).select("class", "class", "size"))
+    pairs = lookup(pairs, classes.select("class", "members", "size"), ["class"])
+    pairs = lookup(pairs, classes.select("class", "size", "firsts").toDF("other", "other_size", "firsts"), ["other"])
+
+    jaccard = (F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))).alias("jaccard")
+    order = [F.desc("jaccard"), "related_key"]
+    candidates = pairs.select("members", F.explode("firsts").alias("related_key"), "n_shared", jaccard)
+    best = top_per_group(candidates, ["members"], order, count + 1).drop("place")
+    related = lookup(keys.withColumnRenamed("item", "skill_key"), best, ["members"]).where("skill_key <> related_key")
+    return top_per_group(related, ["skill_key"], order, count).select(
         "skill_key", "place", "related_key", "n_shared", "jaccard"
     )

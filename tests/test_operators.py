@@ -19,6 +19,7 @@ from foldscan.operators.pagerank import pagerank
 from foldscan.operators.percentiles import exact_percentiles
 from foldscan.operators.rows import number_rows
 from foldscan.operators.set_similarity import similar_sets
+from foldscan.terms import similarity
 from tests.support.comparison import bag, rows_of
 from tests.support.samples import frame, numbers
 
@@ -61,6 +62,23 @@ def test_shared_holders_are_exact_with_and_without_giants(spark, chance, min_sha
     assert rows_of(found) == bag(*[(*pair, n) for pair, n in counts.items() if n >= min_shared])
 
 
+def test_members_with_the_same_long_list_yield_no_pairs_and_still_get_exact_companions(spark, monkeypatch):
+    def counted_pairs(holdings, min_shared):
+        n_pairs.append((pairs := shared_holders(holdings, min_shared)).count())
+        return pairs
+
+    n_pairs, names = [], [f"skill {n:04}" for n in range(3000)]
+    rows = [(member, name, "skills") for member in "abc" for name in [*names, "wide"]] + [("d", "wide", "skills")]
+    monkeypatch.setattr(similarity, "shared_holders", counted_pairs)
+    related = similarity.companion_skills(spark.createDataFrame(rows, "id string, term string, type string"))
+    expected = [
+        (name, place, other, 3, 0.75 if name == "wide" else 1.0)
+        for name in [*names, "wide"]
+        for place, other in enumerate([other for other in names[:11] if other != name][:10], start=1)
+    ]
+    assert rows_of(related) == bag(*expected) and n_pairs == [1]
+
+
 @pytest.mark.parametrize("giant_size", [10, 1000])
 def test_top_partners_are_exact_with_and_without_giants(spark, chance, giant_size):
     others = holdings_with_giants(chance)
