@@ -79,7 +79,7 @@ def _sorted_runs(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in files:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             records = read_records(content.as_buffer())
-            run = [_capture(path, record) for record in records if record.fields["warc-type"] in ("response", "revisit")]
+            run = [_capture(path, each) for each in records if each.fields["warc-type"] in ("response", "revisit")]
             if run:
                 columns = pa.record_batch(list(map(list, zip(*sorted(run)))), _CAPTURE)
                 yield columns.append_column("place", pa.array(np.arange(len(run))))

@@ -93,7 +93,8 @@ def _grams(rows: DataFrame, place: str) -> DataFrame:
     """A row per run of ``gram_words`` of the ``words``, with its first ``place`` and its ``hash``."""
     words, size, first = F.col("words"), F.col("gram_words"), F.col(place)
     runs = rows.where(F.size(words) >= size).withColumn(place, F.explode(F.sequence(F.lit(0), F.size(words) - size)))
-    return runs.withColumn("hash", F.xxhash64(*[F.when(size > step, words[first + step]) for step in range(GRAM_WORDS)]))
+    gram = [F.when(size > step, words[first + step]) for step in range(GRAM_WORDS)]
+    return runs.withColumn("hash", F.xxhash64(*gram))
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
