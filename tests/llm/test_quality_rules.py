@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from foldscan.llm.__main__ import main
 from foldscan.llm.quality_rules import MINIMAL, POLICIES, RULES, Policy, Rule, ablations, rule_ledger
 from foldscan.llm.queries import quality_ledger
 from foldscan.llm.queries_sql import RULE_LEDGER
@@ -53,6 +54,13 @@ def test_an_ablation_is_what_toggling_the_rule_changes(spark):
     assert rows_of(ablations(numbers(spark, ledger, "failures", "n_words"))) == bag(*expected)
 
 
+def test_the_command_line_writes_the_ablations(spark, tmp_path):
+    write_file(tmp_path / "documents.parquet", enumerate(FAILING.values()), DOCUMENTS)
+    main(["quality_rule_ablations", str(tmp_path), f"{tmp_path}/out"])
+    standard = spark.read.parquet(f"{tmp_path}/out").where("policy = 'v2'")
+    assert rows_of(standard, "rule", "n_decided") == bag(*[(name, 1) for name in FAILING])
+
+
 def test_no_documents_give_an_empty_ledger(spark):
     ledger = rule_ledger(documents(spark, []))
     assert ledger.where(MINIMAL.keeps()).collect() == ablations(ledger).collect() == []
