@@ -57,7 +57,7 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 32
 
 
-def _compare(stretches: np.ndarray, minimizers: np.ndarray) -> np.ndarray:
+def _compare(stretches: np.ndarray, minimizers: np.ndarray, combine_copies: bool) -> np.ndarray:
     """Flag the copies and the suspects, and return which stretches are not the first with their minimizer."""
     order = np.argsort(minimizers)
     leads = run_starts(minimizers[order])
@@ -65,7 +65,7 @@ def _compare(stretches: np.ndarray, minimizers: np.ndarray) -> np.ndarray:
     rows = rows[np.lexsort([*[stretches[name][rows] for name in reversed(["digest", *_PLACE])], minimizers[rows]])]
     shared, leads = stretches.take(rows), run_starts(minimizers[rows])
 
-    originals, group = leads | run_starts(shared["digest"]), np.cumsum(leads) - 1
+    originals, group = leads | run_starts(shared["digest"]) | (not combine_copies), np.cumsum(leads) - 1
     earliest = np.flatnonzero(originals)[np.cumsum(originals) - 1]
     stretches["copy"][rows] |= np.any([shared[name] != shared[name][earliest] for name in _PLACE], axis=0)
     stretches["suspect"][rows] = np.bincount(group, shared["suspect"] | originals & ~leads)[group] > 0
@@ -79,6 +79,7 @@ class RepeatScreen:
     length: int
     share: int = 0
     n_shares: int = 1
+    combine_copies: bool = True
 
     @property
     def _gram(self) -> int:
@@ -125,7 +126,7 @@ class RepeatScreen:
         others are settled already: neighbours with the same verdict are joined, and sent anywhere.
         """
         found, hashes = self._stretches(texts)
-        found["settled"] = _compare(found, hashes)
+        found["settled"] = _compare(found, hashes, self.combine_copies)
         alike = ~np.any([run_starts(found[name]) for name in (*IDENTITY, "copy", "suspect", "settled")], axis=0)
         adjacent = found["start"] == np.roll(found["start"] + found["n_windows"], 1)
         firsts = np.flatnonzero(~(found["settled"] & alike & adjacent))
@@ -155,7 +156,7 @@ class RepeatScreen:
         def judge(messages: pa.Table) -> pa.Table:
             found = bytes_of(messages["stretches"])[0].view(_STRETCH)
             settled, asking = found.compress(found["settled"]), found.compress(~found["settled"])
-            _compare(asking, asking["minimizer"].copy())
+            _compare(asking, asking["minimizer"].copy(), self.combine_copies)
             found = np.concatenate([part.compress(part["copy"] | part["suspect"]) for part in (settled, asking)])
             starts = found["start"].astype(np.int64)
             windows = {"start": starts, "end": starts + found["n_windows"]}

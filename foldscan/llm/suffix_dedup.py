@@ -7,6 +7,7 @@ many copies enters it at most once, and windows that can equal no other stay out
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -110,7 +111,7 @@ def _repeated_spans(
         n_arrays = math.ceil(size / (block_bytes * max_blocks))
         if n_arrays > 1 and screen.n_shares == 1:
             n_shares = _SHARE_GROWTH * n_arrays
-            shares = (RepeatScreen(screen.length, share, n_shares) for share in range(n_shares))
+            shares = (replace(screen, share=share, n_shares=n_shares) for share in range(n_shares))
             spans = [_repeated_spans(texts, n_bytes, share, block_bytes, max_blocks) for share in shares]
         elif n_arrays:
             pieces = scratch.table(_pieces(texts, windows.where(~F.col("copy")), screen.length).dropDuplicates(_PLACE))
@@ -137,7 +138,11 @@ def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 100, block_bytes: int = 1 << 19, max_blocks: int = MAX_BUCKETS
+    docs: DataFrame,
+    min_bytes: int = 100,
+    block_bytes: int = 1 << 19,
+    max_blocks: int = MAX_BUCKETS,
+    combine_copies: bool = True,
 ) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_bytes`` which also starts earlier in the input.
 
@@ -147,7 +152,9 @@ def remove_repeats(
     of any character that was cut.
 
     A task sorts about ``block_bytes`` suffixes at a time. If they fill more than ``max_blocks``, the
-    windows are dealt over several suffix arrays, equal ones to the same. Neither changes the result.
+    windows are dealt over several suffix arrays, equal ones to the same. Without ``combine_copies``
+    every copy is sorted too, which trusts no digest but costs several times as much. None of the three
+    changes the result.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays. Null ids come last. Different
     texts under one id are ordered by their hash, and rows equal in id and text get the same result.
@@ -157,7 +164,8 @@ def remove_repeats(
     rows, data = identified(docs), whole_text("document.text").cast("binary")
     texts = rows.select(*IDENTITY, data.alias("data"))
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    found = _repeated_spans(texts, n_bytes, RepeatScreen(min_bytes), block_bytes, max_blocks)
+    screen = RepeatScreen(min_bytes, combine_copies=combine_copies)
+    found = _repeated_spans(texts, n_bytes, screen, block_bytes, max_blocks)
     spans = F.coalesce("spans", F.array())
     return rows.join(_per_document(_runs(found)), IDENTITY, "left").select(
         "document",

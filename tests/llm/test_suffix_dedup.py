@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from foldscan.llm import suffix_dedup
 from foldscan.llm.difference_cover import sort_suffixes
 from foldscan.llm.queries import repeated_passages
 from foldscan.llm.repeat_screen import RepeatScreen
@@ -63,10 +64,11 @@ def test_ranks_order_suffixes_by_exactly_their_first_bytes(spark, depth):
     assert len({rank[0] for rank, _ in pairs}) > 2
 
 
-@pytest.mark.parametrize("length", [2, 14, 100])
-def test_exactly_the_repeated_bytes_go(spark, length):
+@pytest.mark.parametrize("length, combine_copies", [(2, True), (14, True), (100, True), (100, False)])
+def test_exactly_the_repeated_bytes_go(spark, length, combine_copies):
     texts = patchwork(length, 150, length) + ["z" * 40_000, "é" * 99 + "è", "x" + "ĩé" + "é" * 120]
-    cut = remove_repeats(documents(spark, list(enumerate(texts))[::-1]), length, block_bytes=150 * length)
+    docs = documents(spark, list(enumerate(texts))[::-1])
+    cut = remove_repeats(docs, length, block_bytes=150 * length, combine_copies=combine_copies)
     expected = [
         (doc_id, tuple(spans), b"".join(kept), "".join(part.decode(errors="ignore") for part in kept))
         for doc_id, (spans, kept) in enumerate(brute_force(texts, length))
@@ -89,6 +91,19 @@ def test_the_shares_of_a_screen_divide_its_verdicts_and_keep_equal_windows_toget
     assert set(one.values()).isdisjoint(other.values())
 
 
+def test_windows_that_overflow_one_suffix_array_are_dealt_over_several(spark, monkeypatch):
+    def counted_sort(blocks, depth, n_bytes, *others):
+        sizes.append(n_bytes)
+        return sort_suffixes(blocks, depth, n_bytes, *others)
+
+    sizes, texts = [], patchwork(8, 100, 8)
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", counted_sort)
+    monkeypatch.setattr(suffix_dedup, "_SHARE_GROWTH", 1)
+    cut = remove_repeats(documents(spark, enumerate(texts)), 8, block_bytes=2000, max_blocks=1)
+    expected = [(doc_id, tuple(spans)) for doc_id, (spans, _) in enumerate(brute_force(texts, 8))]
+    assert rows_of(cut, "document.doc_id", "spans") == bag(*expected) and len(sizes) > 1
+
+
 def test_the_given_documents_lose_what_brute_force_removes(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     rows = sql_over(folder).sql("SELECT doc_id, text, strlen(text) FROM documents ORDER BY doc_id").fetchall()
