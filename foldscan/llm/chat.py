@@ -97,7 +97,8 @@ def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplat
 
     A conversation is its parts in order. The spans (``start`` from 0 and ``length``, in code points) cover
     the escaped texts of the trained role. Messages at the same turn all stay, ordered by role and text.
-    A conversation without a message left has no row.
+    A long text is rendered whole, and other columns are ignored. A conversation without a message left
+    has no row, so no events give no rows.
     """
     role, text = F.col("role"), F.col("text")
     head = F.concat(F.lit(template.turn_start), template.escape(role), F.lit(template.role_end)).alias("head")

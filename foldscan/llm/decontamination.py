@@ -170,6 +170,8 @@ def find_leaks(
     Case and punctuation are ignored. A null text, question or answer is empty; an empty text is clean,
     an empty half of an item is not required (its overlap is null), and an item without words matches
     nothing. Repeated items count once. Rows are judged alone, so repeats and null ids change nothing.
+    Every passage of a long text is searched, and of equally good matches the first is reported. Other
+    columns stay inside ``document``. No documents give no rows, and no items no leaks.
     """
     halves = [whole_text(name).alias(name) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *halves).distinct()

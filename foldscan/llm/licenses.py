@@ -162,7 +162,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     the matched share of the template or of the span, whichever is longer. Every place of a phrase is a match.
 
     A null or empty text has no words and no matches. Every row comes back, repeats and null ids too, each
-    with the matches of its own text.
+    with the matches of its own whole text. Matches of the same span all stay, other columns are ignored,
+    and no documents give no rows.
     """
     rows = identified(docs)
     found = _spans(rows, templates, min_score).groupBy(*IDENTITY).agg(F.collect_list("match").alias("matches"))

@@ -36,6 +36,7 @@ def quality_scores(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     Every byte counts, however long the text. A null text scores like an empty one, which the network
     sees as one chunk of padding. Each row is scored alone, so repeats and null ids come back as they are.
+    Other columns are ignored, and no documents give no rows.
     """
     return texts(docs).select("doc_id", over_texts(network.probabilities, "double").alias("score"))
 

@@ -115,7 +115,8 @@ def rule_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The :func:`measurements`, and as ``failures`` the bits of the rules that each text fails.
 
     A null text measures like an empty one, all zero, and so is too short. Each row is judged alone, so
-    repeated rows and null ids come back as they are, and no documents give an empty ledger.
+    repeated rows and null ids come back as they are, and no documents give an empty ledger. A long text
+    is measured whole, a measurement exactly at a limit passes, and other columns are ignored.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not set(bits) <= set(range(63)):

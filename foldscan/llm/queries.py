@@ -28,8 +28,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         "document.doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
-        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
-        F.array_join("leaks.extent", ",").alias("extents"),
+        _listed("leaks.item_id").alias("items"),
+        _listed("leaks.extent").alias("extents"),
         *[_highest(f"leaks.{name}").alias(name) for name in ("bm25_share", "question_overlap", "answer_overlap")],
     )
 
@@ -61,11 +61,12 @@ def quality_rule_ablations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, with how many labelled neighbours say so and how near they are."""
+    """Each document's chance of being toxic, with the labelled examples that are nearest to it."""
     tables = CorpusTables(spark, sf_dir)
     scores = toxicity_scores(tables.documents(), fit_toxicity(tables.documents(), tables.training_labels("toxic")))
     votes = F.size(F.array_remove("evidence.label", 0)).alias("toxic_neighbours")
-    return scores.select(*_predictions(0.5), votes, _highest("evidence.cosine").alias("nearest_cosine"))
+    nearest = _highest("evidence.cosine").alias("nearest_cosine")
+    return scores.select(*_predictions(0.5), votes, nearest, _listed("evidence.example_id").alias("examples"))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,3 +140,7 @@ def _predictions(threshold: float) -> list[Column]:
 
 def _highest(shares: str) -> Column:
     return F.coalesce(F.array_max(shares), F.lit(0.0))
+
+
+def _listed(values: str) -> Column:
+    return F.array_join(F.col(values).cast("array<string>"), ",")

@@ -76,7 +76,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     A text with fewer words than a shingle is one shingle. A null or blank text has fingerprint zero
     and links like any other. Every row is returned, repeats too, and a null id never names a group
-    that has another.
+    that has another. All shingles of a long text vote, and a tied bit is 0. Other columns are ignored,
+    and no documents give no rows.
     """
     totals = F.min("doc_id").alias("component_id"), F.count("*").alias("group_size")
     groups = with_group_totals(_grouped(docs, shingle_words, max_distance), ["component"], *totals)

@@ -158,6 +158,8 @@ def remove_repeats(
 
     A null text is empty, and a text shorter than ``min_bytes`` stays. Null ids come last. Different
     texts under one id are ordered by their hash, and rows equal in id and text get the same result.
+    A long text is sorted in overlapping pieces. Other columns stay inside ``document``, and no documents
+    give no rows.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")

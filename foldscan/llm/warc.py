@@ -109,6 +109,7 @@ def write_archives(
 
     Null html is an empty payload, a null URL is ``about:blank``, a null time is 1970, and a null id is
     the smallest. Ties go to the later time, then the greater URL; wholly equal rows get equal records.
+    A long page is stored whole, other columns are ignored, and no pages give a folder without records.
     """
     time = F.lit(fetched_at).cast("timestamp")
     in_utc = F.timestamp_add("SECOND", F.coalesce(F.unix_seconds(time), F.lit(0)), F.lit("1970").cast("timestamp_ntz"))

@@ -8,7 +8,7 @@ import pytest
 from foldscan.llm.licenses import KEY_PHRASES, TEMPLATES, Template, scan_licenses
 from foldscan.llm.queries import license_notices
 from tests.llm.support import DOCUMENTS, documents, odd_rows, prose
-from tests.support.comparison import bag, rows_of
+from tests.support.comparison import bag
 from tests.support.samples import write_file
 
 
