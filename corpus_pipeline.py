@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: quality, near copies, repeated passages, test leaks, packing.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder of tables. It
+works on whole texts and gives no rows for no documents. All but the last pass other columns on untouched,
+whatever their names. Null ids count as the greatest, and repeated rows last until near copies are dropped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
