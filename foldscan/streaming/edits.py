@@ -45,7 +45,7 @@ def maintain_index(
     decision = F.struct(*EDIT_ORDER, "op", F.current_timestamp().alias("batch_time"))
     decided = combine_copies(valid_edits(edits, types), ENTRY, *EDIT_ORDER).withColumn("decision", decision)
     entries = decided.groupBy(*ENTRY).agg(F.collect_set("decision").alias("decisions"))
-    earlier = F.filter("decisions", lambda each: each.batch_time < F.array_max("decisions.batch_time"))
+    earlier = F.filter("decisions", lambda each: each.batch_time != F.current_timestamp())
     change = holds(F.col("decisions")) - holds(earlier)
     return for_each_batch(entries.select(*SPELLING, change.alias("change")), update)
 

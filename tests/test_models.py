@@ -4,6 +4,7 @@ import datetime
 import hashlib
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -160,18 +161,49 @@ def test_the_forecast_follows_the_rhythm_and_never_sees_the_future(spark):
     assert [row.n_requests for row in week] == [0] * 4 + [10**6] + [0] * 163
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
-    """Five planted trades, whose members now and then hold a skill of another trade."""
+def five_trades() -> list[tuple]:
+    """Members who now and then hold a skill of another trade, and one whose only skill nobody shares."""
     chance, rows = random.Random(8), [("loner", "Solitaire", "skills"), ("loner", "日本", "skills")] * 2
     for member in range(1500):
         trades = [member % 5] * 4 + [chance.randrange(5)] * (chance.random() < 0.3)
         rows += [(str(member), f"{trade} Skill {int(30 * chance.random() ** 2)}", "skills") for trade in trades]
-    return frame(spark, rows, TERMS)
+    return rows
+
+
+def disjoint_trades(n_trades: int) -> list[tuple]:
+    chance, members = random.Random(n_trades), range(30 * n_trades)
+    return [(str(member), f"{member // 30} {n}", "skills") for member in members for n in chance.sample(range(10), 5)]
+
+
+def trades_that_share_typing() -> list[tuple]:
+    chance, rows = random.Random(10), []
+    for member, trade in enumerate(chance.choices(range(10), [1 / n for n in range(1, 11)], k=4000)):
+        held = [f"{trade} skill {chance.randrange(8)}" for _ in range(3)] + ["typing"] * (member % 2)
+        rows += [(str(member), skill, "skills") for skill in held]
+    return rows
+
+
+def trades_and_a_niche() -> list[tuple]:
+    common = [(str(member), f"{member % 2} common {n}", "skills") for member in range(400) for n in range(3)]
+    return common + [(f"rare {member}", f"niche {n}", "skills") for member in range(4) for n in range(4) if n != member]
+
+
+@pytest.fixture(scope="module")
+def grouped(spark):
+    """The trades found in each planted input, all sought at once: a small input leaves most cores idle."""
+
+    def group(rows: list[tuple]) -> list:
+        return skill_space.group_into_trades(frame(spark, rows, TERMS)).collect()
+
+    planted = {"five": five_trades(), "typing": trades_that_share_typing(), "niche": trades_and_a_niche()}
+    planted |= {n_trades: disjoint_trades(n_trades) for n_trades in (20, 600)}
+    with ThreadPoolExecutor(len(planted)) as pool:
+        return dict(zip(planted, pool.map(group, planted.values())))
 
 
-def test_skills_of_one_trade_lie_closer_than_any_of_different_trades(planted):
-    vectors = dict(skill_space.embed_skills(planted, dimensions=8).select("skill_key", "embedding").collect())
+def test_skills_of_one_trade_lie_closer_than_any_of_different_trades(spark):
+    embedded = skill_space.embed_skills(frame(spark, five_trades(), TERMS), dimensions=8)
+    vectors = dict(embedded.select("skill_key", "embedding").collect())
     assert not any(vectors.pop("solitaire"))
     matrix, trade = np.array(list(vectors.values())), np.array([name[0] for name in vectors])
     cosines, same = matrix @ matrix.T, trade[:, None] == trade
@@ -179,41 +211,30 @@ def test_skills_of_one_trade_lie_closer_than_any_of_different_trades(planted):
     assert cosines[same].min() > cosines[~same].max()
 
 
-def test_planted_trades_are_recovered(planted):
+def test_planted_trades_are_recovered(grouped):
     trades = defaultdict(set)
-    for row in skill_space.group_into_trades(planted).collect():
+    for row in grouped["five"]:
         trades[row.trade, row.trade_skills].add(row.skill_key[0])
     assert trades == {**{(f"{n} skill 0", 30): {str(n)} for n in range(5)}, ("solitaire", 1): {"s"}}
 
 
 @pytest.mark.parametrize("n_trades", [20, 600])
-def test_disjoint_trades_are_recovered_however_many_there_are(spark, n_trades):
-    chance, members = random.Random(n_trades), range(30 * n_trades)
-    rows = [(str(member), f"{member // 30} {n}", "skills") for member in members for n in chance.sample(range(10), 5)]
-    grouped = skill_space.group_into_trades(frame(spark, rows, TERMS)).collect()
-    assert len({row.trade for row in grouped}) == n_trades
-    assert all(row.trade_skills == 10 and row.trade.split()[0] == row.skill_key.split()[0] for row in grouped)
+def test_disjoint_trades_are_recovered_however_many_there_are(grouped, n_trades):
+    assert len({row.trade for row in grouped[n_trades]}) == n_trades
+    assert all(row.trade_skills == 10 and row.trade.split()[0] == row.skill_key.split()[0] for row in grouped[n_trades])
 
 
-def test_a_skill_that_half_the_members_hold_does_not_merge_the_large_trades(spark):
-    chance, rows = random.Random(10), []
-    for member, trade in enumerate(chance.choices(range(10), [1 / n for n in range(1, 11)], k=4000)):
-        held = [f"{trade} skill {chance.randrange(8)}" for _ in range(3)] + ["typing"] * (member % 2)
-        rows += [(str(member), skill, "skills") for skill in held]
-    grouped = skill_space.group_into_trades(frame(spark, rows, TERMS))
-    found = {(row.skill_key[0], row.trade) for row in grouped.collect() if row.skill_key != "typing"}
+def test_a_skill_that_half_the_members_hold_does_not_merge_the_large_trades(grouped):
+    found = {(row.skill_key[0], row.trade) for row in grouped["typing"] if row.skill_key != "typing"}
     assert len(found) == len({trade for _, trade in found}) == 10
 
 
-def test_a_niche_without_any_common_skill_is_still_a_trade(spark):
-    common = [(str(member), f"{member % 2} common {n}", "skills") for member in range(400) for n in range(3)]
-    niche = [(f"rare {member}", f"niche {n}", "skills") for member in range(4) for n in range(4) if n != member]
-    skills = frame(spark, common + niche, TERMS)
-    vectors = dict(skill_space.embed_skills(skills).select("skill_key", "embedding").collect())
+def test_a_niche_without_any_common_skill_is_still_a_trade_with_a_direction_of_its_own(spark, grouped):
+    assert Counter(row.trade for row in grouped["niche"]) == {"0 common 0": 3, "1 common 0": 3, "niche 0": 4}
+    embedded = skill_space.embed_skills(frame(spark, trades_and_a_niche(), TERMS))
+    vectors = dict(embedded.select("skill_key", "embedding").collect())
     inside, outside = (np.dot(vectors["niche 0"], vectors[other]) for other in ("niche 1", "0 common 0"))
     assert inside > 0.9 > 0.1 > outside
-    grouped = skill_space.group_into_trades(skills)
-    assert rows_of(grouped, "trade") == bag(*[("0 common 0",), ("1 common 0",)] * 3, *[("niche 0",)] * 4)
 
 
 def test_templates_mask_names_without_digits_and_fold_stack_traces(spark):

@@ -105,27 +105,35 @@ def test_the_result_does_not_depend_on_how_the_input_arrived(rough_runs, job):
     rough_runs[job].result()
 
 
-@pytest.mark.parametrize("make_job", [error_rates_job, visits_job, index_job])
-def test_the_rows_that_a_batch_reads_stay_flat_over_ten_batches(spark, tmp_path, monkeypatch, configure, make_job):
+def test_the_stored_rows_that_a_batch_reads_stay_flat_over_ten_equal_batches(spark, tmp_path, monkeypatch, configure):
     def counting_scan(table, commits, where, scan=KeyedTable._scan):
-        rows = scan(table, commits, where)
+        rows, job = scan(table, commits, where), Path(table.path).relative_to(tmp_path).parts[0]
         if where is not None:
-            n_read[len(list(tmp_path.glob("checkpoint/commits/[0-9]")))] += rows.count()
+            assert "DataFilters: []" in rows._jdf.queryExecution().executedPlan().toString(), "folders must be skipped"
+            n_read[job][len(list(tmp_path.glob(f"{job}/checkpoint/commits/[0-9]")))] += rows.count()
         return rows
 
+    def run(make_job) -> int:
+        name, folder = JOBS[make_job][0], tmp_path / make_job.__name__
+        job, read = make_job(spark, SOURCES[name](spark, f"{tmp_path}/{name}", 1), None, f"{folder}/output")
+        drain(job, f"{folder}/checkpoint")
+        assert "RocksDB" in (folder / "checkpoint/offsets/9").read_text()
+        return read().count()
+
     for day in range(10):
-        cells = [cell(key(name, MONDAY_MS + day * DAY_MS + DAY_MS // 2), request(session=name), HTTP) for name in "abc"]
+        noon = MONDAY_MS + day * DAY_MS + DAY_MS // 2
+        cells = [cell(key(name, noon), request(session=name), HTTP) for name in "abc"]
         edits = [edit(3 * day + number, day, f"member {day}", name) for number, name in enumerate("abc")]
-        write_file(tmp_path / f"input/{day}.parquet", *((edits, EDITS) if make_job is index_job else (cells, CELLS)))
-    n_read = [0] * 10
+        write_file(tmp_path / f"event_cells/{day}.parquet", cells, CELLS)
+        write_file(tmp_path / f"term_edits/{day}.parquet", edits, EDITS)
+    jobs = [error_rates_job, visits_job, index_job]
+    n_read = {job.__name__: [0] * 10 for job in jobs}
     configure({"spark.sql.shuffle.partitions": 1})
     monkeypatch.setattr(KeyedTable, "_scan", counting_scan)
-    stream = SOURCES[JOBS[make_job][0]](spark, f"{tmp_path}/input", files_per_batch=1)
-    job, read = make_job(spark, stream, None, f"{tmp_path}/output")
-    drain(job, f"{tmp_path}/checkpoint")
-    # Compaction leaves at most three versions of each of the three spellings, and no earlier date is read.
-    assert max(n_read) <= (9 if make_job is index_job else 0) and not read().isEmpty()
-    assert "RocksDB" in (tmp_path / "checkpoint/offsets/9").read_text()
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        assert list(pool.map(run, jobs)) == [20, 30, 3]
+    # No earlier date is read, and compaction leaves at most three versions of each of the three spellings.
+    assert [max(counts) for counts in n_read.values()] == [0, 0, 9]
 
 
 def test_a_late_request_joins_two_visits_across_midnight(spark, tmp_path):
