@@ -2,10 +2,12 @@
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -17,8 +19,8 @@ from foldscan.llm.words import mapped_bytes
 # Token ids are stored as little-endian unsigned 32-bit numbers, which a trainer can map without parsing.
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 40
+_CACHE_BYTES = 48 << 20
+_WORDS_PER_CALL = 256
 
 # Per byte value: 1 if it is no space or control character, plus 2 if it is an ASCII letter or digit.
 _ENDS_WORD = bytes((byte > 32) + 2 * bytes([byte]).isalnum() for byte in range(256))
@@ -42,13 +44,33 @@ class Encoder:
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         spanning = any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
-        self._by_word = plain and tokenizer.normalizer is None and not spanning
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, word: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, TOKEN).tobytes()
-        if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-            self._known[word] = ids
+        vocabulary = tokenizer.get_vocab()
+        lossless = tokenizer.normalizer is None and vocabulary.keys() >= set(ByteLevel.alphabet())
+        self._by_word = plain and lossless and not spanning and all(token.content.isascii() for token in added)
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def _encode_anew(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of each word. Many words go into one call, and the tokens' lengths part them again."""
+        strings, step = words.cast(pa.string()).to_numpy(False).tolist(), _WORDS_PER_CALL if self._by_word else 1
+        calls = ([strings[start : start + step]] for start in range(0, len(strings), step))
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        parts = [np.array(encode(call)[0].ids, TOKEN) for call in calls]
+        ids = np.concatenate([np.zeros(0, TOKEN), *parts])
+        if self._by_word:
+            return binary_values(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(words)[1]))
+        return binary_values(ids, offsets_of(list(map(len, parts))))
+
+    def _ids(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of distinct words. The first words met, and so the frequent ones, are remembered."""
+        asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(np.bincount(asked[known], minlength=len(words)) == 0)
+        new_ids = self._encode_anew(words.take(new))
+        ids = pa.concat_arrays([self._known_ids.take(known), new_ids]).take(np.argsort(np.append(asked[known], new)))
+        if self._known_words.nbytes + self._known_ids.nbytes < _CACHE_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return ids
 
     def encode(self, chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +85,7 @@ class Encoder:
         cuts[bounds] = True
         starts = np.flatnonzero(cuts)
         words = binary_values(data, starts).dictionary_encode()
-        distinct = [self._known.get(word) or self._ids(word) for word in words.dictionary.to_numpy(False)]
-        ids, offsets = bytes_of(pa.array(distinct, pa.binary()).take(words.indices))
+        ids, offsets = bytes_of(self._ids(words.dictionary).take(words.indices))
         return ids.view(TOKEN), offsets[np.searchsorted(starts, bounds)] // TOKEN.itemsize
 
 
@@ -89,8 +110,10 @@ def token_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
+            # Spark has given this worker one core, so the tokenizer must not start a thread for each.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             shared.value["encoder"] = Encoder(shared.value["definition"], special_tokens_as_text)
-        for chunk in chunks(batches, "text", 2 << 20):
+        for chunk in chunks(batches, "text", 4 << 20):
             ids, offsets = shared.value["encoder"].encode(chunk["text"])
             doc_tokens = np.diff(offsets) + 1
             n_pieces = -(-doc_tokens // max_tokens)
