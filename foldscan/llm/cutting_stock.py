@@ -6,49 +6,66 @@ the items of each width in one bin. The size of the problem is that of the histo
 
 import numpy as np
 
-_TOLERANCE = 1e-9
-_PIVOTS_PER_WIDTH = 20
+_TOLERANCE = 1e-7
+_MAX_PRICINGS = 100
 
 
-def best_pattern(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The pattern of the highest price that fits, by the unbounded knapsack recurrence. Widths must ascend."""
+def best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each width, the dearest pattern that has it, by the unbounded knapsack recurrence. Widths must ascend."""
     value, last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for room, n_fitting in enumerate(np.searchsorted(widths, np.arange(capacity + 1), "right").tolist()):
         if n_fitting:
             offers = value[room - widths[:n_fitting]] + prices[:n_fitting]
             if offers[item := offers.argmax()] > 0:
                 value[room], last_item[room] = offers[item], item
-    pattern, room = np.zeros(len(widths), np.int64), capacity
-    while (item := last_item[room]) >= 0:
-        pattern[item] += 1
-        room -= widths[item]
-    return pattern
+    patterns, rooms = np.eye(len(widths), dtype=np.int64), capacity - widths
+    while len(rows := np.flatnonzero(last_item[rooms] >= 0)):
+        items = last_item[rooms[rows]]
+        patterns[rows, items] += 1
+        rooms[rows] -= widths[items]
+    return patterns
+
+
+def _widest_first(widths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """A first plan. Each pattern is filled with the widest items left, and used until one width runs out."""
+    patterns, uses = np.zeros((len(widths), len(widths)), np.int64), np.zeros(len(widths))
+    left, available = demand.astype(float), np.ones(len(widths), bool)
+    for row, pattern in enumerate(patterns):
+        while len(fitting := np.flatnonzero(available & (widths <= (room := capacity - widths @ pattern)))):
+            pattern[fitting[-1]] = room // widths[fitting[-1]]
+        lasts = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
+        uses[row], available[lasts.argmin()] = lasts.min(), False
+        left = np.maximum(left - uses[row] * pattern, 0)
+    return patterns, uses
 
 
 def relaxed_plan(
-    widths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-4
+    widths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-5
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and fractional uses that meet the demand exactly with the fewest bins.
 
-    The revised simplex method starts from bins of one width each, and its dual prices ask the knapsack
-    for the next column. It ends within a share ``gap`` of a lower bound; if it stalls first, the plan
-    still meets the demand.
+    The revised simplex method starts from a greedy plan, and its dual prices ask the knapsack for the
+    next columns. It ends within a share ``gap`` of a lower bound; if it stalls first, the plan still
+    meets the demand.
     """
-    patterns = np.diag(capacity // widths)
-    inverse = np.diag(1 / (capacity // widths))
-    uses, material = inverse @ demand, (widths * demand).sum() / capacity
-    for _ in range(_PIVOTS_PER_WIDTH * len(widths)):
-        prices = inverse.sum(axis=0)
-        entering = best_pattern(widths, prices, capacity)
-        if prices @ entering <= 1 + gap or uses.sum() <= material * (1 + gap):
+    patterns, uses = _widest_first(widths, demand, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    prices = inverse.sum(axis=0)
+    for _ in range(_MAX_PRICINGS):
+        offered = best_patterns(widths, prices, capacity)
+        worth = (offered * prices).sum(axis=1)
+        if worth.max(initial=0) <= 1 + gap or uses.sum() * capacity <= (widths * demand).sum() * (1 + gap):
             break
-        direction = (inverse[:, entering > 0] * entering[entering > 0]).sum(axis=1)
-        limits = np.where(direction > _TOLERANCE, uses / np.maximum(direction, _TOLERANCE), np.inf)
-        leaving = limits.argmin()
-        pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
-        uses = np.maximum(uses - limits[leaving] * direction, 0)
-        patterns[leaving], inverse[leaving], uses[leaving] = entering, pivot_row, limits[leaving]
+        for entering in offered[np.argsort(-worth)]:
+            if (gain := prices @ entering - 1) <= gap:
+                continue
+            direction = inverse[:, entering > 0] @ entering[entering > 0]
+            limits = np.where(direction > _TOLERANCE, uses / np.maximum(direction, _TOLERANCE), np.inf)
+            leaving, affected = limits.argmin(), np.flatnonzero(direction)
+            pivot_row = inverse[leaving] / direction[leaving]
+            inverse[affected] -= np.outer(direction[affected], pivot_row)
+            uses, prices = np.maximum(uses - limits[leaving] * direction, 0), prices - gain * pivot_row
+            patterns[leaving], inverse[leaving], uses[leaving] = entering, pivot_row, limits[leaving]
     return patterns, uses
 
 
