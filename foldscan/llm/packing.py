@@ -23,17 +23,17 @@ from foldscan.storage import Scratch, as_scratch_table
 # Lengths are rounded up into this many classes, which bounds the linear program.
 LENGTH_CLASSES = 256
 
-# The pieces of one length are ranked in this many independent stripes, however many of them there are.
-_STRIPES = 4096
-
 _ORDER = ["doc_id", "start", "piece"]
 _TOKEN_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(16 << 20)}
 
 
 def _with_amount_before(pieces: DataFrame, keys: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier pieces with the same keys, in a fixed order that mixes documents."""
-    stripe = [*keys, "stripe"]
-    striped = pieces.withColumn("stripe", F.pmod(F.xxhash64(F.coalesce("doc_id", "piece"), "start"), F.lit(_STRIPES)))
+    """Add the sum of ``amount`` over the earlier pieces with the same keys, in an order that mixes documents.
+
+    The pieces of a key are dealt into one stripe per shuffle partition, and only the stripes' sums meet.
+    """
+    stripe, n_stripes = [*keys, "stripe"], int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    striped = pieces.withColumn("stripe", F.pmod(F.xxhash64(F.coalesce("doc_id", "piece"), "start"), F.lit(n_stripes)))
     to_stripe_end = F.sum(F.sum(amount)).over(Window.partitionBy(*keys).orderBy("stripe"))
     bases = striped.groupBy(*stripe).agg((to_stripe_end - F.sum(amount)).alias("base"))
     within = F.sum(amount).over(Window.partitionBy(*stripe).orderBy(*_ORDER)) - amount
