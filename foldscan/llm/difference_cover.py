@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -177,7 +178,7 @@ class _SampleSort:
         """The rows of ``onto``, each with the ``ranks`` of its block's keys and a byte per key if ``repeated``.
 
         A block sends each distinct key once, so a frequent key weighs on no bucket. Which of its keys
-        are equal is a note to itself, in a negative bucket that passes it through.
+        are equal is a note to itself, of width 0, that some bucket passes back ahead of the answers.
         """
         splitters, name_width = self._splitters(blocks, keys_of, rank), self.name_width
 
@@ -189,20 +190,21 @@ class _SampleSort:
                 buckets = np.searchsorted(limits, ranks[firsts])
                 starts = np.flatnonzero(run_starts(buckets))
                 note = binary_values(groups.astype("<u4"), [0, len(groups)])
+                carrier = np.random.default_rng(block["block"]).integers(len(limits) + 1)
                 yield pa.record_batch(
                     {
                         "block": np.full(len(starts) + 1, block["block"]),
-                        "bucket": np.append(-1 - block["block"], buckets[starts]),
-                        "width": np.full(len(starts) + 1, keys.shape[1]),
+                        "bucket": np.append(carrier, buckets[starts]),
+                        "width": np.append(0, np.full(len(starts), keys.shape[1])),
                         "data": pa.concat_arrays([note, binary_values(keys[firsts], np.append(starts, len(firsts)))]),
                     }
                 )
 
         def answer(messages: pa.Table) -> pa.Table:
+            notes, messages = messages.filter(pc.field("width") == 0), messages.filter(pc.field("width") > 0)
+            if not len(messages := messages.sort_by("block")):
+                return notes
             bucket, width = messages["bucket"][0].as_py(), messages["width"][0].as_py()
-            if bucket < 0:
-                return messages
-            messages = messages.sort_by("block")
             data, offsets = bytes_of(messages["data"])
             groups, firsts = _numbered(rank(data.reshape(-1, width)))
             if len(firsts) >> 8 * _RANK_BYTES:
@@ -210,10 +212,10 @@ class _SampleSort:
             seen_before = firsts[groups] != np.arange(len(groups))
             replies = ((bucket << 8 * _RANK_BYTES | groups) << 8 | seen_before).astype(">i8")
             packed = binary_values(replies.view(np.uint8).reshape(-1, 8)[:, -name_width - 1 :], offsets // width)
-            return messages.drop_columns("data").append_column("data", packed)
+            return pa.concat_tables([notes, messages.drop_columns("data").append_column("data", packed)])
 
         def receive(row: pa.Table, messages: pa.Table) -> pa.Table:
-            data, offsets = bytes_of(messages.sort_by("bucket")["data"])
+            data, offsets = bytes_of(messages.sort_by([("width", "ascending"), ("bucket", "ascending")])["data"])
             groups, firsts = _numbered(np.frombuffer(data[: offsets[1]], "<u4"))
             replies = data[offsets[1] :].reshape(-1, name_width + 1)
             repeated = np.ones(len(groups), np.uint8)
