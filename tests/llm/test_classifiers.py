@@ -74,6 +74,17 @@ def test_toxicity_of_odd_rows_and_of_an_insult_at_the_very_end(spark):
     assert bag(*[(row.doc_id, row.score > 0.5, bool(row.evidence)) for row in scored]) == expected
 
 
+def test_one_word_that_a_few_toxic_examples_share_by_chance_convicts_nobody(spark):
+    insults, chance = [f"{word}{number}" for word in RUDE for number in range(6)], np.random.default_rng(1)
+    rude = [" ".join([*chance.choice(insults, 3, replace=False), "teapot" * (n < 5)]) for n in range(40)]
+    examples = [(n, f"{prose(n, 30)} {rude[n] if n < len(rude) else ''}") for n in range(400)]
+    labels = frame(spark, [(n, int(n < len(rude))) for n, _ in examples], LABELS)
+    model = fit_toxicity(documents(spark, examples), labels)
+    harmless, insulting = model.verdicts(pa.array(["a teapot", " ".join(insults[::6])])).to_pylist()
+    assert [voter["label"] for voter in harmless["evidence"]] == [1] * 5
+    assert harmless["score"] < 0.2 and insulting["score"] > 0.9
+
+
 def test_quality_of_odd_rows_and_of_junk_after_a_good_start(spark):
     examples = [(n, prose(n, 60).replace(" ", "$$ " if n % 3 == 0 else " ")) for n in range(90)]
     labels = frame(spark, [(n, int(n % 3 > 0)) for n in range(90)] + [(1000, 0), (1005, 1)], LABELS)
