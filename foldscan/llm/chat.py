@@ -18,6 +18,8 @@ from foldscan.operators.rows import with_column_once
 # A delta appends its text. Each of the other kinds discards what the message said so far.
 START, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("start", "delta", "edit", "regenerate", "delete")
 
+PART_TURNS = 64
+
 _LAST = (1 << 63) - 1
 
 
@@ -67,7 +69,12 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), fields)
 
 
-def final_messages(events: DataFrame, part_turns: int = 64) -> DataFrame:
+def part_of_turn(part_turns: int = PART_TURNS) -> Column:
+    """The ``part`` of its conversation that a row's ``turn`` lies in; null turns form the last one."""
+    return F.coalesce(floor_div(F.col("turn").cast("long"), part_turns), F.lit(_LAST)).alias("part")
+
+
+def final_messages(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """What each message says in the end: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
     Events may arrive in any order and more than once. They apply by ``sequence``, with null first and
@@ -77,7 +84,7 @@ def final_messages(events: DataFrame, part_turns: int = 64) -> DataFrame:
     A null role or text is empty, a null turn comes last, and null is a conversation or message id like
     any other.
     """
-    part = F.coalesce(floor_div(F.col("turn").cast("long"), part_turns), F.lit(_LAST)).alias("part")
+    part = part_of_turn(part_turns)
     event = F.struct("sequence", "kind", "role", whole_text().alias("text")).alias("event")
     known = events.where(F.col("kind").isin(*KINDS)).select("conv_id", part, "turn", "message_id", event)
     # This one shuffle serves both the fold of each message and the rendering of each part.
@@ -92,7 +99,9 @@ def final_messages(events: DataFrame, part_turns: int = 64) -> DataFrame:
     )
 
 
-def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 64) -> DataFrame:
+def format_conversations(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
     """Per ``conv_id`` and ``part`` of the :func:`final_messages`: ``n_turns``, ``formatted`` and ``loss_spans``.
 
     A conversation is its parts in order. The spans (``start`` from 0 and ``length``, in code points) cover
