@@ -1,10 +1,11 @@
-"""Finding test items in training documents: BM25 retrieval for every passage, then a check of the wording.
+"""Finding test items in training documents: retrieval by shared wording, a check of each passage, and BM25 scores.
 
-The items are indexed and each passage of the corpus is a query, so the corpus is read once per
-index and never shuffled.
+The items are indexed and each stretch of the corpus is a query, so the corpus is read once per
+index and never shuffled. Retrieval passes over an item only where no passage can meet the rule.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,20 +14,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.llm.arrays import offsets_of, owners
+from foldscan.llm.arrays import offsets_of, owners, ranges
 from foldscan.llm.block_max import BlockMaxIndex, Vectors
 from foldscan.llm.corpus import over_texts, whole_text
 from foldscan.llm.words import split_words
 from foldscan.operators.rows import with_column_once
 from foldscan.storage import Scratch
 
-# Items are indexed in parts of at most this many words. Passages overlap by as many, so one holds each part whole.
+# Items are scored in parts of at most this many words. Passages overlap by as many, so one holds each part whole.
 PART_WORDS = 32
 PASSAGE_STEP = 96
 
 # BM25's saturation and length normalization.
 K1, B = 1.2, 0.75
 
+_GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 _LEAK_FIELDS = {
     "item_id": pa.int64(),
     "extent": pa.string(),
@@ -45,14 +48,12 @@ _LEAKS = (
 class LeakRule:
     """When a passage gives an item away.
 
-    It is retrieved if it earns ``bm25_share`` of the BM25 score that a part of the item earns against
-    itself. A word of the item is matched if it lies in ``gram_words`` consecutive words that also stand
-    in or around the passage, and a question or answer is present if ``overlap`` of its words are matched.
+    A word of the item is matched if it lies in ``gram_words`` consecutive words that also stand in or
+    around the passage, and a question or answer is present if ``overlap`` of its words are matched.
     Both together are always a leak. Anything less needs ``min_words`` matched words, since a short
     answer or a stock phrase proves nothing.
     """
 
-    bm25_share: float = 0.5
     gram_words: int = 4
     overlap: float = 0.6
     min_words: int = 12
@@ -66,9 +67,81 @@ class LeakRule:
             return None
         return "question" if question and sizes[0] else "answer" if answer and sizes[1] else "excerpt"
 
+    def fewest_words(self, sizes: np.ndarray) -> np.ndarray:
+        """How many matched words any leak needs, given a row of question and answer sizes per item."""
+        return np.maximum(np.minimum(np.ceil(self.overlap * sizes).sum(axis=1), self.min_words), 1)
+
+
+class GramIndex:
+    """Finds every passage that could meet a rule, given the word ids of alternating questions and answers.
+
+    A gram is ``gram_words`` consecutive words of a question or answer, or all of a shorter one. It weighs
+    the most words that it can match, as a share of the fewest that a leak of its item needs. So the grams
+    of any leak weigh at least one. Grams are compared by hash, and a collision only adds candidates.
+    """
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, rule: LeakRule):
+        half, sizes = owners(offsets), np.diff(offsets)
+        widths = np.minimum(sizes, rule.gram_words)[half]
+        places = np.flatnonzero(np.arange(len(words)) + widths <= offsets[half + 1])
+        item, widths = half[places] // 2, widths[places]
+        self._widths, self._item_words = np.unique(widths), np.diff(offsets[::2])
+        hashes = np.zeros(len(places), np.uint64)
+        for width in self._widths:
+            hashes[widths == width] = _gram_hashes(words, places[widths == width], width)
+        self._hashes, grams = np.unique(hashes, return_inverse=True)
+
+        matchable = Vectors.counted(np.repeat(item, widths), np.repeat(grams, widths), len(self._item_words))
+        needed = rule.fewest_words(sizes.reshape(-1, 2))[owners(matchable.offsets)]
+        self._items = matchable._replace(weights=np.minimum(matchable.weights / needed, 1))
+        self._index = BlockMaxIndex(self._items, len(self._hashes), block_size=16)
+
+    def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+        """Each text and item that share enough grams, with the starts of the passages in reach of those grams."""
+        places, grams = self._find(words)
+        texts = np.searchsorted(offsets, places, "right") - 1
+        places = places - offsets[texts]
+        pairs = self._pairs(texts, places, grams, np.diff(offsets))
+        order = np.argsort(keys := texts << 32 | grams)
+        keys, places = keys[order], places[order]
+        for text, item in pairs:
+            wanted = text << 32 | self._items.terms[self._items.offsets[item] : self._items.offsets[item + 1]]
+            first, last = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
+            shared, reach = np.sort(places[ranges(first, last - first)]), self._item_words[item]
+            lowest = max(shared[0] - reach - PART_WORDS, 0) // PASSAGE_STEP * PASSAGE_STEP
+            starts = np.arange(lowest, min(shared[-1] + reach + 1, offsets[text + 1] - offsets[text]), PASSAGE_STEP)
+            first, last = np.searchsorted(shared, [starts - reach, starts + PASSAGE_STEP + PART_WORDS + reach])
+            yield text, item, starts[first < last].tolist()
+
+    def _pairs(self, texts: np.ndarray, places: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Rows of a text and an item whose grams weigh enough in one stretch of that text."""
+        # Stretches overlap by the most words that lie in and around a passage, so one holds each leak whole.
+        step = PASSAGE_STEP + PART_WORDS + 2 * self._item_words.max(initial=0)
+        first_stretch = offsets_of(-(-sizes // step))
+        stretch, shared = first_stretch[texts] + places // step, places >= step
+        stretch, grams = np.append(stretch, stretch[shared] - 1), np.append(grams, grams[shared])
+        counts = Vectors.counted(stretch, grams, first_stretch[-1])
+        stretch, item, _ = self._index.above(counts._replace(weights=np.ones(len(counts.terms))), 1)
+        return np.unique(np.column_stack([owners(first_stretch)[stretch], item]), axis=0)
+
+    def _find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which an indexed gram starts, and those grams."""
+        unknown, found = offsets_of(words < 0), [(words[:0], words[:0])]
+        for width in self._widths:
+            places = np.flatnonzero(unknown[width:] == unknown[:-width])
+            hashes = _gram_hashes(words, places, width)
+            grams = np.searchsorted(self._hashes[:-1], hashes)
+            indexed = self._hashes[grams] == hashes
+            found.append((places[indexed], grams[indexed]))
+        return tuple(map(np.concatenate, zip(*found)))
+
 
 class BenchmarkIndex:
-    """A BM25 index of a table with ``item_id``, ``question`` and ``answer``."""
+    """An index of a table with ``item_id``, ``question`` and ``answer``.
+
+    The rule alone decides what is a leak. Its ``bm25_share`` is the greatest share that the passage
+    earns of the BM25 score that a part of the item earns against itself.
+    """
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule = rule
@@ -82,40 +155,34 @@ class BenchmarkIndex:
         item, sizes = owners(bounds), np.diff(bounds)
         first_part = offsets_of(-(-sizes // PART_WORDS))
         part = first_part[item] + (np.arange(len(item)) - bounds[item]) * np.diff(first_part)[item] // sizes[item]
-        self._item_of_part = owners(first_part)
-        parts = bm25_shares(Vectors.counted(part, self._words, first_part[-1]))
-        self._index = BlockMaxIndex(parts, len(self._vocabulary), block_size=16)
+        self._first_part = first_part
+        self._parts = bm25_shares(Vectors.counted(part, self._words, first_part[-1]))
+        self._grams = GramIndex(self._words, self._offsets, rule)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """Per text, the best verified match of each item that it gives away."""
         split = split_words(texts)
         words = split.ids(self._vocabulary)
-        first_passage = offsets_of(-(-np.diff(split.offsets) // PASSAGE_STEP))
-        queries = self._passages(words, split.offsets, first_passage)
-        text_of_passage = owners(first_passage)
-
         best = [{} for _ in range(len(texts))]
-        for passage, part, share in zip(*self._index.above(queries, self._rule.bm25_share)):
-            text, item = text_of_passage[passage], self._item_of_part[part]
-            start = int(passage - first_passage[text]) * PASSAGE_STEP
-            matched, sizes = self._overlap(item, words[split.offsets[text] : split.offsets[text + 1]], start)
-            merit = (sum(matched), share, -start)
-            if (extent := self._rule.extent(matched, sizes)) and merit > best[text].get(item, [()])[0]:
-                overlaps = [found / size if size else None for found, size in zip(matched, sizes)]
-                best[text][item] = merit, (self._item_ids[item], extent, share, *overlaps, start)
+        for text, item, starts in self._grams.candidates(words, split.offsets):
+            own = words[split.offsets[text] : split.offsets[text + 1]]
+            for start in starts:
+                matched, sizes = self._overlap(item, own, start)
+                if not (extent := self._rule.extent(matched, sizes)):
+                    continue
+                share = self._share(item, own[start : start + PASSAGE_STEP + PART_WORDS])
+                if (merit := (sum(matched), share, -start)) > best[text].get(item, [()])[0]:
+                    overlaps = [found / size if size else None for found, size in zip(matched, sizes)]
+                    best[text][item] = merit, (self._item_ids[item], extent, share, *overlaps, start)
         leaks = [[found[item][1] for item in sorted(found)] for found in best]
         return pa.array(leaks, pa.list_(pa.struct(_LEAK_FIELDS)))
 
-    def _passages(self, words: np.ndarray, offsets: np.ndarray, first_passage: np.ndarray) -> Vectors:
-        """The set of indexed terms of every passage."""
-        places = np.flatnonzero(np.append(self._index.list_max > 0, False)[words])
-        text = np.searchsorted(offsets, places, "right") - 1
-        step, within = np.divmod(places - offsets[text], PASSAGE_STEP)
-        passage, terms = first_passage[text] + step, words[places]
-        shared = (within < PART_WORDS) & (step > 0)
-        passage, terms = np.append(passage, passage[shared] - 1), np.append(terms, terms[shared])
-        counts = Vectors.counted(passage, terms, first_passage[-1])
-        return counts._replace(weights=np.ones(len(counts.terms)))
+    def _share(self, item: int, passage: np.ndarray) -> float:
+        """The greatest BM25 share that the words of a passage earn of a part of the item."""
+        bounds = self._parts.offsets[self._first_part[item] : self._first_part[item + 1] + 1]
+        terms, weights = self._parts.terms[bounds[0] : bounds[-1]], self._parts.weights[bounds[0] : bounds[-1]]
+        held = (terms[:, None] == passage).any(axis=1)
+        return np.add.reduceat(weights * held, bounds[:-1] - bounds[0]).max().round(12)
 
     def _overlap(self, item: int, words: np.ndarray, start: int) -> tuple[list[int], list[int]]:
         """The matched and the total words of the item's question and answer, around the passage at ``start``."""
@@ -142,6 +209,13 @@ def bm25_shares(counts: Vectors) -> Vectors:
     return Vectors(offsets, counts.terms[kept], weights[kept]).normalized(1)
 
 
+def _gram_hashes(words: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.ones(len(places), np.uint64)
+    for shift in range(width):
+        hashes = hashes * _GRAM_MULTIPLIER + words[places + shift].view(np.uint64)
+    return hashes
+
+
 def _matched_words(wanted: list[int], words: list[int], gram_words: int) -> int:
     size = min(gram_words, len(wanted))
     present = set(zip(*[words[shift:] for shift in range(size)]))

@@ -1,5 +1,7 @@
 """Finding planted test items. All items and documents are made up for the tests."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,59 @@ def test_the_wording_decides_what_has_leaked():
     assert leaks_of(list(texts)) == [[(20, extent)] if extent else [] for extent in texts.values()]
 
 
+def test_either_half_of_a_short_item_is_found():
+    items = [(n, prose(n, 12 + n % 5), prose(100 + n, 12 + n % 4)) for n in range(40)]
+    assert leaks_of([question for _, question, _ in items], items) == [[(n, "question")] for n in range(40)]
+    assert leaks_of([answer for _, _, answer in items], items) == [[(n, "answer")] for n in range(40)]
+
+
+def test_every_shortest_excerpt_is_found_even_in_scattered_pieces():
+    words = QUIZ[39][1].split()
+    excerpts = [" ".join(words[start : start + 12]) for start in range(len(words) - 11)]
+    scattered = (" filler" * 130 + " ").join(" ".join(words[start : start + 4]) for start in (0, 60, 120))
+    texts = excerpts + ["filler " * before + scattered for before in range(0, 1000, 7)]
+    assert leaks_of(texts) == [[(39, "excerpt")]] * len(texts)
+
+
+def most_matched(text: list[str], halves: list[list[str]], rule: LeakRule) -> int:
+    """The matched words of the best passage that the rule accepts, by trying every passage."""
+    sizes, best = list(map(len, halves)), 0
+    for start in range(0, len(text), 96):
+        around = f" {' '.join(text[max(start - sum(sizes), 0) : start + 128 + sum(sizes)])} "
+        matched = []
+        for half in halves:
+            width = min(rule.gram_words, len(half))
+            quoted = [at for at in range(len(half) - width + 1) if f" {' '.join(half[at : at + width])} " in around]
+            matched.append(len({at + shift for at in quoted for shift in range(width)}))
+        if rule.extent(matched, sizes):
+            best = max(best, sum(matched))
+    return best
+
+
+@pytest.mark.parametrize(
+    "rule", [LeakRule(), LeakRule(gram_words=2, overlap=0.3, min_words=7), LeakRule(gram_words=6, overlap=1.0)]
+)
+def test_retrieval_finds_what_a_check_of_every_passage_finds(rule):
+    chance, sizes = random.Random(1), [0, 1, 2, 3, 5, 8, 12, 16, 30, 70]
+    items = [[prose(seed + n, chance.choice(sizes)).split() for seed in (0, 100)] for n in range(40)]
+    texts = [[] for _ in range(120)]
+    for n, text in enumerate(texts):
+        for half in chance.choices(items[n % 40], k=4):
+            start = chance.randrange(len(half) // 2 + 1)
+            text += prose(chance.randrange(1000, 9000), chance.choice([0, 5, 90, 200])).split()
+            text += half[start : start + chance.choice([4, 6, 12, 16])]
+
+    index = BenchmarkIndex(table([(n, *map(" ".join, halves)) for n, halves in enumerate(items)], ITEMS), rule)
+    found = {}
+    for number, leaks in enumerate(index.leaks(pa.array(map(" ".join, texts))).to_pylist()):
+        for leak in leaks:
+            shares = zip((leak["question_overlap"], leak["answer_overlap"]), items[leak["item_id"]])
+            found[number, leak["item_id"]] = sum(round(share * len(half)) for share, half in shares if half)
+    tried = {(at, n): most_matched(text, item, rule) for at, text in enumerate(texts) for n, item in enumerate(items)}
+    assert len(found) > 50
+    assert found == {pair: matched for pair, matched in tried.items() if matched}
+
+
 def test_an_item_of_nothing_but_stop_words_is_found():
     items = [(n, f"to be or not {prose(n, 9)}", "") for n in range(30)] + [(99, "to be or not", "to be")]
     assert leaks_of(["So: to be, or not to be."], items) == [[(99, "item")]]
