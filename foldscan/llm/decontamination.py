@@ -7,6 +7,7 @@ index and never shuffled. Retrieval passes over an item only where no passage ca
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldscan.llm.arrays import offsets_of, owners, ranges
+from foldscan.llm.arrays import bytes_of, offsets_of, owners, ranges, row_slices
 from foldscan.llm.block_max import BlockMaxIndex, Vectors
-from foldscan.llm.corpus import over_texts, whole_text
+from foldscan.llm.corpus import CHUNK_BYTES, over_texts, whole_text
 from foldscan.llm.words import split_words
 from foldscan.operators.rows import with_column_once
 from foldscan.storage import Scratch
@@ -72,6 +73,44 @@ class LeakRule:
         return np.maximum(np.minimum(np.ceil(self.overlap * sizes).sum(axis=1), self.min_words), 1)
 
 
+class ItemWords(NamedTuple):
+    """The word ids of alternating questions and answers, and how often each part of an item has each term."""
+
+    vocabulary: pa.BinaryArray
+    words: np.ndarray
+    offsets: np.ndarray
+    first_part: np.ndarray
+    parts: Vectors
+
+    @classmethod
+    def of(cls, items: pa.Table) -> "ItemWords":
+        """Split a table with ``question`` and ``answer``."""
+        halves = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
+        split = split_words(halves.take(np.arange(2 * len(items)).reshape(2, -1).T.reshape(-1)))
+        # Sorted, so that a part's weights are summed in one order whatever other items there are.
+        vocabulary = pc.unique(split.words).sort()
+        words = split.ids(vocabulary)
+
+        bounds = split.offsets[::2]
+        item, sizes = owners(bounds), np.diff(bounds)
+        first_part = offsets_of(-(-sizes // PART_WORDS))
+        part = first_part[item] + (np.arange(len(item)) - bounds[item]) * np.diff(first_part)[item] // sizes[item]
+        return cls(vocabulary, words, split.offsets, first_part, Vectors.counted(part, words, first_part[-1]))
+
+    def holders(self) -> np.ndarray:
+        """How many parts hold each term."""
+        return np.bincount(self.parts.terms)
+
+
+class BenchmarkTotals(NamedTuple):
+    """The numbers of parts and words in a whole benchmark, and how many of its parts hold each of ``terms``."""
+
+    n_parts: int
+    n_words: int
+    terms: pa.BinaryArray
+    holders: np.ndarray
+
+
 class GramIndex:
     """Finds every passage that could meet a rule, given the word ids of alternating questions and answers.
 
@@ -140,23 +179,18 @@ class BenchmarkIndex:
     """An index of a table with ``item_id``, ``question`` and ``answer``.
 
     The rule alone decides what is a leak. Its ``bm25_share`` is the greatest share that the passage
-    earns of the BM25 score that a part of the item earns against itself.
+    earns of the BM25 score that a part of the item earns against itself. If the table is only some of a
+    benchmark, ``totals`` describes all of it and must cover the table's terms.
     """
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule, totals: BenchmarkTotals | None = None):
         self._rule = rule
         self._item_ids = items["item_id"].to_pylist()
-        halves = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
-        split = split_words(halves.take(np.arange(2 * len(items)).reshape(2, -1).T.reshape(-1)))
-        self._vocabulary = pc.unique(split.words)
-        self._words, self._offsets = split.ids(self._vocabulary), split.offsets
-
-        bounds = split.offsets[::2]
-        item, sizes = owners(bounds), np.diff(bounds)
-        first_part = offsets_of(-(-sizes // PART_WORDS))
-        part = first_part[item] + (np.arange(len(item)) - bounds[item]) * np.diff(first_part)[item] // sizes[item]
-        self._first_part = first_part
-        self._parts = bm25_shares(Vectors.counted(part, self._words, first_part[-1]))
+        own = ItemWords.of(items)
+        self._vocabulary, self._words, self._offsets, self._first_part, parts = own
+        totals = totals or BenchmarkTotals(parts.n_rows, len(own.words), own.vocabulary, own.holders())
+        holders = totals.holders[pc.index_in(own.vocabulary, totals.terms).to_numpy()]
+        self._parts = bm25_shares(parts, holders, totals.n_parts, totals.n_words)
         self._grams = GramIndex(self._words, self._offsets, rule)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -192,18 +226,19 @@ class BenchmarkIndex:
         return [_matched_words(half, around, self._rule.gram_words) for half in halves], list(map(len, halves))
 
 
-def bm25_shares(counts: Vectors) -> Vectors:
+def bm25_shares(counts: Vectors, holders: np.ndarray, n_entries: int, n_words: int) -> Vectors:
     """Each term's share of the BM25 score that its entry earns against itself.
 
+    The entries are among ``n_entries`` with ``n_words`` in all, of which ``holders[term]`` hold a term.
     Stop words, which are in more than a twentieth of the entries and in more than ten, are left out
     of every entry that has three other terms.
     """
     entry = owners(counts.offsets)
-    holders = np.bincount(counts.terms)[counts.terms]
-    lengths = np.bincount(entry, counts.weights)[entry] * counts.n_rows / max(counts.weights.sum(), 1)
-    rarity = np.log1p((counts.n_rows - holders + 0.5) / (holders + 0.5))
+    holders = holders[counts.terms]
+    lengths = np.bincount(entry, counts.weights)[entry] * n_entries / max(n_words, 1)
+    rarity = np.log1p((n_entries - holders + 0.5) / (holders + 0.5))
     weights = rarity * counts.weights * (K1 + 1) / (counts.weights + K1 * (1 - B + B * lengths))
-    telling = holders <= max(counts.n_rows / 20, 10)
+    telling = holders <= max(n_entries / 20, 10)
     kept = telling | (np.bincount(entry, telling)[entry] < 3)
     offsets = offsets_of(np.bincount(entry[kept], minlength=counts.n_rows))
     return Vectors(offsets, counts.terms[kept], weights[kept]).normalized(1)
@@ -223,6 +258,22 @@ def _matched_words(wanted: list[int], words: list[int], gram_words: int) -> int:
     return len({place + shift for place, gram in enumerate(grams) if gram in present for shift in range(size)})
 
 
+def _term_counts(items: DataFrame) -> DataFrame:
+    """Per ``term``, its ``holders`` and ``uses``, and the ``parts`` whose least term it is, so each counts once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(bytes_of(batch["question"])[1] + bytes_of(batch["answer"])[1], CHUNK_BYTES):
+                own = ItemWords.of(pa.table(batch[rows]))
+                parts = np.bincount(own.parts.terms[own.parts.offsets[:-1]], minlength=len(own.vocabulary))
+                yield pa.record_batch(
+                    {"term": own.vocabulary, "holders": own.holders(), "uses": np.bincount(own.words), "parts": parts}
+                )
+
+    counted = items.mapInArrow(count, "term binary, holders long, uses long, parts long")
+    return counted.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("holders", "uses", "parts")])
+
+
 def as_completions(items: DataFrame) -> DataFrame:
     """Items that are one ``text``, as a question (the first half of the words) and its answer (the rest)."""
     words = F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
@@ -239,7 +290,8 @@ def find_leaks(
     """Each row of ``docs`` as a struct ``document``, with the ``leaks`` of test items in its text.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Their size is measured first, and beyond
-    ``index_bytes`` they are dealt over several indexes, each with its own pass over the corpus.
+    ``index_bytes`` they are dealt over several indexes, each with its own pass over the corpus. Terms
+    are then counted over all items first, so the scores are those of a single index.
 
     Case and punctuation are ignored. A null text, question or answer is empty; an empty text is clean,
     an empty half of an item is not required (its overlap is null), and an item without words matches
@@ -251,17 +303,24 @@ def find_leaks(
     items = items.select(F.col("item_id").cast("long"), *halves).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
     n_indexes = max(math.ceil((size or 0) / index_bytes), 1)
+    documents = docs.select(F.struct("*").alias("document"))
 
-    def leaks_in(number: int) -> Column:
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number).toArrow()
-        index = BenchmarkIndex(share.sort_by([(name, "ascending") for name in items.columns]), rule)
+    def leaks_of(share: DataFrame, totals: BenchmarkTotals | None = None) -> Column:
+        index = BenchmarkIndex(share.toArrow().sort_by([(name, "ascending") for name in items.columns]), rule, totals)
         return over_texts(index.leaks, _LEAKS, "document.text")
 
-    checked = with_column_once(docs.select(F.struct("*").alias("document")), "leaks", leaks_in(0))
     if n_indexes == 1:
-        return checked
+        return with_column_once(documents, "leaks", leaks_of(items))
     with Scratch() as scratch:
-        stored = scratch.table(checked)
+        counts = scratch.table(_term_counts(items))
+        n_parts, n_words = (total or 0 for total in counts.agg(F.sum("parts"), F.sum("uses")).first())
+
+        def leaks_in(number: int) -> Column:
+            share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number)
+            terms, holders = counts.join(_term_counts(share), "term", "semi").select("term", "holders").toArrow()
+            return leaks_of(share, BenchmarkTotals(n_parts, n_words, terms.combine_chunks(), holders.to_numpy()))
+
+        stored = scratch.table(with_column_once(documents, "leaks", leaks_in(0)))
         for number in range(1, n_indexes):
             checked = stored.withColumn("leaks", F.array_sort(F.concat("leaks", leaks_in(number))))
             previous, stored = stored, (scratch.table if number < n_indexes - 1 else scratch.result)(checked)

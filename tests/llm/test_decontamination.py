@@ -112,6 +112,17 @@ def test_odd_documents_and_items(spark, index_bytes):
     assert rows_of(found, "document.doc_id", "leaks.item_id") == bag(*clean, *[(1, (3, 30))] * 2, (None, (None,)))
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    items = frame(spark, [*QUIZ, QUIZ[3], (50, None, None)], ITEMS)
+    docs = documents(spark, [(n, " ".join(question.split()[:14])) for n, question, _ in QUIZ])
+    one, several = (
+        dict(find_leaks(docs, items, index_bytes=size).select("document.doc_id", "leaks").collect())
+        for size in (1 << 20, 8000)
+    )
+    assert all(0 < leak.bm25_share < 1 for (leak,) in one.values())
+    assert several == one
+
+
 def test_empty_tables(spark):
     docs = documents(spark, odd_rows())
     assert rows_of(without_leaks(docs, frame(spark, [], ITEMS))) == rows_of(docs)
