@@ -15,6 +15,9 @@ _SLACK = 1e-7
 
 _QUERIES_AT_ONCE = 128
 
+# A list that holds more than this share of the entries is scored faster as a matrix row than posting by posting.
+_LONG_LIST_SHARE = 1 / 16
+
 
 class Vectors(NamedTuple):
     """Sparse vectors; the terms and weights of vector ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``."""
@@ -46,8 +49,8 @@ class Vectors(NamedTuple):
         return self._replace(weights=self.weights / np.bincount(row, self.weights**power)[row] ** (1 / power))
 
 
-class BlockMaxIndex:
-    """Finds entries by their dot product with a query. All weights must be positive.
+class NearestIndex:
+    """Finds the entries that have the greatest dot products with a query. All weights must be positive.
 
     Blocks cover the same ``block_size`` consecutive entries in every posting list.
     """
@@ -56,11 +59,80 @@ class BlockMaxIndex:
         self._block_size = block_size
         self._n_blocks = entries.n_rows // block_size + 2
         self._stride = self._n_blocks * block_size
-        keys = entries.terms * self._stride + owners(entries.offsets)
-        order = np.argsort(keys)
+        holders = owners(entries.offsets).astype(np.int32)
+        order = np.argsort(entries.terms * np.int64(self._stride) + holders)
+        self._entries, self._weights = holders[order], entries.weights[order]
+        self._list_offsets = offsets_of(np.bincount(entries.terms, minlength=n_terms))
+        # Made on first use, because a search by threshold has no need of them.
+        self._long_lists = None
+
+    def _spread_long_lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each term's place among the long lists or -1, their weights by block, place and entry, and the maxima."""
+        terms = np.flatnonzero(np.diff(self._list_offsets) > _LONG_LIST_SHARE * self._stride)
+        places = np.full(len(self._list_offsets) - 1, -1)
+        weights = np.zeros((self._n_blocks, len(terms), self._block_size))
+        for place, term in enumerate(terms):
+            postings = slice(*self._list_offsets[term : term + 2])
+            block, entry = np.divmod(self._entries[postings], self._block_size)
+            places[term], weights[block, place, entry] = place, self._weights[postings]
+        return places, weights, weights.max(axis=2)
+
+    def nearest(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query a row of its ``count`` best entries and a row of their scores, best first.
+
+        Ties go to the earlier entry. Where fewer entries share a term with the query, -1 and 0 fill the rows.
+        """
+        entries, scores = np.full((queries.n_rows, count), -1), np.zeros((queries.n_rows, count))
+        asked = np.flatnonzero(np.diff(queries.offsets))
+        for start in range(0, len(asked), _QUERIES_AT_ONCE):
+            rows = asked[start : start + _QUERIES_AT_ONCE]
+            found, best = _best_entries(self._promising_scores(queries.take(rows), count), count)
+            entries[rows, : found.shape[1]], scores[rows, : found.shape[1]] = np.where(best > 0, found, -1), best
+        return entries, scores
+
+    def _promising_scores(self, queries: Vectors, count: int) -> np.ndarray:
+        """Scores by query, block and entry, complete in every block that could hold one of the ``count`` best.
+
+        The maxima of a whole text's terms add up to a bound that nearly every block reaches. So the short
+        lists are scored outright, and only the long ones are bounded.
+        """
+        if self._long_lists is None:
+            self._long_lists = self._spread_long_lists()
+        places, weights, maxima = self._long_lists
+        place = places[queries.terms]
+        long = place >= 0
+        asking = np.zeros((queries.n_rows, weights.shape[1]))
+        np.add.at(asking, (owners(queries.offsets)[long], place[long]), queries.weights[long])
+
+        scores = self._partial_scores(queries, ~long).reshape(queries.n_rows, self._n_blocks, self._block_size)
+        reached = scores.max(axis=2)
+        # The last block is empty, so this is zero unless there are `count` blocks with a score.
+        needed = np.sort(reached)[:, -count:].min(axis=1)
+        for block, promising in enumerate(reached.T + maxima @ asking.T + _SLACK >= needed):
+            scores[promising, block] += asking[promising] @ weights[block]
+        return scores
+
+    def _partial_scores(self, queries: Vectors, counted: np.ndarray) -> np.ndarray:
+        """Scores by query and entry from the ``counted`` terms. One query's postings at a time fit the CPU's cache."""
+        firsts = self._list_offsets[queries.terms]
+        sizes = (self._list_offsets[queries.terms + 1] - firsts) * counted
+        scores = np.empty((queries.n_rows, self._stride))
+        for row, own in enumerate(map(slice, queries.offsets, queries.offsets[1:])):
+            postings = ranges(firsts[own], sizes[own])
+            products = np.repeat(queries.weights[own], sizes[own]) * self._weights[postings]
+            scores[row] = np.bincount(self._entries[postings], products, self._stride)
+        return scores
+
+
+class BlockMaxIndex(NearestIndex):
+    """Also finds all entries whose dot product reaches a threshold, for which it keeps several times as much."""
+
+    def __init__(self, entries: Vectors, n_terms: int, block_size: int):
+        super().__init__(entries, n_terms, block_size)
+        keys = owners(self._list_offsets) * self._stride + self._entries
         # A last posting of no real term is where every search past the end stops.
-        self._keys = np.append(keys[order], (n_terms + 1) * self._stride)
-        self._weights = np.append(entries.weights[order], 0.0)
+        self._keys = np.append(keys, (n_terms + 1) * self._stride)
+        self._weights = np.append(self._weights, 0.0)
         self._terms, self._entries = np.divmod(self._keys, self._stride)
 
         firsts = np.flatnonzero(run_starts(self._keys // block_size))
@@ -116,46 +188,12 @@ class BlockMaxIndex:
             moving &= self._terms[cursor] == term
         return tuple(map(np.concatenate, zip(*found)))
 
-    def nearest(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query a row of its ``count`` best entries and a row of their scores, best first.
-
-        Ties go to the earlier entry. Where fewer entries share a term with the query, -1 and 0 fill the rows.
-        """
-        entries, scores = np.full((queries.n_rows, count), -1), np.zeros((queries.n_rows, count))
-        asked = np.flatnonzero(np.diff(queries.offsets))
-        for start in range(0, len(asked), _QUERIES_AT_ONCE):
-            rows = asked[start : start + _QUERIES_AT_ONCE]
-            entries[rows], scores[rows] = self._best_blocks_first(queries.take(rows), count)
-        return entries, scores
-
-    def _best_blocks_first(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Score each query's blocks in the order of their bounds, until no bound reaches its last result."""
-        first, last = (np.searchsorted(self._block_keys, (queries.terms + step) * self._n_blocks) for step in (0, 1))
-        bounds = _accumulate(queries, first, last, self._block_keys, self._block_max, self._n_blocks)
-        entries, scores = np.full((queries.n_rows, count), -1), np.zeros((queries.n_rows, count))
-        rows = np.arange(queries.n_rows)
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[rows, blocks[rows]]
-            rows = rows[(bound > 0) & (bound + _SLACK >= scores[rows, -1])]
-            if not len(rows):
-                break
-            asking, base = queries.take(rows), blocks[rows] * self._block_size
-            start = base[owners(asking.offsets)]
-            first, last = self._seek(asking.terms, start), self._seek(asking.terms, start + self._block_size)
-            in_block = _accumulate(asking, first, last, self._keys, self._weights, self._block_size).round(12)
-            all_scores = np.hstack([scores[rows], in_block])
-            all_entries = np.hstack([entries[rows], base[:, None] + np.arange(self._block_size)])
-            best = np.lexsort((all_entries, -all_scores))[:, :count]
-            entries[rows], scores[rows] = (np.take_along_axis(both, best, 1) for both in (all_entries, all_scores))
-        return entries, scores
-
 
-def _accumulate(
-    queries: Vectors, first: np.ndarray, last: np.ndarray, keys: np.ndarray, values: np.ndarray, width: int
-) -> np.ndarray:
-    """Per query, its terms' weights times their ranges of ``values``, summed into column ``key % width``."""
-    sizes = last - first
-    chosen = ranges(first, sizes)
-    cells = np.repeat(owners(queries.offsets), sizes) * width + keys[chosen] % width
-    sums = np.bincount(cells, np.repeat(queries.weights, sizes) * values[chosen], queries.n_rows * width)
-    return sums.reshape(-1, width)
+def _best_entries(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query its ``count`` best entries and their scores. They lie in as many blocks, so only those are sorted."""
+    n_queries, _, block_size = scores.shape
+    blocks = np.sort(np.argsort(-scores.max(axis=2).round(12), kind="stable")[:, :count])
+    entries = (blocks[:, :, None] * block_size + np.arange(block_size)).reshape(n_queries, -1)
+    scores = np.take_along_axis(scores.reshape(n_queries, -1), entries, 1).round(12)
+    best = np.argsort(-scores, kind="stable")[:, :count]
+    return np.take_along_axis(entries, best, 1), np.take_along_axis(scores, best, 1)

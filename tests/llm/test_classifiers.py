@@ -65,12 +65,54 @@ def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark):
         ]
 
 
+@pytest.mark.parametrize("max_terms, telling", [(50_000, RUDE), (0, [])])
+def test_every_text_is_compared_with_every_example_on_all_their_words(spark, max_terms, telling):
+    texts = {n: f"{prose(n, 10 + n % 30, vocabulary=300)} {RUDE[n % 3] * (n % 4 == 0)}" for n in range(460)}
+    docs, labels = documents(spark, texts.items()), frame(spark, [(n, int(n % 4 == 0)) for n in range(400)], LABELS)
+    model = fit_toxicity(docs, labels, neighbours=4, max_terms=max_terms)
+
+    known = sorted({word for n in range(400) for word in texts[n].split()})
+    assert sorted(word.decode() for word in model.space.vocabulary.to_pylist()) == known
+    counts = [Counter(text.split()) for text in texts.values()]
+    rarity = [math.log(461 / (1 + sum(word in count for count in counts))) + 1 for word in known]
+    vectors = np.array([[1 + math.log(count[word]) if word in count else 0 for word in known] for count in counts])
+    vectors *= rarity
+    plain = ~np.isin(known, telling)
+    lengths = np.linalg.norm(vectors[:, plain], axis=1, keepdims=True)
+    vectors[:, plain] *= np.median(lengths[:400]) / lengths
+    for word in telling:
+        holders = sum(word in count for count in counts[:400])
+        seen_and_expected = [(holders, holders / 4), (100 - holders, (400 - holders) / 4), (300, 300 - holders * 3 / 4)]
+        evidence = 2 * sum(seen * math.log(seen / expected) for seen, expected in seen_and_expected)
+        vectors[:, known.index(word)] *= 1 + math.sqrt(evidence)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row in toxicity_scores(docs, model).collect():
+        cosines = vectors[:400] @ vectors[row.doc_id]
+        nearest = pytest.approx(sorted(cosines)[::-1][:4])
+        assert [voter.cosine for voter in row.evidence] == nearest
+        assert [cosines[voter.example_id] for voter in row.evidence] == nearest
+
+
+def test_a_rant_whose_words_are_each_too_rare_to_tell_is_known_by_its_neighbours(spark):
+    rant = [f"blarg{number}" for number in range(30)]
+    examples = [(n, f"{prose(n, 30)} {RUDE[n % 3] * (n % 4 == 0)}") for n in range(200)]
+    examples += [(n, " ".join([*rant, prose(n, 5)])) for n in (200, 204, 208)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n, _ in examples], LABELS)
+    model = fit_toxicity(documents(spark, examples), labels)
+    harmless, ranting = model.verdicts(pa.array([prose(300, 30), " ".join([*rant[5:], prose(301, 5)])])).to_pylist()
+    assert {voter["example_id"] for voter in ranting["evidence"][:3]} == {200, 204, 208}
+    assert len(harmless["evidence"]) == model.neighbours
+    assert harmless["score"] < 0.2 and ranting["score"] > 0.5
+
+
 def test_toxicity_of_odd_rows_and_of_an_insult_at_the_very_end(spark):
     examples = [(n, f"{prose(n, 30)} {RUDE[n % 3] * (n % 4 == 0)}") for n in range(200)]
     labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(200)] + [(1000, 0), (None, 1)], LABELS)
     model = fit_toxicity(documents(spark, examples + odd_rows()), labels)
     scored = toxicity_scores(documents(spark, [*odd_rows(), (-1, f"{prose(9, 50_000)} Snark!")]), model).collect()
-    expected = bag((-1, True, True), *[(doc_id, False, False) for doc_id, _ in odd_rows()])
+    compared = [(doc_id, False, True) for doc_id in (1005, 1010, 1010, 1011, 1011, None)]
+    no_shared_word = [(doc_id, False, False) for doc_id in (1000, 1001, 1002, 1003, 1004, None)]
+    expected = bag((-1, True, True), *compared, *no_shared_word)
     assert bag(*[(row.doc_id, row.score > 0.5, bool(row.evidence)) for row in scored]) == expected
 
 
