Suffix dedup (op7): bring equal windows together before sorting

Symptom: Removing repeated passages shuffled 4,568 MB for 0.51 GB of documents, 9 times its input.
Evidence: The suffix sort wrote 2,247 MB of that. Its blocks were in corpus order, so equal windows lay in different blocks and each sent its own keys, as did windows that shared only a minimizer.
Fix: The existing range shuffle now orders suspects by minimizer, then by place. A block sends equal keys once and leaves out windows that can equal no other. The sort still decides the same repeats, and no table is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 704 -> 728 s, shuffle 5.94 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 174 -> 240 MB; at 6 GB of input CPU 5157 -> 4299 s, shuffle 72.02 -> 47.26 GB, spill 0.00 -> 0.00 GB, read 49.79 -> 40.33 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 0.6 GB of input CPU 506 -> 449 s, shuffle 1.85 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.26 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 111 -> 114 MB.

@@ -40,44 +40,51 @@ def _runs(spans: DataFrame, *keys: str) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
-def _per_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+def _per_document(spans: DataFrame, *others: str) -> DataFrame:
+    return spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("start", "end", *others))).alias("spans"))
 
 
 def _pieces(texts: DataFrame, windows: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``data`` under runs of windows, in pieces of bounded size that hold each window once."""
+    """The ``group`` and ``data`` of runs of windows, in pieces of bounded size that hold each window once."""
     first = F.explode(F.sequence("start", F.col("end") - 1, F.lit(_PIECE_WINDOWS)))
     parts = windows.withColumn("start", first).withColumn("end", F.least("end", F.col("start") + _PIECE_WINDOWS))
 
     def cut(data: Column) -> Column:
         def piece(span: Column) -> Column:
             size = span.end - span.start + min_bytes - 1
-            return F.struct(span.start, F.substring(data, span.start.cast("int") + 1, size.cast("int")))
+            return F.struct(span.start, span.group, F.substring(data, span.start.cast("int") + 1, size.cast("int")))
 
         return F.transform("spans", piece)
 
-    located = texts.join(_per_document(parts), IDENTITY)
-    return located.select(*IDENTITY, F.inline(bind(F.col("data"), cut))).toDF(*_PLACE, "data")
+    located = texts.join(_per_document(parts, "group"), IDENTITY)
+    return located.select(*IDENTITY, F.inline(bind(F.col("data"), cut))).toDF(*_PLACE, "group", "data")
 
 
-def _blocks(pieces: DataFrame, min_bytes: int, n_bytes: int, block_bytes: int) -> DataFrame:
-    """The pieces in corpus order, joined into blocks in which the suffixes that start a window are wanted."""
+def _blocks(pieces: DataFrame, screen: RepeatScreen, n_bytes: int, block_bytes: int) -> DataFrame:
+    """What the screen leaves of the pieces, joined into blocks in which the suffixes that start a window are wanted.
+
+    The pieces lie group by group, each in corpus order. So equal windows keep their order and mostly
+    share a block, which sends their keys to the sort only once.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, chunk in enumerate(chunks(batches, "data", block_bytes), TaskContext.get().partitionId() << 32):
+        narrowed = map(screen.narrowed, chunks(batches, "data", block_bytes))
+        for number, chunk in enumerate(chunks(narrowed, "data", block_bytes), TaskContext.get().partitionId() << 32):
             data, offsets = bytes_of(chunk["data"])
-            wanted = np.packbits(covered(offsets[:-1], offsets[1:] - min_bytes + 1, len(data)))
+            wanted = np.packbits(covered(offsets[:-1], offsets[1:] - screen.length + 1, len(data)))
             places = np.rec.fromarrays([*[chunk[name].to_numpy() for name in _PLACE], offsets[:-1]], _PIECE)
             packed = {"wanted": wanted, "symbols": data, "pieces": places}
             values = {name: binary_values(value, [0, len(value)]) for name, value in packed.items()}
             yield pa.record_batch({"block": [number], "size": [len(data)], **values})
 
-    ordered = pieces.repartitionByRange(math.ceil(n_bytes / (4 * block_bytes)), *_PLACE).sortWithinPartitions(*_PLACE)
+    order = ["group", *_PLACE]
+    ranged = pieces.repartitionByRange(math.ceil(n_bytes / (4 * block_bytes)), *order)
+    ordered = ranged.dropDuplicates(order).sortWithinPartitions(*order)
     schema = "block long, size long, wanted binary, symbols binary, pieces binary"
     return as_scratch_table(ordered.mapInArrow(pack, schema), LARGE_ROWS)
 
 
-def _spans_by_suffix_array(pieces: DataFrame, min_bytes: int, n_bytes: int, block_bytes: int) -> DataFrame:
+def _spans_by_suffix_array(pieces: DataFrame, screen: RepeatScreen, n_bytes: int, block_bytes: int) -> DataFrame:
     """The spans under those windows of the pieces that also start earlier."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +95,12 @@ def _spans_by_suffix_array(pieces: DataFrame, min_bytes: int, n_bytes: int, bloc
             places = np.frombuffer(block["pieces"], _PIECE)
             places = places[np.searchsorted(places["offset"], starts, "right") - 1]
             shift = places["start"] - places["offset"]
-            bounds = {"start": starts + shift, "end": ends + shift + min_bytes - 1}
+            bounds = {"start": starts + shift, "end": ends + shift + screen.length - 1}
             yield pa.record_batch({**{name: places[name] for name in IDENTITY}, **bounds})
 
     with Scratch() as scratch:
-        blocks = _blocks(pieces, min_bytes, n_bytes, block_bytes)
-        compared = sort_suffixes(blocks, min_bytes, n_bytes, block_bytes, "repeated")
+        blocks = _blocks(pieces, screen, n_bytes, block_bytes)
+        compared = sort_suffixes(blocks, screen.length, n_bytes, block_bytes, "repeated")
         return scratch.result(compared.mapInArrow(unpack, "doc_order long, text_hash long, start long, end long"))
 
 
@@ -101,21 +108,21 @@ def _repeated_spans(
     texts: DataFrame, n_bytes: int, screen: RepeatScreen, block_bytes: int, max_blocks: int
 ) -> DataFrame:
     """Spans that together cover exactly the repeats among the screen's windows."""
-    end_of_bytes = F.col("end") + screen.length - 1
+    copy, end_of_bytes = F.isnull("group"), F.col("end") + screen.length - 1
     with Scratch() as scratch:
-        to_sort = sum_if(~F.col("copy"), "size")
-        runs = _runs(screen.verdicts(texts, n_bytes), "copy").withColumn("size", end_of_bytes - F.col("start"))
+        to_sort = sum_if(~copy, "size")
+        runs = _runs(screen.verdicts(texts, n_bytes), "group").withColumn("size", end_of_bytes - F.col("start"))
         tally = Tally(runs, size=to_sort)
         windows, size = scratch.table(tally.rows), tally.totals()["size"] or 0
-        spans = [windows.where("copy").select(*_PLACE, end_of_bytes.alias("end"))]
+        spans = [windows.where(copy).select(*_PLACE, end_of_bytes.alias("end"))]
         n_arrays = math.ceil(size / (block_bytes * max_blocks))
         if n_arrays > 1 and screen.n_shares == 1:
             n_shares = _SHARE_GROWTH * n_arrays
             shares = (replace(screen, share=share, n_shares=n_shares) for share in range(n_shares))
             spans = [_repeated_spans(texts, n_bytes, share, block_bytes, max_blocks) for share in shares]
         elif n_arrays:
-            pieces = scratch.table(_pieces(texts, windows.where(~F.col("copy")), screen.length).dropDuplicates(_PLACE))
-            spans.append(_spans_by_suffix_array(pieces, screen.length, size, block_bytes))
+            pieces = scratch.table(_pieces(texts, windows.where(~copy), screen.length))
+            spans.append(_spans_by_suffix_array(pieces, screen, size, block_bytes))
         return scratch.result(reduce(DataFrame.unionByName, spans))
 
 

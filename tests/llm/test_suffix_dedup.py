@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,32 @@ def test_windows_that_overflow_one_suffix_array_are_dealt_over_several(spark, mo
     assert rows_of(cut, "document.doc_id", "spans") == bag(*expected) and len(sizes) > 1
 
 
+def test_the_sort_gets_few_windows_without_an_equal_one_in_their_block(spark, monkeypatch):
+    def watched_sort(blocks, depth, *others):
+        for block in blocks.collect():
+            starts = np.flatnonzero(np.unpackbits(np.frombuffer(block.wanted, np.uint8)))
+            counts.extend(Counter(bytes(block.symbols[start : start + depth]) for start in starts).values())
+        return sort_suffixes(blocks, depth, *others)
+
+    counts, texts = [], [prose(seed, 300) for seed in range(60)]
+    texts += [re.sub("(.{200}).", r"\1#", text) for text in texts]
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", watched_sort)
+    cut = remove_repeats(documents(spark, enumerate(texts)), block_bytes=40_000)
+    expected = [(doc_id, tuple(spans)) for doc_id, (spans, _) in enumerate(brute_force(texts, 100))]
+    assert rows_of(cut, "document.doc_id", "spans") == bag(*expected)
+    assert counts.count(1) < sum(counts) / 10
+
+
+def test_a_line_that_fills_many_blocks_is_cut_alike_in_repeated_and_odd_rows(spark):
+    chance, line = random.Random(3), prose(2, 40).encode("ascii", "ignore").decode()[:96]
+    texts = [f"{chance.randrange(10**6):06}{line}{chance.randrange(10**6):06}" for _ in range(400)] + [None, ""]
+    rows = [*enumerate(texts), (None, texts[7])]
+    cut = remove_repeats(documents(spark, rows[::-1] + rows[::3]), block_bytes=4000)
+    removed = brute_force([text for _, text in rows], 100)
+    expected = [(doc_id, tuple(spans)) for (doc_id, _), (spans, _) in zip(rows, removed)]
+    assert rows_of(cut, "document.doc_id", "spans") == bag(*expected, *expected[::3])
+
+
 def test_the_given_documents_lose_what_brute_force_removes(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     rows = sql_over(folder).sql("SELECT doc_id, text, strlen(text) FROM documents ORDER BY doc_id").fetchall()
