License scan (op8): split each text into words once

Symptom: Scanning for licenses took 346 CPU seconds a GB on 0.51 GB of documents.
Evidence: Two stages each read every text and matched every word with a regular expression: 78 s of JVM CPU only to count the words, and 91 s to find the template hits.
Fix: Separators become spaces in the step that already lower-cases, and the text is split at spaces. That one pass gives the word count and the hits, which go to a scratch table without the text. So scan_licenses now reads its input when called, and needs the shared folder on a cluster.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 734 -> 238 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5954 -> 1034 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.13 GB, longest task 71 -> 23 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 303 -> 195 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from foldscan.llm.corpus import IDENTITY, identified, whole_text
 from foldscan.operators.rows import with_column_once
+from foldscan.storage import as_scratch_parts
 
 GRAM_WORDS = 3
 
@@ -24,7 +25,10 @@ PHRASE_WORDS = 5
 # Templates with more words in all are joined by a shuffle.
 _BROADCAST_WORDS = 200_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_WORD = f"[^{re.escape(_SEPARATORS)}]+"
+
+_PAIR = [*IDENTITY, "template", "label", "template_words"]
 
 
 @dataclass(frozen=True)
@@ -86,13 +90,19 @@ TEMPLATES = KEY_PHRASES + NOTICES
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    """The lower-cased words. Splitting at one character is several times as fast as matching each word."""
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _grams(rows: DataFrame, place: str) -> DataFrame:
-    """A row per run of ``gram_words`` of the ``words``, with its first ``place`` and its ``hash``."""
+    """A row per run of ``gram_words`` of the ``words``, with its first ``place`` and its ``hash``.
+
+    The run of no words is listed once.
+    """
     words, size, first = F.col("words"), F.col("gram_words"), F.col(place)
-    runs = rows.where(F.size(words) >= size).withColumn(place, F.explode(F.sequence(F.lit(0), F.size(words) - size)))
+    last = F.when(size > 0, F.size(words) - size).otherwise(0)
+    runs = rows.where(F.size(words) >= size).withColumn(place, F.explode(F.sequence(F.lit(0), last)))
     gram = [F.when(size > step, words[first + step]) for step in range(GRAM_WORDS)]
     return runs.withColumn("hash", F.xxhash64(*gram))
 
@@ -122,28 +132,34 @@ def _chain_state(*values: Column) -> Column:
     return F.struct(*[value.alias(name) for value, name in zip(values, ("position", "word", "start", "matched"))])
 
 
-def _spans(rows: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
-    """A row per verified ``match`` in each distinct document."""
+def _votes(rows: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """From one pass over the texts: each ``hit`` of a template, and each row's ``n_words`` under a null template."""
     lengths = [len(re.findall(_WORD, template.text)) for template in templates]
     if not min(lengths, default=0):
         raise ValueError("there must be templates, and each must have a word")
     index = _template_grams(rows.sparkSession, templates)
-    sizes = F.array(*map(F.lit, sorted({min(length, GRAM_WORDS) for length in lengths})))
-    split = with_column_once(rows, "words", _words(whole_text("document.text"))).select(*IDENTITY, "words")
-    grams = _grams(split.withColumn("gram_words", F.explode(sizes)), "word")
-    hits = grams.join(F.broadcast(index) if sum(lengths) <= _BROADCAST_WORDS else index, "hash")
+    # Every row has one run of no words, which hits no template and carries the row's count.
+    sizes = F.array(*map(F.lit, [0, *sorted({min(length, GRAM_WORDS) for length in lengths})]))
+    split = with_column_once(rows, "words", _words(whole_text("document.text")))
+    grams = _grams(split.select(*IDENTITY, "document.doc_id", "words", F.explode(sizes).alias("gram_words")), "word")
+    joined = grams.join(F.broadcast(index) if sum(lengths) <= _BROADCAST_WORDS else index, "hash", "left")
+    kept = joined.where(F.isnotnull("template") | (F.col("gram_words") == 0))
 
-    pair = [*IDENTITY, "template", "label", "template_words"]
     same = F.slice("words", F.col("word") + 1, F.col("gram_words")) == F.col("expected")
-    votes = hits.select(*pair, F.struct("position", "word", same.alias("same")).alias("hit"))
+    hit = F.struct("position", "word", same.alias("same")).alias("hit")
+    return kept.select(*_PAIR, hit, "doc_id", F.size("words").cast("long").alias("n_words"))
+
+
+def _spans(votes: DataFrame, min_score: float) -> DataFrame:
+    """A row per verified ``match`` in each distinct document."""
     diagonal = (F.col("hit.word") - F.col("hit.position")).alias("diagonal")
-    diagonals = votes.groupBy(*pair, diagonal).agg(F.collect_set("hit").alias("hits"))
+    diagonals = votes.groupBy(*_PAIR, diagonal).agg(F.collect_set("hit").alias("hits"))
 
-    length, in_order = F.col("template_words"), Window.partitionBy(*pair).orderBy("diagonal")
+    length, in_order = F.col("template_words"), Window.partitionBy(*_PAIR).orderBy("diagonal")
     drift = F.when(length <= PHRASE_WORDS, 0).otherwise(F.greatest(F.floor(length / 8), F.lit(2)))
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > drift, F.lit(True))
     bands = diagonals.withColumn("apart", apart.cast("int")).withColumn("band", F.sum("apart").over(in_order))
-    merged = bands.groupBy(*pair, "band").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+    merged = bands.groupBy(*_PAIR, "band").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
 
     gram_words = F.least(length, F.lit(GRAM_WORDS))
     chains = with_column_once(merged, "chain", _verified(F.col("hits"), gram_words))
@@ -163,10 +179,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     A null or empty text has no words and no matches. Every row comes back, repeats and null ids too, each
     with the matches of its own whole text. Matches of the same span all stay, other columns are ignored,
-    and no documents give no rows.
+    and no documents give no rows. The texts are read during this call, and their hits kept in a scratch table.
     """
-    rows = identified(docs)
-    found = _spans(rows, templates, min_score).groupBy(*IDENTITY).agg(F.collect_list("match").alias("matches"))
-    n_words = F.regexp_count(whole_text("document.text"), F.lit(_WORD)).cast("long").alias("n_words")
-    scanned = rows.select(*IDENTITY, "document.doc_id", n_words).join(found, IDENTITY, "left")
+    votes, counted = as_scratch_parts(_votes(identified(docs), templates), F.isnotnull("template"))
+    found = _spans(votes, min_score).groupBy(*IDENTITY).agg(F.collect_list("match").alias("matches"))
+    scanned = counted.select(*IDENTITY, "doc_id", "n_words").join(found, IDENTITY, "left")
     return scanned.select("doc_id", "n_words", F.sort_array(F.coalesce("matches", F.array())).alias("matches"))

@@ -14,12 +14,17 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without this, the shuffle files behind a written table stay until the JVM happens to collect garbage.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Below this limit, a task fills its two folders side by side without sorting. Each gets half the usual buffer.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+_HALF_ROW_GROUPS = {"parquet.block.size": str(64 << 20)}
+
 
 def _locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that serves ``path``, and the path in its terms."""
@@ -157,6 +162,14 @@ def as_scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None)
     return _owner.get().table(rows, options)
 
 
+def as_scratch_parts(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`as_scratch_table`, in two parts that are read apart: the rows that meet a condition, and the rest."""
+    flagged, meets = rows.withColumn("_meets", condition.eqNullSafe(True)), F.col("_meets")
+    with changed_settings(rows.sparkSession, _TWO_OPEN_FILES):
+        table = _owner.get().table(flagged, _HALF_ROW_GROUPS, folder_by=["_meets"])
+    return table.where(meets).drop("_meets"), table.where(~meets).drop("_meets")
+
+
 class Tally:
     """Named aggregates that are gathered while an action runs on ``self.rows``, at no extra pass."""
 

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from foldscan.session import build_session
 from tests.support.awkward import write_awkward_tables, write_empty_tables
@@ -46,6 +47,18 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    """Print the physical plan of every DataFrame that is written during the test."""
+    start = DataFrameWriter.__init__
+
+    def explain_and_start(writer, rows) -> None:
+        rows.explain()
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_start)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the tables at each scale."""

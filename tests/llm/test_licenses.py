@@ -5,10 +5,11 @@ import re
 
 import pytest
 
+from foldscan.llm import licenses
 from foldscan.llm.licenses import KEY_PHRASES, TEMPLATES, Template, scan_licenses
 from foldscan.llm.queries import license_notices
 from tests.llm.support import DOCUMENTS, documents, odd_rows, prose
-from tests.support.comparison import bag
+from tests.support.comparison import bag, rows_of
 from tests.support.samples import write_file
 
 
@@ -40,6 +41,25 @@ def test_every_template_finds_itself_without_python(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_texts_are_read_and_split_once_without_matching_each_word(spark, tmp_path, capsys, explained_writes):
+    write_file(tmp_path / "documents.parquet", [(1, "All rights reserved.")], DOCUMENTS)
+    license_notices(spark, str(tmp_path)).explain()
+    plans = capsys.readouterr().out
+    assert len(re.findall("FileScan.*text:string", plans)) == plans.count("split(translate(coalesce(") == 1
+    assert not re.search("regexp|Python", plans)
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 1000])
+def test_only_ascii_separates_or_folds_words_and_odd_rows_stay(spark, configure, monkeypatch, broadcast_words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(licenses, "_BROADCAST_WORDS", broadcast_words)
+    texts = [f"{mark}CC{mark}{mark}by{mark}" for mark in map(chr, [*range(256), 0x2028, 0x1F600])]
+    rows = [*enumerate(texts), *[(None, None), (None, "cc by"), (7, ""), (7, "..."), (8, "\u212a\u00e9 K\u00c9")] * 2]
+    scanned = scan_licenses(documents(spark, [*rows, (9, "K\u00e9")]), [*KEY_PHRASES, Template("own", "k\u00e9")])
+    expected = [(doc_id, *phrases_in(text)[:2]) for doc_id, text in rows]
+    assert rows_of(scanned.selectExpr("doc_id", "n_words", "size(matches)")) == bag(*expected, (9, 1, 1))
+
+
 def test_an_edited_notice_spans_neighbouring_diagonals_and_a_scrambled_one_fails(spark):
     words = [f"w{n}" for n in range(40)]
     texts = [

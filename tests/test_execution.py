@@ -130,6 +130,12 @@ def test_scratch_tables_go_with_their_owner_and_its_result_stays(spark):
     assert not storage.exists(spark, result.inputFiles()[0])
 
 
+def test_scratch_parts_hold_every_row_once_and_are_read_apart(spark, plan_of):
+    even, others = storage.as_scratch_parts(spark.range(5), F.expr("nullif(id, 4) % 2 = 0"))
+    assert [sorted(part.collect()) for part in (even, others)] == [[(0,), (2,)], [(1,), (3,), (4,)]]
+    assert all("PartitionFilters: []" not in plan_of(part) for part in (even, others))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
