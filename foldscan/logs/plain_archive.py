@@ -17,7 +17,7 @@ from foldscan.logs.text_archive import FOLDERS, archive_lines
 from foldscan.sinks.folders import folder_name, gather, retire, stored_folders
 from foldscan.sources.event_store import as_cells
 from foldscan.sources.files import no_rows
-from foldscan.storage import as_scratch_table, exists, holds_data, rename
+from foldscan.storage import Tally, as_flagged_scratch_table, exists, holds_data, rename
 
 
 def foldered_lines(cells: DataFrame, formats: Sequence[LogFormat] = ARCHIVED_FORMATS) -> DataFrame:
@@ -71,14 +71,16 @@ def take_over(archive: PlainArchive, cells: DataFrame, report: str) -> DataFrame
     The missing and stale lines are first written to the new folder ``report``. Matching folders stay
     untouched, and a run that stops midway is completed by the next.
     """
-    lines = as_scratch_table(compare_lines(archive, cells))
     differs, n_due = F.col("n_missing") + F.col("n_stale") > 0, F.col("n_same") + F.col("n_missing")
-    lines.where(differs).drop("n_same").write.json(report)
+    compared = compare_lines(archive, cells).withColumn("differs", differs)
+    tally = Tally(compared, differing=F.collect_set(F.when(F.col("differs"), F.col("folder"))))
+    lines = as_flagged_scratch_table(tally.rows, "differs")
+    lines.where("differs").drop("n_same", "differs").write.json(report)
 
-    folders = lines.groupBy("folder").agg(*[F.sum(name).alias(name) for name in ("n_same", "n_missing", "n_stale")])
-    if differing := [row.folder for row in folders.where(differs).collect()]:
+    if differing := tally.totals()["differing"]:
         due = lines.where(F.col("folder").isin(differing) & (n_due > 0))
         copies = F.explode(F.sequence(F.lit(1), n_due))
         archive.replace(due.withColumn("copy", copies).select("folder", "line"), differing)
+    folders = lines.groupBy("folder").agg(*[F.sum(name).alias(name) for name in ("n_same", "n_missing", "n_stale")])
     mended = archive.read().groupBy("folder").agg(F.count("*").alias("n_lines"))
     return folders.join(mended, "folder", "left").fillna(0)

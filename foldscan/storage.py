@@ -162,12 +162,16 @@ def as_scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None)
     return _owner.get().table(rows, options)
 
 
+def as_flagged_scratch_table(rows: DataFrame, flag: str) -> DataFrame:
+    """Like :func:`as_scratch_table`, but a filter on the true or false column ``flag`` reads only its own rows."""
+    with changed_settings(rows.sparkSession, _TWO_OPEN_FILES):
+        return _owner.get().table(rows, _HALF_ROW_GROUPS, folder_by=[flag])
+
+
 def as_scratch_parts(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """Like :func:`as_scratch_table`, in two parts that are read apart: the rows that meet a condition, and the rest."""
-    flagged, meets = rows.withColumn("_meets", condition.eqNullSafe(True)), F.col("_meets")
-    with changed_settings(rows.sparkSession, _TWO_OPEN_FILES):
-        table = _owner.get().table(flagged, _HALF_ROW_GROUPS, folder_by=["_meets"])
-    return table.where(meets).drop("_meets"), table.where(~meets).drop("_meets")
+    table = as_flagged_scratch_table(rows.withColumn("_meets", condition.eqNullSafe(True)), "_meets")
+    return table.where("_meets").drop("_meets"), table.where(~F.col("_meets")).drop("_meets")
 
 
 class Tally:

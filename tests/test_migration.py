@@ -1,6 +1,7 @@
 """Migrations into the tab-separated archive. But for the acceptance example, all payloads are made up."""
 
 import datetime
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -145,6 +146,33 @@ def test_a_takeover_mends_the_folders_that_differ_and_no_others(spark, tmp_path)
     assert take_over(archive, cells, f"{tmp_path}/second").where("n_missing + n_stale > 0").isEmpty()
 
 
+def test_a_takeover_reports_from_the_differing_lines_alone(spark, tmp_path, capsys, monkeypatch, explained_writes):
+    archive, rows = PlainArchive(spark, f"{tmp_path}/old"), [cell(key(name), entry()) for name in "abc"]
+    take_over(archive, frame(spark, rows[:2], CELLS), f"{tmp_path}/first")
+    cells = frame(spark, rows, CELLS)
+    capsys.readouterr()
+    with monkeypatch.context() as patch:
+        patch.setattr(type(cells), "collect", lambda _: pytest.fail("the differing folders need no pass of their own"))
+        folders = take_over(archive, cells, f"{tmp_path}/second")
+    for_report, _ = re.findall(r"FileScan parquet .*n_missing.*PartitionFilters: (\[.*?\])", capsys.readouterr().out)
+    assert "differs" in for_report
+    assert rows_of(folders.drop("folder")) == bag((2, 1, 0, 3))
+    assert spark.read.json(f"{tmp_path}/second").columns == ["folder", "line", "n_missing", "n_stale"]
+
+
+def test_a_takeover_copes_with_null_and_repeated_cells_and_with_empty_sides(spark, tmp_path):
+    def counts(rows: list[tuple], report: str):
+        folders = take_over(PlainArchive(spark, f"{tmp_path}/old"), frame(spark, rows, CELLS), f"{tmp_path}/{report}")
+        return rows_of(folders.drop("folder"))
+
+    event = cell(key("a"), entry())
+    odd = [event, event, (None, *event[1:]), (*cell(key("b"), entry())[:-1], None)]
+    assert counts([], "nothing") == bag()
+    assert counts(odd, "filled") == bag((0, 1, 0, 1))
+    assert counts(odd, "matching") == bag((1, 0, 0, 1))
+    assert counts([], "emptied") == bag((0, 0, 1, 0))
+
+
 def test_unreadable_cells_are_reported_and_kept_with_their_bytes(spark, tmp_path, caplog):
     cells = [
         cell(key("good"), entry()),
