@@ -39,9 +39,11 @@ class PlainArchive:
         roots = [f"{self.path}/{each.type}/{each.version}" for each in self.formats]
         if not (roots := [root for root in roots if holds_data(self.spark, root)]):
             return no_rows(self.spark, "folder string, line string")
-        folder = F.regexp_extract("_metadata.file_path", r"(/[^/]+/\d+/\d+/\d+-\d\d-\d\d)/[^/]+\z", 1)
+        # This runs for every line, so the folder is cut out of the path and only then matched.
+        folder = F.concat(F.lit("/"), F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4))
+        dated = F.col("folder").rlike(r"\A/[^/]+/\d+/\d+/\d+-\d\d-\d\d\z")
         lines = self.spark.read.text(roots, lineSep="\n", recursiveFileLookup=True)
-        return lines.select(folder.alias("folder"), F.col("value").alias("line")).where(F.col("folder") != "")
+        return lines.select(folder.alias("folder"), F.col("value").alias("line")).where(dated)
 
     def replace(self, lines: DataFrame, emptied: Sequence[str] = ()) -> None:
         """Make ``lines`` the whole content of their folders, and take away the ``emptied`` folders.

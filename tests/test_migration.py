@@ -160,6 +160,17 @@ def test_a_takeover_reports_from_the_differing_lines_alone(spark, tmp_path, caps
     assert spark.read.json(f"{tmp_path}/second").columns == ["folder", "line", "n_missing", "n_stale"]
 
 
+def test_a_takeover_reads_only_dated_folders_and_searches_no_whole_path(spark, tmp_path, capsys):
+    dated = "/syslog/1/2026/2026-01-05"
+    for folder in (dated, f"{dated}/deeper", f"{dated}x", "/syslog/1", "/syslog/1/2026", "/syslog/1/old/2026-01-05"):
+        Path(f"{tmp_path}{folder}").mkdir(parents=True, exist_ok=True)
+        Path(f"{tmp_path}{folder}/part-00000").write_text("a\n\na\n")
+    lines = PlainArchive(spark, str(tmp_path)).read()
+    assert rows_of(lines) == bag((dated, "a"), (dated, ""), (dated, "a"))
+    lines.explain()
+    assert "regexp_extract" not in capsys.readouterr().out
+
+
 def test_a_takeover_copes_with_null_and_repeated_cells_and_with_empty_sides(spark, tmp_path):
     def counts(rows: list[tuple], report: str):
         folders = take_over(PlainArchive(spark, f"{tmp_path}/old"), frame(spark, rows, CELLS), f"{tmp_path}/{report}")
